@@ -1,0 +1,2 @@
+SELECT date, ratio(units, orders) AS units_per_order
+FROM (SELECT date, sum(units) AS units, count(*) AS orders FROM order_header GROUP BY date)
