@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketbook.functions.clock import day
 from basketbook.functions.columns import known
@@ -43,7 +44,11 @@ class Business(SourceTables):
     @cached_property
     def taxed_products(self) -> DataFrame:
         """The catalogue with each product's VAT."""
-        return baskets.with_vat(self.products, self.reduced_vat_names, self.tax)
+        if self.tax.reduced_names is None:
+            return baskets.with_vat(self.products, self.reduced_vat_names, self.tax)
+        names = F.lit(list(self.tax.reduced_names)).cast("array<string>")
+        listed = self.spark.range(1).select(F.explode(names).alias("name"))
+        return baskets.with_vat(self.products, listed, self.tax)
 
     @cached_property
     def taxed_book(self) -> DataFrame:

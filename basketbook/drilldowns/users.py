@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from basketbook.business import Business
 from basketbook.functions.actions import is_cancellation
 from basketbook.functions.clock import day, seconds_between
-from basketbook.functions.columns import known, or_false
 from basketbook.functions.money import total
 from basketbook.operators.audience import flag_new
-from basketbook.operators.joins import lookup, lookup_group
+from basketbook.operators.joins import lookup
 from basketbook.operators.series import running_distinct
 from basketbook.policy import REPORTING_WEEKS, DateRange
 
@@ -72,12 +71,8 @@ def daily_cancelling_users(spark: SparkSession, source: str) -> DataFrame:
 def first_day_actions(spark: SparkSession, source: str) -> DataFrame:
     """Every user action, flagged if it falls on its user's first date."""
     business = Business(spark, source)
-    first_days = business.first_seen.where(known("user_id", "first_date")).select(
-        "user_id", F.col("first_date").alias("date"), F.lit(True).alias("is_first_day")
-    )
     actions = business.user_actions.select("user_id", "order_id", day("time").alias("date"))
-    flagged = lookup_group(actions, first_days, ["user_id", "date"])
-    return flagged.withColumn("is_first_day", or_false("is_first_day"))
+    return flag_new(actions, business.first_seen).withColumnRenamed("is_new", "is_first_day")
 
 
 def first_day_spend(spark: SparkSession, source: str) -> DataFrame:

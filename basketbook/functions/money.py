@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketbook.functions.columns import ColumnOrName, column, or_zero
 
 MONEY = "decimal(18,2)"
-_OPERAND = "decimal(28,4)"
+_OPERAND = "decimal(31,2)"
 
 
 def money(value: ColumnOrName) -> Column:

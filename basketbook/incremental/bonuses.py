@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketbook.functions.clock import week_start
 from basketbook.incremental.journal import OrderJournal
 from basketbook.policy import CostPolicy
 from basketbook.sources.merge import add_deltas, partitions_of
@@ -18,26 +19,29 @@ _BONUSES = (
 
 
 class CourierBonuses:
-    """The table `bonuses` in `folder`, with its `journal` and the payable `deliveries`."""
+    """The table `bonuses` in `folder`, with its `journal` and the payable `deliveries`.
+
+    Both tables are divided by week, since late rows reach back about that far in every load.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, costs: CostPolicy) -> None:
         self._costs = costs
         self._journal = OrderJournal(spark, f"{folder}/journal")
-        self._deliveries = StoredTable(spark, f"{folder}/deliveries", "date")
-        self._bonuses = StoredTable(spark, f"{folder}/bonuses", "date")
+        self._deliveries = StoredTable(spark, f"{folder}/deliveries", "week")
+        self._bonuses = StoredTable(spark, f"{folder}/bonuses", "week")
 
     def apply(self, events: DataFrame, load: str) -> None:
-        """Apply one load of journal events, awarding the dates that it touches anew."""
+        """Apply one load of journal events, awarding the weeks that it touches anew."""
         if load in self._bonuses.loads:
             return
         changes = materialize(self._journal.record(events, load).delivery_changes())
-        dates = partitions_of(changes, "date")
-        add_deltas(self._deliveries, changes, ["courier_id", "date", "time"], load, dates)
-        self._bonuses.replace_partitions(self._awards(self._deliveries.read(dates)), dates, load)
+        weeks = partitions_of(changes, "week")
+        add_deltas(self._deliveries, changes, ["courier_id", "date", "time", "week"], load, weeks)
+        self._bonuses.replace_partitions(self._awards(self._deliveries.read(weeks)), weeks, load)
 
     def read(self) -> DataFrame:
         """Each courier and date that earns a bonus, and when they reached it."""
-        return self._bonuses.read_or_empty(_BONUSES)
+        return self._bonuses.read_or_empty(_BONUSES).drop("week")
 
     def _awards(self, deliveries: DataFrame) -> DataFrame:
         needed = self._costs.bonus_deliveries
@@ -55,5 +59,5 @@ class CourierBonuses:
             .groupBy("courier_id", "date")
             .agg(F.sum("deliveries").alias("deliveries"), F.min("time").alias("qualified_at"))
             .where(self._costs.earns_bonus())
-            .withColumn("bonus", self._costs.rate("bonus_per_day"))
+            .withColumns({"bonus": self._costs.rate("bonus_per_day"), "week": week_start("date")})
         )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketbook.functions.actions import is_delivery
-from basketbook.functions.clock import day
+from basketbook.functions.clock import day, week_start
 from basketbook.functions.columns import known, or_zero
 from basketbook.operators.baskets import order_values
 from basketbook.operators.joins import lookup
@@ -75,7 +75,7 @@ class TouchedOrders:
         return order_values(orders.where(self.near_order_ids), products).join(flips, "order_id")
 
     def delivery_changes(self) -> DataFrame:
-        """The signed change in payable `deliveries`, by `courier_id`, `date` and `time`."""
+        """The signed change in payable `deliveries`, by `courier_id`, `week`, `date` and `time`."""
         deliveries = self.events.where("is_delivery")
         counted_before = F.when(F.col("is_new"), 0).otherwise(F.col("was_paid"))
         change = F.col("copies") * (F.col("is_paid") - counted_before)
@@ -83,6 +83,7 @@ class TouchedOrders:
             lookup(deliveries, self.payments().drop("date"), "order_id", "inner")
             .select("courier_id", day("time").alias("date"), "time", change.alias("deliveries"))
             .where(F.col("deliveries") != 0)
+            .withColumn("week", week_start("date"))
         )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketbook.functions.clock import week_start
 from basketbook.functions.columns import known
 from basketbook.functions.money import money
 from basketbook.incremental.journal import OrderJournal, TouchedOrders
@@ -31,7 +32,7 @@ class DailyProfit:
         self._taxed_products = taxed_products
         self._costs = costs
         self._journal = OrderJournal(spark, f"{folder}/journal")
-        self._courier_days = StoredTable(spark, f"{folder}/courier_days", "date")
+        self._courier_days = StoredTable(spark, f"{folder}/courier_days", "week")
         self._days = StoredTable(spark, f"{folder}/days")
 
     def apply(self, events: DataFrame, load: str) -> None:
@@ -43,10 +44,11 @@ class DailyProfit:
         sales = stored.select("date", "revenue", "tax", "paid_orders").unionByName(
             self._sales_deltas(touched)
         )
-        # Bonuses don't add up load by load, so the couriers of a changed date are counted anew.
-        dates = self._update_courier_days(touched, load)
-        deliveries = daily_deliveries(self._courier_days.read(dates), self._costs).unionByName(
-            stored.where(~F.col("date").isin(dates)).select("date", "deliveries", "bonus_couriers")
+        # Bonuses don't add up load by load, so the couriers of a changed week are counted anew.
+        weeks = self._update_courier_days(touched, load)
+        unchanged = stored.where(~week_start("date").isin(weeks))
+        deliveries = daily_deliveries(self._courier_days.read(weeks), self._costs).unionByName(
+            unchanged.select("date", "deliveries", "bonus_couriers")
         )
         parts = sales.unionByName(deliveries, allowMissingColumns=True).fillna(0)
         self._days.replace(with_profit(net_amounts(parts, ["date"]), self._costs), load)
@@ -57,12 +59,12 @@ class DailyProfit:
         return days.select("date", "revenue", "costs", "tax", "gross_profit")
 
     def _update_courier_days(self, touched: TouchedOrders, load: str) -> list:
-        """Bring `courier_days` up to date, and return the dates on which it changed."""
-        keys = ["courier_id", "date"]
+        """Bring `courier_days` up to date, and return the weeks in which it changed."""
+        keys = ["courier_id", "date", "week"]
         changes = materialize(net_amounts(touched.delivery_changes().drop("time"), keys))
-        dates = partitions_of(changes, "date")
-        add_deltas(self._courier_days, changes, keys, load, dates)
-        return dates
+        weeks = partitions_of(changes, "week")
+        add_deltas(self._courier_days, changes, keys, load, weeks)
+        return weeks
 
     def _sales_deltas(self, touched: TouchedOrders) -> DataFrame:
         sign = F.col("sign")

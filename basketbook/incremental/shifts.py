@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketbook.functions.actions import is_delivery
-from basketbook.functions.clock import as_instant, day
+from basketbook.functions.clock import as_instant, day, week_start
 from basketbook.functions.columns import known, or_false
 from basketbook.sources.merge import partitions_of
 from basketbook.sources.stored import StoredTable
@@ -29,7 +29,7 @@ class CourierShifts:
 
     def __init__(self, spark: SparkSession, location: str, gap: dt.timedelta) -> None:
         self._gap = gap
-        self._shifts = StoredTable(spark, location, "end_date")
+        self._shifts = StoredTable(spark, location, "end_week")
 
     def apply(self, courier_actions: DataFrame, load: str) -> None:
         """Merge one load of actions with the stored shifts that end late enough to meet them."""
@@ -40,13 +40,13 @@ class CourierShifts:
             self._shifts.replace(self._joined(pieces), load)
             return
         pieces = materialize(pieces, self._shifts.spark)
-        (reach,) = pieces.agg(day(F.min("shift_start") - F.lit(self._gap))).first()
-        spans = pieces.unionByName(self._shifts.read().where(F.col("end_date") >= F.lit(reach)))
-        self._shifts.replace_partitions(self._joined(spans), partitions_of(spans, "end_date"), load)
+        (reach,) = pieces.agg(week_start(day(F.min("shift_start") - F.lit(self._gap)))).first()
+        spans = pieces.unionByName(self._shifts.read().where(F.col("end_week") >= F.lit(reach)))
+        self._shifts.replace_partitions(self._joined(spans), partitions_of(spans, "end_week"), load)
 
     def read(self) -> DataFrame:
         """Each courier's shifts, open ones included."""
-        return self._shifts.read_or_empty(_SHIFTS).drop("end_date")
+        return self._shifts.read_or_empty(_SHIFTS).drop("end_week")
 
     def _pieces(self, courier_actions: DataFrame) -> DataFrame:
         """Sum up actions in slots one gap long, within which no shift can end.
@@ -81,6 +81,6 @@ def _sum_parts(spans: DataFrame) -> DataFrame:
             F.sum("actions").alias("actions"),
             F.sum("deliveries").alias("deliveries"),
         )
-        .withColumn("end_date", day("shift_end"))
+        .withColumn("end_week", week_start(day("shift_end")))
         .drop("part")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketbook.business import Business
 from basketbook.functions.actions import is_cancellation
 from basketbook.functions.clock import day, midnight, weekday_number
-from basketbook.functions.columns import known, or_zero
+from basketbook.functions.columns import known, or_false, or_zero
 from basketbook.models.regression import fit, indicators
 from basketbook.operators.costs import first_deliveries
 from basketbook.operators.joins import lookup_group
@@ -72,17 +72,14 @@ def _time_of_day() -> list[Column]:
 
 def _with_track_record(business: Business) -> DataFrame:
     """Each dated order with its user's `orders_before` and `cancellations_before` its day."""
-    actions = business.user_actions
-    cancellations = actions.where(is_cancellation()).groupBy("order_id").agg(day(F.min("time")))
     orders = materialize(
         business.order_values.where(known("creation_time"))
-        .join(order_owners(actions), "order_id", "left")
-        .join(cancellations.toDF("order_id", "cancelled_on"), "order_id", "left")
-        .withColumns({"date": day("creation_time"), "cancelled": or_zero("cancel_rows") > 0})
-        .drop("known_units", "action_rows", "cancel_rows")
+        .join(order_owners(business.user_actions), "order_id", "left")
+        .withColumns({"date": day("creation_time"), "cancelled": or_false("cancelled")})
+        .drop("known_units", "is_paid")
     )
     # A cancellation never counts from before its order's day, or it would give that order away.
-    lost_on = F.when(known("cancelled_on"), F.greatest("cancelled_on", "date"))
+    lost_on = F.when(known("cancelled_at"), F.greatest(day("cancelled_at"), "date"))
     is_placement = F.col("event") == "placed_on"
     earlier_days = (
         Window.partitionBy("user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)

@@ -94,20 +94,20 @@ def _votes(users: DataFrame) -> DataFrame:
 def _pick_in_place(
     users: DataFrame, ranking: DataFrame, votes: DataFrame, length: int
 ) -> DataFrame:
-    ids = pd.Index(ranking.toArrow().sort_by("popularity")["product_id"].to_numpy())
-    bought, voted_for, vote = (values.to_numpy() for values in votes.toArrow().columns)
+    ids, popularity = map(np.asarray, ranking.toArrow().sort_by("product_id").columns)
+    bought, voted_for, vote = map(np.asarray, votes.toArrow().columns)
     matrix = np.zeros((len(ids), len(ids)), np.int32)
-    matrix[ids.get_indexer(bought), ids.get_indexer(voted_for)] = vote
+    matrix[ids.searchsorted(bought), ids.searchsorted(voted_for)] = vote
     shared = users.sparkSession.sparkContext.broadcast(matrix)
 
     # Nested, so that they are shipped by value and workers need not import this package.
     def pick(items: np.ndarray) -> np.ndarray:
-        own = ids.get_indexer(items)
-        demerit = np.arange(len(ids)) - shared.value[own].sum(axis=0, dtype=np.int64) * len(ids)
-        demerit[own] = len(ids)
+        own = ids.searchsorted(items)
+        demerit = popularity - shared.value[own].sum(axis=0, dtype=np.int64) * len(ids)
+        demerit[own] = len(ids) + 1
         wanted = min(length, len(ids) - len(own))
-        best = np.argpartition(demerit, wanted)[:wanted]
-        return ids.values[best[np.argsort(demerit[best])]]
+        best = demerit.argpartition(wanted)[:wanted]
+        return ids[best[demerit[best].argsort()]]
 
     @F.pandas_udf("array<bigint>")
     def picks(histories: pd.Series) -> pd.Series:

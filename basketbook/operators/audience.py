@@ -11,7 +11,7 @@ from basketbook.functions.clock import day, seconds_between
 from basketbook.functions.columns import known, or_false, or_zero
 from basketbook.functions.money import money, ratio, total
 from basketbook.operators.baskets import filled_orders
-from basketbook.operators.joins import lookup
+from basketbook.operators.joins import lookup, lookup_group
 from basketbook.operators.ordered import along_order
 from basketbook.operators.payments import flag_paid, uncancelled_actions
 
@@ -152,9 +152,15 @@ def user_first_seen(user_actions: DataFrame) -> DataFrame:
 
 
 def flag_new(rows: DataFrame, first_seen: DataFrame) -> DataFrame:
-    """Add `is_new`: whether a row's `date` is its user's first. Nulls are never new."""
-    is_new = or_false(F.col("date") == F.col("first_date"))
-    return lookup(rows, first_seen, "user_id").withColumn("is_new", is_new).drop("first_date")
+    """Add `is_new`: whether a row's `date` is its user's first. Nulls are never new.
+
+    The date is part of the join key, which spreads a shared account's rows over many tasks.
+    """
+    first_days = first_seen.where(known("user_id", "first_date")).select(
+        "user_id", F.col("first_date").alias("date"), F.lit(True).alias("is_new")
+    )
+    flagged = lookup_group(rows, first_days, ["user_id", "date"])
+    return flagged.withColumn("is_new", or_false("is_new"))
 
 
 def active_dates(user_actions: DataFrame) -> DataFrame:

@@ -40,8 +40,13 @@ def with_vat(products: DataFrame, reduced_vat_names: DataFrame, tax: TaxPolicy)
 
     VAT is rounded per unit, so it can be worked out once per product instead of once per sale.
     """
-    reduced = reduced_vat_names.select("name", F.lit(tax.reduced_rate).alias("vat_rate"))
-    rated = products.join(reduced, "name", "left").fillna({"vat_rate": tax.standard_rate})
+    # Spark sizes an outer join as the product of its sides, and would then shuffle every unit
+    # sold to meet the catalogue. Semi and anti joins keep the catalogue's own size.
+    reduced, standard = (
+        products.join(reduced_vat_names, "name", how).withColumn("vat_rate", F.lit(rate))
+        for how, rate in (("left_semi", tax.reduced_rate), ("left_anti", tax.standard_rate))
+    )
+    rated = reduced.unionByName(standard)
     unit_tax = included_vat("price", "vat_rate")
     return rated.select(*products.columns, "vat_rate", unit_tax.alias("tax"))
 

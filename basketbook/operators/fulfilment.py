@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketbook.functions.actions import is_cancellation, is_delivery
@@ -66,14 +66,19 @@ def hourly_concurrency(spans: DataFrame) -> DataFrame:
     net = F.col("starts") - F.col("ends")
     levels = along_order(instants, [F.asc("time")], sums={"level": net})
 
-    is_later = F.col("time") > hour_start("hour")
+    # What happens exactly on the hour is already part of the level with which the hour opens.
+    on_the_hour = F.min("time") == hour_start("hour")
+
+    def after_opening(change: Column) -> Column:
+        return F.sum(change) - F.when(on_the_hour, F.min_by(change, "time")).otherwise(0)
+
     hours = (
         levels.withColumn("hour", hour_number("time"))
         .groupBy("hour")
         .agg(
             F.sum(net).alias("net"),
-            F.sum(F.when(is_later, F.col("starts"))).alias("later_starts"),
-            F.sum(F.when(is_later, net)).alias("later_net"),
+            after_opening(F.col("starts")).alias("later_starts"),
+            after_opening(net).alias("later_net"),
             F.min(F.struct((-F.col("level")).alias("depth"), "time")).alias("peak"),
         )
     )
@@ -105,7 +110,7 @@ def repeated_submissions(
             "user_id",
             "creation_time",
             F.sort_array("product_ids").alias("basket"),
-            (F.col("action_rows") == 1).alias("is_paid"),
+            "is_paid",
         )
     )
     lined_up = along_order(

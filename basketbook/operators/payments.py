@@ -73,10 +73,10 @@ def uncancelled_actions(user_actions: DataFrame) -> DataFrame:
 
 
 def order_owners(user_actions: DataFrame) -> DataFrame:
-    """One row per order in the log with the `user_id` who placed it, and its row counts.
+    """One row per order in the log: who placed it, `is_paid`, `cancelled` and `cancelled_at`.
 
-    That is the user of its earliest row that names one. Undated rows come last, and ties go to
-    the lowest id.
+    The `user_id` is that of its earliest row that names one. Undated rows come last, and ties go
+    to the lowest id.
     """
     precedence = F.struct(F.col("time").isNull().alias("undated"), "time", "user_id")
     return (
@@ -84,8 +84,9 @@ def order_owners(user_actions: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.min(F.when(known("user_id"), precedence))["user_id"].alias("user_id"),
-            F.count("*").alias("action_rows"),
-            F.count_if(is_cancellation()).alias("cancel_rows"),
+            (F.count("*") == 1).alias("is_paid"),
+            F.bool_or(is_cancellation()).alias("cancelled"),
+            F.min(F.when(is_cancellation(), F.col("time"))).alias("cancelled_at"),
         )
     )
 

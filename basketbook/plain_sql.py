@@ -22,7 +22,10 @@ _EXACT_RATIO = (
 def statement_of(job: Callable) -> str | None:
     """The statement for a job's default parameters; None if SQL cannot say what it returns."""
     path = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not path.is_file():
-        return None
+    return in_business_terms(path.read_text("utf-8")) if path.is_file() else None
+
+
+def in_business_terms(query: str) -> str:
+    """Complete a query that uses `ratio` and the tables defined in `business_terms.sql`."""
     terms = (files(__package__) / "business_terms.sql").read_text("utf-8")
-    return _RATIO_CALL.sub(_EXACT_RATIO, f"{terms}SELECT * FROM (\n{path.read_text('utf-8')})")
+    return _RATIO_CALL.sub(_EXACT_RATIO, f"{terms}SELECT * FROM (\n{query})")

@@ -77,16 +77,18 @@ def daily_audience_backfill(
     stored = open_table(spark, target, "daily_audience", "date")
     if not stored.exists:
         known_then = actions.where(F.col("loaded_at") < midnight(published_on))
-        stored.replace(_daily_measures(orders, tables.products, known_then))
+        stored.replace(_daily_measures(orders, tables.products, known_then), balanced=True)
 
     # Only orders with an action in the period matter, but each with all its actions.
     nearby = near_ids(actions.where(period.holds(day("time"))), "order_id")
     in_period = period.holds(F.col("date"))
     measures = _daily_measures(orders.where(nearby), tables.products, actions.where(nearby))
-    stored.replace_partitions(measures.where(in_period), period.dates())
+    stored.replace_partitions(measures.where(in_period), period.dates(), balanced=True)
     return stored.read().withColumn("backfilled", in_period)
 
 
 def _daily_measures(orders: DataFrame, products: DataFrame, user_actions: DataFrame) -> DataFrame:
     audience = audience_rows(order_book(orders, products, user_actions), orders, user_actions)
-    return audience_measures(audience.where(known("date")), "date")
+    measures = audience_measures(audience.where(known("date")), "date")
+    # Each row becomes a file of its own, so the few rows are still worth spreading.
+    return measures.repartition(orders.sparkSession.sparkContext.defaultParallelism, "date")

@@ -19,10 +19,14 @@ DELIVER_ACTION = "deliver_order"
 
 @dataclass(frozen=True)
 class TaxPolicy:
-    """VAT rates in whole percent. Catalogue prices already include the tax."""
+    """VAT rates in whole percent. Catalogue prices already include the tax.
+
+    The reduced rate applies to `reduced_names`, or by default to the table `reduced_vat_names`.
+    """
 
     reduced_rate: int = 10
     standard_rate: int = 20
+    reduced_names: tuple[str, ...] | None = None
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ class Folder:
     """A folder reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._as_path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 

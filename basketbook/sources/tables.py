@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from basketbook.sources.stored import StoredTable
+
 _LOG_COLUMNS = {
     "order_id": "bigint",
     "action": "string",
@@ -58,7 +60,7 @@ def check_schema(table: str, actual: StructType) -> None:
 
 
 class SourceTables:
-    """The tables in one folder, each a Parquet file or directory named `<table>.parquet`.
+    """The tables in one folder: the target of a warehouse load, or Parquet named `<table>.parquet`.
 
     A table is opened on first use, so a job needs only the tables that it reads.
     """
@@ -72,17 +74,23 @@ class SourceTables:
 
         The stored schema is checked first, as Spark would read a missing column as nulls.
         """
-        path = f"{self.folder}/{table}.parquet"
-        check_schema(table, self.spark.read.parquet(path).schema)
-        return self.spark.read.schema(declared_schema(table)).parquet(path)
+        loaded = StoredTable(self.spark, f"{self.folder}/{table}")
+        if loaded.exists:
+            rows = loaded.read()
+            check_schema(table, rows.schema)
+        else:
+            path = f"{self.folder}/{table}.parquet"
+            check_schema(table, self.spark.read.parquet(path).schema)
+            rows = self.spark.read.schema(declared_schema(table)).parquet(path)
+        return rows.select(*SCHEMAS[table])
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files, oldest first, in its declared schema."""
+        """A Parquet table as a stream of its files, oldest first, in its declared schema."""
         reader = self.spark.readStream.schema(declared_schema(table))
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a single file only as the match of a pattern, which the braces make.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{table}.parquet}}").select(*SCHEMAS[table])
 
     @cached_property
     def orders(self) -> DataFrame:
