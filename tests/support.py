@@ -6,13 +6,16 @@ import os
 from collections import Counter
 from contextlib import contextmanager
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from basketbook.plain_sql import statement_of
+from basketbook.plain_sql import in_business_terms, statement_of
+from basketbook.sources.files import Folder
 from basketbook.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -39,8 +42,11 @@ def write_part(folder, table, rows, part=0):
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()})
     path = Path(folder) / f"{table}.parquet" / f"part-{part:03d}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
-    os.utime(path, (1_700_000_000 + part,) * 2)
+    # Streams skip hidden files, so the file is completed under a hidden name.
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), draft)
+    os.utime(draft, (1_700_000_000 + part,) * 2)
+    draft.replace(path)
 
 
 def write_tables(folder, tables):
@@ -61,6 +67,11 @@ def query(source, statement):
         return list(result.columns), result.fetchall()
 
 
+def select(source, statement):
+    """The rows of a DuckDB query that may use the shared business terms."""
+    return query(source, in_business_terms(statement))[1]
+
+
 def expected_of(job, source):
     """The rows of a job's plain SQL statement, as dictionaries."""
     columns, found = query(source, statement_of(job))
@@ -124,3 +135,21 @@ def settings(spark, changes):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Interruption(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def interrupted_at_commit(number):
+    """Fail every commit from the `number`th on, after its data files have been written."""
+    create_json, commits = Folder.create_json, count(1)
+
+    def failing(folder, name, content):
+        if next(commits) >= number:
+            raise Interruption
+        create_json(folder, name, content)
+
+    with mock.patch.object(Folder, "create_json", failing):
+        yield
