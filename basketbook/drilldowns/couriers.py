@@ -9,6 +9,7 @@ from basketbook.business import Business
 from basketbook.functions.actions import is_delivery
 from basketbook.functions.clock import day
 from basketbook.functions.columns import known
+from basketbook.functions.money import ratio
 from basketbook.operators.audience import action_sequence
 from basketbook.operators.costs import first_deliveries
 from basketbook.operators.ordered import numbered
@@ -85,6 +86,12 @@ def courier_workloads(spark: SparkSession, source: str) -> DataFrame:
     return workloads.agg(F.count("*").alias("courier_days"))
 
 
+def courier_productivity(spark: SparkSession, source: str) -> DataFrame:
+    """Each day's mean number of payable deliveries per delivering courier, as an exact decimal."""
+    days = Business(spark, source).courier_days.groupBy("date")
+    return days.agg(ratio(F.sum("deliveries"), F.count("*")).alias("deliveries_per_courier"))
+
+
 def daily_delivery_change(spark: SparkSession, source: str) -> DataFrame:
     """Each day's payable deliveries beside those of the previous delivery day."""
     days = Business(spark, source).deliveries.groupBy("date").agg(F.count("*").alias("deliveries"))
@@ -102,11 +109,8 @@ def delivery_runs(spark: SparkSession, source: str) -> DataFrame:
     deliveries = business.courier_actions.where(is_delivery() & known("time")).select(
         "courier_id", day("time").alias("date"), "order_id", "time"
     )
-    run = numbered(
-        flag_paid(deliveries, business.user_actions),
-        "delivery_number",
-        [F.asc("time"), F.asc_nulls_last("order_id")],
-        ["courier_id", "date"],
-    )
+    in_time = [F.asc("time"), F.asc_nulls_last("order_id")]
+    runs = numbered(deliveries, "delivery_number", in_time, ["courier_id", "date"])
+    flagged = flag_paid(runs, business.user_actions)
     paid_number = F.when(F.col("is_paid"), F.col("delivery_number"))
-    return run.withColumn("paid_number", paid_number).drop("is_paid")
+    return flagged.withColumn("paid_number", paid_number).drop("is_paid")

@@ -91,12 +91,6 @@ def basket_size_by_weekday(spark: SparkSession, source: str) -> DataFrame:
     return weekdays.agg(ratio(F.sum("units"), F.count("*")).alias("units_per_order"))
 
 
-def daily_basket_size(spark: SparkSession, source: str) -> DataFrame:
-    """Each day's mean number of units per order, as an exact decimal."""
-    days = order_headers(spark, source).groupBy("date")
-    return days.agg(ratio(F.sum("units"), F.count("*")).alias("units_per_order"))
-
-
 def basket_size_distribution(spark: SparkSession, source: str) -> DataFrame:
     """How many orders hold each number of units."""
     return order_headers(spark, source).groupBy("units").agg(F.count("*").alias("orders"))

@@ -32,7 +32,7 @@ class CourierBonuses:
 
     def apply(self, events: DataFrame, load: str) -> None:
         """Apply one load of journal events, awarding the weeks that it touches anew."""
-        if load in self._bonuses.loads:
+        if self._bonuses.includes(load):
             return
         changes = materialize(self._journal.record(events, load).delivery_changes())
         weeks = partitions_of(changes, "week")

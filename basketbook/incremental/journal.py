@@ -4,6 +4,9 @@ An order is paid while exactly one of its user actions has arrived, so a load ca
 take back one of any age. The journal is only appended to. For a load it returns the earlier
 events of just the orders named in it, which is enough to tell what each contributed before the
 load and contributes after it.
+
+An order is valued when it is paid and again when it is taken back. So it must be stored before
+its first action arrives, and a corrected basket or price calls for a rebuild in a new folder.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from basketbook.operators.joins import lookup
 from basketbook.sources.merge import near_ids
 from basketbook.sources.stored import LOAD_COLUMN, StoredTable
 
+_FOLDED = "-folded"
+
 
 def user_events(user_actions: DataFrame) -> DataFrame:
     """User actions as journal events."""
@@ -94,31 +99,37 @@ class OrderJournal:
         self._table = StoredTable(spark, location, LOAD_COLUMN)
         self._loads_per_folder = loads_per_folder
 
+    @property
+    def last_load(self) -> str | None:
+        """The name of the latest load on record."""
+        return self._table.last_load
+
     def record(self, events: DataFrame, load: str) -> TouchedOrders:
         """Add a load's events, unless they were added before, and look up their orders' past."""
         counted = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
         self._table.append(counted.sortWithinPartitions("order_id"), load)
-        earlier_loads = self._table.loads[: self._table.loads.index(load)]
-        self._compact(earlier_loads)
+        self._fold([name for name in self._before(load) if not name.endswith(_FOLDED)])
 
         arrived = self._table.read([load])
         nearby = near_ids(arrived, "order_id")
         touched = arrived.withColumn("is_new", F.lit(True))
-        if earlier_loads:
+        if earlier_loads := self._before(load):
             earlier = self._table.read(earlier_loads).where(nearby)
             past = lookup(earlier, arrived.select("order_id").distinct(), "order_id", "left_semi")
             touched = touched.unionByName(past.withColumn("is_new", F.lit(False)))
         return TouchedOrders(touched.drop(LOAD_COLUMN), nearby)
 
-    def _compact(self, earlier_loads: list[str]) -> None:
-        """Fold each full series of small loads into one folder, with files of distinct ids."""
-        series = earlier_loads[-self._loads_per_folder :]
-        is_full = len(earlier_loads) % self._loads_per_folder == 0
-        if is_full and len(self._table.folders(series)) > 1:
+    def _before(self, load: str) -> list[str]:
+        return [name for name in self._table.stored_loads() if name < load]
+
+    def _fold(self, loads: list[str]) -> None:
+        """Once enough small loads have piled up, rewrite them as one, in files of distinct ids."""
+        if len(loads) >= self._loads_per_folder:
+            name = loads[-1] + _FOLDED
             folded = (
-                self._table.read(series)
+                self._table.read(loads)
                 .repartitionByRange("order_id", "time")
                 .sortWithinPartitions("order_id")
-                .withColumn(LOAD_COLUMN, F.lit(series[-1]))
+                .withColumn(LOAD_COLUMN, F.lit(name))
             )
-            self._table.replace_partitions(folded, series, balanced=True)
+            self._table.replace_partitions(folded, [*loads, name], balanced=True)

@@ -30,15 +30,15 @@ class OrderOutcomes:
 
     def apply(self, events: DataFrame, load: str) -> None:
         """Apply rows of `order_id`, `time` and a `kind`: `placed`, `cancelled` or `delivered`."""
-        if load not in self._outcomes.loads:
+        if not self._outcomes.includes(load):
             history = self._journal.record(events, load).events
-            upsert(self._outcomes, self._judge(history), ["order_id"], load)
+            upsert(self._outcomes, self._outcomes_of(history), ["order_id"], load)
 
     def read(self) -> DataFrame:
         """Each placed order with its outcome."""
         return self._outcomes.read_or_empty(_OUTCOMES).drop("date")
 
-    def _judge(self, history: DataFrame) -> DataFrame:
+    def _outcomes_of(self, history: DataFrame) -> DataFrame:
         kind, time, placed_at = F.col("kind"), F.col("time"), F.col("placed_at")
         starts = history.where(kind == "placed").groupBy("order_id").agg(F.min(time))
         in_time = time.between(placed_at, placed_at + F.lit(self._deadline))

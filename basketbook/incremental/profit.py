@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketbook.business import Business
 from basketbook.functions.clock import week_start
 from basketbook.functions.columns import known
 from basketbook.functions.money import money
@@ -24,12 +25,9 @@ _DAYS = (
 class DailyProfit:
     """The table `days` in `folder`, with its `journal` and the deliveries per `courier_days`."""
 
-    def __init__(
-        self, orders: DataFrame, taxed_products: DataFrame, folder: str, costs: CostPolicy
-    ) -> None:
-        spark = orders.sparkSession
-        self._orders = orders
-        self._taxed_products = taxed_products
+    def __init__(self, business: Business, folder: str, costs: CostPolicy) -> None:
+        spark = business.spark
+        self._business = business
         self._costs = costs
         self._journal = OrderJournal(spark, f"{folder}/journal")
         self._courier_days = StoredTable(spark, f"{folder}/courier_days", "week")
@@ -37,7 +35,7 @@ class DailyProfit:
 
     def apply(self, events: DataFrame, load: str) -> None:
         """Apply one load of journal events, restating the dates that it touches."""
-        if load in self._days.loads:
+        if self._days.includes(load):
             return
         touched = self._journal.record(events, load)
         stored = self._days.read_or_empty(_DAYS)
@@ -68,7 +66,8 @@ class DailyProfit:
 
     def _sales_deltas(self, touched: TouchedOrders) -> DataFrame:
         sign = F.col("sign")
-        changes = touched.sales_changes(self._orders, self._taxed_products)
+        orders = self._business.read("grocery_orders")
+        changes = touched.sales_changes(orders, self._business.taxed_products)
         return changes.where(known("date") & (F.col("known_units") > 0)).select(
             "date",
             money(sign * F.col("revenue")).alias("revenue"),

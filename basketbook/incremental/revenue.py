@@ -7,24 +7,36 @@ from pyspark.sql import functions as F
 
 from basketbook.functions.clock import day
 from basketbook.functions.columns import known
-from basketbook.functions.money import money, total
+from basketbook.functions.money import money
 from basketbook.incremental.journal import OrderJournal, TouchedOrders, user_events
+from basketbook.sources.merge import net_amounts
 from basketbook.sources.stored import LOAD_COLUMN, StoredTable
+from basketbook.sources.tables import SourceTables
+from basketbook.sources.workspace import materialize
 
 _DAYS = "date date, paid_orders bigint, revenue decimal(18,2)"
-_CHANGES = "load string, date date, old_revenue decimal(18,2), new_revenue decimal(18,2)"
+_CHANGES = "date date, old_revenue decimal(18,2), new_revenue decimal(18,2), load string"
 
 
 class DailyRevenue:
-    """The table `days` in `folder`, with its `journal` and a log of its `changes`."""
+    """The table `days` in `folder`, with its `journal` and, on request, a log of its `changes`."""
 
-    def __init__(self, orders: DataFrame, products: DataFrame, folder: str) -> None:
-        spark = orders.sparkSession
-        self._orders = orders
-        self._products = products
-        self._journal = OrderJournal(spark, f"{folder}/journal")
-        self._changes = StoredTable(spark, f"{folder}/changes", LOAD_COLUMN)
-        self._days = StoredTable(spark, f"{folder}/days")
+    def __init__(self, tables: SourceTables, folder: str, log_changes: bool = False) -> None:
+        self._tables = tables
+        self._log_changes = log_changes
+        self._journal = OrderJournal(tables.spark, f"{folder}/journal")
+        self._changes = StoredTable(tables.spark, f"{folder}/changes", LOAD_COLUMN)
+        self._days = StoredTable(tables.spark, f"{folder}/days")
+
+    @property
+    def last_load(self) -> str | None:
+        """The name of the latest load that has been applied in full."""
+        return self._days.last_load
+
+    @property
+    def last_started_load(self) -> str | None:
+        """The name of the latest load that was begun. After a stop, it must be offered again."""
+        return self._journal.last_load
 
     def apply(self, user_actions: DataFrame, load: str) -> None:
         """Apply one load of user actions. A load that was applied before changes nothing.
@@ -32,48 +44,35 @@ class DailyRevenue:
         The daily table is written last and records the load, so a stopped run repeats only the
         steps that it did not finish.
         """
-        if load in self._days.loads:
+        if self._days.includes(load):
             return
-        touched = self._journal.record(user_events(user_actions), load)
-        self._changes.append(self._restated_days(touched), load)
-        restated = self._changes.read([load]).select(
-            "date", "paid_orders", F.col("new_revenue").alias("revenue")
-        )
-        untouched = self.days().join(restated, "date", "left_anti")
-        self._days.replace(untouched.unionByName(restated.where(known("revenue"))), load)
+        deltas = self._deltas(self._journal.record(user_events(user_actions), load))
+        updated = net_amounts(self.days().unionByName(deltas), ["date"])
+        if self._log_changes:
+            updated = materialize(updated)
+            self._changes.append(_differences(self.days(), updated), load)
+        self._days.replace(updated, load)
 
     def days(self) -> DataFrame:
         """`paid_orders` and `revenue` on every `date` that has a sale."""
         return self._days.read_or_empty(_DAYS)
 
-    def change_log(self) -> DataFrame:
+    def changes(self) -> DataFrame:
         """`old_revenue` and `new_revenue` for each `load` and `date` whose revenue it changed."""
-        changes = self._changes.read_or_empty(_CHANGES)
-        changed = changes.where(~F.col("old_revenue").eqNullSafe(F.col("new_revenue")))
-        return changed.select(LOAD_COLUMN, "date", "old_revenue", "new_revenue")
-
-    def _restated_days(self, touched: TouchedOrders) -> DataFrame:
-        """The dates of the orders paid or taken back, with their values before and after."""
-        deltas = (
-            touched.sales_changes(self._orders, self._products)
-            .where(known("creation_time", "revenue"))
-            .select(
-                day("creation_time").alias("date"),
-                F.col("sign").alias("paid_orders"),
-                money(F.col("sign") * F.col("revenue")).alias("revenue"),
-                F.lit(False).alias("is_stored"),
-            )
-        )
-        is_stored = F.col("is_stored")
-        return (
-            deltas.unionByName(self.days().withColumn("is_stored", F.lit(True)))
-            .groupBy("date")
-            .agg(
-                F.sum("paid_orders").alias("paid_orders"),
-                total(F.when(is_stored, F.col("revenue"))).alias("old_revenue"),
-                F.when(F.sum("paid_orders") > 0, total("revenue")).alias("new_revenue"),
-                F.bool_and(is_stored).alias("is_untouched"),
-            )
-            .where(~F.col("is_untouched"))
-            .drop("is_untouched")
+        return self._changes.read_or_empty(_CHANGES)
+
+    def _deltas(self, touched: TouchedOrders) -> DataFrame:
+        # The orders are opened anew for each load, to see those that were stored meanwhile.
+        changes = touched.sales_changes(self._tables.read("grocery_orders"), self._tables.products)
+        return changes.where(known("creation_time", "revenue")).select(
+            day("creation_time").alias("date"),
+            F.col("sign").alias("paid_orders"),
+            money(F.col("sign") * F.col("revenue")).alias("revenue"),
         )
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    old = before.select("date", F.col("revenue").alias("old_revenue"))
+    new = after.select("date", F.col("revenue").alias("new_revenue"))
+    is_same = F.col("old_revenue").eqNullSafe(F.col("new_revenue"))
+    return old.join(new, "date", "full").where(~is_same)

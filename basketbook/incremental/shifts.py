@@ -33,7 +33,7 @@ class CourierShifts:
 
     def apply(self, courier_actions: DataFrame, load: str) -> None:
         """Merge one load of actions with the stored shifts that end late enough to meet them."""
-        if load in self._shifts.loads:
+        if self._shifts.includes(load):
             return
         pieces = self._pieces(courier_actions)
         if not self._shifts.exists:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketbook.functions.chance import hash_group
@@ -12,6 +12,7 @@ from basketbook.functions.clock import day
 from basketbook.functions.columns import known, or_false, or_zero
 from basketbook.operators.joins import lookup
 from basketbook.operators.payments import cancelled_orders
+from basketbook.sources.load_names import is_loaded_by, load_through
 from basketbook.sources.merge import upsert
 from basketbook.sources.stored import StoredTable
 
@@ -34,23 +35,23 @@ class UserDates:
         A load is named by its `through`, and is committed together with its rows. Offering it
         again, also after a stop, therefore counts nothing twice.
         """
-        load, loads = through.isoformat(), self._table.loads
-        if loads and through <= dt.datetime.fromisoformat(loads[-1]):
+        load = load_through(through)
+        if self._table.includes(load):
             return
-        log = user_actions.where(_is_loaded_by(load))
-        if loads:
-            news = _news(log.withColumn("is_new", ~_is_loaded_by(loads[-1])))
-            changes = self._merged(news, load)
+        log = user_actions.where(is_loaded_by(load))
+        log = log.withColumn("is_new", ~is_loaded_by(self._table.last_load))
+        if self._table.exists:
+            changes = self._merged(_news(log), load)
         else:
-            first_build = _summarise(log.withColumn("is_new", F.lit(True)), log)
-            changes = first_build.select("user_id", *_VALUES, F.lit(load).alias("inserted_by"))
+            inserted_by = F.lit(load).alias("inserted_by")
+            changes = _summarise(log, log).select("user_id", *_VALUES, inserted_by)
         bucket = hash_group("user_id", self._buckets)
         placed = changes.withColumns({"changed_by": F.lit(load), "bucket": bucket})
         upsert(self._table, placed, ["user_id", "bucket"], load)
 
     def read(self) -> DataFrame:
         """Every user, with the `change_kind` that the latest load meant for them."""
-        load = self._table.loads[-1]
+        load = self._table.last_load
         change_kind = (
             F.when(F.col("inserted_by") == load, "inserted")
             .when(F.col("changed_by") == load, "updated")
@@ -76,10 +77,6 @@ class UserDates:
         return changed.select("user_id", *_VALUES, "inserted_by")
 
 
-def _is_loaded_by(load: str) -> Column:
-    return F.col("loaded_at") <= F.lit(load).cast("timestamp_ntz")
-
-
 def _news(log: DataFrame) -> DataFrame:
     """What the rows marked `is_new` mean for each user that they affect.
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketbook.business import Business
-from basketbook.functions.actions import is_cancellation
 from basketbook.functions.clock import day, midnight, weekday_number
 from basketbook.functions.columns import known, or_false, or_zero
 from basketbook.models.regression import fit, indicators

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from basketbook.business import Business
 from basketbook.operators.customers import customer_totals
-from basketbook.session import side_by_side
 from basketbook.sources.workspace import materialize
 
 _MEASURES = ("recency_days", "paid_orders", "revenue")
 # Users are clustered as weighted cells of this side, in standard deviations.
 _CELL = 0.05
 _CELLS_PER_SEGMENT = 10
-# k-means settles on a local optimum, so several starts compete. Random starts also cover very
-# few distinct points, of which the parallel start can miss one.
-_STARTS = (("k-means||", 1), ("k-means||", 2), ("random", 3), ("random", 4))
+# A start can leave a segment empty, most easily among very few points. The next is then tried.
+_STARTS = ("k-means||", "random", "random", "random")
 
 
 def user_segments(spark: SparkSession, source: str, segments: int = 5) -> DataFrame:
@@ -28,7 +26,7 @@ def user_segments(spark: SparkSession, source: str, segments: int = 5) -> DataFr
     """
     customers = customer_totals(Business(spark, source).customer_sales)
     point = _standardised(customers)
-    centres = _best_centres(customers.select(*point), segments)
+    centres = _centres(customers.select(*point), segments)
     if not centres:
         return customers.withColumn("segment", F.lit(0))
     distances = F.array(
@@ -47,8 +45,8 @@ def _standardised(customers: DataFrame) -> list[Column]:
     ]
 
 
-def _best_centres(points: DataFrame, segments: int) -> list[list[float]]:
-    """The centres of the best start. One pass over the users leaves only cells to iterate on."""
+def _centres(points: DataFrame, segments: int) -> list[list[float]]:
+    """The segments' centres. One pass over the users leaves only cells to iterate on."""
     points = points.toDF(*_MEASURES)
     snapped = ((F.rint(F.col(name) / _CELL) * _CELL).alias(name) for name in _MEASURES)
     cells = _weighted(points.select(*snapped))
@@ -57,15 +55,12 @@ def _best_centres(points: DataFrame, segments: int) -> list[list[float]]:
         if cells.isEmpty():
             return []
 
-    def cluster(start: tuple[str, int]) -> tuple[int, float, list[list[float]]]:
-        mode, seed = start
-        search = KMeans(k=segments, weightCol="count", initMode=mode, seed=seed)
+    for seed, start in enumerate(_STARTS):
+        search = KMeans(k=segments, weightCol="count", initMode=start, seed=seed)
         model = search.setMaxIter(60).setTol(_CELL / 10).fit(cells)
-        unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
-        return unused, model.summary.trainingCost, [c.tolist() for c in model.clusterCenters()]
-
-    *_, centres = min(side_by_side(points.sparkSession, cluster, _STARTS))
-    return sorted(centres, key=lambda centre: centre[::-1])
+        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+            break
+    return sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
 
 
 def _weighted(points: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def order_owners(user_actions: DataFrame) -> DataFrame:
 
 
 def payment_status(orders: DataFrame, user_actions: DataFrame) -> DataFrame:
-    """Every order of either table, judged by both rules."""
+    """Every order of either table, with its status under both rules."""
     stored = orders.select("order_id", F.lit(True).alias("in_orders"))
     joined = stored.join(order_activity(user_actions), "order_id", "full").fillna(
         {"in_orders": False, "action_rows": 0, "cancel_rows": 0, "is_paid": False}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketbook.functions.columns import ColumnOrName, known
 from basketbook.functions.money import percent, total
 from basketbook.policy import TailPolicy
+from basketbook.sources.workspace import materialize
 
 
 def in_sequence(period: str = "date") -> WindowSpec:
@@ -30,7 +31,7 @@ def by_date(series: DataFrame) -> DataFrame:
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
-    """An aggregate of all `rows`, as a value that any row of any table can use."""
+    """An aggregate of all `rows` as a value for any row to use. It reads `rows` on its own."""
     return rows.agg(aggregate).scalar()
 
 
@@ -62,6 +63,7 @@ def fill_gaps(series: DataFrame, period: str, step: int = 1) -> DataFrame:
 
 def share_of_total(rows: DataFrame, value: str) -> DataFrame:
     """Add `share`, each row's rounded percentage of the sum of `value`."""
+    rows = materialize(rows)
     with_whole = rows.withColumn("_whole", overall(rows, F.sum(value)))
     return with_whole.withColumn("share", percent(value, "_whole")).drop("_whole")
 

@@ -164,10 +164,15 @@ def _all_reports(
 ) -> dict[str, DataFrame]:
     """The seven reports, over stored copies of the steps that several of them need."""
     actions = business.user_actions
-    delivery_days = daily_deliveries(business.courier_days, costs)
-    book, first_seen = side_by_side(
-        business.spark, materialize, [business.taxed_book.drop("time"), business.first_seen]
-    )
+    independent = [
+        business.taxed_book.drop("time", "cancel_rows"),
+        business.first_seen,
+        audience.daily_new_paying_users(actions),
+        daily_deliveries(business.courier_days, costs),
+        product_revenue(business.paid_baskets, business.products),
+    ]
+    stored = side_by_side(business.spark, materialize, independent)
+    book, first_seen, new_payers, delivery_days, name_revenue = stored
     user_days = materialize(
         audience.per_user(audience.audience_rows(book, business.orders, actions), "date")
     )
@@ -175,13 +180,11 @@ def _all_reports(
         "revenue_dynamics": reports.revenue_dynamics(book),
         "daily_unit_economics": reports.daily_unit_economics(user_days),
         "running_unit_economics": reports.running_unit_economics(
-            user_days,
-            audience.daily_new_users(first_seen),
-            audience.daily_new_paying_users(actions),
+            user_days, audience.daily_new_users(first_seen), new_payers
         ),
         "weekday_unit_economics": reports.weekday_unit_economics(user_days, period),
         "new_user_revenue_share": reports.new_user_revenue_share(book, first_seen),
-        "product_revenue_mix": _product_mix(business, tail),
+        "product_revenue_mix": reports.product_revenue_mix(name_revenue, tail),
         "gross_profit_statement": reports.gross_profit_statement(
             daily_sales(book), delivery_days, costs
         ),

@@ -45,7 +45,7 @@ def action_ledger(spark: SparkSession, source: str, target: str | None = None) -
 def user_action_sequence(spark: SparkSession, source: str) -> DataFrame:
     """Each user's actions numbered in time order, with the paid ones marked and the pauses."""
     actions = Business(spark, source).user_actions.drop("loaded_at")
-    return audience.action_sequence(flag_paid(actions, actions), "user_id").select(
+    return flag_paid(audience.action_sequence(actions, "user_id"), actions).select(
         "user_id",
         "action_number",
         "order_id",

@@ -3,7 +3,7 @@ WITH event AS (
     UNION ALL
     SELECT 'courier', courier_id, order_id, action, time, loaded_at FROM courier_actions
 ),
-judged AS (
+marked AS (
     SELECT kind, action, time < creation_time AS is_early, placed.order_id IS NULL AS is_orphan,
            actor_id IS NULL OR event.order_id IS NULL OR action IS NULL OR time IS NULL
                AS is_incomplete,
@@ -11,8 +11,8 @@ judged AS (
                AS is_repeat
     FROM event LEFT JOIN grocery_orders AS placed ON placed.order_id = event.order_id
 ),
-by_user AS (SELECT * FROM judged WHERE kind = 'user'),
-by_courier AS (SELECT * FROM judged WHERE kind = 'courier')
+by_user AS (SELECT * FROM marked WHERE kind = 'user'),
+by_courier AS (SELECT * FROM marked WHERE kind = 'courier')
 SELECT 'order_without_action' AS check_name, count(*) AS checked,
        count(*) - count(acted.order_id) AS failed
 FROM grocery_orders LEFT JOIN (SELECT DISTINCT order_id FROM user_actions) AS acted USING (order_id)

@@ -14,7 +14,8 @@ from basketbook.incremental.user_dates import UserDates
 from basketbook.operators.audience import audience_measures, audience_rows
 from basketbook.operators.baskets import order_book
 from basketbook.policy import REPORTING_WEEKS, DateRange
-from basketbook.sources.merge import near_ids, partitions_of
+from basketbook.sources.load_names import is_loaded_by, load_end, load_through
+from basketbook.sources.merge import near_ids
 from basketbook.sources.stored import LOAD_COLUMN, open_table
 from basketbook.sources.tables import SourceTables
 from basketbook.sources.workspace import target_folder
@@ -25,20 +26,30 @@ def incremental_revenue_refresh(
 ) -> DataFrame:
     """Apply each monthly load of user actions to the daily revenue table; list what it changed.
 
-    A load is the rows with `loaded_at` in one calendar month, and must be complete when it is
-    first offered. Loads that the table already includes are skipped.
+    A load is the rows with `loaded_at` in one calendar month. A run starts after the last row
+    that the table includes, so it also completes a month of which only a part had arrived.
     """
     tables = SourceTables(spark, source)
     folder = f"{target_folder(spark, target)}/daily_revenue"
-    revenue = DailyRevenue(tables.orders, tables.products, folder)
-    actions, loaded_at = tables.user_actions, F.col("loaded_at")
-    months = partitions_of(actions.select(month_start(day(loaded_at)).alias("month")), "month")
-    for month in sorted(months):
-        month_end = midnight(F.add_months(F.lit(month), 1))
-        arrived = actions.where((loaded_at >= midnight(month)) & (loaded_at < month_end))
-        revenue.apply(arrived, month.isoformat())
-    load_month = F.col(LOAD_COLUMN).cast("date").alias("load_month")
-    return revenue.change_log().select(load_month, "date", "old_revenue", "new_revenue")
+    revenue = DailyRevenue(tables, folder, log_changes=True)
+    month_ends = (
+        tables.user_actions.where(~is_loaded_by(revenue.last_started_load))
+        .groupBy(month_start(day("loaded_at")))
+        .agg(F.max("loaded_at"))
+    )
+    loads = [revenue.last_started_load, *(load_through(end) for _, end in month_ends.collect())]
+    for load in sorted(filter(None, loads)):
+        arrived = is_loaded_by(load) & ~is_loaded_by(revenue.last_load)
+        revenue.apply(tables.user_actions.where(arrived), load)
+    return (
+        revenue.changes()
+        .groupBy(month_start(day(load_end(LOAD_COLUMN))).alias("load_month"), "date")
+        .agg(
+            F.min_by("old_revenue", LOAD_COLUMN).alias("old_revenue"),
+            F.max_by("new_revenue", LOAD_COLUMN).alias("new_revenue"),
+        )
+        .where(~F.col("old_revenue").eqNullSafe(F.col("new_revenue")))
+    )
 
 
 def user_dates_upsert(

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_SETTINGS = {
+SESSION_SETTINGS = {
     # Joins rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,12 +20,16 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A dashboard refresh compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind each column expression slows down building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(name: str = "basketbook") -> SparkSession:
     """A session suited to the jobs. Master, memory and partitions come from `spark-submit`."""
-    return SparkSession.builder.appName(name).config(map=_SETTINGS).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def side_by_side(

@@ -64,7 +64,7 @@ def add_deltas(
     table: StoredTable, deltas: DataFrame, keys: Sequence[str], load: str, partitions: Sequence
 ) -> None:
     """Add signed amounts that lie in the given partitions to the stored ones, once per `load`."""
-    if load not in table.loads:
+    if not table.includes(load):
         rows = table.read(partitions).unionByName(deltas) if table.exists else deltas
         table.replace_partitions(net_amounts(rows, keys), partitions, load)
 

@@ -2,12 +2,13 @@
 
 Spark's overwrite mode deletes a table before writing it again, so a stopped job leaves nothing,
 and a job cannot overwrite a table that it reads. Here every write goes to a new folder. A small
-commit record, written last, names the folders that are current and the loads that they include:
+commit record, written last, names the folders that are current and the last load in them:
 
     <table>/version=<id>/[<partition column>=<value>/]part-*.parquet
     <table>/_commits/<number>.json
 
-Nothing is ever deleted. A table has one writer at a time.
+Loads are applied in the order of their names, so the last one tells which are included. Nothing
+is ever deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ class _Commit:
     schema: dict | None = None
     # The version folder that holds each partition folder; "" stands for an undivided table.
     versions: dict[str, str] = field(default_factory=dict)
-    loads: list[str] = field(default_factory=list)
+    last_load: str | None = None
 
 
 class StoredTable:
@@ -83,9 +84,17 @@ class StoredTable:
         return self._current.number > 0
 
     @property
-    def loads(self) -> list[str]:
-        """The names of the loads that the table includes, oldest first."""
-        return list(self._current.loads)
+    def last_load(self) -> str | None:
+        """The name of the latest load that the table includes."""
+        return self._current.last_load
+
+    def includes(self, load: str) -> bool:
+        """Whether a load has been applied."""
+        return self.last_load is not None and load <= self.last_load
+
+    def stored_loads(self) -> list[str]:
+        """The loads that have rows in a table divided by `LOAD_COLUMN`, oldest first."""
+        return sorted(name.removeprefix(f"{LOAD_COLUMN}=") for name in self._current.versions)
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
         """The folders that hold the current rows, of all partitions or of the given ones."""
@@ -141,7 +150,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add `rows` to a table divided by `LOAD_COLUMN`, unless it already includes that load."""
-        if load not in self.loads:
+        if not self.includes(load):
             labelled = rows.withColumn(LOAD_COLUMN, F.lit(load))
             self.replace_partitions(labelled, [load], load, balanced=True)
 
@@ -163,9 +172,9 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, versions: dict[str, str], load: str | None) -> None:
         number = self._current.number + 1
-        loads = [*self.loads, load] if load else self.loads
+        last_load = load or self.last_load
         schema = rows.schema.jsonValue()
-        commit = _Commit(number, self.file_format, self.partition_by, schema, versions, loads)
+        commit = _Commit(number, self.file_format, self.partition_by, schema, versions, last_load)
         self._commits.create_json(f"{number:012d}.json", asdict(commit))
         self._current = commit
 

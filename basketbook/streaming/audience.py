@@ -41,7 +41,7 @@ def stream_daily_audience(
     def apply_load(batch: DataFrame, load: str) -> None:
         # A load that is offered again must still run, since that rebuilds its state.
         changes = materialize(net_amounts(batch, ["date"]), spark)
-        if load not in days.loads:
+        if not days.includes(load):
             days.replace(net_amounts(days.read_or_empty(_DAYS).union(changes), ["date"]), load)
 
     job.apply(audience_changes(job.stream("user_actions")), apply_load)

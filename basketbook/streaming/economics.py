@@ -18,9 +18,8 @@ def stream_daily_revenue(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep daily revenue and AOV live, taking an order back when its second action arrives."""
-    business = Business(spark, source)
     job = StreamJob(spark, source, target, "live_revenue", pace)
-    revenue = DailyRevenue(business.orders, business.products, job.folder)
+    revenue = DailyRevenue(Business(spark, source), job.folder)
     job.apply(job.stream("user_actions"), revenue.apply)
     job.run()
     return revenue.days().withColumn("aov", ratio("revenue", "paid_orders"))
@@ -50,9 +49,8 @@ def stream_gross_profit(
     costs: CostPolicy = CostPolicy(),
 ) -> DataFrame:
     """Keep each day's revenue, VAT, costs and gross profit live from both logs."""
-    business = Business(spark, source, tax)
     job = StreamJob(spark, source, target, "live_profit", pace)
-    profit = DailyProfit(business.orders, business.taxed_products, job.folder, costs)
+    profit = DailyProfit(Business(spark, source, tax), job.folder, costs)
     job.apply(_order_events(job), profit.apply)
     job.run()
     return profit.read()

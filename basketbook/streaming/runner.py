@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basketbook.functions.clock import as_instant
+from basketbook.sources.load_names import numbered_load
 from basketbook.sources.tables import SourceTables
 from basketbook.sources.workspace import scratch_scope, target_folder
 
@@ -71,15 +72,15 @@ class StreamJob:
 
         def handle(batch: DataFrame, number: int) -> None:
             with scratch_scope():
-                apply_load(batch, f"batch-{number}")
+                apply_load(batch, numbered_load(number))
 
         self._writers["loads"] = rows.writeStream.outputMode("update").foreachBatch(handle)
 
     def timely(self, log: DataFrame, max_delay_hours: int) -> DataFrame:
         """The rows loaded within the delay after their time. All others go to `set_aside`."""
-        judged = log.withColumn("reason", _delay_fault(max_delay_hours))
-        self.append(judged.where(F.col("reason").isNotNull()), "set_aside")
-        return judged.where(F.col("reason").isNull()).drop("reason")
+        marked = log.withColumn("reason", _delay_fault(max_delay_hours))
+        self.append(marked.where(F.col("reason").isNotNull()), "set_aside")
+        return marked.where(F.col("reason").isNull()).drop("reason")
 
     def run(self) -> None:
         """Run all queries side by side until they end. If one fails, all are stopped."""

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from basketbook.session import SESSION_SETTINGS
 from tests.odd_shop import odd_shop
 from tests.small_shop import small_shop
 from tests.support import write_tables
@@ -13,6 +14,7 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")

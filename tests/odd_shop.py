@@ -120,7 +120,8 @@ def odd_shop(seed=0, orders=900):
 
     changes = []
     for number in range(120):
-        state = ("delete", None, None) if chance.random() < 0.2 else ("upsert", pick(_NAMES), price())
+        is_deleted = chance.random() < 0.2
+        state = ("delete", None, None) if is_deleted else ("upsert", pick(_NAMES), price())
         change = (pick(range(1, 21)), *state, moment())
         if changes and chance.random() < 0.3:
             change = pick([(*changes[-1][1:5], moment()), (changes[-1][1], *state, changes[-1][5])])
@@ -132,8 +133,8 @@ def odd_shop(seed=0, orders=900):
         return f"{order},{time}," + ("" if items is None else f'"{{{elements}}}"')
 
     resent = [order_line(*row) for row in stored[:40]]
-    corrected = [order_line(pick(stored[20:80])[0], sometimes(moment()), basket()) for _ in range(50)]
-    lines = [("grocery_orders", line) for line in _ORDER_LINES + resent + corrected]
+    edited = [order_line(pick(stored[20:80])[0], sometimes(moment()), basket()) for _ in range(50)]
+    lines = [("grocery_orders", line) for line in _ORDER_LINES + resent + edited]
     for table in ("user_actions", "courier_actions", "User_Actions"):
         lines += [(table, line) for line in _LOG_LINES]
 

@@ -130,6 +130,14 @@ def test_late_cancellation_removes_a_stored_day(spark, tmp_path):
     assert (removal.date, str(removal.old_revenue), removal[3]) == (on("08-27"), "80.87", None)
 
 
+def test_month_that_had_arrived_in_part_is_completed(spark, small_source, tmp_path, target):
+    tables, job = small_shop(), upkeep.incremental_revenue_refresh
+    tables["user_actions"] = [row for row in tables["user_actions"] if row[-1] < at("08-26 11:01")]
+    with interrupted_at_commit(2), pytest.raises(Interruption):
+        job(spark, write_tables(tmp_path / "part", tables), target)
+    assert_matches_sql(job(spark, small_source, target), job, small_source)
+
+
 def test_user_dates_follow_a_growing_log(spark, tmp_path, target):
     tables = odd_shop()
     for month in (8, 9, 10, 12):

@@ -15,7 +15,8 @@ JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 def comparisons(request, spark):
     """The selected comparisons on one source, run ahead in threads as each leaves cores idle."""
     source = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(job):

@@ -71,7 +71,9 @@ def test_load_is_appended_once(spark, target, frame):
     log = StoredTable(spark, target, LOAD_COLUMN)
     for load in ("007", "2022-08-01", "007"):
         log.append(frame(ROWS[:1]), load)
-    assert sorted(row.load for row in log.read().collect()) == log.loads == ["007", "2022-08-01"]
+    assert sorted(row.load for row in log.read().collect()) == ["007", "2022-08-01"]
+    assert log.stored_loads() == ["007", "2022-08-01"]
+    assert log.includes("2022-08-01") and not log.includes("2022-08-02")
 
 
 def test_upsert_moves_a_row_between_partitions(table, frame):

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from basketbook.sources.load_names import numbered_load
 from basketbook.sources.stored import StoredTable
 from basketbook.streaming import audience, economics, ingest, operations
 from basketbook.streaming.runner import OutOfOrderError, Pace
@@ -125,7 +126,8 @@ def test_untimely_rows_are_set_aside(spark, odd_source, target):
 
 
 def test_every_log_line_is_typed_or_quarantined(spark, odd_source, target):
-    typed = {row.line_id for row in ingest.stream_export_ingest(spark, odd_source, target).collect()}
+    logs = ingest.stream_export_ingest(spark, odd_source, target)
+    typed = {row.line_id for row in logs.collect()}
     quarantine = spark.read.parquet(f"{target}/exported_logs/quarantine").drop("reason")
     log_lines = [row for row in odd_shop()["export_lines"] if row[1].endswith("_actions")]
     assert_same_rows(rows_of(quarantine), [row for row in log_lines if row[0] not in typed])
@@ -141,7 +143,8 @@ def test_rows_are_never_lost_to_a_watermark_unnoticed(spark, tmp_path):
 def test_running_stream_picks_up_new_files(spark, tmp_path, target):
     def wait_for_loads(count):
         deadline = time.monotonic() + 120
-        while len(StoredTable(spark, f"{target}/courier_shifts/shifts").loads) < count:
+        location = f"{target}/courier_shifts/shifts"
+        while not StoredTable(spark, location).includes(numbered_load(count - 1)):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
