@@ -59,7 +59,7 @@ def hour_number(timestamp: ColumnOrName) -> Column:
 
 def hour_start(number: ColumnOrName) -> Column:
     """The first instant of the hour with that `hour_number`."""
-    return _epoch() + F.make_dt_interval(F.lit(0), number)
+    return midnight(dt.date(1970, 1, 1)) + F.make_dt_interval(F.lit(0), number)
 
 
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
@@ -68,14 +68,18 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 
 def as_instant(timestamp: ColumnOrName) -> Column:
-    """A wall-clock time read as UTC, since watermarks accept only zoned timestamps."""
-    return F.timestamp_seconds((column(timestamp) - _epoch()).cast("decimal(18,6)"))
+    """A stand-in for a wall-clock time that a watermark accepts.
+
+    Watermarks take only zoned timestamps, and discard those up to the start of 1970. So the time
+    is read as UTC and moved ahead by whole days.
+    """
+    return F.timestamp_seconds((column(timestamp) - _year_zero()).cast("decimal(18,6)"))
 
 
 def as_wall_clock(instant: ColumnOrName) -> Column:
     """The inverse of `as_instant`."""
-    return _epoch() + F.unix_micros(instant) * F.lit(dt.timedelta(microseconds=1))
+    return _year_zero() + F.unix_micros(instant) * F.lit(dt.timedelta(microseconds=1))
 
 
-def _epoch() -> Column:
-    return midnight(dt.date(1970, 1, 1))
+def _year_zero() -> Column:
+    return F.lit("0000-01-01").cast("timestamp_ntz")

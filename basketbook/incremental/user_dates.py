@@ -7,14 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketbook.functions.actions import is_cancellation
 from basketbook.functions.chance import hash_group
-from basketbook.functions.clock import day
+from basketbook.functions.clock import day, midnight
 from basketbook.functions.columns import known, or_false, or_zero
 from basketbook.operators.joins import lookup
 from basketbook.operators.payments import cancelled_orders
 from basketbook.sources.load_names import is_loaded_by, load_through
-from basketbook.sources.merge import upsert
+from basketbook.sources.merge import near_ids, upsert
 from basketbook.sources.stored import StoredTable
+from basketbook.sources.workspace import materialize
 
 _VALUES = ("first_date", "first_paying_date", "last_date", "actions")
 
@@ -41,7 +43,7 @@ class UserDates:
         log = user_actions.where(is_loaded_by(load))
         log = log.withColumn("is_new", ~is_loaded_by(self._table.last_load))
         if self._table.exists:
-            changes = self._merged(_news(log), load)
+            changes = self._merged(self._news(log), load)
         else:
             inserted_by = F.lit(load).alias("inserted_by")
             changes = _summarise(log, log).select("user_id", *_VALUES, inserted_by)
@@ -59,6 +61,28 @@ class UserDates:
         )
         return self._table.read().select("user_id", *_VALUES, change_kind.alias("change_kind"))
 
+    def _news(self, log: DataFrame) -> DataFrame:
+        """What the rows marked `is_new` mean for each user that they affect.
+
+        A late cancellation can take away a first payment, even another user's. Only those users
+        have earlier actions looked at again, and only from the date of that payment on. The
+        filters on time and order id let the scans skip the rest of the log.
+        """
+        is_new = F.col("is_new")
+        shaken = materialize(self._shaken(log.where(~is_new), log.where(is_new)))
+        (since,) = shaken.agg(F.min("first_paying_date")).first()
+        recent = log.where(is_new if since is None else is_new | (F.col("time") >= midnight(since)))
+        revisited = lookup(recent.where(~is_new), shaken, "user_id", "left_semi")
+        rows = log.where(is_new).unionByName(revisited)
+        return _summarise(rows, log.where(near_ids(recent, "order_id")))
+
+    def _shaken(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The users who acted on a newly cancelled order on their `first_paying_date`."""
+        nearby = earlier.where(near_ids(arrived.where(is_cancellation()), "order_id"))
+        undone = lookup(nearby, cancelled_orders(arrived), "order_id", "left_semi")
+        dates = undone.select("user_id", day("time").alias("first_paying_date")).distinct()
+        return dates.join(self._table.read(), dates.columns, "left_semi")
+
     def _merged(self, news: DataFrame, load: str) -> DataFrame:
         """The rows of the users whose values the load changes."""
         values = F.struct(*_VALUES)
@@ -77,20 +101,9 @@ class UserDates:
         return changed.select("user_id", *_VALUES, "inserted_by")
 
 
-def _news(log: DataFrame) -> DataFrame:
-    """What the rows marked `is_new` mean for each user that they affect.
-
-    A late cancellation can take away a first payment, even another user's. Only the users with
-    an earlier action on a newly cancelled order have their earlier actions looked at again.
-    """
-    arrived, earlier = log.where("is_new"), log.where(~F.col("is_new"))
-    shaken = lookup(earlier, cancelled_orders(arrived), "order_id", "left_semi")
-    revisited = lookup(earlier, shaken.select("user_id").distinct(), "user_id", "left_semi")
-    return _summarise(arrived.unionByName(revisited), log)
-
-
-def _summarise(rows: DataFrame, whole_log: DataFrame) -> DataFrame:
-    cancelled = cancelled_orders(whole_log).withColumn("is_cancelled", F.lit(True))
+def _summarise(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """The `rows` per user, given a `log` that holds every cancellation of their orders."""
+    cancelled = cancelled_orders(log).withColumn("is_cancelled", F.lit(True))
     is_paying = known("order_id") & ~or_false("is_cancelled")
     return (
         lookup(rows.where(known("user_id")), cancelled, "order_id")

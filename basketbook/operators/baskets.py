@@ -116,9 +116,8 @@ def product_revenue(orders: DataFrame, products: DataFrame, *keys: str) -> DataF
 def product_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every catalogue product with its `units`, `paid_orders` and `revenue`; 0 if it has none."""
     # A basket is followed by its distinct products, so one pass counts both units and orders.
-    elements = orders.select(
-        F.size("product_ids").alias("size"),
-        F.posexplode(F.concat("product_ids", F.array_distinct("product_ids"))),
+    elements = orders.withColumn("size", F.size("product_ids")).select(
+        "size", F.posexplode(F.concat("product_ids", F.array_distinct("product_ids")))
     )
     is_unit = F.col("pos") < F.col("size")
     counted = elements.groupBy(F.col("col").alias("product_id")).agg(

@@ -2,7 +2,7 @@
 
 A job's statement lies in the `sql` folder of its package, under the job's name. It reads the
 source tables by name and ignores scale, which makes it easy to verify by eye. The tests hold the
-jobs to these statements.
+jobs to these statements. For models and sketches, the folder has the exact figures they aim at.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ _EXACT_RATIO = (
 
 def statement_of(job: Callable) -> str | None:
     """The statement for a job's default parameters; None if SQL cannot say what it returns."""
-    path = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return in_business_terms(path.read_text("utf-8")) if path.is_file() else None
+    return statement_in(job.__module__.rpartition(".")[0], job.__name__)
 
 
-def in_business_terms(query: str) -> str:
-    """Complete a query that uses `ratio` and the tables defined in `business_terms.sql`."""
+def statement_in(package: str, name: str) -> str | None:
+    """A statement in a package's `sql` folder, completed with `business_terms.sql`."""
+    path = files(package) / "sql" / f"{name}.sql"
+    if not path.is_file():
+        return None
     terms = (files(__package__) / "business_terms.sql").read_text("utf-8")
-    return _RATIO_CALL.sub(_EXACT_RATIO, f"{terms}SELECT * FROM (\n{query})")
+    return _RATIO_CALL.sub(_EXACT_RATIO, f"{terms}SELECT * FROM (\n{path.read_text('utf-8')})")

@@ -10,9 +10,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from basketbook.plain_sql import statement_in
 from basketbook.plans import estimates
 from basketbook.sources.stored import StoredTable
-from tests.support import assert_matches_sql, at, rows_of, select, settings, write_tables
+from tests.support import assert_matches_sql, at, query, rows_of, settings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -31,19 +32,19 @@ def source(request):
     return request.getfixturevalue(request.param)
 
 
+def truth(source, name):
+    return query(source, statement_in("basketbook.plans", name))[1]
+
+
 def is_near(estimate, exact):
     return abs(estimate - exact) <= max(0.03 * exact, 2)
 
 
 def test_audience_estimates(spark, source):
-    exact = """
-        SELECT date, coalesce((SELECT sum(revenue) FROM sale WHERE sale.date = day.date), 0),
-               (SELECT count(DISTINCT user_id) FROM visit WHERE visit.date = day.date),
-               (SELECT count(DISTINCT user_id) FROM visit WHERE visit.date <= day.date)
-        FROM active_date AS day ORDER BY date"""
     days = sorted(estimates.approx_unit_economics(spark, source).collect())
+    exact = truth(source, "exact_audiences")
     so_far = 0
-    for day, (date, revenue, active, seen) in zip(days, select(source, exact), strict=True):
+    for day, (date, revenue, active, seen) in zip(days, exact, strict=True):
         so_far += revenue
         assert day[:3] == (date, revenue, so_far)
         assert is_near(day.active_users, active) and is_near(day.total_users, seen)
@@ -53,7 +54,7 @@ def test_audience_estimates(spark, source):
 
 def test_overlap_estimates(spark, source):
     audiences = defaultdict(set)
-    for user, week in select(source, "SELECT user_id, week FROM visit"):
+    for user, week in truth(source, "weekly_audiences"):
         audiences[week].add(user)
     overlaps = sorted(estimates.approx_audience_overlap(spark, source).collect())
     assert [row[:2] for row in overlaps] == list(combinations(sorted(audiences), 2))
@@ -65,10 +66,7 @@ def test_overlap_estimates(spark, source):
 
 def test_quantile_estimates(spark, source):
     values = defaultdict(list)
-    sales = """
-        SELECT date_trunc('week', date)::DATE, revenue FROM sale
-        WHERE date IS NOT NULL ORDER BY revenue"""
-    for week, revenue in select(source, sales):
+    for week, revenue in truth(source, "weekly_order_values"):
         values[week].append(revenue)
         values[None].append(revenue)
     rows = estimates.approx_order_value_quantiles(spark, source).collect()
@@ -88,11 +86,7 @@ def test_heavy_accounts_stand_out_from_a_crowd(spark, crowd_source):
 
 
 def test_panel_holds_a_tenth_of_the_users_whole(spark, source, target):
-    everyone = """
-        SELECT done.user_id, count(*), count(paid.order_id), min(done.time)::DATE
-        FROM user_actions AS done LEFT JOIN paid USING (order_id)
-        WHERE done.user_id IS NOT NULL GROUP BY 1"""
-    histories = select(source, everyone)
+    histories = truth(source, "user_histories")
     panel = rows_of(estimates.user_panel_sample(spark, source, target))
     assert set(panel) <= set(histories)
     assert abs(len(panel) - len(histories) / 10) <= 1.2 * math.sqrt(len(histories))
@@ -104,16 +98,13 @@ def test_panel_membership_depends_on_the_id_alone(spark, odd_source, crowd_sourc
     members, users = [], []
     for shop in (odd_source, crowd_source):
         members.append({row.user_id for row in estimates.user_panel_sample(spark, shop).collect()})
-        users.append({user for (user,) in select(shop, "SELECT user_id FROM user_actions")})
+        users.append({user for user, *_ in truth(shop, "user_histories")})
     assert members[0] & users[1] == members[1] & users[0] != set()
 
 
 def test_intervals_match_resampling_the_users(spark, source):
     buyers = defaultdict(list)
-    spend = """
-        SELECT date_trunc('month', date)::DATE, sum(revenue)::DOUBLE, count(*)
-        FROM customer_sale GROUP BY 1, user_id ORDER BY ALL"""
-    for month, revenue, orders in select(source, spend):
+    for month, revenue, orders in truth(source, "monthly_user_spend"):
         buyers[month].append((revenue, orders))
     months = estimates.aov_confidence_intervals(spark, source).collect()
     assert sorted(row.month_start for row in months) == sorted(buyers)

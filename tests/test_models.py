@@ -10,9 +10,10 @@ import pandas as pd
 import pytest
 
 from basketbook.models import forecasts, orders, recommendations, segments, users
+from basketbook.plain_sql import statement_in
 from tests.odd_shop import odd_shop
 from tests.small_shop import event, small_shop
-from tests.support import at, on, rows_of, select, write_tables
+from tests.support import at, on, query, rows_of, write_tables
 
 PREDICTIONS = {
     orders.cancellation_risk_model: "risk",
@@ -26,6 +27,10 @@ PREDICTIONS = {
 }
 
 
+def truth(source, name):
+    return query(source, statement_in("basketbook.models", name))[1]
+
+
 def name_of(job):
     return job.__name__
 
@@ -42,11 +47,8 @@ def pairs(frame, *columns):
 
 def test_cancellation_risk_ranks_and_is_calibrated(spark, sample_source):
     scored = orders.cancellation_risk_model(spark, sample_source).toPandas()
-    truth = """
-        SELECT order_id, cancelled.order_id IS NOT NULL
-        FROM grocery_orders LEFT JOIN cancelled USING (order_id)
-        WHERE creation_time >= '2022-10-01'"""
-    assert pairs(scored, "order_id", "cancelled") == Counter(select(sample_source, truth))
+    outcomes = Counter(truth(sample_source, "held_out_cancellations"))
+    assert pairs(scored, "order_id", "cancelled") == outcomes
     assert area_under_curve(scored.cancelled, scored.risk) >= 0.62
     assert abs(scored.risk.mean() - scored.cancelled.mean()) <= 0.02
 
@@ -66,12 +68,7 @@ def test_cancellation_risk_ignores_the_orders_own_cancellation(spark, tmp_path):
 
 def test_delivery_time_beats_the_median(spark, sample_source):
     scored = orders.delivery_time_model(spark, sample_source).toPandas()
-    waits = """
-        SELECT order_id, epoch(delivered_at - creation_time) / 60 AS minutes,
-               creation_time < '2022-10-01'
-        FROM grocery_orders JOIN first_delivery USING (order_id)
-        WHERE minutes BETWEEN 0 AND 180"""
-    known = select(sample_source, waits)
+    known = truth(sample_source, "delivery_minutes")
     held_out = Counter((order, minutes) for order, minutes, is_past in known if not is_past)
     assert pairs(scored, "order_id", "actual_minutes") == held_out
     median = np.median([minutes for _, minutes, is_past in known if is_past])
@@ -81,20 +78,16 @@ def test_delivery_time_beats_the_median(spark, sample_source):
 
 def test_churn_risk_ranks_and_is_calibrated(spark, sample_source):
     scored = users.user_churn_model(spark, sample_source).toPandas()
-    truth = """
-        SELECT user_id, NOT bool_or(date BETWEEN '2022-10-04' AND '2022-10-31')
-        FROM visit GROUP BY user_id HAVING min(date) < '2022-10-04'"""
-    assert pairs(scored, "user_id", "churned") == Counter(select(sample_source, truth))
+    outcomes = Counter(truth(sample_source, "held_out_churn"))
+    assert pairs(scored, "user_id", "churned") == outcomes
     assert area_under_curve(scored.churned, scored.churn_risk) >= 0.85
     assert abs(scored.churn_risk.mean() - scored.churned.mean()) <= 0.05
 
 
 def test_spend_forecast_beats_the_mean(spark, sample_source):
     scored = users.user_spend_forecast(spark, sample_source).toPandas()
-    truth = """
-        SELECT user_id, sum(if(date BETWEEN '2022-10-04' AND '2022-10-31', revenue, 0))
-        FROM customer_sale GROUP BY user_id HAVING min(date) < '2022-10-04'"""
-    assert pairs(scored, "user_id", "actual_revenue") == Counter(select(sample_source, truth))
+    outcomes = Counter(truth(sample_source, "held_out_spend"))
+    assert pairs(scored, "user_id", "actual_revenue") == outcomes
     actual, predicted = scored.actual_revenue.astype(float), scored.predicted_revenue
     assert (predicted - actual).abs().mean() <= 0.7 * (actual.mean() - actual).abs().mean()
     assert predicted.sum() == pytest.approx(actual.sum(), rel=0.2)
@@ -102,10 +95,8 @@ def test_spend_forecast_beats_the_mean(spark, sample_source):
 
 def test_revenue_forecast_is_close(spark, sample_source):
     days = forecasts.daily_revenue_forecast(spark, sample_source).toPandas()
-    truth = """
-        SELECT date, sum(revenue) FROM sale
-        WHERE date BETWEEN '2022-10-18' AND '2022-10-31' GROUP BY date"""
-    assert pairs(days, "date", "actual_revenue") == Counter(select(sample_source, truth))
+    outcomes = Counter(truth(sample_source, "held_out_revenue"))
+    assert pairs(days, "date", "actual_revenue") == outcomes
     actual = days.actual_revenue.astype(float)
     assert (days.forecast_revenue - actual).abs().sum() <= 0.2 * actual.sum()
 
@@ -122,14 +113,8 @@ def test_forecast_follows_a_trend_with_a_weekly_rhythm(spark):
 
 def test_demand_forecast_beats_the_mean(spark, sample_source):
     days = forecasts.product_demand_forecast(spark, sample_source).toPandas()
-    truth = """
-        SELECT product_id, date, count(order_id)
-        FROM (SELECT product_id, DATE '2022-10-25' + unnest(range(7))::INT AS date FROM products)
-        LEFT JOIN paid_unit USING (product_id, date)
-        GROUP BY ALL"""
-    assert pairs(days, "product_id", "date", "actual_units") == Counter(
-        select(sample_source, truth)
-    )
+    sold = Counter(truth(sample_source, "held_out_demand"))
+    assert pairs(days, "product_id", "date", "actual_units") == sold
     actual, forecast = days.actual_units, days.forecast_units
     assert forecast.sum() == pytest.approx(actual.sum(), rel=0.2)
     assert ((forecast - actual) ** 2).sum() <= 0.4 * ((actual.mean() - actual) ** 2).sum()
@@ -187,10 +172,7 @@ def test_five_distinct_users_fill_five_segments(spark, tmp_path):
 
 def test_recommendations_beat_the_best_sellers(spark, sample_source):
     earlier, later = defaultdict(set), defaultdict(set)
-    purchases = """
-        SELECT user_id, product_id, date < '2022-10-01' FROM paid_unit
-        WHERE user_id IS NOT NULL AND date IS NOT NULL"""
-    for user, product, is_past in select(sample_source, purchases):
+    for user, product, is_past in truth(sample_source, "dated_purchases"):
         (earlier if is_past else later)[user].add(product)
     buyers = Counter(product for products in earlier.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -231,7 +213,7 @@ def test_large_catalogues_get_the_same_recommendations(spark):
 def test_state_values_match_value_iteration(spark, request, source):
     source = request.getfixturevalue(source)
     paths, spent = defaultdict(list), defaultdict(list)
-    for user, _, spend in select(source, "SELECT * FROM buyer_week ORDER BY week"):
+    for user, _, spend in truth(source, "weekly_buyer_spend"):
         paths[user].append(0 if spend is not None else min(paths[user][-1] + 1, 8))
         spent[paths[user][-1]].append(float(spend or 0))
     moves = defaultdict(Counter)

@@ -133,6 +133,13 @@ def test_every_log_line_is_typed_or_quarantined(spark, odd_source, target):
     assert_same_rows(rows_of(quarantine), [row for row in log_lines if row[0] not in typed])
 
 
+@pytest.mark.parametrize("job", [ingest.stream_action_dedup, operations.stream_cancellation_rate])
+def test_watermark_admits_the_time_of_an_unset_clock(spark, tmp_path, job):
+    row = (1, 1, "cancel_order", dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 1, 0, 15))
+    source = write_tables(tmp_path, {"user_actions": [row], "courier_actions": [row]})
+    assert assert_matches_sql(job(spark, source), job, source) > 0
+
+
 def test_rows_are_never_lost_to_a_watermark_unnoticed(spark, tmp_path):
     for part, day in enumerate(["09-20", "09-21", "09-01"]):
         write_part(tmp_path, "user_actions", [event(1, part, "create_order", f"{day} 10:00")], part)
