@@ -7,6 +7,7 @@ import dataclasses
 import datetime as dt
 import inspect
 import json
+import logging
 import typing
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
@@ -18,6 +19,11 @@ from basketbook.jobs import Job, all_jobs
 from basketbook.session import start_session
 from basketbook.sources.stored import publish
 
+_PARSERS = {
+    dt.date: dt.date.fromisoformat,
+    bool: lambda value: {"true": True, "false": False}[str(value).lower()],
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, or list all of them."""
@@ -37,6 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (OSError, ValueError, TypeError) as error:
         parser.error(str(error))
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     keeps_tables = "target" in inspect.signature(job).parameters
     if keeps_tables and options.target:
         arguments["target"] = options.target
@@ -119,7 +127,7 @@ def _convert(value: Any, kind: Any, default: Any = None) -> Any:
         items = value.split(",") if isinstance(value, str) else value
         return tuple(_convert(item, parts[0]) for item in items)
     try:
-        return dt.date.fromisoformat(value) if kind is dt.date else kind(value)
-    except (ArithmeticError, TypeError, ValueError):
+        return _PARSERS.get(kind, kind)(value)
+    except (ArithmeticError, KeyError, TypeError, ValueError):
         wanted = "number" if kind is Decimal else kind.__name__
         raise ValueError(f"{value!r} is not a valid {wanted}") from None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketbook.business import Business
 from basketbook.functions.clock import day, midnight, weekday_number
 from basketbook.functions.columns import known, or_false, or_zero
-from basketbook.models.regression import fit, indicators
+from basketbook.models.regression import Category, fit
 from basketbook.operators.costs import first_deliveries
 from basketbook.operators.joins import lookup_group
 from basketbook.operators.payments import order_owners
@@ -64,9 +64,9 @@ def delivery_time_model(
     return delivered.where(~is_past).select("order_id", "actual_minutes", predicted)
 
 
-def _time_of_day() -> list[Column]:
+def _time_of_day() -> list[Column | Category]:
     is_weekend = (weekday_number(day("creation_time")) >= 6).cast("double")
-    return [*indicators(F.hour("creation_time"), range(24)), is_weekend]
+    return [Category(F.hour("creation_time"), levels=24), is_weekend]
 
 
 def _with_track_record(business: Business) -> DataFrame:

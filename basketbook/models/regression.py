@@ -1,15 +1,17 @@
 """Generalised linear models that need only one pass over their training rows.
 
 Features are rounded to a coarse grid, and the rows of each cell are replaced by their number and
-mean label. That loses nothing for these models, and Spark ML then iterates over a table whose
-size no longer depends on the data. Predictions are plain column expressions.
+mean label. These models need no more than that, so Spark ML iterates over a table whose size is
+bounded by the grid. Predictions are plain column expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +29,17 @@ _RIDGE = 1e-3
 _COEFFICIENT_DIGITS = 6
 
 
-def indicators(value: Column, levels: Sequence[int]) -> list[Column]:
-    """One 0-or-1 feature per level of a category."""
-    return [(value == level).cast("double") for level in levels]
+@dataclass(frozen=True)
+class Category:
+    """A feature whose values are the labels 0 to `levels` - 1, each with an effect of its own."""
+
+    value: Column
+    levels: int
 
 
 def fit(
     training: DataFrame,
-    features: Sequence[Column],
+    features: Sequence[Column | Category],
     label: Column,
     family: str,
     exposure: Column | None = None,
@@ -42,29 +47,42 @@ def fit(
 ) -> Column:
     """Learn the mean of `label` per unit of `exposure`, and return the expression predicting it.
 
-    Features must not be null. They are held to the range seen in training, so that an outsized
-    account gets no outsized prediction. With no training rows, the prediction is `default`.
+    Features must not be null. Numeric ones are held to the range seen in training, so that an
+    outsized account gets no outsized prediction. With no training rows, it is `default`.
     """
     named = {f"x{number}": feature for number, feature in enumerate(features)}
     weight = F.sum(F.lit(1.0) if exposure is None else exposure)
-    cells = materialize(
-        training.groupBy(*((F.rint(value * 10) / 10).alias(name) for name, value in named.items()))
-        .agg((F.sum(label) / weight).alias("label"), weight.alias("weight"))
-    )
+    grid = training.groupBy(*(_on_grid(feature).alias(name) for name, feature in named.items()))
+    cells = materialize(grid.agg((F.sum(label) / weight).alias("label"), weight.alias("weight")))
     lowest, highest, mean = cells.agg(
         F.struct(*(F.min(name).alias(name) for name in cells.columns)),
         F.struct(*(F.max(name).alias(name) for name in cells.columns)),
         F.sum(F.col("label") * F.col("weight")) / F.sum("weight"),
     ).first()
-    varying = [name for name in named if lowest[name] != highest[name]]
+    varying = {name: feature for name, feature in named.items() if lowest[name] != highest[name]}
     if not varying or lowest["label"] == highest["label"]:
         return F.lit(default if mean is None else mean)
 
+    inputs = [term for name, feature in varying.items() for term in _inputs(name, feature)]
     model = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=_RIDGE, tol=1e-4
-    ).fit(VectorAssembler(inputCols=varying, outputCol="features").transform(cells))
+    ).fit(cells.withColumn("features", array_to_vector(F.array(*inputs))))
+    coefficients = iter(model.coefficients.toArray().round(_COEFFICIENT_DIGITS).tolist())
     score = F.lit(round(model.intercept, _COEFFICIENT_DIGITS))
-    for name, coefficient in zip(varying, model.coefficients):
-        held = F.least(F.greatest(named[name], F.lit(lowest[name])), F.lit(highest[name]))
-        score += held * round(float(coefficient), _COEFFICIENT_DIGITS)
+    for name, feature in varying.items():
+        if isinstance(feature, Category):
+            score += F.lit(list(islice(coefficients, feature.levels)))[feature.value]
+        else:
+            held = F.least(F.greatest(feature, F.lit(lowest[name])), F.lit(highest[name]))
+            score += held * next(coefficients)
     return _INVERSE_LINKS[family](score)
+
+
+def _on_grid(feature: Column | Category) -> Column:
+    return feature.value if isinstance(feature, Category) else F.rint(feature * 10) / 10
+
+
+def _inputs(name: str, feature: Column | Category) -> list[Column]:
+    if isinstance(feature, Category):
+        return [(F.col(name) == level).cast("double") for level in range(feature.levels)]
+    return [F.col(name)]

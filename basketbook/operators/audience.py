@@ -11,7 +11,7 @@ from basketbook.functions.clock import day, seconds_between
 from basketbook.functions.columns import known, or_false, or_zero
 from basketbook.functions.money import money, ratio, total
 from basketbook.operators.baskets import filled_orders
-from basketbook.operators.joins import lookup, lookup_group
+from basketbook.operators.joins import lookup
 from basketbook.operators.ordered import along_order
 from basketbook.operators.payments import flag_paid, uncancelled_actions
 
@@ -159,8 +159,8 @@ def flag_new(rows: DataFrame, first_seen: DataFrame) -> DataFrame:
     first_days = first_seen.where(known("user_id", "first_date")).select(
         "user_id", F.col("first_date").alias("date"), F.lit(True).alias("is_new")
     )
-    flagged = lookup_group(rows, first_days, ["user_id", "date"])
-    return flagged.withColumn("is_new", or_false("is_new"))
+    flagged = rows.join(first_days, ["user_id", "date"], "left")
+    return flagged.select(*rows.columns, or_false("is_new").alias("is_new"))
 
 
 def active_dates(user_actions: DataFrame) -> DataFrame:

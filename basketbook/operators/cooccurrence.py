@@ -20,12 +20,18 @@ _BATCHES_PER_BLOCK = 50
 
 
 def product_sets(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Each order's distinct catalogue products as sorted `items`. Empty sets are left out."""
-    return (
-        order_items(orders.select("order_id", "product_ids"), products.select("product_id"))
+    """Each `order_id` with its distinct catalogue products as sorted `items`, if it has any."""
+    # Unknown ids are rare, so taking them out is cheaper than rebuilding every basket.
+    unknown = (
+        order_items(orders, products, "left_anti")
         .groupBy("order_id")
-        .agg(F.sort_array(F.collect_set("product_id")).alias("items"))
-        .select("items")
+        .agg(F.collect_set("product_id").alias("unknown_ids"))
+    )
+    listed = F.array_except(F.array_compact("product_ids"), F.coalesce("unknown_ids", F.array()))
+    return (
+        orders.join(unknown, "order_id", "left")
+        .select("order_id", F.sort_array(listed).alias("items"))
+        .where(F.size("items") > 0)
     )
 
 

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketbook.functions import export_format as fields
+from basketbook.sources.tables import LOG_ACTORS
 
 ORDER_TABLE = "grocery_orders"
 ORDER_HEADER = "order_id,creation_time,product_ids"
-# Each log and the column that names who acted.
-LOG_ACTORS = {"user_actions": "user_id", "courier_actions": "courier_id"}
 
 
 def parse_order_lines(export_lines: DataFrame) -> DataFrame:

@@ -68,8 +68,9 @@ def new_user_revenue_share(book: DataFrame, first_seen: DataFrame) -> DataFrame:
     On a day without revenue from new users, that amount and both shares are null.
     """
     revenue, new_revenue = F.col("revenue"), F.col("new_users_revenue")
+    spend = assembled_orders(book).groupBy("user_id", "date").agg(total(revenue).alias("revenue"))
     days = (
-        flag_new(assembled_orders(book), first_seen)
+        flag_new(spend, first_seen)
         .groupBy("date")
         .agg(
             total(revenue).alias("revenue"),

@@ -137,4 +137,5 @@ def product_families(
 
 
 def _paid_sets(business: Business) -> DataFrame:
-    return materialize(product_sets(business.paid_baskets, business.products))
+    sets = product_sets(business.orders, business.products)
+    return materialize(sets.join(business.paid_orders, "order_id").select("items"))

@@ -13,6 +13,7 @@ is ever deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from basketbook.sources.files import Folder
 from basketbook.sources.workspace import target_folder
 
+_log = logging.getLogger(__name__)
+
 LOAD_COLUMN = "load"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -177,6 +180,7 @@ class StoredTable:
         commit = _Commit(number, self.file_format, self.partition_by, schema, versions, last_load)
         self._commits.create_json(f"{number:012d}.json", asdict(commit))
         self._current = commit
+        _log.info("%s is at version %d (last load: %s)", self.location, number, last_load)
 
 
 def open_table(

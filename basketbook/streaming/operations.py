@@ -13,9 +13,9 @@ from basketbook.functions.columns import known
 from basketbook.functions.money import percent
 from basketbook.incremental.outcomes import OrderOutcomes
 from basketbook.incremental.shifts import CourierShifts
-from basketbook.operators.export import LOG_ACTORS
 from basketbook.sources.merge import upsert
 from basketbook.sources.stored import StoredTable
+from basketbook.sources.tables import LOG_ACTORS
 from basketbook.streaming.runner import Pace, StreamJob, with_watermark
 
 _WINDOWS = (

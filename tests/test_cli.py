@@ -6,7 +6,7 @@ import pytest
 from basketbook import CostPolicy, DateRange, Tariff, TaxPolicy
 from basketbook.cli import job_arguments, main
 from basketbook.jobs import all_jobs
-from basketbook.plans import dashboard, finance
+from basketbook.plans import dashboard, finance, steps
 from basketbook.sources.stored import StoredTable
 from basketbook.streaming.economics import stream_daily_revenue
 from basketbook.streaming.runner import Pace
@@ -37,6 +37,7 @@ def test_settings_become_typed_parameters():
     }
     rates = job_arguments(finance.courier_tariff_scenarios, {"pay_rates": "100,200"})
     assert rates == {"pay_rates": (100, 200)}
+    assert job_arguments(steps.order_items, {"keep_unknown": "false"}) == {"keep_unknown": False}
     pace = job_arguments(stream_daily_revenue, {"pace": {"files_per_batch": "3"}})
     assert pace == {"pace": Pace(files_per_batch=3)}
 
