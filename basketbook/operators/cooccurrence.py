@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketbook.functions.columns import or_zero
 from basketbook.operators.baskets import order_items
 from basketbook.operators.joins import lookup_group
 from basketbook.sources.workspace import materialize
@@ -25,13 +26,13 @@ def product_sets(orders: DataFrame, products: DataFrame) -> DataFrame:
     unknown = (
         order_items(orders, products, "left_anti")
         .groupBy("order_id")
-        .agg(F.collect_set("product_id").alias("unknown_ids"))
+        .agg(F.collect_set("product_id").alias("unknown_ids"), F.count("*").alias("unknown_units"))
     )
     listed = F.array_except(F.array_compact("product_ids"), F.coalesce("unknown_ids", F.array()))
     return (
         orders.join(unknown, "order_id", "left")
+        .where(F.size("product_ids") > or_zero("unknown_units"))
         .select("order_id", F.sort_array(listed).alias("items"))
-        .where(F.size("items") > 0)
     )
 
 
