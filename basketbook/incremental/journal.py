@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketbook.functions.actions import is_delivery
-from basketbook.functions.clock import day, week_start
+from basketbook.functions.clock import day, midnight, week_start
 from basketbook.functions.columns import known, or_zero
 from basketbook.operators.baskets import order_values
 from basketbook.operators.joins import lookup
@@ -28,12 +28,12 @@ _FOLDED = "-folded"
 
 
 def user_events(user_actions: DataFrame) -> DataFrame:
-    """User actions as journal events."""
+    """User actions as journal events. Only their date is kept, so a hot order's rows add up."""
     return user_actions.where(known("order_id")).select(
         "order_id",
         F.lit(False).alias("is_delivery"),
         F.lit(None).cast("bigint").alias("courier_id"),
-        "time",
+        midnight(day("time")).alias("time"),
     )
 
 
