@@ -17,6 +17,11 @@ class Folder:
         self._path = self._as_path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the file system that a bare path leaves unsaid."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
         if not self._files.exists(self._path):
@@ -34,14 +39,18 @@ class Folder:
 
     def create_json(self, name: str, content: Any) -> None:
         """Create a small JSON file that appears whole or not at all. The name must be free."""
-        draft = self._as_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._as_path(self._path, draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        final = self._as_path(self._path, name)
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which must be free."""
+        entry, final = self._as_path(self._path, name), self._as_path(self._path, new_name)
+        if self._files.exists(final) or not self._files.rename(entry, final):
             raise FileExistsError(f"{final.toString()} was written by another run")
 
 
