@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketbook.llm import decontamination, mixing, warc
+from basketbook.llm import (
+    decontamination,
+    jaccard,
+    language_model,
+    mixing,
+    personal_data,
+    style_tree,
+    toxicity,
+    warc,
+)
+from basketbook.llm.personal_data_kinds import KINDS
+from basketbook.llm.shingles import Similarity
 from basketbook.sources.workspace import target_folder
 
 
@@ -51,5 +62,64 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """The personal data in each document as `kind:start:end`, with counts of the certain kinds.
+
+    `base_sha256` stands for the certain spans, which do not depend on what was learnt.
+    """
+    documents = read_table(spark, source, "documents")
+    found = personal_data.find(documents, personal_data.train(documents))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def listed(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.certain),
+        _list_digest(listed(certain)).alias("base_sha256"),
+        F.array_join(listed(F.col("spans")), ",").alias("spans"),
+    )
+
+
+def near_copy_components(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group, where links are a Jaccard similarity of 0.85 on 4-word shingles."""
+    groups = jaccard.similar_groups(read_table(spark, source, "documents"), Similarity(4, 0.85))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity and offending spans, with a fifth of the labels held out."""
+    documents, held_out = read_table(spark, source, "documents"), _in_first_fold(5)
+    model = toxicity.train(documents, read_table(spark, source, "labels").where(~held_out))
+    spans = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return toxicity.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's probability under models of the corpus, with a tenth of it held out."""
+    scored = language_model.score_texts(read_table(spark, source, "documents"), ~_in_first_fold(10))
+    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def page_main_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The article of each page, without what the site puts around it."""
+    texts = style_tree.extract_main_text(read_table(spark, source, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _in_first_fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 0
+
+
 def _list_digest(entries: Column) -> Column:
     return F.sha2(F.array_join(entries, ","), 256)
