@@ -15,7 +15,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketbook.llm import weak_supervision
 from basketbook.llm.expressions import (
     bind,
     constant,
@@ -25,10 +24,9 @@ from basketbook.llm.expressions import (
     running_totals,
 )
 from basketbook.llm.personal_data_kinds import KINDS, Kind, vote
+from basketbook.llm.weak_supervision import LabelModel, fit_classifier, fit_label_model
 from basketbook.sources.workspace import materialize
 
-LABELERS = ("regex", "gazetteer", "context")
-
 _CONTEXT_CHARS = 32
 # How many values each feature takes: one that is always there, the votes, shape and last word.
 _FEATURE_VALUES = (1, 3, 3, 3, 128, 256)
@@ -38,38 +36,31 @@ _CANDIDATES = "array<struct<start: long, rank: int, end: long, found: string, be
 
 @dataclass(frozen=True)
 class PersonalDataModel:
-    """The labelers' estimated `accuracies` by kind, and the `weights` of the span classifier."""
+    """The three labelers' `reliabilities` by kind, and the `weights` of the span classifier."""
 
-    accuracies: dict[str, dict[str, float]]
+    reliabilities: dict[str, LabelModel]
     weights: np.ndarray
 
 
 def train(documents: DataFrame, max_patterns: int = 50_000) -> PersonalDataModel:
     """Learn from the unlabelled `text` of all rows.
 
-    The accuracies rest on all candidates, and the classifier on their `max_patterns` most
+    The reliabilities rest on all candidates, and the classifier on their `max_patterns` most
     frequent combinations of features. A kind without candidates keeps equal, moderate trust in
     its labelers, so that two votes are needed.
     """
     candidates = documents.select(F.explode(_candidates(or_empty("text"))).alias("candidate"))
     patterns = materialize(candidates.groupBy(_features(F.col("candidate")).alias("values")).count())
     tallies = patterns.groupBy(F.slice("values", 1, 4).alias("values")).agg(F.sum("count"))
-    ranks, votes, _, counts = _as_arrays(tallies.orderBy("values"), 4)
-    accuracies = np.array(
-        [
-            weak_supervision.estimate_accuracies(votes[ranks == rank], counts[ranks == rank])
-            for rank in range(len(KINDS))
-        ]
-    )
+    ranks, votes, counts = _as_arrays(tallies.orderBy("values"), 4)
+    models = [fit_label_model(votes[ranks == n], counts[ranks == n]) for n in range(len(KINDS))]
 
     frequent = patterns.orderBy(F.desc("count"), "values").limit(max_patterns)
-    ranks, votes, values, counts = _as_arrays(frequent, len(_FEATURE_VALUES))
-    labels = np.array([weak_supervision.posteriors(v, accuracies[r]) for r, v in zip(ranks, votes)])
-    values[:, 0] = 0
-    features = ranks[:, None] * _OFFSETS[-1] + _OFFSETS[:-1] + values
-    weights = weak_supervision.fit_classifier(features, labels, counts, _vote_weights(accuracies))
-    by_kind = {kind.name: dict(zip(LABELERS, own.tolist())) for kind, own in zip(KINDS, accuracies)}
-    return PersonalDataModel(by_kind, weights)
+    ranks, values, counts = _as_arrays(frequent, len(_FEATURE_VALUES))
+    labels = np.choose(ranks, [model.posteriors(values[:, :3]) for model in models])
+    features = ranks[:, None] * _OFFSETS[-1] + _OFFSETS[:-1] + np.insert(values, 0, 0, axis=1)
+    weights = fit_classifier(features, labels, counts, _vote_weights(models))
+    return PersonalDataModel({kind.name: model for kind, model in zip(KINDS, models)}, weights)
 
 
 def find(documents: DataFrame, model: PersonalDataModel) -> DataFrame:
@@ -90,24 +81,23 @@ def mask(documents: DataFrame, model: PersonalDataModel) -> DataFrame:
 
 
 def _as_arrays(patterns: DataFrame, width: int) -> tuple[np.ndarray, ...]:
-    """The kinds, votes, feature values and counts of a bounded table of patterns."""
+    """The kinds, other feature values and counts of a bounded table of patterns."""
     rows = patterns.collect()
     values = np.array([row[0] for row in rows], np.int64).reshape(-1, width)
-    return values[:, 0].copy(), values[:, 1:4] - 1, values, np.array([row[1] for row in rows], float)
+    return values[:, 0], values[:, 1:], np.array([row[1] for row in rows], float)
 
 
-def _vote_weights(accuracies: np.ndarray) -> np.ndarray:
-    """The weights with which the classifier merely repeats the label model."""
-    weights = np.zeros((len(KINDS), _OFFSETS[-1]))
-    weights[:, 0] = weak_supervision.logit(weak_supervision.CLASS_BALANCE)
-    weights[:, 1 : _OFFSETS[4]] = np.kron(weak_supervision.logit(accuracies), [-1, 0, 1])
+def _vote_weights(models: list[LabelModel]) -> np.ndarray:
+    """The weights with which the classifier merely repeats the label models."""
+    weights = np.zeros((len(models), _OFFSETS[-1]))
+    weights[:, : _OFFSETS[4]] = [[model.bias, *model.evidence.ravel()] for model in models]
     return weights.ravel()
 
 
 def _spans(text: Column, model: PersonalDataModel) -> Column:
     weights = constant(model.weights.round(6).tolist(), "double")
     names = F.lit([kind.name for kind in KINDS])
-    can_be_certain = F.lit([kind.certain for kind in KINDS])
+    certain_kinds = F.lit([kind.certain for kind in KINDS])
     *offsets, per_kind = _OFFSETS.tolist()
 
     def judged(candidate: Column, values: Column) -> Column:
@@ -115,19 +105,21 @@ def _spans(text: Column, model: PersonalDataModel) -> Column:
         log_odds = F.get(weights, rank * per_kind)
         for place, offset in enumerate(offsets[1:], start=1):
             log_odds += F.get(weights, rank * per_kind + offset + values[place])
-        return F.struct(
+        certain = F.get(certain_kinds, rank)
+        span = F.struct(
             candidate["start"].alias("start"),
             candidate["end"].alias("end"),
             F.get(names, rank).alias("kind"),
             (1 / (1 + F.exp(-log_odds))).alias("probability"),
-            (F.get(can_be_certain, rank) & (values[1] == 2)).alias("certain"),
+            certain.alias("certain"),
         )
+        return F.when(F.when(certain, values[1] == 2).otherwise(log_odds >= 0), span)
 
     spans = F.transform(
         F.sort_array(_candidates(text)),
         lambda candidate: bind(_features(candidate), lambda values: judged(candidate, values)),
     )
-    return F.filter(spans, lambda span: span["certain"] | (span["probability"] >= 0.5))
+    return F.array_compact(spans)
 
 
 def _candidates(text: Column) -> Column:

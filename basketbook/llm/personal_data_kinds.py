@@ -42,7 +42,7 @@ class Kind:
     `pattern` finds candidates, in texts that have a match for the cheaper `trigger`. The
     labelers vote 1 (personal), -1 (not) or 0 (abstain): `form` by the candidate's shape and
     check digits, `gazetteer` by lists of known values, and the context labeler by whether one of
-    the `cues` or `counter_cues` comes just before it. For a `certain` kind, a vote of 1 on the
+    the `cues` or `counter_cues` comes just before it. For a `certain` kind, the vote on the
     form settles the matter.
     """
 

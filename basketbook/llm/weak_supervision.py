@@ -1,44 +1,64 @@
 """Turning noisy votes into a classifier, after Ratner et al., "Data Programming" (2016).
 
-Both fits work on small tables of counts that Spark has gathered from the whole corpus.
+Both fits work on small tables of counts that Spark has gathered from the whole corpus. A vote is
+0 for no, 1 for an abstention and 2 for yes.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
-# The share of candidates taken to be true before any labeler has voted.
-CLASS_BALANCE = 0.2
-# Before any evidence, a labeler is taken to have been this accurate on this many votes.
-_USUAL_ACCURACY, _USUAL_VOTES = 0.78, 20.0
-_ACCURACY_RANGE = (0.5, 0.98)
+# What is assumed before any evidence, with the weight of so many candidates: the share of true
+# candidates, and how often a labeler casts each vote on a false and on a true one.
+_USUAL_SHARE = 0.2
+_USUAL_HABITS = np.array([[0.25, 0.68, 0.07], [0.02, 0.38, 0.60]])
+_USUAL_WEIGHT = 20.0
+# Where all candidates are alike, the votes cannot tell the two classes apart. This limit on how
+# often a labeler says yes to a false candidate then lets two agreeing labelers prevail, not one.
+_MOST_FALSE_ALARMS = 0.28
 _ITERATIONS = 200
 _RIDGE = 0.05
 
 
-def logit(chance: np.ndarray | float) -> np.ndarray:
-    """The log odds of a probability."""
-    return np.log(chance / (1 - chance))
+class LabelModel(NamedTuple):
+    """The `share` of true candidates, and the labelers' `habits` (Dawid and Skene, 1979).
 
+    `habits[labeler, truth, vote]` is the probability of that vote on a false or true candidate.
+    """
 
-def posteriors(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
-    """The probability that a candidate is true, for each row of `votes` of 1, 0 or -1."""
-    return _logistic(logit(CLASS_BALANCE) + votes @ logit(accuracies))
+    share: float
+    habits: np.ndarray
 
+    @property
+    def bias(self) -> float:
+        """The log odds before any vote. They are never above the usual ones."""
+        share = min(self.share, _USUAL_SHARE)
+        return float(np.log(share / (1 - share)))
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each labeler's accuracy, by expectation-maximisation over vote patterns and their counts.
+    @property
+    def evidence(self) -> np.ndarray:
+        """What each labeler's each vote adds to the log odds. Only a yes can raise them."""
+        ratios = np.log(self.habits[:, 1] / np.minimum(self.habits[:, 0], [1, 1, _MOST_FALSE_ALARMS]))
+        return np.clip(ratios, [-np.inf, -np.inf, 0], [0, 0, np.inf])
 
-    Labelers are taken to err independently, and to be no worse than chance.
-    """
-    accuracies = np.full(votes.shape[1], _USUAL_ACCURACY)
+    def posteriors(self, votes: np.ndarray) -> np.ndarray:
+        """The probability that a candidate is true, for each row of the labelers' `votes`."""
+        return _logistic(self.bias + self.evidence[np.arange(len(self.habits)), votes].sum(axis=1))
+
+
+def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
+    """Expectation-maximisation over vote patterns, taking the labelers to err independently."""
+    cast = np.eye(3)[votes]
+    model = LabelModel(_USUAL_SHARE, np.tile(_USUAL_HABITS, (votes.shape[1], 1, 1)))
     for _ in range(_ITERATIONS):
-        true = posteriors(votes, accuracies)[:, None]
-        right = counts @ (true * (votes > 0) + (1 - true) * (votes < 0))
-        cast = counts @ np.abs(votes)
-        estimates = (right + _USUAL_ACCURACY * _USUAL_VOTES) / (cast + _USUAL_VOTES)
-        accuracies = np.clip(estimates, *_ACCURACY_RANGE)
-    return accuracies
+        true = model.posteriors(votes)
+        by_truth = counts * np.stack([1 - true, true])
+        tallies = np.einsum("tp,plv->ltv", by_truth, cast) + _USUAL_WEIGHT * _USUAL_HABITS
+        share = (by_truth[1].sum() + _USUAL_WEIGHT * _USUAL_SHARE) / (counts.sum() + _USUAL_WEIGHT)
+        model = LabelModel(share, tallies / tallies.sum(axis=2, keepdims=True))
+    return model
 
 
 def fit_classifier(
