@@ -44,7 +44,6 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         _list_digest(F.col("item_ids")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest_match",
     )
 
 
@@ -52,7 +51,7 @@ def archived_pages(spark: SparkSession, source: str, target: str | None = None)
     """Write all pages to a web archive below `target`, and list the records read back from it."""
     location = f"{target_folder(spark, target)}/pages_archive"
     warc.write_archive(read_table(spark, source, "pages"), location)
-    return warc.archive_index(spark, location)
+    return warc.archive_index(spark, location).drop("url")
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
