@@ -91,7 +91,8 @@ def drop_near_duplicates(
         .select(F.col("digest").alias(digest), F.struct("stays", "doc_id").alias(verdict))
     )
     # Most texts are in no group. They pass by, so that only the others are shuffled.
-    rows = flag_possible(documents.withColumn(digest, text_digest("text")), verdicts, digest, doubtful)
+    digested = documents.withColumn(digest, text_digest("text"))
+    rows = flag_possible(digested, verdicts, digest, doubtful)
     in_doubt = F.col(doubtful) & or_false(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     chosen = F.col(verdict)["stays"] & F.col(verdict)["doc_id"].eqNullSafe(F.col("doc_id"))
     survivors = (
@@ -159,8 +160,8 @@ def _visits(
     wanted: Callable[[Column], Column] = lambda pack: F.lit(True),
     role: _Role = _Role.VISITOR,
 ) -> DataFrame:
-    packs = F.filter(F.sequence(F.lit(0), F.col("packs") - 1), wanted)
-    return nodes.select("family", F.explode(packs).alias("pack"), F.lit(role.value).alias("role"), "node")
+    pack = F.explode(F.filter(F.sequence(F.lit(0), F.col("packs") - 1), wanted))
+    return nodes.select("family", pack.alias("pack"), F.lit(role.value).alias("role"), "node")
 
 
 class _Join:
@@ -169,10 +170,11 @@ class _Join:
     def __init__(self, documents: DataFrame, similarity: Similarity, pack_shingles: int) -> None:
         self._documents, self._similarity = documents.select("doc_id", "text"), similarity
         sets = prefix_index.distinct_sets(self._documents, similarity)
-        entries = prefix_index.shared_entries(sets)
+        placed = prefix_index.placed_sets(sets, similarity)
+        families = prefix_index.families_of(placed, pack_shingles)
         self.sets = sets.drop("prefix")
-        self.members = prefix_index.family_members(entries, similarity, pack_shingles)
-        self.family_visits = _visits(prefix_index.family_visits(entries, self.members, similarity))
+        self.members = materialize(prefix_index.family_members(placed, families))
+        self.family_visits = _visits(prefix_index.family_visits(placed, families, similarity))
 
     def run(
         self,
@@ -219,7 +221,9 @@ def _seats(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterato
             previous = place
 
 
-def _answers(seats: Iterator[_Seat], similarity: Similarity) -> tuple[np.ndarray, Iterator[_Answer]]:
+def _answers(
+    seats: Iterator[_Seat], similarity: Similarity
+) -> tuple[np.ndarray, Iterator[_Answer]]:
     """The nodes of a pack's residents, and the answer for each resident and then each visitor."""
     residents, visitors = [], iter(())
     for seat in seats:
@@ -227,6 +231,8 @@ def _answers(seats: Iterator[_Seat], similarity: Similarity) -> tuple[np.ndarray
             visitors = chain([seat], seats)
             break
         residents.append(seat)
+    if not residents:
+        return np.empty(0, np.int64), iter(())
     related = RelatedSets([seat.shingles for seat in residents])
     part, whole = similarity.ratio
 

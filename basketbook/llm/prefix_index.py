@@ -65,56 +65,72 @@ def distinct_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def shared_entries(sets: DataFrame) -> DataFrame:
-    """The entries (`token`, `node`, `size`, `position`) of index lists with a `length` above 1."""
+def placed_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` that shares enough to have a link, with its `size`, `family` and `entries`.
+
+    The entries are the `token` and `position` of those prefix shingles that other prefixes have.
+    """
     entries = sets.select("node", "size", F.posexplode("prefix").alias("position", "token"))
     lists = materialize(
         entries.groupBy("token").agg(F.count("*").alias("length")).where(F.col("length") > 1)
     )
-    return materialize(lookup(possibly_among(entries, lists, "token"), lists, "token", "inner"))
-
-
-def family_members(entries: DataFrame, similarity: Similarity, pack_shingles: int) -> DataFrame:
-    """The `family` and `pack` of each `node` that shares enough to have a link.
-
-    The family's `volume`, number of `packs` and most typical member, its `hub`, come along.
-    """
+    shared = materialize(lookup(possibly_among(entries, lists, "token"), lists, "token", "inner"))
     longest_then_earliest = F.shiftleft("length", 24) - F.col("position")
     hopeful = (
-        entries.groupBy("node", "size")
-        .agg(F.count("*").alias("shared"), F.max_by("token", longest_then_earliest).alias("token"))
-        .where(F.col("shared") >= _witnesses(F.col("size"), similarity))
-    )
-    list_heads = entries.groupBy("token").agg(F.min_by("node", "position").alias("family"))
-    members = materialize(lookup(hopeful, list_heads, "token", "inner"))
-    families = members.groupBy("family").agg(
-        F.sum(F.greatest("size", F.lit(_LEAST_VOLUME))).alias("volume"),
-        F.max_by("node", F.col("shared") / (F.col("size") + _LEAST_VOLUME)).alias("hub"),
+        shared.repartition("node")
+        .groupBy("node", "size")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("token", "position"))).alias("entries"),
+            F.max_by("token", longest_then_earliest).alias("token"),
+        )
+        .where(F.size("entries") >= _witnesses(F.col("size"), similarity))
     )
+    list_heads = shared.groupBy("token").agg(F.min_by("node", "position").alias("family"))
+    return materialize(lookup(hopeful, list_heads, "token", "inner").drop("token"))
+
+
+def families_of(placed: DataFrame, pack_shingles: int) -> DataFrame:
+    """Each `family` with its `volume`, its number of `packs` and its most typical set, the `hub`."""
     return materialize(
-        lookup(members.select("node", "family"), families, "family", "inner")
+        placed.groupBy("family")
+        .agg(
+            F.sum(F.greatest("size", F.lit(_LEAST_VOLUME))).alias("volume"),
+            F.max_by("node", F.size("entries") / (F.col("size") + _LEAST_VOLUME)).alias("hub"),
+        )
         .withColumn("packs", F.ceil(F.col("volume") / pack_shingles))
-        .withColumn("pack", F.pmod(F.xxhash64("node"), "packs"))
     )
 
 
-def family_visits(entries: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `node` with every larger `family`, of so many `packs`, in which it may have a link."""
+def family_members(placed: DataFrame, families: DataFrame) -> DataFrame:
+    """Each `node` with its `pack` and the columns of its family."""
+    members = lookup(placed.select("node", "family"), families, "family", "inner")
+    return members.withColumn("pack", F.pmod(F.xxhash64("node"), "packs"))
+
+
+def family_visits(placed: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` with every larger `family`, of so many `packs`, in which it may have a link.
+
+    Blocks meet blocks first, so an entry is shuffled only if its list has a block to probe.
+    """
     part, whole = similarity.ratio
     size = F.col("size")
     # The largest set with which an entry can be the first common shingle of a link.
     reach = F.floor((size - F.col("position")) * (part + whole) / part) - size
-    placed = entries.select("token", "node", "size", reach.alias("reach")).join(
-        members.select("node", "family", "volume", "packs"), "node"
-    )
-    blocks = placed.groupBy("token", "family", "volume", "packs").agg(
+    entries = placed.select("node", "size", "family", F.inline("entries")).withColumn("reach", reach)
+    blocks = entries.groupBy("family", "token").agg(
         F.min("size").alias("least_size"), F.max("reach").alias("best_reach")
     )
-    probes = placed.select("token", "node", "size", "reach", F.struct("volume", "family").alias("own"))
+    blocks = materialize(lookup(blocks, families.drop("hub"), "family", "inner"))
+    standing, block = F.struct("volume", "family"), F.struct("family", "token").alias("block")
+    meetings = materialize(
+        lookup(blocks.select("token", block, standing.alias("own")), blocks, "token", "inner")
+        .where(F.col("own") < standing)
+        .select("block", "family", "packs", "least_size", "best_reach")
+    )
+    probes = possibly_among(entries.select(block, "node", "size", "reach"), meetings, "block")
     in_reach = (F.col("least_size") <= F.col("reach")) & (size <= F.col("best_reach"))
     return (
-        lookup(probes, blocks, "token", "inner")
-        .where(F.col("own") < F.struct("volume", "family"))
+        probes.join(meetings, "block")
         .groupBy("node", "size", "family", "packs")
         .agg(F.count("*").alias("shared"), F.bool_or(in_reach).alias("in_reach"))
         .where(F.col("in_reach") & (F.col("shared") >= _witnesses(size, similarity)))
