@@ -12,6 +12,7 @@ The order and the families affect only the amount of work, never the result.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,13 @@ from pyspark.sql import functions as F
 from basketbook.llm.bloom import possibly_among
 from basketbook.llm.expressions import text_digest
 from basketbook.llm.shingles import Similarity
-from basketbook.llm.words import as_lists, as_struct, bounds_of, over_texts, pieces
+from basketbook.llm.words import as_lists, as_struct, bounds_of, limit_batches, over_texts, pieces
 from basketbook.operators.joins import lookup
 from basketbook.sources.workspace import materialize
 
 # Frequencies are kept for the 2**22 values of a hash's top bits, which bounds their table.
 _SLOT_SHIFT = 42
-_COUNTED_BYTES = 16 << 20
+_NEARBY_PIECES = 32
 _LEAST_REPEATS = 3
 # A prefix grows by one shingle, and must share one more, for so many that a link requires.
 _SHINGLES_PER_WITNESS = 20
@@ -90,7 +91,7 @@ def placed_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def families_of(placed: DataFrame, pack_shingles: int) -> DataFrame:
-    """Each `family` with its `volume`, its number of `packs` and its most typical set, the `hub`."""
+    """Each `family` with its `volume`, number of `packs` and most typical set, the `hub`."""
     return materialize(
         placed.groupBy("family")
         .agg(
@@ -116,7 +117,7 @@ def family_visits(placed: DataFrame, families: DataFrame, similarity: Similarity
     size = F.col("size")
     # The largest set with which an entry can be the first common shingle of a link.
     reach = F.floor((size - F.col("position")) * (part + whole) / part) - size
-    entries = placed.select("node", "size", "family", F.inline("entries")).withColumn("reach", reach)
+    entries = placed.select("*", F.inline("entries")).withColumn("reach", reach)
     blocks = entries.groupBy("family", "token").agg(
         F.min("size").alias("least_size"), F.max("reach").alias("best_reach")
     )
@@ -148,16 +149,16 @@ def _commonness(documents: DataFrame, similarity: Similarity) -> np.ndarray:
     """By hash slot, the rounded logarithm of how often shingles recur among nearby texts."""
 
     def repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (nearby,) in pieces(batch["text"], limit=_COUNTED_BYTES):
-                sets = [own for (texts,) in pieces(nearby) for own in similarity.sets(texts)]
-                ordered = np.concatenate(sets)
-                ordered.sort()
-                skip = _LEAST_REPEATS - 1
-                recurring = ordered[skip:][ordered[skip:] == ordered[:-skip]]
-                slots, counts = np.unique(recurring >> _SLOT_SHIFT, return_counts=True)
-                yield pa.record_batch({"slot": slots.astype(np.int32), "count": counts + skip})
-
+        remaining = (texts for batch in batches for (texts,) in pieces(batch["text"]))
+        while sets := [s for t in islice(remaining, _NEARBY_PIECES) for s in similarity.sets(t)]:
+            ordered, skip = np.concatenate(sets), _LEAST_REPEATS - 1
+            sets.clear()
+            ordered.sort()
+            recurring = ordered[skip:][ordered[skip:] == ordered[:-skip]]
+            slots, counts = np.unique(recurring >> _SLOT_SHIFT, return_counts=True)
+            yield pa.record_batch({"slot": slots.astype(np.int32), "count": counts + skip})
+
+    limit_batches(documents.sparkSession)
     level = F.least(F.floor(F.log2(F.sum("count"))), F.lit(31)).cast("byte")
     counted = documents.select("text").mapInArrow(repeats, "slot int, count long")
     found = counted.groupBy("slot").agg(level.alias("level")).toArrow()

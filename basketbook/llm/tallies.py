@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketbook.functions.columns import or_zero
-from basketbook.llm.words import as_lists, as_struct, over_texts, pieces, run_sums
+from basketbook.llm.words import as_lists, as_struct, limit_batches, over_texts, pieces, run_sums
 from basketbook.operators.joins import lookup
 from basketbook.sources.workspace import materialize
 
@@ -51,6 +51,7 @@ def count_keys(documents: DataFrame, training: Column, keys_of: KeysOf) -> DataF
         if held:
             yield _combined(held)
 
+    limit_batches(documents.sparkSession)
     return (
         documents.select("text", training.alias("training"))
         .mapInArrow(count, "key long, count long, uses long")

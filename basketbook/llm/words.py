@@ -9,10 +9,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 1 << 19
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def _alphabet(word_byte: bytes) -> bytes:
@@ -92,12 +93,22 @@ def pieces(*columns: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[pa.Ar
         yield tuple(texts[start:end] for texts in columns)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has chosen their size.
+
+    With Spark's default of 64 MiB, every task holds several times that outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def over_texts(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies `compute` to `pieces` of its text arguments."""
 
     def in_pieces(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*piece) for piece in pieces(*columns)])
 
+    limit_batches(SparkSession.active())
     # The results never vary. The mark keeps Spark from copying the call into later filters.
     return F.arrow_udf(in_pieces, returns).asNondeterministic()
 
