@@ -77,11 +77,12 @@ def _notices(text: Column, is_licence_file: Column) -> Column:
     """The passages that speak of licensing, and for a licence file also its whole text."""
 
     def has_cue(passage: Column) -> Column:
-        lowered = F.lower(passage)
-        return bind(lowered, lambda own: F.exists(F.lit(list(_CUES)), lambda cue: own.contains(cue)))
+        cues = F.lit(list(_CUES))
+        return bind(F.lower(passage), lambda own: F.exists(cues, lambda cue: own.contains(cue)))
 
     passages = F.filter(F.regexp_extract_all(text, F.lit(_PASSAGE), 0), has_cue)
-    return F.array_distinct(F.array_compact(F.array_append(passages, F.when(is_licence_file, text))))
+    whole = F.when(is_licence_file, text)
+    return F.array_distinct(F.array_compact(F.array_append(passages, whole)))
 
 
 def _term_weights(wordings: DataFrame, *keys: str) -> DataFrame:
@@ -116,7 +117,7 @@ def _best_templates(wordings: DataFrame, templates: Sequence[tuple[str, str]]) -
     listed = wordings.sparkSession.range(1).select(
         F.posexplode(constant(templates, "array<string>")).alias("template", "entry")
     )
-    named = listed.select("template", listed.entry[0].alias("licence"), listed.entry[1].alias("wording"))
+    named = listed.withColumns({"licence": F.col("entry")[0], "wording": F.col("entry")[1]})
     rarest = 1 + math.log(1 + len(templates))
     vectors = materialize(
         _term_weights(named, "template", "licence")

@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
+from string import digits
 
 OUTLINE = (
     "nodes array<struct<path: string, style: string, above: array<int>>>,"
@@ -18,8 +19,10 @@ OUTLINE = (
 
 # Deeper elements are merged into their ancestor at this depth. No text is lost by that.
 _DEEPEST = 32
-# What text counts for if it lies outside the article or main element that its page has.
-_OUTSIDE_PRIOR = 0.25
+# What text counts for if it lies outside the element that the page marks as its article.
+_OUTSIDE_PRIOR = 0.15
+# Lacking such an element, the article is the smallest around the title with this share of the text.
+_ARTICLE_SHARE = 0.3
 
 # HTML's elements by how they are laid out.
 _CONTAINERS = set(
@@ -31,7 +34,7 @@ _BLOCKS = _CONTAINERS | set(
 )
 _IGNORED = set("area base body col embed head html img input link meta source track wbr".split())
 _UNSEEN = set("audio button canvas label object select svg template video".split())
-_CLOSED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th tr", "th": "td th tr", "tr": "tr"}
+_CLOSED_BY = dict(li="li", dd="dd dt", dt="dd dt", td="td th tr", th="td th tr", tr="tr")
 
 # The elements, roles and words in class names by which pages mark what surrounds an article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
@@ -50,7 +53,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Words keep their digits, so that no generated name seems to hold one.
+_NAME_PART = re.compile(r"[A-Z]?[a-z][a-z0-9]*+|[A-Z][A-Z0-9]*+|[0-9][a-z0-9]*+")
 
 
 @dataclass
@@ -99,7 +103,7 @@ class _Page:
     def __init__(self) -> None:
         self._nodes, self._blocks = [_Node("", "", [])], []
         self._open, self._depths = [_Open("", 0, 0, False)], defaultdict(list)
-        self._parts, self._linked, self._titled = [], 0, False
+        self._parts, self._linked, self._titles = [], 0, []
 
     def add_text(self, text: str) -> None:
         if not self._open[-1].unseen:
@@ -114,7 +118,7 @@ class _Page:
 
     def open(self, tag: str, attributes: str) -> None:
         names, hidden = _names_and_hiding(attributes) if attributes else ([], False)
-        marked = not _FURNITURE_WORDS.isdisjoint([tag, *names])
+        marked = not _FURNITURE_WORDS.isdisjoint([tag, *(name.rstrip(digits) for name in names)])
         if tag in _BLOCKS:
             self.end_block()
             self._close_implied(tag)
@@ -125,12 +129,12 @@ class _Page:
             return
         else:
             parent = self._open[-1]
-            unseen = parent.unseen or hidden or tag in _UNSEEN or marked and not self._depths["code"]
-            element = _Open(tag, parent.node, parent.block_depth, unseen)
+            unseen = hidden or tag in _UNSEEN or marked and not self._depths["code"]
+            element = _Open(tag, parent.node, parent.block_depth, parent.unseen or unseen)
         self._depths[tag].append(len(self._open))
         self._open.append(element)
-        if tag == "main" or tag == "h1" and self._depths["article"] and not self._titled:
-            self._acquit(element.node, tag)
+        if tag == "h1":
+            self._titles.append(element.node)
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -142,13 +146,7 @@ class _Page:
 
     def finish(self) -> dict:
         self.end_block()
-        lines = [[self._nodes[i] for i in node.above] + [node] for node in self._nodes]
-        scopes = [
-            -1 if any(n.furniture for n in line) else max(_scope(n.tag) for n in line)
-            for line in lines
-        ]
-        best = max(scopes)
-        priors = [0.0 if scope < 0 else 1.0 if scope == best else _OUTSIDE_PRIOR for scope in scopes]
+        priors = _node_priors(self._nodes, self._blocks, self._titles)
         return {
             "nodes": [(node.path, str(dict(node.children)), node.above) for node in self._nodes],
             "blocks": [(node, text, priors[node] * plain) for node, text, plain in self._blocks],
@@ -173,22 +171,45 @@ class _Page:
         self._nodes.append(_Node(tag, path, [*parent.above, parent_number], furniture))
         return len(self._nodes) - 1
 
-    def _acquit(self, number: int, tag: str) -> None:
-        """What wraps the main element or the article's title is no furniture, however named."""
-        line = [self._nodes[i] for i in (*self._nodes[number].above, number)]
-        if not any(node.tag in _FURNITURE_TAGS for node in line):
-            self._titled |= tag == "h1"
-            for node in line:
-                node.furniture = False
 
-
-def _scope(tag: str) -> int:
-    return 2 if tag == "article" else 1 if tag == "main" else 0
+def _node_priors(nodes: list[_Node], blocks: list[tuple], titles: list[int]) -> list[float]:
+    """1 for the nodes of the article, 0 for furniture, and little for the rest."""
+    lines = [[*node.above, number] for number, node in enumerate(nodes)]
+    tags = [{nodes[i].tag for i in line} for line in lines]
+    plausible = [number for number in titles if tags[number].isdisjoint(_FURNITURE_TAGS)]
+    title = max(plausible, key=lambda number: "article" in tags[number], default=0)
+    own_sizes = Counter()
+    for number, text, plain in blocks:
+        own_sizes[number] += len(text) * plain
+
+    def branch_sizes(furniture: set[int]) -> Counter:
+        sizes = Counter()
+        for number, size in own_sizes.items():
+            if furniture.isdisjoint(lines[number]):
+                sizes.update(dict.fromkeys(lines[number], size))
+        return sizes
+
+    # What wraps the main element, or the title with the article, is no furniture however named.
+    sizes = branch_sizes(set())
+    wrappers = {i for i in lines[title] if "article" in tags[title] or 2 * sizes[i] > sizes[0]}
+    wrappers.update(*(line for line, node in zip(lines, nodes) if node.tag == "main"))
+    furniture = {number for number, node in enumerate(nodes) if node.furniture} - wrappers
+
+    sizes = branch_sizes(furniture)
+    around_title = max(i for i in lines[title] if sizes[i] >= _ARTICLE_SHARE * sizes[0])
+    ranks = [
+        3 if "article" in own else ("main" in own) + (around_title in line)
+        for line, own in zip(lines, tags)
+    ]
+    ranks = [rank if furniture.isdisjoint(line) else -1 for rank, line in zip(ranks, lines)]
+    best = max(ranks)
+    return [0.0 if rank < 0 else 1.0 if rank == best else _OUTSIDE_PRIOR for rank in ranks]
 
 
 def _names_and_hiding(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+    """The words of an element's class, id and role but for long numbers, and if it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return sorted({part.lower() for part in _NAME_PART.findall(naming)}), hidden
+    names = {part.lower() for part in _NAME_PART.findall(naming)}
+    return sorted(name for name in names if len(name) < 3 or not name.isdigit()), hidden

@@ -105,13 +105,16 @@ def _samples(pages: DataFrame) -> DataFrame:
 
 
 def _layout_nodes(samples: DataFrame) -> DataFrame:
-    """Each layout's nodes, with their `place`, the places `above` them and their `line` of nodes."""
+    """A layout's nodes with their `place`, and the `places` and `line` of nodes from the root."""
 
     def placed(node: Column, place: Column) -> Column:
         places = F.array_append(node["above"], place)
         line = F.transform(places, lambda i: F.get("nodes", i)["node"])
         return F.struct(
-            node["node"].alias("node"), place.alias("place"), places.alias("places"), line.alias("line")
+            node["node"].alias("node"),
+            place.alias("place"),
+            places.alias("places"),
+            line.alias("line"),
         )
 
     layouts = samples.select("layout", "nodes").dropDuplicates(["layout"])
@@ -147,7 +150,8 @@ def _style_tree(samples: DataFrame, layouts: DataFrame) -> DataFrame:
     nodes = materialize(
         presentation.join(lines, "node")
         .join(content, "node", "left")
-        .select("node", "line", pages, or_zero("size").alias("size"), or_zero(importance).alias("importance"))
+        .select("node", "line", pages, "size", importance.alias("importance"))
+        .fillna(0)
     )
     composite = F.try_divide(F.sum(F.col("size") * F.col("importance")), F.sum("size"))
     branches = (
@@ -177,9 +181,10 @@ def _verdicts(layouts: DataFrame, tree: DataFrame, min_importance: float) -> Dat
         def stands(place: Column) -> Column:
             return F.array_contains("main.places", place) | (F.get(nodes, place)["branch"] >= least)
 
-        return F.transform(
-            nodes,
-            lambda n: (n["importance"] > 0) & (n["importance"] >= least) & F.forall(n["places"], stands),
-        )
+        def is_kept(node: Column) -> Column:
+            matters = (node["importance"] > 0) & (node["importance"] >= least)
+            return matters & F.forall(node["places"], stands)
+
+        return F.transform(nodes, is_kept)
 
     return judged.select("layout", bind(F.sort_array("nodes"), kept).alias("kept"))

@@ -16,6 +16,9 @@ UNMARKED = """<body><div class="q">Welcome to the finest site around, since 1999
     <div class="w"><h2>{title}</h2><p>{body}</p><div class="x">Printed on page {number}</div></div>
     <div class="z"><p>{terms}</p><div class="y">{changing}</div></div>"""
 TABLES = "<table><tr><td>{terms}<td>{title}<br>{body}<tr><td>Imprint and so on</table>"
+# Generated names, one with "ad" among its digits. Only the title tells the article from replies.
+GENERATED = """<form><div class="c1">{changing}</div><div class="c2 x4ad7 post-{number}000">
+    <div class="k"><h1>{title}</h1></div><p>{body}</div><div class="c3"><p>{changing}</div>"""
 # Here everything changes from page to page; only the markup tells.
 MARKED = """<!DOCTYPE html><title>{changing}</title><script>a = "</p>{changing}"</script>
     <header>{changing}</header><ul><li><a href=/a>{changing}</a><li><a href='/b>'>more</a></ul>
@@ -38,6 +41,7 @@ def test_articles_are_all_that_is_left(spark):
     cases = [
         *site("unmarked.example", UNMARKED, [*range(8), *[3] * 5]),
         *site("tables.example", TABLES, range(6)),
+        *site("generated.example", GENERATED, range(4)),
         *site("marked.example", MARKED, range(6)),
         *site("single.example", MARKED, [1]),
         *site("mirror.example", MARKED, [2] * 30),
@@ -73,7 +77,9 @@ def test_broken_markup_is_forgiven(html, blocks):
     assert [text for _, text, _ in outline(html)["blocks"]] == blocks
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<!--", "<script ", '<p a="', "</b>", "<b>", "<nav><div>", "<"])
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<!--", "<script ", '<p a="', "</b>", "<b>", "<nav><div>", "<"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     outline(piece * 50_000)
