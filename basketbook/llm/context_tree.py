@@ -51,8 +51,8 @@ def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
 
     def roots(own: pa.Table) -> pa.Table:
         levels = [level for level, *_ in _subtrees(own, depth)]
-        nodes, counts, coded = (np.concatenate(parts, axis=-1) for parts in list(zip(*levels))[:3])
-        return pa.table({"parent": nodes >> 8, "zeros": counts[0], "ones": counts[1], "coded": coded})
+        nodes, (zeros, ones), coded, _ = (np.concatenate(parts, axis=-1) for parts in zip(*levels))
+        return pa.table({"parent": nodes >> 8, "zeros": zeros, "ones": ones, "coded": coded})
 
     sums = (
         subtrees.applyInArrow(roots, "parent long, zeros double, ones double, coded double")

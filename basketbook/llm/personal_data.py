@@ -50,7 +50,8 @@ def train(documents: DataFrame, max_patterns: int = 50_000) -> PersonalDataModel
     its labelers, so that two votes are needed.
     """
     candidates = documents.select(F.explode(_candidates(or_empty("text"))).alias("candidate"))
-    patterns = materialize(candidates.groupBy(_features(F.col("candidate")).alias("values")).count())
+    described = candidates.select(_features(F.col("candidate")).alias("values"))
+    patterns = materialize(described.groupBy("values").count())
     tallies = patterns.groupBy(F.slice("values", 1, 4).alias("values")).agg(F.sum("count"))
     ranks, votes, counts = _as_arrays(tallies.orderBy("values"), 4)
     models = [fit_label_model(votes[ranks == n], counts[ranks == n]) for n in range(len(KINDS))]
@@ -165,7 +166,8 @@ def _features(candidate: Column) -> Column:
         return by_kind + 1
 
     def follows(cues: str) -> Column:
-        return before.rlike(rf"(?iu)(?<!\p{{L}})({cues})(?!\p{{L}})\P{{L}}*(\p{{L}}++\P{{L}}*){{0,2}}$")
+        up_to_two_words = r"(?!\p{L})\P{L}*(\p{L}++\P{L}*){0,2}$"
+        return before.rlike(rf"(?iu)(?<!\p{{L}})({cues}){up_to_two_words}")
 
     shape = F.regexp_replace(F.regexp_replace(found, r"\p{L}++", "a"), "[0-9]", "9")
     last_word = F.lower(F.regexp_extract(before, r"(\p{L}*+)\P{L}*+$", 1))

@@ -103,6 +103,7 @@ def _known_name(found: Column) -> Column:
 
 _DIGIT = "[0-9]"
 _ON_ITS_OWN = r"(?<![\p{L}0-9_.+/-])"
+_RANDOM_LOOKING = r"^[0-9a-f]{32,}+$|^(?=.*[A-Z])[\w-]{0,12}[A-Za-z0-9]{20}"
 _NUMBERED_THINGS = "order|invoice|isbn|serial|tracking|ticket|part|sku|reference|version|build"
 
 KINDS = (
@@ -178,14 +179,15 @@ KINDS = (
         "credential",
         r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++",
         _DIGIT,
-        _matches(r"^[0-9a-f]{32,}+$|^(?=.*[A-Z])[\w-]{0,12}[A-Za-z0-9]{20}", r"([_-][a-z]{3,}+){2}"),
+        _matches(_RANDOM_LOOKING, r"([_-][a-z]{3,}+){2}"),
         _matches("^(AKIA|AIza|gh[opsu]_|github_pat_|sk[_-]|xox[abp]-)"),
         "token|secret|key|password|passwort|bearer|api_?key",
         "commit|sha-?[0-9]*|md5|hash|checksum|digest",
     ),
     Kind(
         "name",
-        r"\p{Lu}(?<![\p{L}0-9].)(?!(?:r|rs|s|rof|ear|err|rau)\b)\p{Ll}++ \p{Lu}\p{Ll}++(?![\p{L}0-9])",
+        r"(?=\p{Lu})(?<![\p{L}0-9])(?!(?:Mrs?|Ms|Dr|Prof|Dear|Herr|Frau) )"
+        r"\p{Lu}\p{Ll}++ \p{Lu}\p{Ll}++(?![\p{L}0-9])",
         r"\p{Ll} \p{Lu}",
         _matches(rf"(?iu) ({'|'.join(_FAMILY_NAMES)}|\p{{L}}{{3,}}(sson|mann|ski|ova))$"),
         _known_name,

@@ -107,7 +107,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's probability under models of the corpus, with a tenth of it held out."""
     scored = language_model.score_texts(read_table(spark, source, "documents"), ~_in_first_fold(10))
-    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), *scored.columns[2:])
 
 
 def page_main_texts(spark: SparkSession, source: str) -> DataFrame:

@@ -40,7 +40,8 @@ class Ranges:
         firsts = {lowest or ""}
         if count > 1:
             drawn = uniform("key") * total < F.col("size") * float(count * _SAMPLES_PER_RANGE)
-            sample = sorted(row.key for row in sized.where(drawn).select("key").distinct().collect())
+            keys = sized.where(drawn).select("key").distinct()
+            sample = sorted(row.key for row in keys.collect())
             firsts.update(sample[len(sample) * i // count] for i in range(1, count) if sample)
         return cls(tuple(sorted(firsts)))
 
@@ -80,11 +81,12 @@ def with_next_text(documents: DataFrame, range_bytes: int = 8 << 20) -> DataFram
         opens = ranges.first_key(own) == F.col(order)
         return F.when(opens, F.array(home, before)).otherwise(F.array(home))
 
+    in_range = Window.partitionBy(part).orderBy(guest, order)
     return (
         documents.withColumn(order, key)
         .select("*", F.inline(bind(ranges.number_of(F.col(order)), seats)).alias(part, guest))
         .repartitionById(len(ranges), part)
-        .withColumn("next_text", F.lead("text").over(Window.partitionBy(part).orderBy(guest, order)))
+        .withColumn("next_text", F.lead("text").over(in_range))
         .where(~F.col(guest))
         .drop(part, guest, order)
     )

@@ -104,7 +104,8 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     own = spare_name(documents, "verdict")
     judged = documents.withColumn(own, over_texts(model.judge, _VERDICT)("text"))
-    return judged.withColumns({n: F.col(own)[n] for n in ("score", "toxic_words", "spans")}).drop(own)
+    fields = {name: F.col(own)[name] for name in ("score", "toxic_words", "spans")}
+    return judged.withColumns(fields).drop(own)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:

@@ -41,9 +41,15 @@ _MANIFEST = pa.schema(
     {"file": pa.string(), "records": pa.int64(), "bytes": pa.int64(), "sha256": pa.string()}
 )
 _RECORDS = pa.schema(
-    {"page_id": pa.int64()}
-    | dict.fromkeys(["url", "record_type", "record_id", "original_id", "payload_digest"], pa.string())
-    | {"payload": pa.binary()}
+    {
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "record_type": pa.string(),
+        "record_id": pa.string(),
+        "original_id": pa.string(),
+        "payload_digest": pa.string(),
+        "payload": pa.binary(),
+    }
 )
 _HEADER_BYTES = 512
 _BATCH_BYTES = 4 << 20

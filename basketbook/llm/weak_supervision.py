@@ -13,11 +13,11 @@ import numpy as np
 # What is assumed before any evidence, with the weight of so many candidates: the share of true
 # candidates, and how often a labeler casts each vote on a false and on a true one.
 _USUAL_SHARE = 0.2
-_USUAL_HABITS = np.array([[0.25, 0.68, 0.07], [0.02, 0.38, 0.60]])
+_USUAL_HABITS = np.array([[0.42, 0.45, 0.13], [0.02, 0.38, 0.60]])
 _USUAL_WEIGHT = 20.0
 # Where all candidates are alike, the votes cannot tell the two classes apart. This limit on how
 # often a labeler says yes to a false candidate then lets two agreeing labelers prevail, not one.
-_MOST_FALSE_ALARMS = 0.28
+_MOST_FALSE_ALARMS = 1 / 3
 _ITERATIONS = 200
 _RIDGE = 0.05
 
@@ -40,7 +40,8 @@ class LabelModel(NamedTuple):
     @property
     def evidence(self) -> np.ndarray:
         """What each labeler's each vote adds to the log odds. Only a yes can raise them."""
-        ratios = np.log(self.habits[:, 1] / np.minimum(self.habits[:, 0], [1, 1, _MOST_FALSE_ALARMS]))
+        if_false = np.minimum(self.habits[:, 0], [1, 1, _MOST_FALSE_ALARMS])
+        ratios = np.log(self.habits[:, 1] / if_false)
         return np.clip(ratios, [-np.inf, -np.inf, 0], [0, 0, np.inf])
 
     def posteriors(self, votes: np.ndarray) -> np.ndarray:

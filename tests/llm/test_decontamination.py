@@ -46,7 +46,7 @@ def test_automaton_tracks_longest_matches_and_their_items(items, text):
         assert matched == max(lengths, default=0)
         marks = automaton.windows_at(state, matched)
         assert {(item, n) for mark, n in marks for item in automaton.items_with(mark)} == {
-            (number, n) for number, (item, n) in enumerate(items) if endings.get(n) in runs_of(item, n)
+            (i, n) for i, (item, n) in enumerate(items) if endings.get(n) in runs_of(item, n)
         }
 
 

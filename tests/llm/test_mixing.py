@@ -37,7 +37,8 @@ def test_sources_get_their_targets_and_the_mix_follows_the_plan(spark):
     targets = reshared(sizes, dict(zip(counts, [5, 2, 1] * 3)), most=3)
     assert len(plan) == len(rows)
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert int(row.rate) <= row.copies <= min(int(row.rate) + 1, 3)
         taken[row.source] += row.size * row.copies
     for source, target in targets.items():

@@ -58,9 +58,10 @@ def model(spark):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
     chance = random.Random(0)
-    parts = "a @ b.c . + - _ 1 0 255. 256. 0001. 1.2.3.4 4111111111111111 +49 (30) é😀".split() + [" "]
-    texts = ["".join(chance.choices(parts, k=60)) for _ in range(400)]
-    texts += ["a@b.c_d@e.f+g@h.i", "1.2.3.4.5.6.7.8", "9" * 30 + ".1.1.1", "0" * 12, "a@b.c " * 20_000]
+    parts = "a @ b.c . + - _ 1 0 255. 256. 0001. 1.2.3.4 4111111111111111 +49 (30) é😀".split()
+    texts = ["".join(chance.choices([*parts, " "], k=60)) for _ in range(400)]
+    texts += ["a@b.c_d@e.f+g@h.i", "1.2.3.4.5.6.7.8", "9" * 30 + ".1.1.1", "0" * 12]
+    texts.append("a@b.c " * 20_000)
     found = personal_data.find(spark.createDataFrame(enumerate(texts), DOCUMENTS), model).collect()
     for row in found:
         expected = [
@@ -106,3 +107,10 @@ def test_classifier_carries_soft_labels_over_to_unseen_combinations():
     features, labels = np.array([[0, 2], [1, 2], [0, 3]]), np.array([0.2, 0.5, 0.5])
     weights = weak_supervision.fit_classifier(features, labels, np.full(3, 1000.0), np.zeros(4))
     assert weights[[1, 3]].sum() == pytest.approx(np.log(0.8 / 0.2), abs=0.01)
+
+
+@pytest.mark.parametrize("count", [0, 1, 8, 15, 30, 1_000, 10**9])
+def test_two_agreeing_labelers_prevail_and_one_does_not_among_equal_candidates(count):
+    for votes, is_true in (([[2, 2, 1]], True), ([[2, 1, 1]], False)):
+        model = weak_supervision.fit_label_model(np.array(votes), np.array([count]))
+        assert (model.posteriors(np.array(votes)) >= 0.5) == is_true

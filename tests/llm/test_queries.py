@@ -55,9 +55,13 @@ def test_mix_comes_near_every_target(spark, sample_source):
 
 def write_corpus(spark, folder, rows, labels, items):
     rows = [(number, text, None, "web", len(text or ""), "extra") for number, text in rows]
-    spark.createDataFrame(rows, WHOLE_DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": spark.createDataFrame(rows, WHOLE_DOCUMENTS),
+        "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
+        "benchmark": spark.createDataFrame(items, "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -80,7 +84,8 @@ def test_each_stage_takes_its_planted_cases_and_nothing_else(spark, tmp_path):
     # The address is made up for the test.
     texts |= {300: prose(300, 200), 301: prose(300, 199), 302: prose(300, 200), 303: None, 304: ""}
     texts |= {305: f"{prose(305, 80)} {item}", 306: item, 307: "write to a@example.org"}
-    source = write_corpus(spark, tmp_path, texts.items(), [row[::2] for row in labelled], [(1, item)])
+    labels = [(number, toxic) for number, _, toxic in labelled]
+    source = write_corpus(spark, tmp_path, texts.items(), labels, [(1, item)])
     effects = {
         "toxicity": ([number for number, _, toxic in labelled if toxic], {}),
         "near_duplicates": ([301, 302], {}),
@@ -92,7 +97,7 @@ def test_each_stage_takes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert [name for name, _ in corpus_pipeline.STAGES] == list(effects)
     for name, stage in corpus_pipeline.STAGES:
         dropped, changed = effects[name]
-        texts = {number: text for number, text in (texts | changed).items() if number not in dropped}
+        texts = {n: text for n, text in (texts | changed).items() if n not in dropped}
         docs = materialize(stage(spark, docs, source))
         expected = [(n, text, None, "web", len(text or ""), "extra") for n, text in texts.items()]
         assert_same_rows(rows_of(docs.drop("copy") if name == "mixing" else docs), expected)

@@ -61,7 +61,7 @@ def test_spans_point_at_the_offending_words_anywhere_in_a_text(spark, model):
 
 
 def test_clean_and_odd_rows_stay_unchanged(spark, model):
-    clean = [(1, None), (2, ""), (None, "?!"), (3, prose(3, 50)), (3, prose(3, 50)), (4, prose(4, 10**5))]
+    clean = [(1, None), (2, ""), (None, "?!"), *[(3, prose(3, 50))] * 2, (4, prose(4, 10**5))]
     documents = spark.createDataFrame([*clean, (5, "ba grumph de zörgus")], DOCUMENTS)
     kept = toxicity.drop_toxic(with_columns(documents, "score", "row"), model)
     assert_same_rows(rows_of(kept), [(*row, "score", "row") for row in clean])

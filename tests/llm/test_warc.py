@@ -4,6 +4,7 @@ import gzip
 import hashlib
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote_to_bytes
 
 import pytest
 from pyspark.errors import PythonException
@@ -65,8 +66,8 @@ def test_files_are_sorted_rolled_and_listed(archive):
     assert len({name[:11] for name in files}) > 2
     assert all(entry.bytes <= SMALL_FILES.file_bytes or entry.records == 1 for entry in manifest)
     lines = gzip.decompress(b"".join(files.values())).split(b"\r\n")
-    urls = [line for line in lines if line.startswith(b"WARC-Target-URI: https") and b"%" not in line]
-    assert urls == sorted(urls) and len(urls) == 94
+    urls = [line for line in lines if line.startswith(b"WARC-Target-URI: https")]
+    assert urls == sorted(urls, key=unquote_to_bytes) and len(urls) == 95
 
 
 def test_stopped_write_is_invisible_and_a_rerun_gives_the_same_bytes(spark, archive, target):

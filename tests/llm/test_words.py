@@ -44,7 +44,8 @@ def test_overlapping_spans_are_replaced_as_one(spark):
     text = "😀é\n" * 300
     spans = [(700, 900), (250, 260), (0, 3), (255, 520), (256, 257), (3, 4)]
     rows = spark.createDataFrame(
-        [(text, spans), (text, []), (None, [])], "text string, spans array<struct<start:long,end:long>>"
+        [(text, spans), (text, []), (None, [])],
+        "text string, spans array<struct<start: long, end: long>>",
     )
     replaced = replace_spans(F.col("text"), merged_spans(F.col("spans")), lambda _: F.lit("#"))
     expected = ["##" + text[4:250] + "#" + text[520:700] + "#", text, None]
