@@ -3,16 +3,22 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder with
 the `labels` and `benchmark` tables. It learns what it needs from its own input. Null and empty
 texts pass through unchanged, as do columns that the stages do not know.
+
+    spark-submit corpus_pipeline.py SOURCE_FOLDER TARGET_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketbook.llm import decontamination, jaccard, mixing, personal_data, toxicity
 from basketbook.llm.queries import read_table
 from basketbook.llm.shingles import Similarity
+from basketbook.session import start_session
+from basketbook.sources.stored import publish
 from basketbook.sources.workspace import materialize
 
 
@@ -58,5 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline, and replace the table `training_mix` in the target folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder with documents, labels and benchmark")
+    parser.add_argument("target", help="the folder for the table training_mix")
+    arguments = parser.parse_args()
+    mixed = run(start_session("corpus pipeline"), arguments.source)
+    publish(mixed, arguments.target, "training_mix")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
