@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,12 +24,21 @@ class Folder:
         """The folder's full address, with the file system that a bare path leaves unsaid."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
+    def has(self, name: str) -> bool:
+        """Whether there is an entry at this path below the folder."""
+        return self._files.exists(self._below(name))
+
+    def names(self, inside: str = "") -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._entries(inside))
+
+    def files(self, inside: str = "") -> list[str]:
+        """The paths of the visible files at any depth, counted from the subfolder `inside`."""
+        found = []
+        for name, is_folder in self._entries(inside).items():
+            deeper = self.files(posixpath.join(inside, name)) if is_folder else None
+            found += [name] if deeper is None else [f"{name}/{path}" for path in deeper]
+        return found
 
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
@@ -53,6 +64,37 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(entry, final):
             raise FileExistsError(f"{final.toString()} was written by another run")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Move an entry to a free path, unless another process has just taken it away."""
+        entry, final, failure = self._below(name), self._below(new_name), None
+        try:
+            if not self._files.exists(final.getParent()):
+                self._files.mkdirs(final.getParent())
+            if self._files.rename(entry, final):
+                return
+        except Py4JJavaError as error:
+            failure = error
+        if self._files.exists(entry):
+            raise OSError(f"cannot move {entry.toString()} to {final.toString()}") from failure
+
+    def remove_own(self, name: str) -> None:
+        """Remove an entry. Only for what the caller has itself made in this run."""
+        self._files.delete(self._as_path(self._path, name), True)
+
+    def _below(self, name: str) -> Any:
+        return self._as_path(self._path, name) if name else self._path
+
+    def _entries(self, inside: str) -> dict[str, bool]:
+        """Each visible entry's name, and whether it is a folder."""
+        try:
+            listed = self._files.listStatus(self._below(inside)) if self.has(inside) else []
+        except Py4JJavaError:
+            if self.has(inside):
+                raise
+            return {}
+        entries = {entry.getPath().getName(): entry for entry in listed}
+        return {name: e.isDirectory() for name, e in entries.items() if name[0] not in "_."}
+
 
 class ScratchFolder(Folder):
     """A new, uniquely named folder inside `parent`, removed at the latest when Spark ends."""

@@ -1,19 +1,25 @@
-"""Result tables that change all at once or not at all.
+"""Result tables that change all at once or not at all, and that any tool can read.
 
 Spark's overwrite mode deletes a table before writing it again, so a stopped job leaves nothing,
-and a job cannot overwrite a table that it reads. Here every write goes to a new folder. A small
-commit record, written last, names the folders that are current and the last load in them:
+and a job cannot overwrite a table that it reads. Here a write is staged in a hidden folder, and a
+small commit record decides it. Then the replaced files move out of sight and the staged ones into
+place. If a run stops between these moves, whoever opens the table next completes them.
 
-    <table>/version=<id>/[<partition column>=<value>/]part-*.parquet
+    <table>/[<partition column>=<value>/]part-*     the current rows, and no others
     <table>/_commits/<number>.json
+    <table>/_staged/<write>/                        writes that are not in place
+    <table>/_superseded/<write>/                    earlier runs' files that a write replaced
 
-Loads are applied in the order of their names, so the last one tells which are included. Nothing
-is ever deleted. A table has one writer at a time.
+A run removes the files and old records that it has itself made and replaced, so a stream's tables
+do not grow with its batches. What earlier runs made is set aside and never deleted. Loads are
+applied in the order of their names, so the last one tells which are included. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
+import posixpath
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
@@ -29,6 +35,8 @@ _log = logging.getLogger(__name__)
 
 LOAD_COLUMN = "load"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_STAGED, _SUPERSEDED = "_staged", "_superseded"
+_RECORDS_KEPT = 8
 
 # Reader and writer options under which each format returns text exactly as it was written.
 FORMAT_OPTIONS: dict[str, dict[str, str]] = {
@@ -52,16 +60,20 @@ class _Commit:
     file_format: str = "parquet"
     partition_by: str | None = None
     schema: dict | None = None
-    # The version folder that holds each partition folder; "" stands for an undivided table.
-    versions: dict[str, str] = field(default_factory=dict)
+    # The folders that have rows; "" stands for an undivided table.
+    partitions: list[str] = field(default_factory=list)
     last_load: str | None = None
+    # The staged write, and the files that it replaces.
+    write: str = ""
+    leaving: list[str] = field(default_factory=list)
 
 
 class StoredTable:
     """A table at `location`, optionally divided by one column of dates, numbers or plain names.
 
     The object sees the table as it was when opened, plus its own writes. An existing table
-    remembers its partition column and format, so readers need only the location.
+    remembers its partition column and format, so readers need only the location. As with any
+    folder of files, a DataFrame must be used up before its rows are replaced.
     """
 
     def __init__(
@@ -73,6 +85,7 @@ class StoredTable:
     ) -> None:
         self.spark = spark
         self.location = location
+        self._folder = Folder(spark, location)
         self._commits = Folder(spark, f"{location}/_commits")
         records = self._commits.names()
         self._current = _Commit(**self._commits.read_json(records[-1])) if records else _Commit()
@@ -80,6 +93,9 @@ class StoredTable:
         self.file_format = file_format or self._current.file_format
         if self.file_format not in FORMAT_OPTIONS:
             raise ValueError(f"the format must be one of {', '.join(FORMAT_OPTIONS)}")
+        self._own: set[str] = set()
+        if self.exists and self._folder.has(f"{_STAGED}/{self._current.write}"):
+            self._settle()
 
     @property
     def exists(self) -> bool:
@@ -97,22 +113,21 @@ class StoredTable:
 
     def stored_loads(self) -> list[str]:
         """The loads that have rows in a table divided by `LOAD_COLUMN`, oldest first."""
-        return sorted(name.removeprefix(f"{LOAD_COLUMN}=") for name in self._current.versions)
+        return sorted(name.removeprefix(f"{LOAD_COLUMN}=") for name in self._current.partitions)
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
         """The folders that hold the current rows, of all partitions or of the given ones."""
-        versions = self._current.versions
-        wanted = versions.keys() if partitions is None else self._folder_names(partitions)
-        return [
-            f"{self.location}/{version}/{name}"
-            for name, version in versions.items()
-            if name in wanted
-        ]
+        stored = self._current.partitions
+        wanted = stored if partitions is None else self._folder_names(partitions)
+        return [f"{self.location}/{name}" for name in stored if name in wanted]
 
     def superseded_folders(self) -> list[str]:
-        """Version folders without current rows, for a retention job to clear between runs."""
-        unused = set(Folder(self.spark, self.location).names()) - {*self._current.versions.values()}
-        return [f"{self.location}/{name}" for name in sorted(unused) if name.startswith("version=")]
+        """Hidden folders without current rows, for a retention job to clear between runs."""
+        return [
+            f"{self.location}/{hidden}/{write}"
+            for hidden in (_STAGED, _SUPERSEDED)
+            for write in self._folder.names(hidden)
+        ]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given values."""
@@ -135,7 +150,7 @@ class StoredTable:
 
         Pass `balanced` if the rows are already gathered by the partition column.
         """
-        self._commit(rows, self._write(rows, balanced), load)
+        self._commit(rows, self._stage(rows, balanced), None, load)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable, load: str | None = None, balanced: bool = False
@@ -145,11 +160,8 @@ class StoredTable:
         A given partition for which there is no row ends up empty.
         """
         replaced = self._folder_names(partitions)
-        written = self._write(rows, balanced) if replaced else {}
-        if strays := written.keys() - replaced:
-            raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
-        kept = {name: v for name, v in self._current.versions.items() if name not in replaced}
-        self._commit(rows, kept | written, load)
+        write = self._stage(rows, balanced) if replaced else self._write_name()
+        self._commit(rows, write, replaced, load)
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add `rows` to a table divided by `LOAD_COLUMN`, unless it already includes that load."""
@@ -161,26 +173,79 @@ class StoredTable:
         values = (_NULL_PARTITION if value is None else value for value in partitions)
         return {f"{self.partition_by}={value}" for value in values}
 
-    def _write(self, rows: DataFrame, balanced: bool) -> dict[str, str]:
-        version = f"version={self._current.number + 1}_{uuid.uuid4().hex}"
-        path = f"{self.location}/{version}"
-        options = FORMAT_OPTIONS[self.file_format]
-        if self.partition_by is None:
-            rows.write.save(path, self.file_format, **options)
-            return {"": version}
-        # Rebalancing gives each partition few files, yet splits one that is too big for a task.
-        gathered = rows if balanced else rows.hint("rebalance", self.partition_by)
-        gathered.write.save(path, self.file_format, partitionBy=self.partition_by, **options)
-        return dict.fromkeys(Folder(self.spark, path).names(), version)
-
-    def _commit(self, rows: DataFrame, versions: dict[str, str], load: str | None) -> None:
-        number = self._current.number + 1
-        last_load = load or self.last_load
-        schema = rows.schema.jsonValue()
-        commit = _Commit(number, self.file_format, self.partition_by, schema, versions, last_load)
-        self._commits.create_json(f"{number:012d}.json", asdict(commit))
+    def _write_name(self) -> str:
+        return f"{self._current.number + 1}-{uuid.uuid4().hex}"
+
+    def _stage(self, rows: DataFrame, balanced: bool) -> str:
+        write = self._write_name()
+        self._own.add(f"{_STAGED}/{write}")
+        if self.partition_by and not balanced:
+            # This gives each partition few files, yet splits one that is too big for a task.
+            rows = rows.hint("rebalance", self.partition_by)
+        path, options = f"{self.location}/{_STAGED}/{write}", FORMAT_OPTIONS[self.file_format]
+        rows.write.save(path, self.file_format, partitionBy=self.partition_by, **options)
+        return write
+
+    def _commit(
+        self, rows: DataFrame, write: str, replaced: set[str] | None, load: str | None
+    ) -> None:
+        """Decide for a staged write in place of the `replaced` partitions, or of everything."""
+        arriving = self._folder.files(f"{_STAGED}/{write}")
+        written = {posixpath.dirname(path) for path in arriving}
+        if replaced is None:
+            kept, leaving = set(), self._folder.files()
+        elif strays := written - replaced:
+            raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
+        else:
+            kept = set(self._current.partitions) - replaced
+            leaving = [f"{name}/{path}" for name in replaced for path in self._folder.files(name)]
+
+        commit = _Commit(
+            self._current.number + 1,
+            self.file_format,
+            self.partition_by,
+            rows.schema.jsonValue(),
+            sorted(kept | written),
+            load or self.last_load,
+            write,
+            leaving,
+        )
+        record = _record_name(commit.number)
+        if any(name >= record for name in self._commits.names()):
+            raise FileExistsError(f"{self.location} was written by another run")
+        self._commits.create_json(record, asdict(commit))
         self._current = commit
-        _log.info("%s is at version %d (last load: %s)", self.location, number, last_load)
+        self._own |= {f"_commits/{record}", *arriving, *written - {"", *self._folder.names()}}
+        self._settle()
+        emptied = {posixpath.dirname(path) for path in leaving} - written
+        old_record = f"_commits/{_record_name(commit.number - _RECORDS_KEPT)}"
+        for path in self._own & {old_record, *emptied}:
+            self._retire(path)
+        _log.info("%s is at version %d (last load: %s)", self.location, commit.number, load)
+
+    def _settle(self) -> None:
+        """Make the moves of the latest commit. File names are unique, so this can be repeated."""
+        staged = f"{_STAGED}/{self._current.write}"
+        for path in self._current.leaving:
+            self._retire(path)
+        present = set(self._folder.names())
+        for name in self._folder.names(staged):
+            # A partition's folder moves as a whole, unless the table already has one of its name.
+            inside = self._folder.files(f"{staged}/{name}") if name in present else None
+            for path in [name] if inside is None else [f"{name}/{file}" for file in inside]:
+                self._folder.move(f"{staged}/{path}", path)
+        self._retire(staged)
+
+    def _retire(self, path: str) -> None:
+        if path in self._own:
+            self._own.remove(path)
+            self._folder.remove_own(path)
+        else:
+            self._folder.move(path, f"{_SUPERSEDED}/{self._current.write}/{path}")
+
+
+def _record_name(number: int) -> str:
+    return f"{number:012d}.json"
 
 
 def open_table(

@@ -77,6 +77,12 @@ def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
 
+def data_files(folder):
+    """The visible files below a table's folder. Each write gives its files new names."""
+    found = (path.relative_to(folder) for path in Path(folder).rglob("part-*"))
+    return {path for path in found if not path.parts[0].startswith("_")}
+
+
 def figures(text):
     """Rows of dates, amounts and names from a table written with `|` between its cells."""
 

@@ -1,5 +1,6 @@
 """Stored tables, merging into them, and scratch space."""
 
+from itertools import count
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -8,9 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketbook.sources import workspace
+from basketbook.sources.files import Folder
 from basketbook.sources.merge import add_deltas, near_ids, upsert
 from basketbook.sources.stored import LOAD_COLUMN, StoredTable
-from tests.support import Interruption, assert_same_rows, interrupted_at_commit, on, rows_of
+from tests.support import (
+    Interruption,
+    assert_same_rows,
+    data_files,
+    interrupted_at_commit,
+    on,
+    rows_of,
+)
 
 ROWS = [(1, on("08-01"), 10), (2, on("08-02"), 20), (3, None, 30)]
 
@@ -44,11 +53,41 @@ def test_uncommitted_write_is_invisible(spark, target, table, frame):
     assert len(table.superseded_folders()) == 1
 
 
-def test_replaced_rows_stay_readable_for_earlier_readers(table, frame):
-    opened_before = table.read()
-    table.replace(frame([]))
-    assert table.read().isEmpty()
-    assert_same_rows(rows_of(opened_before), ROWS)
+def test_other_tools_read_each_current_row_once(spark, target, table, frame):
+    StoredTable(spark, target).replace(frame(ROWS[1:]))
+    upsert(StoredTable(spark, target), frame([(2, on("08-02"), 21)]), ["id"])
+    plain = spark.read.parquet(target)
+    assert sorted(plain.columns) == ["amount", "date", "id"]
+    assert_same_rows(rows_of(plain.select("id", "amount")), [(2, 21), (3, 30)])
+
+
+@pytest.mark.parametrize("moves", range(6))
+def test_stop_between_moves_doubles_nothing_and_is_completed(spark, target, table, frame, moves):
+    move, made = Folder.move, count()
+
+    def failing(*arguments):
+        if next(made) >= moves:
+            raise Interruption
+        move(*arguments)
+
+    changed = [(1, on("08-01"), 11), (2, on("08-03"), 21), (3, None, 31)]
+    before = data_files(target)
+    with mock.patch.object(Folder, "move", failing), pytest.raises(Interruption):
+        StoredTable(spark, target).replace(frame(changed))
+    assert data_files(target) <= before or data_files(target).isdisjoint(before)
+    assert_same_rows(rows_of(StoredTable(spark, target).read()), changed)
+    assert spark.read.parquet(target).count() == 3
+
+
+def test_run_clears_its_own_old_writes_and_keeps_those_of_earlier_runs(spark, target, table, frame):
+    later_run = StoredTable(spark, target)
+    for day in range(10, 22):
+        later_run.replace(frame([(1, on(f"08-{day}"), day)]).coalesce(1), balanced=True)
+    (set_aside,) = later_run.superseded_folders()
+    assert_same_rows(rows_of(spark.read.parquet(set_aside).select("id", "date", "amount")), ROWS)
+    assert len(list(Path(target).rglob("part-*"))) == len(ROWS) + 1
+    assert len(list(Path(target).glob("date=2022-08-[12]*"))) == 1
+    assert len(list(Path(target).glob("_commits/*.json"))) < 10
 
 
 def test_second_writer_is_refused(spark, target, table, frame):
