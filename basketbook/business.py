@@ -76,6 +76,12 @@ class Business(SourceTables):
         """The rows behind the per-user metrics."""
         return audience.audience_rows(self.book, self.orders, self.user_actions)
 
+    @cached_property
+    def user_days(self) -> DataFrame:
+        """What each user did and paid on each day."""
+        book = baskets.full_order_book(self.orders, self.products, self.user_actions)
+        return audience.user_days(book, self.user_actions)
+
     @cached_property
     def first_seen(self) -> DataFrame:
         """Each user's first date."""
@@ -89,4 +95,4 @@ class Business(SourceTables):
     @cached_property
     def courier_days(self) -> DataFrame:
         """Those deliveries counted per courier and date."""
-        return costs.courier_days(self.deliveries)
+        return costs.courier_days(self.courier_actions, self.paid_orders)

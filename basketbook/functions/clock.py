@@ -65,21 +65,3 @@ def hour_start(number: ColumnOrName) -> Column:
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The whole seconds from one timestamp to another; a fraction is cut off."""
     return (column(later) - column(earlier)).cast("long")
-
-
-def as_instant(timestamp: ColumnOrName) -> Column:
-    """A stand-in for a wall-clock time that a watermark accepts.
-
-    Watermarks take only zoned timestamps, and discard those up to the start of 1970. So the time
-    is read as UTC and moved ahead by whole days.
-    """
-    return F.timestamp_seconds((column(timestamp) - _year_zero()).cast("decimal(18,6)"))
-
-
-def as_wall_clock(instant: ColumnOrName) -> Column:
-    """The inverse of `as_instant`."""
-    return _year_zero() + F.unix_micros(instant) * F.lit(dt.timedelta(microseconds=1))
-
-
-def _year_zero() -> Column:
-    return F.lit("0000-01-01").cast("timestamp_ntz")

@@ -4,9 +4,6 @@ An order is paid while exactly one of its user actions has arrived, so a load ca
 take back one of any age. The journal is only appended to. For a load it returns the earlier
 events of just the orders named in it, which is enough to tell what each contributed before the
 load and contributes after it.
-
-An order is valued when it is paid and again when it is taken back. So it must be stored before
-its first action arrives, and a corrected basket or price calls for a rebuild in a new folder.
 """
 
 from __future__ import annotations
@@ -19,12 +16,9 @@ from pyspark.sql import functions as F
 from basketbook.functions.actions import is_delivery
 from basketbook.functions.clock import day, midnight, week_start
 from basketbook.functions.columns import known, or_zero
-from basketbook.operators.baskets import order_values
 from basketbook.operators.joins import lookup
+from basketbook.sources.append_log import AppendLog
 from basketbook.sources.merge import near_ids
-from basketbook.sources.stored import LOAD_COLUMN, StoredTable
-
-_FOLDED = "-folded"
 
 
 def user_events(user_actions: DataFrame) -> DataFrame:
@@ -73,12 +67,6 @@ class TouchedOrders:
             day(paid_at).alias("date"),
         )
 
-    def sales_changes(self, orders: DataFrame, products: DataFrame) -> DataFrame:
-        """The `order_values` of orders that the load paid (`sign` 1) or took back (`sign` -1)."""
-        sign = (F.col("is_paid") - F.col("was_paid")).alias("sign")
-        flips = self.payments().select("order_id", "date", sign).where(F.col("sign") != 0)
-        return order_values(orders.where(self.near_order_ids), products).join(flips, "order_id")
-
     def delivery_changes(self) -> DataFrame:
         """The signed change in payable `deliveries`, by `courier_id`, `week`, `date` and `time`."""
         deliveries = self.events.where("is_delivery")
@@ -96,40 +84,16 @@ class OrderJournal:
     """The stored events of all loads so far. Events are any rows with a non-null `order_id`."""
 
     def __init__(self, spark: SparkSession, location: str, loads_per_folder: int = 64) -> None:
-        self._table = StoredTable(spark, location, LOAD_COLUMN)
-        self._loads_per_folder = loads_per_folder
-
-    @property
-    def last_load(self) -> str | None:
-        """The name of the latest load on record."""
-        return self._table.last_load
+        self._log = AppendLog(spark, location, "order_id", loads_per_folder)
 
     def record(self, events: DataFrame, load: str) -> TouchedOrders:
         """Add a load's events, unless they were added before, and look up their orders' past."""
-        counted = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
-        self._table.append(counted.sortWithinPartitions("order_id"), load)
-        self._fold([name for name in self._before(load) if not name.endswith(_FOLDED)])
-
-        arrived = self._table.read([load])
+        self._log.append(events.groupBy(*events.columns).agg(F.count("*").alias("copies")), load)
+        arrived = self._log.of(load)
         nearby = near_ids(arrived, "order_id")
         touched = arrived.withColumn("is_new", F.lit(True))
-        if earlier_loads := self._before(load):
-            earlier = self._table.read(earlier_loads).where(nearby)
-            past = lookup(earlier, arrived.select("order_id").distinct(), "order_id", "left_semi")
+        if (earlier := self._log.before(load)) is not None:
+            named = arrived.select("order_id").distinct()
+            past = lookup(earlier.where(nearby), named, "order_id", "left_semi")
             touched = touched.unionByName(past.withColumn("is_new", F.lit(False)))
-        return TouchedOrders(touched.drop(LOAD_COLUMN), nearby)
-
-    def _before(self, load: str) -> list[str]:
-        return [name for name in self._table.stored_loads() if name < load]
-
-    def _fold(self, loads: list[str]) -> None:
-        """Once enough small loads have piled up, rewrite them as one, in files of distinct ids."""
-        if len(loads) >= self._loads_per_folder:
-            name = loads[-1] + _FOLDED
-            folded = (
-                self._table.read(loads)
-                .repartitionByRange("order_id", "time")
-                .sortWithinPartitions("order_id")
-                .withColumn(LOAD_COLUMN, F.lit(name))
-            )
-            self._table.replace_partitions(folded, [*loads, name], balanced=True)
+        return TouchedOrders(touched, nearby)

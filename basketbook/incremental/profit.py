@@ -9,6 +9,7 @@ from basketbook.business import Business
 from basketbook.functions.clock import week_start
 from basketbook.functions.columns import known
 from basketbook.functions.money import money
+from basketbook.incremental.bookings import Bookings
 from basketbook.incremental.journal import OrderJournal, TouchedOrders
 from basketbook.operators.costs import daily_deliveries, with_profit
 from basketbook.policy import CostPolicy
@@ -23,13 +24,14 @@ _DAYS = (
 
 
 class DailyProfit:
-    """The table `days` in `folder`, with its `journal` and the deliveries per `courier_days`."""
+    """The table `days` in `folder`, with its `journal`, `bookings` and `courier_days`."""
 
     def __init__(self, business: Business, folder: str, costs: CostPolicy) -> None:
         spark = business.spark
         self._business = business
         self._costs = costs
         self._journal = OrderJournal(spark, f"{folder}/journal")
+        self._bookings = Bookings(spark, f"{folder}/bookings")
         self._courier_days = StoredTable(spark, f"{folder}/courier_days", "week")
         self._days = StoredTable(spark, f"{folder}/days")
 
@@ -40,7 +42,7 @@ class DailyProfit:
         touched = self._journal.record(events, load)
         stored = self._days.read_or_empty(_DAYS)
         sales = stored.select("date", "revenue", "tax", "paid_orders").unionByName(
-            self._sales_deltas(touched)
+            self._sales_deltas(touched, load)
         )
         # Bonuses don't add up load by load, so the couriers of a changed week are counted anew.
         weeks = self._update_courier_days(touched, load)
@@ -64,10 +66,11 @@ class DailyProfit:
         add_deltas(self._courier_days, changes, keys, load, weeks)
         return weeks
 
-    def _sales_deltas(self, touched: TouchedOrders) -> DataFrame:
+    def _sales_deltas(self, touched: TouchedOrders, load: str) -> DataFrame:
         sign = F.col("sign")
-        orders = self._business.read("grocery_orders")
-        changes = touched.sales_changes(orders, self._business.taxed_products)
+        # The tables are opened anew for each load, to see what was stored meanwhile.
+        current = Business(self._business.spark, self._business.folder, self._business.tax)
+        changes = self._bookings.book(touched, current.orders, current.taxed_products, load)
         return changes.where(known("date") & (F.col("known_units") > 0)).select(
             "date",
             money(sign * F.col("revenue")).alias("revenue"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketbook.functions.clock import day
 from basketbook.functions.columns import known
 from basketbook.functions.money import money
+from basketbook.incremental.bookings import Bookings
 from basketbook.incremental.journal import OrderJournal, TouchedOrders, user_events
 from basketbook.sources.merge import net_amounts
 from basketbook.sources.stored import LOAD_COLUMN, StoredTable
@@ -19,12 +20,13 @@ _CHANGES = "date date, old_revenue decimal(18,2), new_revenue decimal(18,2), loa
 
 
 class DailyRevenue:
-    """The table `days` in `folder`, with its `journal` and, on request, a log of its `changes`."""
+    """The table `days` in `folder`, with `journal`, `bookings` and, on request, `changes`."""
 
     def __init__(self, tables: SourceTables, folder: str, log_changes: bool = False) -> None:
         self._tables = tables
         self._log_changes = log_changes
         self._journal = OrderJournal(tables.spark, f"{folder}/journal")
+        self._bookings = Bookings(tables.spark, f"{folder}/bookings")
         self._changes = StoredTable(tables.spark, f"{folder}/changes", LOAD_COLUMN)
         self._days = StoredTable(tables.spark, f"{folder}/days")
 
@@ -33,11 +35,6 @@ class DailyRevenue:
         """The name of the latest load that has been applied in full."""
         return self._days.last_load
 
-    @property
-    def last_started_load(self) -> str | None:
-        """The name of the latest load that was begun. After a stop, it must be offered again."""
-        return self._journal.last_load
-
     def apply(self, user_actions: DataFrame, load: str) -> None:
         """Apply one load of user actions. A load that was applied before changes nothing.
 
@@ -46,7 +43,7 @@ class DailyRevenue:
         """
         if self._days.includes(load):
             return
-        deltas = self._deltas(self._journal.record(user_events(user_actions), load))
+        deltas = self._deltas(self._journal.record(user_events(user_actions), load), load)
         updated = net_amounts(self.days().unionByName(deltas), ["date"])
         if self._log_changes:
             updated = materialize(updated)
@@ -61,9 +58,10 @@ class DailyRevenue:
         """`old_revenue` and `new_revenue` for each `load` and `date` whose revenue it changed."""
         return self._changes.read_or_empty(_CHANGES)
 
-    def _deltas(self, touched: TouchedOrders) -> DataFrame:
-        # The orders are opened anew for each load, to see those that were stored meanwhile.
-        changes = touched.sales_changes(self._tables.read("grocery_orders"), self._tables.products)
+    def _deltas(self, touched: TouchedOrders, load: str) -> DataFrame:
+        # The tables are opened anew for each load, to see what was stored meanwhile.
+        tables = SourceTables(self._tables.spark, self._tables.folder)
+        changes = self._bookings.book(touched, tables.orders, tables.products, load)
         return changes.where(known("creation_time", "revenue")).select(
             day("creation_time").alias("date"),
             F.col("sign").alias("paid_orders"),

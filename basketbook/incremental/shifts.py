@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketbook.functions.actions import is_delivery
-from basketbook.functions.clock import as_instant, day, week_start
+from basketbook.functions.clock import day, midnight, seconds_between, week_start
 from basketbook.functions.columns import known, or_false
 from basketbook.sources.merge import partitions_of
 from basketbook.sources.stored import StoredTable
@@ -53,7 +53,8 @@ class CourierShifts:
 
         That leaves a few rows per courier and day, however busy the account is.
         """
-        slot = F.floor(F.unix_seconds(as_instant("time")) / int(self._gap.total_seconds()))
+        elapsed = seconds_between(midnight(dt.date(1970, 1, 1)), "time")
+        slot = F.floor(elapsed / int(self._gap.total_seconds()))
         single_actions = courier_actions.where(known("courier_id", "time")).select(
             "courier_id",
             slot.alias("part"),

@@ -4,52 +4,56 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketbook.functions.actions import is_cancellation
-from basketbook.functions.chance import hash_group
 from basketbook.functions.clock import day, midnight
 from basketbook.functions.columns import known, or_false, or_zero
 from basketbook.operators.joins import lookup
 from basketbook.operators.payments import cancelled_orders
-from basketbook.sources.load_names import is_loaded_by, load_through
-from basketbook.sources.merge import near_ids, upsert
-from basketbook.sources.stored import StoredTable
+from basketbook.sources.load_names import TimedLoads
+from basketbook.sources.merge import near_ids
+from basketbook.sources.stored import LOAD_COLUMN, StoredTable
 from basketbook.sources.workspace import materialize
 
 _VALUES = ("first_date", "first_paying_date", "last_date", "actions")
 
 
 class UserDates:
-    """The user table at `location`, divided into hash buckets so that small loads rewrite little.
+    """The user table at `location`, kept from the log `user_actions`.
 
-    The number of `buckets` must stay the same for the life of the table.
+    A load writes only the users that it changes, as a delta. A user's row is the one with the
+    highest `changed_by`. Once there are `max_deltas`, the next load merges them into the base.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 16) -> None:
-        self._table = StoredTable(spark, location, "bucket")
-        self._buckets = buckets
+    def __init__(self, user_actions: DataFrame, location: str, max_deltas: int = 30) -> None:
+        self._loads = TimedLoads(user_actions, f"{location}_cuts")
+        self._table = StoredTable(user_actions.sparkSession, location, LOAD_COLUMN)
+        self._max_deltas = max_deltas
 
-    def advance(self, user_actions: DataFrame, through: dt.datetime) -> None:
+    def advance(self, through: dt.datetime) -> None:
         """Merge, as one load, the rows loaded up to `through` that the table does not include.
 
-        A load is named by its `through`, and is committed together with its rows. Offering it
-        again, also after a stop, therefore counts nothing twice.
+        A load's name is committed together with its rows. Offering it again, also after a stop,
+        therefore counts nothing twice.
         """
-        load = load_through(through)
+        load, previous = self._loads.cut(through), self._table.last_load
         if self._table.includes(load):
             return
-        log = user_actions.where(is_loaded_by(load))
-        log = log.withColumn("is_new", ~is_loaded_by(self._table.last_load))
-        if self._table.exists:
-            changes = self._merged(self._news(log), load)
+        log = self._loads.rows(load, after=previous).withColumn("is_new", F.lit(True))
+        if previous is None:
+            changes = _summarise(log, log).select("user_id", *_VALUES)
+            changes = changes.withColumn("inserted_by", F.lit(load))
         else:
-            inserted_by = F.lit(load).alias("inserted_by")
-            changes = _summarise(log, log).select("user_id", *_VALUES, inserted_by)
-        bucket = hash_group("user_id", self._buckets)
-        placed = changes.withColumns({"changed_by": F.lit(load), "bucket": bucket})
-        upsert(self._table, placed, ["user_id", "bucket"], load)
+            earlier = self._loads.rows(previous).withColumn("is_new", F.lit(False))
+            changes = self._merged(self._news(log.unionByName(earlier)), load)
+        changes = changes.withColumn("changed_by", F.lit(load))
+        if len(self._table.stored_loads()) <= self._max_deltas:
+            self._table.append(changes, load)
+        else:
+            base = _updated(self._users(), changes).withColumn(LOAD_COLUMN, F.lit(load))
+            self._table.replace(base, load, balanced=True)
 
     def read(self) -> DataFrame:
         """Every user, with the `change_kind` that the latest load meant for them."""
@@ -59,7 +63,17 @@ class UserDates:
             .when(F.col("changed_by") == load, "updated")
             .otherwise("unchanged")
         )
-        return self._table.read().select("user_id", *_VALUES, change_kind.alias("change_kind"))
+        return self._users().select("user_id", *_VALUES, change_kind.alias("change_kind"))
+
+    def _users(self) -> DataFrame:
+        """Each user's latest row. Only the users of the deltas are grouped."""
+        base, deltas = self._table.stored_loads()[:1], self._table.stored_loads()[1:]
+        users = self._table.read(base).drop(LOAD_COLUMN)
+        if not deltas:
+            return users
+        latest = F.max_by(F.struct(*users.columns), "changed_by").alias("row")
+        changed = self._table.read(deltas).groupBy("user_id").agg(latest).select("row.*")
+        return _updated(users, changed)
 
     def _news(self, log: DataFrame) -> DataFrame:
         """What the rows marked `is_new` mean for each user that they affect.
@@ -81,12 +95,12 @@ class UserDates:
         nearby = earlier.where(near_ids(arrived.where(is_cancellation()), "order_id"))
         undone = lookup(nearby, cancelled_orders(arrived), "order_id", "left_semi")
         dates = undone.select("user_id", day("time").alias("first_paying_date")).distinct()
-        return dates.join(self._table.read(), dates.columns, "left_semi")
+        return dates.join(self._users(), dates.columns, "left_semi")
 
     def _merged(self, news: DataFrame, load: str) -> DataFrame:
         """The rows of the users whose values the load changes."""
         values = F.struct(*_VALUES)
-        stored = self._table.read().select("user_id", values.alias("old"), "inserted_by")
+        stored = self._users().select("user_id", values.alias("old"), "inserted_by")
         still_paying = F.when(~F.col("is_revisited"), F.col("old.first_paying_date"))
         merged = news.join(stored, "user_id", "left").withColumns(
             {
@@ -101,6 +115,10 @@ class UserDates:
         return changed.select("user_id", *_VALUES, "inserted_by")
 
 
+def _updated(users: DataFrame, changed: DataFrame) -> DataFrame:
+    return users.join(changed, "user_id", "left_anti").unionByName(changed)
+
+
 def _summarise(rows: DataFrame, log: DataFrame) -> DataFrame:
     """The `rows` per user, given a `log` that holds every cancellation of their orders."""
     cancelled = cancelled_orders(log).withColumn("is_cancelled", F.lit(True))

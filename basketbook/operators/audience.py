@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from basketbook.functions.clock import day, seconds_between
 from basketbook.functions.columns import known, or_false, or_zero
 from basketbook.functions.money import money, ratio, total
-from basketbook.operators.baskets import filled_orders
+from basketbook.operators.baskets import filled_orders, order_book
 from basketbook.operators.joins import lookup
 from basketbook.operators.ordered import along_order
 from basketbook.operators.payments import flag_paid, uncancelled_actions
+from basketbook.policy import DateRange
+from basketbook.sources.merge import near_ids
+
+
+def order_visits(user_actions: DataFrame) -> DataFrame:
+    """Each `order_id`, `user_id` and `date` of the log once, so no flood of copies meets a join."""
+    return user_actions.select("order_id", "user_id", day("time").alias("date")).distinct()
 
 
 def audience_rows(book: DataFrame, orders: DataFrame, user_actions: DataFrame) -> DataFrame:
@@ -24,8 +31,8 @@ def audience_rows(book: DataFrame, orders: DataFrame, user_actions: DataFrame) -
     of one order. An order without any action adds an undated row with nothing in it.
     """
     filled = filled_orders(orders).select("order_id")
-    visits = lookup(user_actions, filled, "order_id", "left_semi").select(
-        day("time").alias("date"), "user_id", F.lit(0).alias("paid_orders")
+    visits = lookup(order_visits(user_actions), filled, "order_id", "left_semi").select(
+        "date", "user_id", F.lit(0).alias("paid_orders")
     )
     payments = book.where((F.col("units") > 0) & (F.col("action_rows") <= 1)).select(
         "date",
@@ -36,6 +43,80 @@ def audience_rows(book: DataFrame, orders: DataFrame, user_actions: DataFrame) -
     return payments.unionByName(visits, allowMissingColumns=True)
 
 
+def period_audience(
+    orders: DataFrame, products: DataFrame, user_actions: DataFrame, period: DateRange
+) -> DataFrame:
+    """The `audience_rows` of a period, without pricing the baskets of all other times.
+
+    Only orders with an action in the period matter, but each with all its actions. Both tables
+    are therefore narrowed to the ranges of those orders' ids, in their scans.
+    """
+    nearby = near_ids(user_actions.where(period.holds(day("time"))), "order_id")
+    orders, user_actions = orders.where(nearby), user_actions.where(nearby)
+    rows = audience_rows(order_book(orders, products, user_actions), orders, user_actions)
+    return rows.where(period.holds(F.col("date")))
+
+
+def user_days(full_book: DataFrame, user_actions: DataFrame) -> DataFrame:
+    """The paid `revenue` and `paid_orders` of each `user_id` and `date` of the log.
+
+    `in_ledger` tells whether the user acted on a filled basket that day, and `is_uncancelled`
+    whether on an order that nobody cancelled.
+    """
+    is_filled = F.col("units") > 0
+    is_sale = F.col("is_paid") & is_filled
+    status = full_book.select(
+        "order_id",
+        F.when(is_sale, F.col("revenue")).alias("revenue"),
+        is_sale.alias("is_sale"),
+        is_filled.alias("in_ledger"),
+        (F.col("cancel_rows") == 0).alias("is_uncancelled"),
+    )
+    return (
+        lookup(order_visits(user_actions), status, "order_id")
+        .groupBy("user_id", "date")
+        .agg(
+            total("revenue").alias("revenue"),
+            F.count_if("is_sale").alias("paid_orders"),
+            *(F.bool_or(flag).alias(flag) for flag in ("in_ledger", "is_uncancelled")),
+        )
+    )
+
+
+def ledger_audience(days: DataFrame, book: DataFrame) -> DataFrame:
+    """Rows that add up like `audience_rows`, from `user_days`."""
+    silent = book.where((F.col("units") > 0) & (F.col("action_rows") == 0))
+    return days.where("in_ledger").unionByName(
+        silent.select(F.lit(0).alias("paid_orders")), allowMissingColumns=True
+    )
+
+
+def daily_growth(days: DataFrame) -> DataFrame:
+    """`revenue`, `paid_orders`, `new_users` and `new_paying_users` by `date`, from `user_days`.
+
+    `has_first_payer` also holds for the null user's first payment, which adds nobody to the count.
+    """
+    # One row per user and day, so the calendar bounds even the busiest account's window.
+    own_days, date = Window.partitionBy("user_id"), F.col("date")
+    firsts = {
+        "is_new": date == F.min(date).over(own_days),
+        "is_new_payer": date == F.min(F.when(F.col("is_uncancelled"), date)).over(own_days),
+    }
+    return (
+        days.where(known("date"))
+        .withColumns(firsts)
+        .groupBy("date")
+        .agg(
+            total("revenue").alias("revenue"),
+            F.sum("paid_orders").alias("paid_orders"),
+            F.count_if("is_new").alias("new_users"),
+            F.count_if(F.col("is_new_payer") & known("user_id")).alias("new_paying_users"),
+            F.bool_or("is_new_payer").alias("has_first_payer"),
+            F.bool_or("in_ledger").alias("in_ledger"),
+        )
+    )
+
+
 def per_user(audience: DataFrame, *keys: str) -> DataFrame:
     """Audience rows summed to one per user and `keys`. Unknown users share one row."""
     return audience.groupBy(*keys, "user_id").agg(
@@ -179,9 +260,9 @@ def daily_new_paying_users(user_actions: DataFrame) -> DataFrame:
 
     The first such date of the null user gets a row, but adds nobody to the count.
     """
-    first_paid = user_first_seen(uncancelled_actions(user_actions))
-    dated = first_paid.where(known("first_date")).groupBy(F.col("first_date").alias("date"))
-    return dated.agg(F.count("user_id").alias("new_paying_users"))
+    visits = uncancelled_actions(user_actions, among=order_visits(user_actions))
+    first_paid = visits.where(known("date")).groupBy("user_id").agg(F.min("date").alias("date"))
+    return first_paid.groupBy("date").agg(F.count("user_id").alias("new_paying_users"))
 
 
 def daily_first_actions(user_actions: DataFrame) -> DataFrame:

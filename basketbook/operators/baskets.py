@@ -84,6 +84,11 @@ def order_book(orders: DataFrame, products: DataFrame, user_actions: DataFrame)
     return with_activity(order_values(orders, products), user_actions)
 
 
+def full_order_book(orders: DataFrame, products: DataFrame, user_actions: DataFrame) -> DataFrame:
+    """`order_book` with the orders that only the log knows, whose `units` and values are null."""
+    return with_activity(order_values(orders, products), user_actions, "full")
+
+
 def assembled_orders(book: DataFrame) -> DataFrame:
     """The paid orders of an order book that hold a catalogue product, priced or not."""
     return book.where(F.col("is_paid") & (F.col("known_units") > 0))

@@ -28,17 +28,30 @@ def first_deliveries(courier_actions: DataFrame) -> DataFrame:
     return deliveries.groupBy("order_id").agg(F.min("time").alias("delivered_at"))
 
 
-def paid_deliveries(courier_actions: DataFrame, paid: DataFrame) -> DataFrame:
-    """`courier_id`, `order_id` and `date` of each dated delivery of a paid order; repeats count."""
-    deliveries = courier_actions.where(is_delivery() & known("time")).select(
+def dated_deliveries(courier_actions: DataFrame) -> DataFrame:
+    """`courier_id`, `order_id` and `date` of each delivery that has a time; repeats count."""
+    return courier_actions.where(is_delivery() & known("time")).select(
         "courier_id", "order_id", day("time").alias("date")
     )
+
+
+def paid_deliveries(courier_actions: DataFrame, paid: DataFrame) -> DataFrame:
+    """The `dated_deliveries` of the `paid` orders."""
+    deliveries = dated_deliveries(courier_actions)
     return lookup(deliveries, paid.select("order_id"), "order_id", "left_semi")
 
 
-def courier_days(deliveries: DataFrame) -> DataFrame:
-    """The number of `deliveries` per `courier_id` and `date`. Null couriers count as one."""
-    return deliveries.groupBy("courier_id", "date").agg(F.count("*").alias("deliveries"))
+def courier_days(courier_actions: DataFrame, paid: DataFrame) -> DataFrame:
+    """The `deliveries` of `paid` orders per `courier_id` and `date`. Null couriers count as one.
+
+    Equal rows are counted before the join, so that a flood of copies meets it as one row.
+    """
+    counted = dated_deliveries(courier_actions).groupBy("courier_id", "order_id", "date").count()
+    return (
+        lookup(counted, paid.select("order_id"), "order_id", "left_semi")
+        .groupBy("courier_id", "date")
+        .agg(F.sum("count").alias("deliveries"))
+    )
 
 
 def daily_deliveries(worked_days: DataFrame, costs: CostPolicy) -> DataFrame:

@@ -43,9 +43,12 @@ def order_activity(user_actions: DataFrame) -> DataFrame:
     )
 
 
-def with_activity(orders: DataFrame, user_actions: DataFrame) -> DataFrame:
-    """Add the columns of `order_activity` to a table with one row per order."""
-    joined = orders.join(order_activity(user_actions), "order_id", "left")
+def with_activity(orders: DataFrame, user_actions: DataFrame, how: str = "left") -> DataFrame:
+    """Add the columns of `order_activity` to a table with one row per order.
+
+    With `how="full"`, the orders that only the log knows get a row too.
+    """
+    joined = orders.join(order_activity(user_actions), "order_id", how)
     return joined.fillna({"action_rows": 0, "cancel_rows": 0, "is_paid": False})
 
 
@@ -66,24 +69,28 @@ def cancelled_orders(user_actions: DataFrame) -> DataFrame:
     return user_actions.where(is_cancellation() & known("order_id")).select("order_id").distinct()
 
 
-def uncancelled_actions(user_actions: DataFrame) -> DataFrame:
-    """The log rows that name an order which nobody cancelled."""
-    cancelled = cancelled_orders(user_actions)
-    return lookup(user_actions.where(known("order_id")), cancelled, "order_id", "left_anti")
+def uncancelled_actions(user_actions: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The rows of the log, or of its summary `among`, that name an order which nobody cancelled."""
+    rows = (user_actions if among is None else among).where(known("order_id"))
+    return lookup(rows, cancelled_orders(user_actions), "order_id", "left_anti")
 
 
 def order_owners(user_actions: DataFrame) -> DataFrame:
     """One row per order in the log: who placed it, `is_paid`, `cancelled` and `cancelled_at`.
 
     The `user_id` is that of its earliest row that names one. Undated rows come last, and ties go
-    to the lowest id.
+    to the lowest id. `first_user_id` is that of its earliest row even if it is null, and so is
+    all that was known when the order was placed.
     """
-    precedence = F.struct(F.col("time").isNull().alias("undated"), "time", "user_id")
+    undated = F.col("time").isNull().alias("undated")
+    precedence = F.struct(undated, "time", "user_id")
+    placement = F.struct(undated, "time", or_false(is_cancellation()), "user_id")
     return (
         user_actions.where(known("order_id"))
         .groupBy("order_id")
         .agg(
             F.min(F.when(known("user_id"), precedence))["user_id"].alias("user_id"),
+            F.min(placement)["user_id"].alias("first_user_id"),
             (F.count("*") == 1).alias("is_paid"),
             F.bool_or(is_cancellation()).alias("cancelled"),
             F.min(F.when(is_cancellation(), F.col("time"))).alias("cancelled_at"),

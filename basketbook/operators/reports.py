@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketbook.functions.clock import weekday_name, weekday_number
 from basketbook.functions.money import percent, ratio, total
 from basketbook.operators import costs as costing
-from basketbook.operators.audience import audience_measures, flag_new, unit_ratios
+from basketbook.operators.audience import audience_measures, daily_growth, flag_new, unit_ratios
 from basketbook.operators.baskets import assembled_orders, daily_revenue
 from basketbook.operators.series import fold_long_tail, running, series_growth, share_of_total
 from basketbook.policy import CostPolicy, DateRange, TailPolicy
@@ -38,28 +38,17 @@ def weekday_unit_economics(audience: DataFrame, period: DateRange) -> DataFrame:
     return unit_ratios(measures).select(*weekday, *_RATIOS)
 
 
-def running_unit_economics(
-    audience: DataFrame, new_users: DataFrame, new_payers: DataFrame
-) -> DataFrame:
+def running_unit_economics(user_days: DataFrame) -> DataFrame:
     """Cumulative ratios over the active dates that gained a first-time payer.
 
     Other dates are dropped before accumulating: their revenue and users are in no total.
     """
-    days = _daily_takings(audience).join(new_payers, "date").join(new_users, "date", "left")
-    return _running_ratios(days.fillna({"new_users": 0}))
+    return _running_ratios(daily_growth(user_days).where("in_ledger AND has_first_payer"))
 
 
-def running_unit_economics_all_days(
-    book: DataFrame, dates: DataFrame, new_users: DataFrame, new_payers: DataFrame
-) -> DataFrame:
-    """Cumulative ratios on every one of `dates`, with 0 for whatever a date lacks."""
-    paid = book.where(F.col("is_paid") & (F.col("units") > 0)).withColumn("paid_orders", F.lit(1))
-    days = (
-        dates.join(_daily_takings(paid), "date", "left")
-        .join(new_users, "date", "left")
-        .join(new_payers, "date", "left")
-    )
-    return _running_ratios(days.fillna(0))
+def running_unit_economics_all_days(user_days: DataFrame) -> DataFrame:
+    """Cumulative ratios on every date with an action, with 0 for whatever a date lacks."""
+    return _running_ratios(daily_growth(user_days).fillna(0))
 
 
 def new_user_revenue_share(book: DataFrame, first_seen: DataFrame) -> DataFrame:
@@ -111,12 +100,6 @@ def gross_profit_all_days(
     return costing.profit_and_margin(costing.with_totals(days, "revenue", "tax"), costs)
 
 
-def _daily_takings(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("date").agg(
-        total("revenue").alias("revenue"), F.sum("paid_orders").alias("paid_orders")
-    )
-
-
 def _running_ratios(days: DataFrame) -> DataFrame:
     revenue = running("revenue")
     return days.select(

@@ -13,8 +13,8 @@ from pyspark.sql.types import DecimalType
 
 from basketbook.business import Business
 from basketbook.operators import audience, reports
-from basketbook.operators.baskets import product_revenue
-from basketbook.operators.costs import daily_deliveries, daily_sales
+from basketbook.operators.baskets import full_order_book, product_revenue
+from basketbook.operators.costs import courier_days, daily_deliveries, daily_sales
 from basketbook.operators.series import by_date
 from basketbook.policy import REPORTING_WEEKS, CostPolicy, DateRange, TailPolicy, TaxPolicy
 from basketbook.session import side_by_side
@@ -40,12 +40,7 @@ def running_unit_economics(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Cumulative ARPU, ARPPU and AOV over the days that gained a first-time payer."""
-    business = Business(spark, source)
-    report = reports.running_unit_economics(
-        business.audience,
-        audience.daily_new_users(business.first_seen),
-        audience.daily_new_paying_users(business.user_actions),
-    )
+    report = reports.running_unit_economics(Business(spark, source).user_days)
     return by_date(publish(report, target, "running_unit_economics"))
 
 
@@ -53,13 +48,7 @@ def running_unit_economics_all_days(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Cumulative ARPU, ARPPU and AOV over every active day, so that no revenue drops out."""
-    business = Business(spark, source)
-    report = reports.running_unit_economics_all_days(
-        business.book,
-        audience.active_dates(business.user_actions),
-        audience.daily_new_users(business.first_seen),
-        audience.daily_new_paying_users(business.user_actions),
-    )
+    report = reports.running_unit_economics_all_days(Business(spark, source).user_days)
     return by_date(publish(report, target, "running_unit_economics_all_days"))
 
 
@@ -70,7 +59,9 @@ def weekday_unit_economics(
     period: DateRange = REPORTING_WEEKS,
 ) -> DataFrame:
     """ARPU, ARPPU and AOV by day of the week within a period."""
-    report = reports.weekday_unit_economics(Business(spark, source).audience, period)
+    tables = Business(spark, source)
+    rows = audience.period_audience(tables.orders, tables.products, tables.user_actions, period)
+    report = reports.weekday_unit_economics(rows, period)
     return publish(report, target, "weekday_unit_economics").orderBy("weekday_number")
 
 
@@ -162,27 +153,26 @@ def dashboard_refresh(
 def _all_reports(
     business: Business, period: DateRange, tail: TailPolicy, costs: CostPolicy
 ) -> dict[str, DataFrame]:
-    """The seven reports, over stored copies of the steps that several of them need."""
-    actions = business.user_actions
-    independent = [
-        business.taxed_book.drop("time", "cancel_rows"),
-        business.first_seen,
-        audience.daily_new_paying_users(actions),
-        daily_deliveries(business.courier_days, costs),
-        product_revenue(business.paid_baskets, business.products),
+    """The seven reports, over stored copies of the steps that several of them need.
+
+    The log is grouped by order once, for the book, from which every step learns what is paid.
+    """
+    orders, actions = business.orders, business.user_actions
+    book = materialize(full_order_book(orders, business.taxed_products, actions).drop("time"))
+    paid = book.where("is_paid").select("order_id")
+    steps = [
+        audience.user_days(book, actions),
+        daily_deliveries(courier_days(business.courier_actions, paid), costs),
+        product_revenue(orders.join(paid, "order_id"), business.products),
     ]
-    stored = side_by_side(business.spark, materialize, independent)
-    book, first_seen, new_payers, delivery_days, name_revenue = stored
-    user_days = materialize(
-        audience.per_user(audience.audience_rows(book, business.orders, actions), "date")
-    )
+    user_days, delivery_days, name_revenue = side_by_side(business.spark, materialize, steps)
+    ledger = audience.ledger_audience(user_days, book)
+    first_seen = user_days.groupBy("user_id").agg(F.min("date").alias("first_date"))
     return {
         "revenue_dynamics": reports.revenue_dynamics(book),
-        "daily_unit_economics": reports.daily_unit_economics(user_days),
-        "running_unit_economics": reports.running_unit_economics(
-            user_days, audience.daily_new_users(first_seen), new_payers
-        ),
-        "weekday_unit_economics": reports.weekday_unit_economics(user_days, period),
+        "daily_unit_economics": reports.daily_unit_economics(ledger),
+        "running_unit_economics": reports.running_unit_economics(user_days),
+        "weekday_unit_economics": reports.weekday_unit_economics(ledger, period),
         "new_user_revenue_share": reports.new_user_revenue_share(book, first_seen),
         "product_revenue_mix": reports.product_revenue_mix(name_revenue, tail),
         "gross_profit_statement": reports.gross_profit_statement(

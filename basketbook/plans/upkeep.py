@@ -11,11 +11,10 @@ from basketbook.functions.clock import day, midnight, month_start
 from basketbook.functions.columns import known
 from basketbook.incremental.revenue import DailyRevenue
 from basketbook.incremental.user_dates import UserDates
-from basketbook.operators.audience import audience_measures, audience_rows
+from basketbook.operators.audience import audience_measures, audience_rows, period_audience
 from basketbook.operators.baskets import order_book
 from basketbook.policy import REPORTING_WEEKS, DateRange
-from basketbook.sources.load_names import is_loaded_by, load_end, load_through
-from basketbook.sources.merge import near_ids
+from basketbook.sources.load_names import TimedLoads, load_end
 from basketbook.sources.stored import LOAD_COLUMN, open_table
 from basketbook.sources.tables import SourceTables
 from basketbook.sources.workspace import target_folder
@@ -32,15 +31,12 @@ def incremental_revenue_refresh(
     tables = SourceTables(spark, source)
     folder = f"{target_folder(spark, target)}/daily_revenue"
     revenue = DailyRevenue(tables, folder, log_changes=True)
-    month_ends = (
-        tables.user_actions.where(~is_loaded_by(revenue.last_started_load))
-        .groupBy(month_start(day("loaded_at")))
-        .agg(F.max("loaded_at"))
-    )
-    loads = [revenue.last_started_load, *(load_through(end) for _, end in month_ends.collect())]
-    for load in sorted(filter(None, loads)):
-        arrived = is_loaded_by(load) & ~is_loaded_by(revenue.last_load)
-        revenue.apply(tables.user_actions.where(arrived), load)
+    loads = TimedLoads(tables.user_actions, f"{folder}/cuts")
+    month_ends = loads.uncut().groupBy(month_start(day("loaded_at"))).agg(F.max("loaded_at"))
+    for _, end in sorted(month_ends.collect()):
+        loads.cut(end)
+    for load in loads.after(revenue.last_load):
+        revenue.apply(loads.rows(load, after=revenue.last_load), load)
     return (
         revenue.changes()
         .groupBy(month_start(day(load_end(LOAD_COLUMN))).alias("load_month"), "date")
@@ -64,11 +60,11 @@ def user_dates_upsert(
     merges, as one load, the rows that were loaded since.
     """
     actions = SourceTables(spark, source).user_actions
-    users = UserDates(spark, f"{target_folder(spark, target)}/user_dates")
+    users = UserDates(actions, f"{target_folder(spark, target)}/user_dates")
     built_at = dt.datetime.combine(built_on, dt.time.min)
-    users.advance(actions, through=built_at - dt.timedelta(microseconds=1))
+    users.advance(through=built_at - dt.timedelta(microseconds=1))
     (latest,) = actions.agg(F.max("loaded_at")).first()
-    users.advance(actions, through=max(latest or built_at, built_at))
+    users.advance(through=max(latest or built_at, built_at))
     return users.read()
 
 
@@ -88,18 +84,15 @@ def daily_audience_backfill(
     stored = open_table(spark, target, "daily_audience", "date")
     if not stored.exists:
         known_then = actions.where(F.col("loaded_at") < midnight(published_on))
-        stored.replace(_daily_measures(orders, tables.products, known_then), balanced=True)
+        book = order_book(orders, tables.products, known_then)
+        stored.replace(_daily_measures(audience_rows(book, orders, known_then)), balanced=True)
 
-    # Only orders with an action in the period matter, but each with all its actions.
-    nearby = near_ids(actions.where(period.holds(day("time"))), "order_id")
-    in_period = period.holds(F.col("date"))
-    measures = _daily_measures(orders.where(nearby), tables.products, actions.where(nearby))
-    stored.replace_partitions(measures.where(in_period), period.dates(), balanced=True)
-    return stored.read().withColumn("backfilled", in_period)
+    measures = _daily_measures(period_audience(orders, tables.products, actions, period))
+    stored.replace_partitions(measures, period.dates(), balanced=True)
+    return stored.read().withColumn("backfilled", period.holds(F.col("date")))
 
 
-def _daily_measures(orders: DataFrame, products: DataFrame, user_actions: DataFrame) -> DataFrame:
-    audience = audience_rows(order_book(orders, products, user_actions), orders, user_actions)
+def _daily_measures(audience: DataFrame) -> DataFrame:
     measures = audience_measures(audience.where(known("date")), "date")
     # Each row becomes a file of its own, so the few rows are still worth spreading.
-    return measures.repartition(orders.sparkSession.sparkContext.defaultParallelism, "date")
+    return measures.repartition(audience.sparkSession.sparkContext.defaultParallelism, "date")

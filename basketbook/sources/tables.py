@@ -42,7 +42,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
 
 
 class SchemaError(ValueError):
-    """A source table lacks a declared column or holds it in another type."""
+    """A source table lacks a declared column, or is not in the form that a job needs."""
 
 
 def declared_schema(table: str) -> str:
@@ -87,11 +87,16 @@ class SourceTables:
             rows = self.spark.read.schema(declared_schema(table)).parquet(path)
         return rows.select(*SCHEMAS[table])
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A Parquet table as a stream of its files, oldest first, in its declared schema."""
-        reader = self.spark.readStream.schema(declared_schema(table))
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, table: str, **options: int) -> DataFrame:
+        """A Parquet table as a stream of its files, oldest first, in its declared schema.
+
+        The table is checked like any other, since a stream over nothing would just succeed. A
+        warehouse table is refused: a load replaces its files, which would look like new rows.
+        """
+        if StoredTable(self.spark, f"{self.folder}/{table}").exists:
+            raise SchemaError(f"{table}: a warehouse table cannot be streamed; use its source")
+        self.read(table)
+        reader = self.spark.readStream.schema(declared_schema(table)).options(**options)
         # A stream takes a single file only as the match of a pattern, which the braces make.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}").select(*SCHEMAS[table])
 

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from basketbook.functions.columns import known
 from basketbook.operators.export import LOG_ACTORS, parse_log_lines
-from basketbook.streaming.runner import Pace, StreamJob, with_watermark, without_local_copies
+from basketbook.operators.joins import lookup_group
+from basketbook.sources.append_log import AppendLog
+from basketbook.streaming.runner import Pace, StreamJob
 
 _EVENT = ("order_id", "action", "time")
+_CLEAN_LOG = "courier_id bigint, order_id bigint, action string, time timestamp_ntz"
 
 
 def stream_export_ingest(
@@ -45,10 +48,22 @@ def stream_action_dedup(
     pace: Pace = Pace(),
     max_delay_hours: int = 72,
 ) -> DataFrame:
-    """Append each courier event once to a clean log, so that no delivery is paid twice."""
+    """Append each courier event once to a clean log, so that no delivery is paid twice.
+
+    A batch is compared with the stored events of its own span of time, which are few files.
+    """
     job = StreamJob(spark, source, target, "clean_courier_actions", pace)
     timely = job.timely(job.stream("courier_actions"), max_delay_hours)
-    events = without_local_copies(timely.select("courier_id", *_EVENT))
-    job.append(with_watermark(events, max_delay_hours).dropDuplicates().drop("event_time"), "log")
+    log = AppendLog(spark, f"{job.folder}/log", "time")
+
+    def apply_load(batch: DataFrame, load: str) -> None:
+        events = batch.distinct()
+        if (earlier := log.before(load)) is not None:
+            span = batch.agg(F.min("time").cast("string"), F.max("time").cast("string")).first()
+            in_span = F.col("time").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
+            events = lookup_group(events, earlier.where(in_span), events.columns, "left_anti")
+        log.append(events, load)
+
+    job.apply(timely.select("courier_id", *_EVENT), apply_load)
     job.run()
-    return job.appended("log")
+    return log.read_or_empty(_CLEAN_LOG)

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketbook.functions.actions import is_cancellation, is_delivery
-from basketbook.functions.clock import as_wall_clock, day, month_start
+from basketbook.functions.clock import day, month_start
 from basketbook.functions.columns import known
 from basketbook.functions.money import percent
 from basketbook.incremental.outcomes import OrderOutcomes
 from basketbook.incremental.shifts import CourierShifts
-from basketbook.sources.merge import upsert
+from basketbook.sources.merge import net_amounts, partitions_of
 from basketbook.sources.stored import StoredTable
 from basketbook.sources.tables import LOG_ACTORS
-from basketbook.streaming.runner import Pace, StreamJob, with_watermark
+from basketbook.sources.workspace import materialize
+from basketbook.streaming.runner import Pace, StreamJob
 
 _WINDOWS = (
     "window_start timestamp_ntz, window_end timestamp_ntz, actions bigint, cancellations bigint,"
@@ -61,23 +62,20 @@ def stream_cancellation_rate(
 ) -> DataFrame:
     """The share of cancellations among user actions over an hour, every quarter of an hour."""
     job = StreamJob(spark, source, target, "cancellation_rate", pace)
-    timely = job.timely(job.stream("user_actions"), max_delay_hours)
-    updates = (
-        with_watermark(timely, max_delay_hours)
-        .groupBy(F.window("event_time", "60 minutes", "15 minutes"))
-        .agg(F.count("*").alias("actions"), F.count_if(is_cancellation()).alias("cancellations"))
-        .select(
-            as_wall_clock("window.start").alias("window_start"),
-            as_wall_clock("window.end").alias("window_end"),
-            "actions",
-            "cancellations",
-            percent("cancellations", "actions").alias("cancel_share"),
-        )
-        .withColumn("month", month_start(day("window_start")))
-    )
     windows = StoredTable(spark, f"{job.folder}/windows", "month")
-    # An update carries a window's whole counts, so applying it twice does no harm.
-    job.apply(updates, lambda batch, _: upsert(windows, batch, ["window_start", "month"]))
+
+    def apply_load(batch: DataFrame, load: str) -> None:
+        if windows.includes(load):
+            return
+        counts = materialize(_window_counts(batch), spark)
+        months = partitions_of(counts, "month")
+        if windows.exists:
+            counts = counts.unionByName(windows.read(months).drop("cancel_share"))
+        summed = net_amounts(counts, ["window_start", "window_end", "month"])
+        shares = summed.withColumn("cancel_share", percent("cancellations", "actions"))
+        windows.replace_partitions(shares, months, load)
+
+    job.apply(job.timely(job.stream("user_actions"), max_delay_hours), apply_load)
     job.run()
     return windows.read_or_empty(_WINDOWS).drop("month")
 
@@ -96,3 +94,13 @@ def stream_courier_shifts(
     job.apply(job.timely(job.stream("courier_actions"), max_delay_hours), shifts.apply)
     job.run()
     return shifts.read()
+
+
+def _window_counts(user_actions: DataFrame) -> DataFrame:
+    return (
+        user_actions.groupBy(F.window("time", "60 minutes", "15 minutes"))
+        .agg(F.count("*").alias("actions"), F.count_if(is_cancellation()).alias("cancellations"))
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .withColumn("month", month_start(day("window_start")))
+        .drop("window")
+    )

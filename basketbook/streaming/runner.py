@@ -1,6 +1,8 @@
 """What all streaming jobs share: pacing, exactly-once sinks and the rule for delayed rows.
 
 A job keeps its checkpoints beside its tables. Running it again with the same target resumes it.
+No job has a watermark, which would lose the rows of a file that arrives after later ones. Rows
+are merged into stored tables instead, so the order of the files does not matter.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from basketbook.functions.clock import as_instant
 from basketbook.sources.load_names import numbered_load
 from basketbook.sources.tables import SourceTables
 from basketbook.sources.workspace import scratch_scope, target_folder
@@ -26,15 +27,14 @@ _POLL_SECONDS = 5
 class Pace:
     """How a job takes in files. By default it catches up with what has arrived, then stops.
 
-    With `every`, such as "1 minute", it keeps running and looks for new files that often.
+    With `every`, such as "1 minute", it keeps running and looks for new files that often. A batch
+    has at most `files_per_batch` or else about `bytes_per_batch`, so a failure in a long backlog
+    repeats only that much.
     """
 
     files_per_batch: int | None = None
     every: str | None = None
-
-
-class OutOfOrderError(RuntimeError):
-    """Files did not arrive in `loaded_at` order, so that a watermark has discarded rows."""
+    bytes_per_batch: int = 64 << 30
 
 
 class StreamJob:
@@ -52,7 +52,9 @@ class StreamJob:
 
     def stream(self, table: str) -> DataFrame:
         """A source table as a stream."""
-        return self._tables.stream(table, self._pace.files_per_batch)
+        if self._pace.files_per_batch is None:
+            return self._tables.stream(table, maxBytesPerTrigger=self._pace.bytes_per_batch)
+        return self._tables.stream(table, maxFilesPerTrigger=self._pace.files_per_batch)
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Append a stream to the Parquet table `name`, through Spark's exactly-once file sink."""
@@ -95,27 +97,16 @@ class StreamJob:
                 for query in list(running):
                     if query.awaitTermination(_POLL_SECONDS):
                         running.remove(query)
-                    _refuse_discarded_rows(query)
         finally:
             for query in running:
                 query.stop()
 
 
-def with_watermark(timely: DataFrame, max_delay_hours: int) -> DataFrame:
-    """Add `event_time`, with a watermark that frees state once no timely row can need it.
-
-    Rows arrive in `loaded_at` order and none is timed after its load. A timely row is therefore
-    never further behind the latest time seen than the allowed delay.
-    """
-    timed = timely.withColumn("event_time", as_instant("time"))
-    return timed.withWatermark("event_time", f"{max_delay_hours} hours 1 second")
-
-
 def without_local_copies(rows: DataFrame) -> DataFrame:
     """Drop the repeats within each Arrow batch of rows.
 
-    Deduplication and custom state get no combining step before their shuffle. This provides
-    one, so that a flood of copies does not all travel to the same task.
+    Custom state gets no combining step before its shuffle. This provides one, so that a flood
+    of copies does not all travel to the same task.
     """
     columns = rows.columns
 
@@ -135,9 +126,3 @@ def _delay_fault(max_delay_hours: int) -> Column:
         .when(delay < F.lit(dt.timedelta(0)), "loaded_before_its_time")
         .when(delay > F.lit(dt.timedelta(hours=max_delay_hours)), "too_late")
     )
-
-
-def _refuse_discarded_rows(query: StreamingQuery) -> None:
-    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in operators):
-        raise OutOfOrderError("a file arrived long after later ones; rebuild in a new target")

@@ -235,6 +235,14 @@ def expected_figures(source):
     ]
 
 
+def test_export_is_one_plain_table_after_a_rerun(spark, odd_source, small_source, target):
+    dashboard.product_mix_export(spark, odd_source, target)
+    exported = dashboard.product_mix_export(spark, small_source, target)
+    plain = spark.read.csv(f"{target}/product_mix_export", header=True)
+    assert plain.columns == exported.columns
+    assert sorted(row[0] for row in plain.collect()) == sorted(row[0] for row in exported.collect())
+
+
 def test_refresh_lists_the_figures_of_all_reports(spark, sample_source):
     refreshed = dashboard.dashboard_refresh(spark, sample_source)
     assert_same_rows(rows_of(refreshed), expected_figures(sample_source))

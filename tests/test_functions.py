@@ -58,7 +58,6 @@ def test_clock_ignores_the_session_zone(spark, zone):
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         rows = spark.createDataFrame([(t,) for t in times], "time timestamp_ntz").select(
             clock.hour_start(clock.hour_number(time)),
-            clock.as_wall_clock(clock.as_instant(time)),
             clock.seconds_between(clock.midnight(date), time),
             clock.week_start(date),
             clock.weekday_number(date),
@@ -66,7 +65,6 @@ def test_clock_ignores_the_session_zone(spark, zone):
         assert rows_of(rows) == [
             (
                 t.replace(minute=0, microsecond=0),
-                t,
                 t.hour * 3600 + t.minute * 60,
                 t.date() - dt.timedelta(days=t.weekday()),
                 t.isoweekday(),

@@ -8,6 +8,7 @@ import pytest
 
 from basketbook import TaxPolicy
 from basketbook.incremental.journal import OrderJournal
+from basketbook.incremental.user_dates import UserDates
 from basketbook.plans import dashboard, facts, finance, loads, prices, quality, upkeep
 from basketbook.sources.stored import StoredTable
 from basketbook.sources.tables import SourceTables
@@ -18,10 +19,12 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    data_files,
     expected_of,
     interrupted_at_commit,
     on,
     rows_of,
+    write_part,
     write_tables,
 )
 
@@ -94,14 +97,16 @@ def test_broken_order_lines_are_quarantined_unchanged(spark, odd_source, target)
     assert reasons["11,,{1,2}"] == "bad_basket"
 
 
-def test_older_export_line_does_not_undo_a_newer_one(spark, tmp_path, target):
+def test_older_export_line_does_not_undo_a_newer_one(spark, small_source, tmp_path, target):
+    loads.order_export_upsert(spark, small_source, target)
+    (untouched,) = stored(spark, target, "merged_orders").folders([on("08-31")])
+    files = data_files(untouched)
     for line_id, basket in ((2, "{7}"), (1, "{1}")):
         line = (line_id, "grocery_orders", f"101,2022-09-01 10:00:00,{basket}")
         source = write_tables(tmp_path / str(line_id), small_shop() | {"export_lines": [line]})
         merged = loads.order_export_upsert(spark, source, target)
         assert rows_of(merged.where("order_id = 101")) == [(101, at("09-01 10:00"), [7], "updated")]
-    (untouched,) = stored(spark, target, "merged_orders").folders([on("08-31")])
-    assert "/version=1_" in untouched
+    assert files and data_files(untouched) == files
 
 
 def test_catalogue_changes_may_arrive_in_any_order(spark, odd_source, tmp_path, target):
@@ -148,6 +153,37 @@ def test_user_dates_follow_a_growing_log(spark, tmp_path, target):
         assert_same_rows(rows_of(users.drop("change_kind")), expected)
 
 
+def test_rows_that_tie_with_the_last_load_are_applied_once(spark, tmp_path, target):
+    tables = small_shop()
+    last = event(7, 119, "create_order", "09-09 00:00")
+    assert last == max(tables["user_actions"], key=lambda row: row[-1])
+    source = write_tables(tmp_path / "source", tables)
+    tied, later = event(8, 104, "cancel_order", "09-09 00:00"), event(8, 1, "look", "09-10 00:00")
+    arrivals = [[], [last], [], [tied, later]]
+    for part, rows in enumerate(arrivals, start=1):
+        write_part(source, "user_actions", rows, part)
+        job = upkeep.incremental_revenue_refresh
+        assert_matches_sql(job(spark, source, target), job, source)
+        users = upkeep.user_dates_upsert(spark, source, target, built_on=on("08-01"))
+        expected = [(*row.values(),)[:-1] for row in expected_of(upkeep.user_dates_upsert, source)]
+        assert_same_rows(rows_of(users.drop("change_kind")), expected)
+
+
+def test_user_load_writes_only_changed_users_until_deltas_are_merged(spark, small_source, target):
+    users = UserDates(SourceTables(spark, small_source).user_actions, target, max_deltas=1)
+    users.advance(at("09-01 23:00"))
+    base = data_files(target)
+    users.advance(at("09-02 09:00"))
+    delta = spark.read.parquet(*(f"{target}/{path}" for path in data_files(target) - base))
+    assert base < data_files(target) and rows_of(delta.select("user_id")) == [(1,)]
+
+    users.advance(at("09-30 00:00"))
+    whole = expected_of(upkeep.user_dates_upsert, small_source)
+    expected = [(*row.values(),)[:-1] for row in whole]
+    assert_same_rows(rows_of(users.read().drop("change_kind")), expected)
+    assert spark.read.parquet(target).count() == len(expected)
+
+
 def test_cancellation_by_support_clears_a_first_payment(spark, tmp_path):
     tables = small_shop()
     tables["user_actions"].append(event(9, 119, "cancel_order", "10-02 10:00"))
@@ -159,11 +195,12 @@ def test_cancellation_by_support_clears_a_first_payment(spark, tmp_path):
 
 
 def test_backfill_rewrites_only_its_period(spark, odd_source, target):
+    with interrupted_at_commit(2), pytest.raises(Interruption):
+        upkeep.daily_audience_backfill(spark, odd_source, target)
+    published = data_files(f"{target}/daily_audience")
     days = upkeep.daily_audience_backfill(spark, odd_source, target).collect()
-    table = stored(spark, target, "daily_audience")
-    for day in days:
-        (folder,) = table.folders([day.date])
-        assert ("/version=2_" in folder) == day.backfilled
+    rewritten = {path.parent.name for path in data_files(f"{target}/daily_audience") - published}
+    assert rewritten == {f"date={day.date}" for day in days if day.backfilled} != set()
 
 
 def test_compacted_journal_remembers_every_event(spark, target):

@@ -1,13 +1,24 @@
 """Properties of the physical plans that decide whether the jobs hold up on large tables."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from basketbook.business import Business
 from basketbook.drilldowns import couriers, users
 from basketbook.operators import audience, costs
-from basketbook.plans import customers, facts, finance, fulfilment, products, quality, steps
+from basketbook.plans import (
+    customers,
+    dashboard,
+    facts,
+    finance,
+    fulfilment,
+    products,
+    quality,
+    steps,
+)
 from basketbook.plans.audience import rolling_unit_economics
 from tests.support import assert_matches_sql, settings
 
@@ -28,6 +39,37 @@ def shuffle_keys(frame):
     return re.findall(r"Exchange hashpartitioning\(~?(\w+)", plan_of(frame))
 
 
+def written_plans(spark, job, source):
+    """The plans of all tables that a job writes, one after the other."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def noting(writer, rows):
+        plans.append(plan_of(rows))
+        start_writing(writer, rows)
+
+    in_full = SMALL_CATALOGUE | {"spark.sql.maxMetadataStringLength": "1000"}
+    with settings(spark, in_full), mock.patch.object(DataFrameWriter, "__init__", noting):
+        job(spark, source)
+    return "\n".join(plans)
+
+
+def scans_of(table, plans):
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", plans)
+
+
+@pytest.mark.parametrize("job", [dashboard.running_unit_economics, dashboard.dashboard_refresh])
+def test_log_is_read_twice_and_grouped_by_order_once(spark, sample_source, job):
+    plans = written_plans(spark, job, sample_source)
+    assert len(scans_of("user_actions", plans)) == 2
+    assert len(re.findall(r"keys=\[order_id#\d+L\], .*partial_count\(1\)", plans)) == 1
+
+
+def test_weekday_report_reads_only_the_orders_of_its_period(spark, sample_source):
+    plans = written_plans(spark, dashboard.weekday_unit_economics, sample_source)
+    scans = scans_of("grocery_orders", plans) + scans_of("user_actions", plans)
+    assert scans and all(re.search(r"PushedFilters: .*LessThanOrEqual\(order_id", s) for s in scans)
+
+
 def test_baskets_are_priced_and_taxed_before_any_shuffle(spark, sample_source):
     with settings(spark, SMALL_CATALOGUE):
         days = costs.daily_sales(Business(spark, sample_source).taxed_book)

@@ -3,14 +3,17 @@
 import datetime as dt
 import time
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
+from basketbook.plans.loads import source_tables_load
 from basketbook.sources.load_names import numbered_load
 from basketbook.sources.stored import StoredTable
+from basketbook.sources.tables import SchemaError
 from basketbook.streaming import audience, economics, ingest, operations
-from basketbook.streaming.runner import OutOfOrderError, Pace
+from basketbook.streaming.runner import Pace
 from tests.odd_shop import odd_shop
 from tests.small_shop import event, small_shop
 from tests.support import (
@@ -32,11 +35,12 @@ LOAD_ENDS = [at("08-27 00:00"), at("09-11 00:20"), at("09-11 12:01"), dt.datetim
 COMMITS_PER_BATCH = {
     economics.stream_daily_revenue: 3,
     economics.stream_courier_bonus: 3,
-    economics.stream_gross_profit: 3,
+    economics.stream_gross_profit: 4,
     audience.stream_daily_audience: 1,
     operations.stream_order_outcomes: 2,
     operations.stream_cancellation_rate: 1,
     operations.stream_courier_shifts: 1,
+    ingest.stream_action_dedup: 1,
 }
 
 
@@ -53,9 +57,7 @@ def deliver(source, loads):
     return str(source)
 
 
-@pytest.mark.parametrize(
-    "job", [*COMMITS_PER_BATCH, ingest.stream_export_ingest, ingest.stream_action_dedup]
-)
+@pytest.mark.parametrize("job", [*COMMITS_PER_BATCH, ingest.stream_export_ingest])
 def test_stream_resumes_after_stops_within_a_batch(spark, tmp_path, target, job):
     source = deliver(tmp_path / "source", [0, 1])
     assert_matches_sql(job(spark, source, target, FILE_BY_FILE), job, source)
@@ -83,6 +85,8 @@ def test_stream_resumes_after_stops_within_a_batch(spark, tmp_path, target, job)
         economics.stream_courier_bonus,
         economics.stream_gross_profit,
         audience.stream_daily_audience,
+        operations.stream_cancellation_rate,
+        ingest.stream_action_dedup,
     ],
 )
 def test_order_of_arrival_does_not_matter(spark, tmp_path, job):
@@ -134,17 +138,47 @@ def test_every_log_line_is_typed_or_quarantined(spark, odd_source, target):
 
 
 @pytest.mark.parametrize("job", [ingest.stream_action_dedup, operations.stream_cancellation_rate])
-def test_watermark_admits_the_time_of_an_unset_clock(spark, tmp_path, job):
+def test_stream_admits_the_time_of_an_unset_clock(spark, tmp_path, job):
     row = (1, 1, "cancel_order", dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 1, 0, 15))
     source = write_tables(tmp_path, {"user_actions": [row], "courier_actions": [row]})
     assert assert_matches_sql(job(spark, source), job, source) > 0
 
 
-def test_rows_are_never_lost_to_a_watermark_unnoticed(spark, tmp_path):
-    for part, day in enumerate(["09-20", "09-21", "09-01"]):
-        write_part(tmp_path, "user_actions", [event(1, part, "create_order", f"{day} 10:00")], part)
-    with pytest.raises(OutOfOrderError):
-        operations.stream_cancellation_rate(spark, str(tmp_path), pace=FILE_BY_FILE)
+@pytest.mark.parametrize("job", [ingest.stream_action_dedup, operations.stream_cancellation_rate])
+def test_file_that_arrives_after_later_ones_loses_no_row(spark, tmp_path, target, job):
+    source = write_tables(tmp_path / "source", {})
+    for part, day in enumerate(["09-20", "09-21", "09-01", "09-20"]):
+        for log in ("user_actions", "courier_actions"):
+            write_part(source, log, [event(1, None, "cancel_order", f"{day} 10:00")], part)
+    for _ in range(2):
+        assert assert_matches_sql(job(spark, source, target, FILE_BY_FILE), job, source) in (3, 12)
+
+
+def test_stream_refuses_a_source_that_it_cannot_read(spark, small_source, tmp_path, target):
+    job, source = audience.stream_daily_audience, str(tmp_path / "source")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        job(spark, source)
+    log = spark.read.parquet(f"{small_source}/user_actions.parquet")
+    log.drop("order_id").write.parquet(f"{source}/user_actions.parquet")
+    with pytest.raises(SchemaError, match="order_id is missing"):
+        job(spark, source)
+    source_tables_load(spark, small_source, target)
+    with pytest.raises(SchemaError, match="warehouse table"):
+        job(spark, target)
+
+
+@pytest.mark.parametrize("job", [economics.stream_daily_revenue, economics.stream_gross_profit])
+def test_order_is_taken_back_at_the_value_it_was_booked_at(spark, tmp_path, target, job):
+    repriced, stored_late = (1, at("08-01 10:00"), [1]), (2, at("08-02 10:00"), [1])
+    created = [(1, order, "create_order", time, time) for order, time, _ in (repriced, stored_late)]
+    tables = {"products": [(1, "tea", Decimal(100))], "grocery_orders": [repriced]}
+    source = write_tables(tmp_path / "source", tables | {"user_actions": created})
+    assert rows_of(job(spark, source, target).select("date", "revenue")) == [(on("08-01"), 100)]
+
+    write_part(source, "products", [(1, "tea", Decimal(130))])
+    write_part(source, "grocery_orders", [stored_late], part=1)
+    write_part(source, "user_actions", [event(1, n, "cancel_order", "08-03 10:00") for n in (1, 2)], 1)
+    assert job(spark, source, target).isEmpty()
 
 
 def test_running_stream_picks_up_new_files(spark, tmp_path, target):
