@@ -10,6 +10,8 @@ couriers to work at all. Extra deliveries are valued as extra orders, which flat
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from basketbook.business import Business
 from basketbook.functions.chance import hash_group
 from basketbook.functions.clock import month_start
+from basketbook.functions.columns import or_zero
 from basketbook.functions.money import money
 from basketbook.operators.baskets import sales
 from basketbook.operators.series import in_sequence
@@ -27,6 +30,8 @@ from basketbook.sources.workspace import materialize
 # Couriers may stretch by this many deliveries to reach the bonus.
 _REACH = 2
 _CURVE_DEGREE = 3
+# The curve is trusted once it rests on enough workloads with at least this weight in days.
+_LEAST_WEIGHT = 0.1
 # Standard errors come from leaving out one group of couriers at a time.
 _JACKKNIFE_GROUPS = 20
 _Z_95 = 1.96
@@ -37,12 +42,16 @@ def bonus_effect_estimate(
     source: str,
     tax: TaxPolicy = TaxPolicy(),
     costs: CostPolicy = CostPolicy(),
+    bandwidth: float = 5.0,
 ) -> DataFrame:
     """Per month, the extra deliveries that the bonus brought, and their margin against its cost.
 
     Rows with the `effect` "bonus" compare with paying none. Rows with "rise" compare a month
     with the last one before its bonus went up. The `verdict` allows for the standard error;
     where there are too few courier-days for an estimate, it is "unclear".
+
+    Every courier-day enters the fit, weighted by a bell curve of `bandwidth` deliveries around
+    the threshold, so that shared accounts with hundreds of deliveries a day cannot bend it.
     """
     business = Business(spark, source, tax)
     month = month_start("date").alias("month_start")
@@ -50,6 +59,7 @@ def bonus_effect_estimate(
     workloads = materialize(business.courier_days.groupBy(month, group, "deliveries").count())
     handling = costs.rate("assembly_per_order") + costs.rate("pay_per_delivery")
     margin = money(F.mean(F.col("revenue") - F.col("tax") - handling)).alias("margin_per_delivery")
+    responses = _monthly_responses(workloads, costs.bonus_deliveries, bandwidth)
     months = materialize(
         workloads.groupBy("month_start")
         .agg(
@@ -58,62 +68,80 @@ def bonus_effect_estimate(
             F.sum(F.col("count") * costs.earns_bonus().cast("int")).alias("bonus_days"),
         )
         .withColumn("bonus", costs.rate("bonus_per_day", "month_start"))
-        .join(_monthly_responses(workloads, costs.bonus_deliveries), "month_start", "left")
+        .join(responses, "month_start", "left")
         .join(sales(business.taxed_book).groupBy(month).agg(margin), "month_start", "left")
     )
-    return _appraise(months.withColumn("effect", F.lit("bonus")).unionByName(_rises(months)))
+    whole = {"effect": F.lit("bonus"), "cost": money(F.col("bonus") * F.col("bonus_days"))}
+    return _appraise(months.withColumns(whole).unionByName(_rises(months)))
+
+
+class Response(NamedTuple):
+    """The courier-days that reach the bonus only for its sake, and the deliveries that took."""
+
+    days: float
+    deliveries: float
 
 
-def extra_deliveries(days: np.ndarray, needed: int) -> float:
-    """The deliveries made only to reach `needed`, where `days[n]` courier-days had `n` of them.
+def response(workload: np.ndarray, days: np.ndarray, needed: int, bandwidth: float) -> Response:
+    """The response to a bonus at `needed`, where `days[i]` had `workload[i]` deliveries.
 
-    The smooth spread is a Poisson shape bent by a polynomial, fitted away from the threshold.
-    NaN if too few workloads occur to fit it.
+    The workloads are sorted and include all up to `needed`. Their smooth spread is a Poisson shape
+    bent by a local polynomial, fitted to those that the bonus does not touch. NaN if too few occur.
     """
-    workload = np.arange(len(days))
     shortfall = needed - workload
     is_affected = (shortfall >= 0) & (shortfall <= _REACH) & (workload > 0)
     usable = (days > 0) & ~is_affected
-    if usable.sum() <= _CURVE_DEGREE + 1 or not usable[:needed].any():
-        return math.nan
+    weight = days * np.exp(-((shortfall / bandwidth) ** 2) / 2)
+    telling = usable & (weight > _LEAST_WEIGHT)
+    if telling.sum() <= _CURVE_DEGREE + 1 or not telling[shortfall > 0].any():
+        return Response(math.nan, math.nan)
     log_factorial = np.array([math.lgamma(n + 1) for n in workload])
     shape = np.log(days[usable]) + log_factorial[usable]
-    curve = np.polyfit(workload[usable], shape, _CURVE_DEGREE, w=np.sqrt(days[usable]))
+    curve = np.polyfit(workload[usable], shape, _CURVE_DEGREE, w=np.sqrt(weight[usable]))
     smooth = np.exp(np.polyval(curve, workload[is_affected]) - log_factorial[is_affected])
     *missing, excess = days[is_affected] - smooth
     missing = np.maximum(np.negative(missing), 0)
     stretch = np.average(shortfall[is_affected][:-1], weights=missing) if missing.any() else 1
-    return float(excess * stretch)
+    return Response(float(excess), float(excess * stretch))
 
 
-def _monthly_responses(workloads: DataFrame, needed: int) -> DataFrame:
-    """The estimate and its standard error per month, from a few hundred counts for each."""
-    heaviest_fitted = 3 * needed
-    tallies: dict = {}
-    for row in workloads.where(F.col("deliveries") <= heaviest_fitted).collect():
-        empty = np.zeros((_JACKKNIFE_GROUPS, heaviest_fitted + 1))
-        tallies.setdefault(row.month_start, empty)[row.group, row.deliveries] = row["count"]
+def _monthly_responses(workloads: DataFrame, needed: int, bandwidth: float) -> DataFrame:
+    """The estimate and its standard error per month, from its histogram of workloads."""
+    counts = workloads.collect()
+    levels = np.union1d(np.arange(needed + 1), [row.deliveries for row in counts])
+    tallies = defaultdict(lambda: np.zeros((_JACKKNIFE_GROUPS, len(levels))))
+    for row in counts:
+        tallies[row.month_start][row.group, levels.searchsorted(row.deliveries)] = row["count"]
     responses = []
     for month, by_group in tallies.items():
         days = by_group.sum(axis=0)
-        without_one = [extra_deliveries(days - left_out, needed) for left_out in by_group]
-        error = math.sqrt((_JACKKNIFE_GROUPS - 1) * np.var(without_one))
+        without_one = [response(levels, days - own, needed, bandwidth) for own in by_group]
+        error = math.sqrt((_JACKKNIFE_GROUPS - 1) * np.var([r.deliveries for r in without_one]))
         if math.isfinite(error):
-            responses.append((month, extra_deliveries(days, needed), error))
-    schema = "month_start date, extra_deliveries double, standard_error double"
+            responses.append((month, *response(levels, days, needed, bandwidth), error))
+    schema = (
+        "month_start date, extra_bonus_days double, extra_deliveries double, standard_error double"
+    )
     return workloads.sparkSession.createDataFrame(responses, schema)
 
 
 def _rises(months: DataFrame) -> DataFrame:
-    """Months after a rise, with the amount and the response reduced by those before the rise."""
+    """Months after a rise, with the amount and the response reduced by those before the rise.
+
+    A rise costs all bonuses now paid, less the old bonus on the days that would have earned one
+    anyway. A day that qualifies only because of the rise thus costs the whole new bonus.
+    """
     series = in_sequence("month_start")
     per_day = F.struct(
         "bonus",
         (F.col("extra_deliveries") / F.col("courier_days")).alias("extra"),
         (F.col("standard_error") / F.col("courier_days")).alias("error"),
+        (F.col("extra_bonus_days") / F.col("courier_days")).alias("lifted"),
     )
     at_change = F.when(F.col("bonus") != F.lag("bonus").over(series), F.lag(per_day).over(series))
-    days = F.col("courier_days")
+    days, bonus_days = F.col("courier_days"), F.col("bonus_days")
+    lifted = F.col("extra_bonus_days") - F.col("before.lifted") * days
+    old_cost = F.col("before.bonus") * (bonus_days - or_zero(lifted))
     return (
         months.withColumn("before", at_change)
         .withColumn("before", F.last("before", ignorenulls=True).over(series))
@@ -121,6 +149,8 @@ def _rises(months: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "effect": F.lit("rise"),
+                "cost": money(F.col("bonus") * bonus_days - old_cost),
+                "extra_bonus_days": lifted,
                 "bonus": money(F.col("bonus") - F.col("before.bonus")),
                 "extra_deliveries": F.col("extra_deliveries") - F.col("before.extra") * days,
                 "standard_error": F.hypot("standard_error", F.col("before.error") * days),
@@ -131,9 +161,8 @@ def _rises(months: DataFrame) -> DataFrame:
 
 
 def _appraise(effects: DataFrame) -> DataFrame:
-    cost = money(F.col("bonus") * F.col("bonus_days"))
     extra_margin = F.col("extra_deliveries") * F.col("margin_per_delivery")
-    net_gain = extra_margin - cost
+    net_gain = extra_margin - F.col("cost")
     doubt = _Z_95 * F.col("standard_error") * F.abs("margin_per_delivery")
     verdict = (
         F.when(net_gain > doubt, "covered_its_cost")
@@ -147,11 +176,12 @@ def _appraise(effects: DataFrame) -> DataFrame:
         "courier_days",
         "bonus_days",
         "deliveries",
+        "extra_bonus_days",
         "extra_deliveries",
         "standard_error",
         "margin_per_delivery",
         extra_margin.alias("extra_margin"),
-        cost.alias("cost"),
+        "cost",
         net_gain.alias("net_gain"),
         verdict.alias("verdict"),
     )

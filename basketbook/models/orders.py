@@ -31,8 +31,8 @@ def cancellation_risk_model(
     placed, lost = F.col("orders_before"), F.col("cancellations_before")
     features = [
         *_time_of_day(),
-        F.log1p(F.greatest(or_zero("revenue"), F.lit(0))) / 2,
-        F.log1p(F.least("units", F.lit(30))) / 2,
+        F.log1p(F.greatest(or_zero("revenue"), F.lit(0))),
+        F.log1p("units"),
         (placed == 0).cast("double"),
         # The odds start out as those of one cancellation in twelve orders.
         F.log((lost + 1) / (placed - lost + 11)),
@@ -75,7 +75,8 @@ def _with_track_record(business: Business) -> DataFrame:
         business.order_values.where(known("creation_time"))
         .join(order_owners(business.user_actions), "order_id", "left")
         .withColumns({"date": day("creation_time"), "cancelled": or_false("cancelled")})
-        .drop("known_units", "is_paid")
+        .drop("known_units", "is_paid", "user_id")
+        .withColumnRenamed("first_user_id", "user_id")
     )
     # A cancellation never counts from before its order's day, or it would give that order away.
     lost_on = F.when(known("cancelled_at"), F.greatest(day("cancelled_at"), "date"))

@@ -1,31 +1,34 @@
-"""Item-to-item recommendations: buyers of what you bought also bought this.
+"""Recommendations from a few tastes that explain who has bought what.
 
-Each product in a user's history votes for every other product, with the share of its own buyers
-who bought that one too. Votes of products that few people buy weigh more, as they say more about
-taste. The unbought products with the most votes win; popularity breaks ties and fills the list.
+Spark's alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008) gives each
+user and product a short vector of tastes. The unbought products whose tastes best fit a user's
+win; popularity breaks ties, which also orders the products that nobody has bought.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketbook.business import Business
-from basketbook.functions.columns import known, or_false
+from basketbook.functions.columns import known
 from basketbook.operators.baskets import order_items
-from basketbook.operators.cooccurrence import common_pairs, item_counts
 from basketbook.operators.joins import lookup
 from basketbook.operators.ordered import numbered
 from basketbook.sources.workspace import materialize
 
-# Up to this many products, the table of votes is sent to every executor. It then takes 64 MiB.
-MAX_BROADCAST_PRODUCTS = 4_096
-# Votes are whole numbers, so that their sums do not depend on the order of adding.
-_VOTE_SCALE = 100_000
+_TASTES = 10
+_CONFIDENCE = 2.0
+_RIDGE = 0.4
+# The last digits of a fit depend on the order in which tasks finish.
+_FIT_DIGITS = 4
 
 
 def product_recommendations(
@@ -38,103 +41,94 @@ def product_recommendations(
     business = Business(spark, source)
     listed = business.products.select("product_id")
     baskets = business.paid_baskets.where(known("user_id", "date"))
-    is_past, product = F.col("date") < cutoff, F.col("product_id")
-    # Sets of products, so the catalogue bounds even the guest account's.
-    users = materialize(
+    is_past, pair = F.col("date") < cutoff, ["user_id", "product_id"]
+    purchases = materialize(
         order_items(baskets, listed)
-        .groupBy("user_id")
-        .agg(
-            F.sort_array(F.collect_set(F.when(is_past, product))).alias("items"),
-            F.collect_set(F.when(~is_past, product)).alias("later_items"),
-        )
-        .where(F.size("items") > 0)
+        .groupBy(*pair)
+        .agg(F.bool_or(is_past).alias("earlier"), F.bool_or(~is_past).alias("bought_later"))
     )
-    return recommend(users, listed, length).select(
-        "user_id",
-        "list_rank",
-        "product_id",
-        or_false(F.array_contains("later_items", product)).alias("bought_later"),
+    return (
+        recommend(purchases.where("earlier").select(*pair), listed, length)
+        .join(purchases.where("bought_later"), pair, "left")
+        .select("user_id", "list_rank", "product_id", known("bought_later").alias("bought_later"))
     )
 
 
 def recommend(
-    users: DataFrame,
-    products: DataFrame,
-    length: int,
-    max_broadcast_products: int = MAX_BROADCAST_PRODUCTS,
+    purchases: DataFrame, products: DataFrame, length: int, block: int = 2048
 ) -> DataFrame:
-    """Repeat each row of `user_id` and sorted `items` with a `list_rank` and a `product_id`.
+    """Each `user_id` of the distinct `purchases` with a `product_id` for each `list_rank`.
 
-    Every product is considered for every user. A small catalogue is scored where the users are
-    read, and a large one by joins; both ways give the same lists.
+    Every product is considered for every user. A task scores `block` users against as many
+    products, and passes on only each user's best. The size of the blocks changes no list.
     """
-    buyers = products.join(item_counts(users), "product_id", "left")
+    buyers = products.join(purchases.groupBy("product_id").count(), "product_id", "left")
     by_popularity = [F.desc_nulls_last("count"), F.asc("product_id")]
-    ranking = numbered(buyers, "popularity", by_popularity).select("product_id", "popularity")
-    votes = _votes(users)
-    if products.count() <= max_broadcast_products:
-        return _pick_in_place(users, ranking, votes, length)
-    return _pick_by_joins(users, ranking, votes, length)
-
-
-def _votes(users: DataFrame) -> DataFrame:
-    """The `vote` of each `bought` product for each `product_id` that shares a buyer with it."""
-    rarity = F.log((users.count() + 1) / F.col("buyers"))
-    directions = F.stack(
-        F.lit(2), "product_a", "orders_a", "product_b", "product_b", "orders_b", "product_a"
+    items = materialize(numbered(buyers, "item", by_popularity).drop("count"))
+    users = purchases.select("user_id").distinct()
+    users = materialize(numbered(users, "user", [F.asc("user_id")]))
+    bought = lookup(lookup(purchases, items, "product_id"), users, "user_id").select("user", "item")
+    bought = materialize(bought)
+    user_blocks, item_blocks = (math.ceil(side.count() / block) for side in (users, items))
+    if not user_blocks:
+        return purchases.withColumn("list_rank", F.lit(1))
+
+    model = ALS(
+        rank=_TASTES,
+        implicitPrefs=True,
+        alpha=_CONFIDENCE,
+        regParam=_RIDGE,
+        numUserBlocks=math.isqrt(user_blocks),
+        numItemBlocks=math.isqrt(user_blocks),
+        seed=0,
+    ).fit(bought.withColumn("rating", F.lit(1.0)))
+
+    def block_of(number: str) -> Column:
+        return F.floor((F.col(number) - 1) / block).cast("int")
+
+    def in_blocks(side: DataFrame, own: str, factors: DataFrame, other: str, n: int) -> DataFrame:
+        """One side's rows with their tastes, once for each of the `n` blocks of the other."""
+        return (
+            side.join(factors.toDF(own, "tastes"), own, "left")
+            .withColumn("tastes", F.coalesce("tastes", F.array_repeat(F.lit(0.0), _TASTES)))
+            .withColumn(f"{own}_block", block_of(own))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+        )
+
+    owned = bought.groupBy("user", block_of("item").alias("item_block")).agg(
+        F.collect_list("item").alias("owned")
     )
-    vote = (F.col("pair_orders") / F.col("buyers") * rarity * _VOTE_SCALE).cast("int")
+    readers = in_blocks(users, "user", model.userFactors, "item", item_blocks)
+    offers = in_blocks(items, "item", model.itemFactors, "user", user_blocks)
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("fit"), "item")
     return (
-        common_pairs(users, min_orders=1)
-        .select("pair_orders", directions.alias("bought", "buyers", "product_id"))
-        .select("bought", "product_id", vote.alias("vote"))
+        readers.join(owned, ["user", "item_block"], "left")
+        .groupBy("user_block", "item_block")
+        .cogroup(offers.groupBy("user_block", "item_block"))
+        .applyInArrow(_block_scorer(length), "product_id long, item long, user_id long, fit double")
+        .select("user_id", "product_id", F.row_number().over(best_first).alias("list_rank"))
+        .where(F.col("list_rank") <= length)
     )
 
 
-def _pick_in_place(
-    users: DataFrame, ranking: DataFrame, votes: DataFrame, length: int
-) -> DataFrame:
-    ids, popularity = map(np.asarray, ranking.toArrow().sort_by("product_id").columns)
-    bought, voted_for, vote = map(np.asarray, votes.toArrow().columns)
-    matrix = np.zeros((len(ids), len(ids)), np.int32)
-    matrix[ids.searchsorted(bought), ids.searchsorted(voted_for)] = vote
-    shared = users.sparkSession.sparkContext.broadcast(matrix)
-
-    # Nested, so that they are shipped by value and workers need not import this package.
-    def pick(items: np.ndarray) -> np.ndarray:
-        own = ids.searchsorted(items)
-        demerit = popularity - shared.value[own].sum(axis=0, dtype=np.int64) * len(ids)
-        demerit[own] = len(ids) + 1
-        wanted = min(length, len(ids) - len(own))
-        best = demerit.argpartition(wanted)[:wanted]
-        return ids[best[demerit[best].argsort()]]
-
-    @F.pandas_udf("array<bigint>")
-    def picks(histories: pd.Series) -> pd.Series:
-        return pd.Series([pick(items) for items in histories], dtype=object)
-
-    listed = users.select("*", F.posexplode_outer(picks("items")).alias("position", "product_id"))
-    ranked = listed.withColumn("list_rank", F.col("position") + 1).drop("position")
-    return ranked.where(known("product_id"))
-
-
-def _pick_by_joins(
-    users: DataFrame, ranking: DataFrame, votes: DataFrame, length: int
-) -> DataFrame:
-    history = users.select("user_id", F.explode("items").alias("bought"))
-    voted = lookup(history, votes, "bought", "inner").select("user_id", "product_id", "vote")
-    # This many best sellers hold enough unbought products to fill any list.
-    places = F.explode(F.sequence(F.lit(1), F.size("items") + length)).alias("popularity")
-    fillers = users.select("user_id", places).join(ranking, "popularity")
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("votes"), "popularity")
-    return (
-        voted.union(fillers.select("user_id", "product_id", F.lit(0)))
-        .groupBy("user_id", "product_id")
-        .agg(F.sum("vote").alias("votes"))
-        .join(history.toDF("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
-        .join(ranking, "product_id")
-        .withColumn("list_rank", F.row_number().over(best_first))
-        .where(F.col("list_rank") <= length)
-        .select("user_id", "product_id", "list_rank")
-        .join(users, "user_id")
-    )
+def _block_scorer(length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """What picks, for a block of users, the `length` best unbought of a block of products."""
+
+    # Nested, so that it is shipped by value and workers need not import this package.
+    def best_in_block(readers: pa.Table, offers: pa.Table) -> pa.Table:
+        offers = offers.sort_by("item")
+        numbers, owned = offers["item"].to_numpy(), readers["owned"].combine_chunks()
+        theirs, its = (
+            side["tastes"].combine_chunks().flatten().to_numpy().reshape(-1, _TASTES)
+            for side in (readers, offers)
+        )
+        fits = (theirs @ its.T).round(_FIT_DIGITS)
+        fits[owned.value_parent_indices(), owned.flatten().to_numpy() - numbers[0]] = -np.inf
+        best = np.argsort(-fits, axis=1, kind="stable")[:, :length]
+        reader, place = np.nonzero(np.isfinite(np.take_along_axis(fits, best, axis=1)))
+        offer = best[reader, place]
+        chosen = offers.select(["product_id", "item"]).take(offer)
+        chosen = chosen.append_column("user_id", readers["user_id"].take(reader))
+        return chosen.append_column("fit", pa.array(fits[reader, offer]))
+
+    return best_in_block

@@ -1,8 +1,7 @@
-"""Generalised linear models that need only one pass over their training rows.
+"""Generalised linear models whose predictions are plain column expressions.
 
-Features are rounded to a coarse grid, and the rows of each cell are replaced by their number and
-mean label. These models need no more than that, so Spark ML iterates over a table whose size is
-bounded by the grid. Predictions are plain column expressions.
+Training rows with exactly equal features are replaced by their number and mean label, which
+changes no fit but shortens the table over which Spark ML iterates.
 """
 
 from __future__ import annotations
@@ -52,8 +51,8 @@ def fit(
     """
     named = {f"x{number}": feature for number, feature in enumerate(features)}
     weight = F.sum(F.lit(1.0) if exposure is None else exposure)
-    grid = training.groupBy(*(_on_grid(feature).alias(name) for name, feature in named.items()))
-    cells = materialize(grid.agg((F.sum(label) / weight).alias("label"), weight.alias("weight")))
+    equal = training.groupBy(*(_value(feature).alias(name) for name, feature in named.items()))
+    cells = materialize(equal.agg((F.sum(label) / weight).alias("label"), weight.alias("weight")))
     lowest, highest, mean = cells.agg(
         F.struct(*(F.min(name).alias(name) for name in cells.columns)),
         F.struct(*(F.max(name).alias(name) for name in cells.columns)),
@@ -78,8 +77,8 @@ def fit(
     return _INVERSE_LINKS[family](score)
 
 
-def _on_grid(feature: Column | Category) -> Column:
-    return feature.value if isinstance(feature, Category) else F.rint(feature * 10) / 10
+def _value(feature: Column | Category) -> Column:
+    return feature.value if isinstance(feature, Category) else feature
 
 
 def _inputs(name: str, feature: Column | Category) -> list[Column]:

@@ -12,9 +12,8 @@ from basketbook.operators.customers import customer_totals
 from basketbook.sources.workspace import materialize
 
 _MEASURES = ("recency_days", "paid_orders", "revenue")
-# Users are clustered as weighted cells of this side, in standard deviations.
-_CELL = 0.05
-_CELLS_PER_SEGMENT = 10
+# The search ends once no centre moves by this many standard deviations.
+_TOLERANCE = 0.002
 # A start can leave a segment empty, most easily among very few points. The next is then tried.
 _STARTS = ("k-means||", "random", "random", "random")
 
@@ -46,18 +45,14 @@ def _standardised(customers: DataFrame) -> list[Column]:
 
 
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
-    """The segments' centres. One pass over the users leaves only cells to iterate on."""
-    points = points.toDF(*_MEASURES)
-    snapped = ((F.rint(F.col(name) / _CELL) * _CELL).alias(name) for name in _MEASURES)
-    cells = _weighted(points.select(*snapped))
-    if cells.count() < segments * _CELLS_PER_SEGMENT:
-        cells = _weighted(points)
-        if cells.isEmpty():
-            return []
+    """The segments' centres. Users with equal points are clustered as one weighted point."""
+    distinct = _weighted(points.toDF(*_MEASURES))
+    if distinct.isEmpty():
+        return []
 
     for seed, start in enumerate(_STARTS):
         search = KMeans(k=segments, weightCol="count", initMode=start, seed=seed)
-        model = search.setMaxIter(60).setTol(_CELL / 10).fit(cells)
+        model = search.setMaxIter(60).setTol(_TOLERANCE).fit(distinct)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
     return sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])

@@ -110,9 +110,9 @@ def _habits() -> list[Column]:
     return [
         F.log(recency),
         F.log("tenure"),
-        F.log(F.least(events, F.lit(100))),
-        F.log1p(F.least("recent_events", F.lit(30))),
+        F.log(events),
+        F.log1p("recent_events"),
         (events == 1).cast("double"),
         F.log1p(missed),
-        F.least(missed, F.lit(10.0)) / 2,
+        F.sqrt(missed),
     ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketbook.business import Business
-from basketbook.functions.chance import hash_group, poisson_one, uniform
+from basketbook.functions.chance import poisson_one, uniform
 from basketbook.functions.clock import day, month_start, week_start
 from basketbook.functions.columns import known
 from basketbook.functions.money import from_cents, money, ratio, to_cents, total
@@ -19,8 +19,6 @@ from basketbook.sources.workspace import materialize
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
-_BOOTSTRAP_GROUPS = 4_096
-_BOOTSTRAP_REPLICATES = 1_000
 
 
 def approx_unit_economics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -122,36 +120,32 @@ def user_panel_sample(
     )
 
 
-def aov_confidence_intervals(spark: SparkSession, source: str, level: float = 0.95) -> DataFrame:
+def aov_confidence_intervals(
+    spark: SparkSession, source: str, level: float = 0.95, replicates: int = 1_000
+) -> DataFrame:
     """Each month's average order value, with an interval from resampling whole users.
 
-    Users are hashed into a fixed number of groups, and a Poisson bootstrap resamples the groups.
-    Sums of independent users are independent too, so the spread is that of resampling users,
-    while the work after one pass over the sales no longer depends on their number.
+    In a Poisson bootstrap, a hash decides how often each user is drawn into each replicate. The
+    draws are summed where they are made, so only one row per task and replicate is shuffled.
     """
     month, orders, revenue = "month_start", F.col("paid_orders"), F.col("revenue")
-    group = hash_group("user_id", _BOOTSTRAP_GROUPS).alias("group")
-    groups = materialize(
+    buyers = materialize(
         Business(spark, source)
-        .customer_sales.groupBy(month_start("date").alias(month), group)
-        .agg(
-            F.count_distinct("user_id").alias("paying_users"),
-            F.count("*").alias("paid_orders"),
-            total("revenue").alias("revenue"),
-        )
+        .customer_sales.groupBy(month_start("date").alias(month), "user_id")
+        .agg(F.count("*").alias("paid_orders"), total("revenue").alias("revenue"))
     )
-    months = groups.groupBy(month).agg(
-        F.sum("paying_users").alias("paying_users"),
+    months = buyers.groupBy(month).agg(
+        F.count("*").alias("paying_users"),
         F.sum(orders).alias("paid_orders"),
         (F.sum(revenue).cast("double") / F.sum(orders)).alias("aov"),
     )
     # Whole cents add up the same in any order, so a rerun gives the same digits.
     draws, cents = F.col("draws"), F.col("cents")
     intervals = (
-        groups.select(month, "group", orders, to_cents(revenue).alias("cents"))
-        .repartition(spark.sparkContext.defaultParallelism, month, "group")
-        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(_BOOTSTRAP_REPLICATES))))
-        .withColumn("chance", uniform(month, "group", "replicate"))
+        buyers.select(month, "user_id", orders, to_cents(revenue).alias("cents"))
+        .repartition(spark.sparkContext.defaultParallelism, month, "user_id")
+        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+        .withColumn("chance", uniform(month, "user_id", "replicate"))
         .withColumn("draws", poisson_one(F.col("chance")))
         .groupBy(month, "replicate")
         .agg(F.try_divide(F.sum(draws * cents), F.sum(draws * orders) * 100).alias("aov"))

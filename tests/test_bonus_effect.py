@@ -8,18 +8,30 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from basketbook.models.bonus_effect import bonus_effect_estimate, extra_deliveries
+from basketbook.models.bonus_effect import _rises, bonus_effect_estimate, response
 from tests.support import at, on, write_tables
 
 # The share of couriers one short of the bonus who make a fifth delivery, by month.
 STRETCHING = {7: 0.0, 8: 0.3, 9: 0.7}
 
 
-def test_smooth_workloads_show_no_response():
-    days = np.array([0] + [1e6 * 4.5**n / math.factorial(n) for n in range(1, 16)])
-    assert extra_deliveries(days, needed=5) == pytest.approx(0, abs=1e-3)
+def test_smooth_workloads_show_no_response_even_beside_shared_accounts():
+    workload = np.array([*range(16), 150, 10**9])
+    days = np.array([0] + [1e6 * 4.5**n / math.factorial(n) for n in range(1, 16)] + [1e6, 30])
+    assert response(workload, days, needed=5, bandwidth=5) == pytest.approx((0, 0), abs=1e-3)
     days[3:6] += [-1_000, -4_000, 5_000]
-    assert extra_deliveries(days, needed=5) == pytest.approx(6_000)
+    assert response(workload, days, needed=5, bandwidth=5) == pytest.approx((5_000, 6_000))
+
+
+def test_day_that_qualifies_through_the_rise_costs_the_whole_bonus(spark):
+    months = spark.createDataFrame(
+        [(on("08-01"), 400, 100, 40, 4.0, 5.0, 1.0), (on("09-01"), 500, 200, 90, 18.0, 22.0, 1.0)],
+        "month_start date, bonus long, courier_days long, bonus_days long,"
+        "extra_bonus_days double, extra_deliveries double, standard_error double",
+    )
+    (rise,) = _rises(months).collect()
+    # August's rate explains 8 of the 18 extra days. The other 10 cost 500, and the 80 days 100.
+    assert (rise.extra_bonus_days, rise.extra_deliveries, rise.cost) == (10, 12, 13_000)
 
 
 def test_planted_response_and_its_rise_are_recovered(spark, tmp_path):
@@ -52,7 +64,9 @@ def test_planted_response_and_its_rise_are_recovered(spark, tmp_path):
     assert rows["bonus", 7].verdict == "did_not_cover_its_cost"
     assert rows["bonus", 9].verdict == "covered_its_cost"
     assert rows["bonus", 9].margin_per_delivery == 5_000 - 115 - 150
-    assert rows["rise", 9].cost == 100 * rows["rise", 9].bonus_days
+    rise = rows["rise", 9]
+    true_cost = 500 * rise.bonus_days - 400 * (rise.bonus_days - truth["rise", 9])
+    assert abs(rise.cost - true_cost) <= 400 * 3 * rise.standard_error
 
 
 def test_too_few_courier_days_give_no_estimate(spark, small_source, empty_source):

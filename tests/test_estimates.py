@@ -120,6 +120,17 @@ def test_intervals_match_resampling_the_users(spark, source):
             assert 0.94 <= (resampled < row.aov_high).mean() <= 0.995
 
 
+def test_interval_of_many_buyers_has_the_width_that_theory_gives(spark, tmp_path):
+    time, buyers = at("08-01 10:00"), range(10_000)
+    tables = {
+        "products": [(1, "tea", Decimal(100))],
+        "grocery_orders": [(user, time, [1] * (1 + 2 * (user % 2))) for user in buyers],
+        "user_actions": [(user, user, "create_order", time, time) for user in buyers],
+    }
+    (month,) = estimates.aov_confidence_intervals(spark, write_tables(tmp_path, tables)).collect()
+    assert (month.aov_low, month.aov_high) == pytest.approx((200 - 1.96, 200 + 1.96), abs=0.25)
+
+
 def test_intervals_are_the_same_in_every_run(spark, odd_source):
     first = estimates.aov_confidence_intervals(spark, odd_source).collect()
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):

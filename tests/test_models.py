@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from basketbook.models import forecasts, orders, recommendations, segments, users
+from basketbook.models import forecasts, orders, recommendations, regression, segments, users
 from basketbook.plain_sql import statement_in
 from tests.odd_shop import odd_shop
 from tests.small_shop import event, small_shop
@@ -53,12 +53,13 @@ def test_cancellation_risk_ranks_and_is_calibrated(spark, sample_source):
     assert abs(scored.risk.mean() - scored.cancelled.mean()) <= 0.02
 
 
-def test_cancellation_risk_ignores_the_orders_own_cancellation(spark, tmp_path):
+@pytest.mark.parametrize(("user", "cancelled_at"), [(1, "08-20 10:00"), (None, "10-05 10:30")])
+def test_cancellation_risk_ignores_the_orders_own_cancellation(spark, tmp_path, user, cancelled_at):
     risks = []
-    for extra in ([], [event(1, 7, "cancel_order", "08-20 10:00")]):
+    for extra in ([], [event(1, 7, "cancel_order", cancelled_at)]):
         tables = odd_shop()
         tables["grocery_orders"].append((7, at("10-05 10:00"), [1, 2]))
-        tables["user_actions"] += [event(1, 7, "create_order", "10-05 10:00"), *extra]
+        tables["user_actions"] += [event(user, 7, "create_order", "10-05 10:00"), *extra]
         source = write_tables(tmp_path / str(len(extra)), tables)
         scored = orders.cancellation_risk_model(spark, source).where("order_id = 7").first()
         assert scored.cancelled == bool(extra)
@@ -66,6 +67,13 @@ def test_cancellation_risk_ignores_the_orders_own_cancellation(spark, tmp_path):
     assert risks[0] == risks[1]
 
 
+def test_regression_sees_fine_and_large_values(spark):
+    rows = spark.range(40).selectExpr("id / 1000 AS fine", "id % 3 * 500D AS large")
+    label = 5_000 * rows.fine + rows.large
+    fitted = rows.select(regression.fit(rows, [rows.fine, rows.large], label, "gaussian"), label)
+    assert all(predicted == pytest.approx(true, abs=0.1) for predicted, true in fitted.collect())
+
+
 def test_delivery_time_beats_the_median(spark, sample_source):
     scored = orders.delivery_time_model(spark, sample_source).toPandas()
     known = truth(sample_source, "delivery_minutes")
@@ -192,19 +200,18 @@ def test_recommendations_beat_the_best_sellers(spark, sample_source):
     assert sum(row.bought_later for row in listed) >= 1.25 * baseline
 
 
-def test_large_catalogues_get_the_same_recommendations(spark):
+def test_recommendations_do_not_depend_on_the_blocks(spark):
     chance = np.random.default_rng(0)
     histories = [sorted(set(chance.integers(1, 25, size).tolist())) for size in [1, 2, 3, 5] * 8]
     histories += [list(range(1, 29)), list(range(1, 32)), [31]]
-    buyers = spark.createDataFrame(enumerate(histories), "user_id bigint, items array<bigint>")
+    bought = [(user, product) for user, history in enumerate(histories) for product in history]
+    purchases = spark.createDataFrame(bought, "user_id bigint, product_id bigint")
     products = spark.range(1, 32).toDF("product_id")
-    in_place, by_joins = (
-        recommendations.recommend(buyers, products, 10, max_broadcast_products=limit)
-        for limit in (100, 0)
+    lists, in_small_blocks = (
+        sorted(rows_of(recommendations.recommend(purchases, products, 10, block)))
+        for block in (100, 12)
     )
-    columns = ["user_id", "list_rank", "product_id"]
-    lists = sorted(rows_of(in_place.select(columns)))
-    assert lists == sorted(rows_of(by_joins.select(columns)))
+    assert lists == in_small_blocks and not {row[:2] for row in lists} & set(bought)
     lengths = Counter(user for user, _, _ in lists)
     assert [lengths[user] for user in (31, 32, 33, 34)] == [10, 3, 0, 10]
 
