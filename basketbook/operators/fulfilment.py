@@ -14,7 +14,10 @@ from basketbook.functions.columns import known, or_zero
 from basketbook.operators.baskets import filled_orders
 from basketbook.operators.ordered import along_order
 from basketbook.operators.payments import order_owners
-from basketbook.operators.series import fill_gaps, running
+from basketbook.operators.series import in_sequence, running
+
+_WEEK_HOURS = 168
+_HOUR_EVENTS = ("later_starts", "later_net", "peak")
 
 
 def wait_percentiles(waits: DataFrame, percentiles: Sequence[int]) -> DataFrame:
@@ -85,8 +88,8 @@ def hourly_concurrency(spans: DataFrame) -> DataFrame:
     opening, peak = F.col("opening_level"), -F.col("peak.depth")
     peak_at = F.when(peak > opening, F.col("peak.time")).otherwise(hour_start("hour"))
     return (
-        fill_gaps(hours, "hour")
-        .withColumn("opening_level", running("net", "hour") - or_zero("later_net"))
+        _with_quiet_hours(hours.withColumn("closing_level", running("net", "hour")))
+        .withColumn("opening_level", F.col("closing_level") - or_zero("later_net"))
         .select(
             hour_start("hour").alias("hour_start"),
             (opening + or_zero("later_starts")).alias("open_orders"),
@@ -97,6 +100,24 @@ def hourly_concurrency(spans: DataFrame) -> DataFrame:
     )
 
 
+def _with_quiet_hours(hours: DataFrame) -> DataFrame:
+    """Add the hours in which nothing happens while some span is open. Idle hours get no row."""
+    hour, last = F.col("hour"), F.col("last")
+    before_next = F.lead(hour).over(in_sequence("hour")) - 1
+    # A stretch is cut into weeks first, so that no array has to hold all its hours.
+    week = F.col("week")
+    return (
+        hours.withColumn("last", F.when(F.col("closing_level") > 0, before_next).otherwise(hour))
+        .withColumn("week", F.explode(F.sequence(hour, last, F.lit(_WEEK_HOURS))))
+        .withColumn("own", F.explode(F.sequence(week, F.least(week + _WEEK_HOURS - 1, last))))
+        .select(
+            *(F.when(F.col("own") == hour, F.col(name)).alias(name) for name in _HOUR_EVENTS),
+            "closing_level",
+            F.col("own").alias("hour"),
+        )
+    )
+
+
 def repeated_submissions(
     orders: DataFrame, user_actions: DataFrame, within: dt.timedelta
 ) -> DataFrame:

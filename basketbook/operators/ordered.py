@@ -46,7 +46,8 @@ def along_order(
         )
     )
     # At most one carry per shuffle partition, however large the input.
-    carries = F.broadcast(_carries(local.where("_closes"), group, list(sums), previous))
+    ends = _slice_ends(local.where("_closes"), group, [*sums, *previous.values()])
+    carries = F.broadcast(_carries(ends, group, list(sums), previous))
     completed = lookup_group(local, carries, ["_slice", *group]).withColumns(
         {name: F.col(name) + or_zero(f"_carry.{name}") for name in sums}
         | {
@@ -73,19 +74,20 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> D
     )
 
 
+def _slice_ends(closing_rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The last row of each slice's last group, picked before any shuffle. No other can go on."""
+    row = F.struct(*dict.fromkeys([*group, *values]))
+    return closing_rows.groupBy("_slice").agg(F.max(row).alias("_end")).select("_slice", "_end.*")
+
+
 def _carries(
-    closing_rows: DataFrame, group: Sequence[str], sums: Sequence[str], previous: Mapping[str, str]
+    slice_ends: DataFrame, group: Sequence[str], sums: Sequence[str], previous: Mapping[str, str]
 ) -> DataFrame:
-    """What a group brings into a slice from earlier slices, given its last row in each."""
-    by_slice = Window.partitionBy(*group).orderBy("_slice")
-    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    """What the group that ends a slice brings into the next one, should it go on there."""
+    so_far = Window.partitionBy(*group).orderBy("_slice")
     carry = F.struct(
-        *(F.sum(name).over(earlier).alias(name) for name in sums),
-        *(F.lag(source).over(by_slice).alias(name) for name, source in previous.items()),
-    )
-    continues = F.lag("_slice").over(by_slice).isNotNull()
-    return (
-        closing_rows.select("_slice", *group, carry.alias("_carry"), continues.alias("_continues"))
-        .where("_continues")
-        .drop("_continues")
+        *(F.sum(name).over(so_far).alias(name) for name in sums),
+        *(F.col(source).alias(name) for name, source in previous.items()),
     )
+    following = F.lead("_slice").over(Window.orderBy("_slice"))
+    return slice_ends.select(*group, carry.alias("_carry"), following.alias("_slice"))

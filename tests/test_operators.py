@@ -4,12 +4,13 @@ import random
 from collections import Counter
 from decimal import Decimal
 from itertools import accumulate, combinations, pairwise
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketbook import TailPolicy
-from basketbook.operators import cooccurrence, graph, joins, ordered, series
+from basketbook.operators import cooccurrence, fulfilment, graph, joins, ordered, series
 from tests.support import assert_same_rows, on, rows_of, settings
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -45,6 +46,22 @@ def test_sums_and_previous_values_carry_across_slices(spark):
         assert_same_rows(rows_of(result), expected)
 
 
+def test_many_small_groups_send_on_one_row_per_slice(spark):
+    rows = spark.range(3_000).withColumn("account", F.floor(F.col("id") / 3))
+    watching = mock.patch.object(ordered, "_carries", wraps=ordered._carries)
+    with settings(spark, MANY_SLICES), watching as step:
+        result = ordered.numbered(rows, "number", [F.asc("id")], ["account"])
+        assert result.where("number != id % 3 + 1").isEmpty()
+    assert step.call_args.args[0].count() == 8
+
+
+def test_idle_hours_are_never_generated(spark):
+    hours = spark.createDataFrame([(0, 1), (400, 0), (70_000_000, 0)], ["hour", "closing_level"])
+    hours = hours.withColumns(dict.fromkeys(["later_starts", "later_net", "peak"], F.lit(1)))
+    filled = [row.hour for row in fulfilment._with_quiet_hours(hours).collect()]
+    assert filled == [*range(401), 70_000_000]
+
+
 def test_identical_rows_are_numbered_in_several_tasks(spark):
     copies = spark.range(8_000, numPartitions=8).select(F.lit(1).alias("account"))
     with settings(spark, MANY_SLICES):
