@@ -7,13 +7,12 @@ of its own takes the licence of the nearest directory above it that has a licenc
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketbook.functions.columns import or_false
+from basketbook.functions.columns import or_false, or_zero
 from basketbook.llm.expressions import bind, constant, or_empty
 from basketbook.llm.licence_templates import TEMPLATES
 from basketbook.operators.joins import lookup, lookup_group
@@ -50,7 +49,7 @@ def scan_licences(
     notices = scanned.withColumn("wording", F.explode("notices")).withColumn(
         "notice", F.xxhash64("wording")
     )
-    wordings = notices.select("notice", "wording").distinct()
+    wordings = notices.select("notice", "wording").dropDuplicates(["notice"])
     matches = _best_templates(wordings, templates).where(-F.col("match.rank") >= min_cosine)
     own = materialize(
         lookup(notices.drop("wording"), matches, "notice", "inner")
@@ -85,27 +84,50 @@ def _notices(text: Column, is_licence_file: Column) -> Column:
     return F.array_distinct(F.array_compact(F.array_append(passages, whole)))
 
 
-def _term_weights(wordings: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency of each word and pair of words. Copyright lines differ, so they go."""
-    plain = F.regexp_replace(F.lower("wording"), r"(copyright|©)[ (c)©]*+[0-9]{4}[^\n.]*+", " ")
-    words = F.regexp_extract_all(
-        F.replace(plain, F.lit("licenc"), F.lit("licens")), F.lit(r"[0-9]++(\.[0-9]++)?|\p{L}++"), 0
-    )
+def _terms(wording: str) -> Column:
+    """Each distinct word and pair of words as a `term`, with its damped `frequency`.
+
+    They are counted within the row, by sorting. Copyright lines differ by owner, so they go.
+    """
+    plain = F.regexp_replace(F.lower(wording), r"(copyright|©)[ (c)©]*+[0-9]{4}[^\n.]*+", " ")
+    plain = F.replace(plain, F.lit("licenc"), F.lit("licens"))
+    words = F.regexp_extract_all(plain, F.lit(r"[0-9]++(\.[0-9]++)?|\p{L}++"), 0)
 
     def with_pairs(own: Column) -> Column:
         pairs = F.transform(own, lambda word, i: F.concat(word, F.lit(" "), F.get(own, i + 1)))
-        return F.concat(own, F.array_compact(pairs))
+        return F.sort_array(F.concat(own, F.array_compact(pairs)))
+
+    def counted(terms: Column) -> Column:
+        def run(ends: Column, i: Column) -> Column:
+            count = F.get(ends, i) - F.coalesce(F.get(ends, i - 1), F.lit(-1))
+            term = F.get(terms, F.get(ends, i))
+            return F.struct(term.alias("term"), (1 + F.log(count)).alias("frequency"))
+
+        lasts = F.transform(terms, lambda t, i: F.when(~t.eqNullSafe(F.get(terms, i + 1)), i))
+        return bind(F.array_compact(lasts), lambda e: F.transform(e, lambda _, i: run(e, i)))
+
+    return bind(bind(words, with_pairs), counted)
 
+
+def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each `term` with its `holders` among the templates and its `postings` in their vectors."""
+    listed = spark.range(1).select(
+        F.posexplode(constant(templates, "array<string>")).alias("template", "entry")
+    )
+    weight = F.col("frequency") * _rarity(F.col("holders"), len(templates))
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
     return (
-        wordings.select(*keys, F.explode(bind(words, with_pairs)).alias("term"))
-        .groupBy(*keys, "term")
-        .agg((1 + F.log(F.count("*"))).alias("frequency"))
+        listed.withColumns({"licence": F.col("entry")[0], "wording": F.col("entry")[1]})
+        .select("template", "licence", F.inline(_terms("wording")))
+        .withColumn("holders", F.count("*").over(Window.partitionBy("term")))
+        .withColumn("factor", weight / length)
+        .groupBy("term", "holders")
+        .agg(F.collect_list(F.struct("template", "licence", "factor")).alias("postings"))
     )
 
 
-def _unit_weight(key: str) -> Column:
-    weight = F.col("frequency") * F.col("rarity")
-    return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
+def _rarity(holders: Column, templates: int) -> Column:
+    return 1 + F.log((1 + templates) / (1 + or_zero(holders)))
 
 
 def _best_templates(wordings: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -114,29 +136,24 @@ def _best_templates(wordings: DataFrame, templates: Sequence[tuple[str, str]]) -
     A term's rarity is taken among the templates, so no file's licence depends on other files.
     What is broadcast is no larger than the templates.
     """
-    listed = wordings.sparkSession.range(1).select(
-        F.posexplode(constant(templates, "array<string>")).alias("template", "entry")
-    )
-    named = listed.withColumns({"licence": F.col("entry")[0], "wording": F.col("entry")[1]})
-    rarest = 1 + math.log(1 + len(templates))
-    vectors = materialize(
-        _term_weights(named, "template", "licence")
-        .withColumn("rarity", rarest - F.log1p(F.count("*").over(Window.partitionBy("term"))))
-        .select("term", "template", "licence", "rarity", _unit_weight("template").alias("expected"))
-        .coalesce(1)
+    weight, is_template = F.col("weight"), F.col("template") >= 0
+    # A notice's product with itself, its squared length, is summed along with the others.
+    itself = F.struct(
+        F.lit(-1).alias("template"), F.lit("").alias("licence"), weight.alias("factor")
     )
-    rarities = vectors.select("term", "rarity").distinct()
-    cosine = F.round(F.sum(F.col("weight") * F.col("expected")), 9)
+    postings = F.array_append(F.coalesce("postings", F.array()), itself)
+    best = F.min(F.when(is_template, F.struct(-F.round("product", 9), "licence", "product")))
+    length = F.sqrt(F.max(F.when(~is_template, F.col("product"))))
+    rank = -F.round(best["product"] / length, 9)
     return (
-        _term_weights(wordings.repartition("notice"), "notice")
-        .join(F.broadcast(rarities), "term", "left")
-        .fillna({"rarity": rarest})
-        .select("notice", "term", _unit_weight("notice").alias("weight"))
-        .join(F.broadcast(vectors), "term")
+        wordings.select("notice", F.inline(_terms("wording")))
+        .join(F.broadcast(_template_index(wordings.sparkSession, templates)), "term", "left")
+        .withColumn("weight", F.col("frequency") * _rarity(F.col("holders"), len(templates)))
+        .select("notice", weight, F.inline(postings))
         .groupBy("notice", "template", "licence")
-        .agg((-cosine).alias("rank"))
+        .agg(F.sum(weight * F.col("factor")).alias("product"))
         .groupBy("notice")
-        .agg(F.min(F.struct("rank", "licence")).alias("match"))
+        .agg(F.struct(rank.alias("rank"), best["licence"].alias("licence")).alias("match"))
     )
 
 
