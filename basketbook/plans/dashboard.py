@@ -27,13 +27,13 @@ _ROW_KEYS = {"weekday_unit_economics": "weekday_number", "product_revenue_mix":
 def revenue_dynamics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each day's paid revenue, its running total and its growth on the previous sales day."""
     report = reports.revenue_dynamics(Business(spark, source).book)
-    return by_date(publish(report, target, "revenue_dynamics"))
+    return by_date(_publish(report, target, "revenue_dynamics"))
 
 
 def daily_unit_economics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each day's revenue per active user (ARPU), per paying user (ARPPU) and per order (AOV)."""
     report = reports.daily_unit_economics(Business(spark, source).audience)
-    return by_date(publish(report, target, "daily_unit_economics"))
+    return by_date(_publish(report, target, "daily_unit_economics"))
 
 
 def running_unit_economics(
@@ -41,7 +41,7 @@ def running_unit_economics(
 ) -> DataFrame:
     """Cumulative ARPU, ARPPU and AOV over the days that gained a first-time payer."""
     report = reports.running_unit_economics(Business(spark, source).user_days)
-    return by_date(publish(report, target, "running_unit_economics"))
+    return by_date(_publish(report, target, "running_unit_economics"))
 
 
 def running_unit_economics_all_days(
@@ -49,7 +49,7 @@ def running_unit_economics_all_days(
 ) -> DataFrame:
     """Cumulative ARPU, ARPPU and AOV over every active day, so that no revenue drops out."""
     report = reports.running_unit_economics_all_days(Business(spark, source).user_days)
-    return by_date(publish(report, target, "running_unit_economics_all_days"))
+    return by_date(_publish(report, target, "running_unit_economics_all_days"))
 
 
 def weekday_unit_economics(
@@ -62,7 +62,7 @@ def weekday_unit_economics(
     tables = Business(spark, source)
     rows = audience.period_audience(tables.orders, tables.products, tables.user_actions, period)
     report = reports.weekday_unit_economics(rows, period)
-    return publish(report, target, "weekday_unit_economics").orderBy("weekday_number")
+    return _publish(report, target, "weekday_unit_economics").orderBy("weekday_number")
 
 
 def new_user_revenue_share(
@@ -71,7 +71,7 @@ def new_user_revenue_share(
     """How each day's revenue splits between users on their first day and all others."""
     business = Business(spark, source)
     report = reports.new_user_revenue_share(business.book, business.first_seen)
-    return by_date(publish(report, target, "new_user_revenue_share"))
+    return by_date(_publish(report, target, "new_user_revenue_share"))
 
 
 def product_revenue_mix(
@@ -82,7 +82,7 @@ def product_revenue_mix(
 ) -> DataFrame:
     """Revenue and revenue share by product name, with small names merged into one row."""
     report = _product_mix(Business(spark, source), tail)
-    return _by_revenue(publish(report, target, "product_revenue_mix"))
+    return _by_revenue(_publish(report, target, "product_revenue_mix"))
 
 
 def product_mix_export(
@@ -94,7 +94,7 @@ def product_mix_export(
 ) -> DataFrame:
     """The product mix as CSV, JSON or ORC, for tools that do not read Parquet."""
     report = _product_mix(Business(spark, source), tail)
-    return _by_revenue(publish(report, target, "product_mix_export", file_format=file_format))
+    return _by_revenue(_publish(report, target, "product_mix_export", file_format=file_format))
 
 
 def gross_profit_statement(
@@ -109,7 +109,7 @@ def gross_profit_statement(
     report = reports.gross_profit_statement(
         daily_sales(business.taxed_book), daily_deliveries(business.courier_days, costs), costs
     )
-    return by_date(publish(report, target, "gross_profit_statement"))
+    return by_date(_publish(report, target, "gross_profit_statement"))
 
 
 def gross_profit_all_days(
@@ -124,7 +124,7 @@ def gross_profit_all_days(
     report = reports.gross_profit_all_days(
         daily_sales(business.taxed_book), daily_deliveries(business.courier_days, costs), costs
     )
-    return by_date(publish(report, target, "gross_profit_all_days"))
+    return by_date(_publish(report, target, "gross_profit_all_days"))
 
 
 def dashboard_refresh(
@@ -181,6 +181,13 @@ def _all_reports(
     }
 
 
+def _publish(
+    report: DataFrame, target: str | None, name: str, file_format: str = "parquet"
+) -> DataFrame:
+    """A report is short, so it is read back in one partition, which sorts without a shuffle."""
+    return publish(report, target, name, file_format=file_format).coalesce(1)
+
+
 def _product_mix(business: Business, tail: TailPolicy) -> DataFrame:
     name_revenue = product_revenue(business.paid_baskets, business.products)
     return reports.product_revenue_mix(name_revenue, tail)

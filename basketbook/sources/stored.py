@@ -160,7 +160,7 @@ class StoredTable:
         A given partition for which there is no row ends up empty.
         """
         replaced = self._folder_names(partitions)
-        write = self._stage(rows, balanced) if replaced else self._write_name()
+        write = self._stage(rows, balanced) if replaced else self._new_write()
         self._commit(rows, write, replaced, load)
 
     def append(self, rows: DataFrame, load: str) -> None:
@@ -173,12 +173,15 @@ class StoredTable:
         values = (_NULL_PARTITION if value is None else value for value in partitions)
         return {f"{self.partition_by}={value}" for value in values}
 
-    def _write_name(self) -> str:
-        return f"{self._current.number + 1}-{uuid.uuid4().hex}"
+    def _new_write(self) -> str:
+        if not self.exists and self._folder.names():
+            raise FileExistsError(f"{self.location} holds files that are not this table's")
+        write = f"{self._current.number + 1}-{uuid.uuid4().hex}"
+        self._own.add(f"{_STAGED}/{write}")
+        return write
 
     def _stage(self, rows: DataFrame, balanced: bool) -> str:
-        write = self._write_name()
-        self._own.add(f"{_STAGED}/{write}")
+        write = self._new_write()
         if self.partition_by and not balanced:
             # This gives each partition few files, yet splits one that is too big for a task.
             rows = rows.hint("rebalance", self.partition_by)

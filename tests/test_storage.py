@@ -90,6 +90,13 @@ def test_run_clears_its_own_old_writes_and_keeps_those_of_earlier_runs(spark, ta
     assert len(list(Path(target).glob("_commits/*.json"))) < 10
 
 
+def test_folder_with_other_files_is_left_alone(spark, target, frame):
+    frame(ROWS).write.parquet(target)
+    with pytest.raises(FileExistsError, match="not this table's"):
+        StoredTable(spark, target).replace(frame([]))
+    assert spark.read.parquet(target).count() == len(ROWS)
+
+
 def test_second_writer_is_refused(spark, target, table, frame):
     StoredTable(spark, target).replace(frame(ROWS[:1]))
     with pytest.raises(FileExistsError):

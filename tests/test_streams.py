@@ -177,7 +177,8 @@ def test_order_is_taken_back_at_the_value_it_was_booked_at(spark, tmp_path, targ
 
     write_part(source, "products", [(1, "tea", Decimal(130))])
     write_part(source, "grocery_orders", [stored_late], part=1)
-    write_part(source, "user_actions", [event(1, n, "cancel_order", "08-03 10:00") for n in (1, 2)], 1)
+    cancellations = [event(1, order, "cancel_order", "08-03 10:00") for order in (1, 2)]
+    write_part(source, "user_actions", cancellations, part=1)
     assert job(spark, source, target).isEmpty()
 
 
