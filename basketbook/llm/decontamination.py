@@ -58,6 +58,7 @@ def find_leaks(
     items: DataFrame,
     limits: LeakLimits = LeakLimits(),
     automaton_bytes: int = 2 << 20,
+    automata_per_scan: int = 8,
 ) -> DataFrame:
     """Add what each row's `text` shares with the `items` (`item_id`, `text`).
 
@@ -66,27 +67,30 @@ def find_leaks(
     A null or empty text has no words. Items without words match nothing, an item without an id
     is matched but not listed, and repeated rows of either table change no result.
 
-    Each automaton holds about `automaton_bytes` of item text, which bounds what is broadcast.
-    One automaton needs no shuffle. Each further one scans the documents for its own hits, which
-    are joined back together.
+    Each automaton holds about `automaton_bytes` of item text, and a task `automata_per_scan` of
+    them, which bounds what is broadcast. That many need no shuffle. Any further ones take more
+    scans of the documents, whose hits are joined back together.
     """
-    first, *others = _scanners(items, limits, automaton_bytes)
+    results = [scan("text") for scan in _scanners(items, limits, automaton_bytes)]
+    first, *others = (
+        F.array(*results[start : start + automata_per_scan])
+        for start in range(0, len(results), automata_per_scan)
+    )
     own, more, digest = (spare_name(documents, name) for name in ("own", "more", "digest"))
-    found = documents.withColumn(own, first("text"))
-    parts, spans = F.array(own), F.col(own)["spans"]
+    found, parts = documents.withColumn(own, first), F.col(own)
     if others:
-        hits = reduce(DataFrame.union, (_hits(documents, scan, digest) for scan in others))
-        by_text = hits.groupBy(digest).agg(F.collect_list("leaks").alias(more))
+        hits = reduce(DataFrame.union, (_hits(documents, leaks, digest) for leaks in others))
+        by_text = hits.groupBy(digest).agg(F.flatten(F.collect_list("leaks")).alias(more))
         found = lookup_group(found.withColumn(digest, text_digest("text")), by_text, [digest])
         parts = F.coalesce(F.concat(parts, more), parts)
-        spans = merged_spans(F.flatten(parts["spans"]), closing=["last_word"])
+    spans = merged_spans(F.flatten(parts["spans"]), closing=["last_word"])
 
     def add_words(total: Column, span: Column) -> Column:
         return total + span["last_word"] - span["first_word"] + 1
 
     return found.withColumns(
         {
-            "n_words": F.col(own)["n_words"],
+            "n_words": parts[0]["n_words"],
             "n_hit": F.aggregate(spans, F.lit(0).cast("long"), add_words),
             "longest_match": F.array_max(parts["longest_match"]),
             "item_ids": F.sort_array(F.array_distinct(F.flatten(parts["item_ids"]))),
@@ -115,9 +119,9 @@ def remove_leaks(
     )
 
 
-def _hits(documents: DataFrame, scan: Callable[..., Column], digest: str) -> DataFrame:
-    scanned = documents.select(text_digest("text").alias(digest), scan("text").alias("leaks"))
-    return materialize(scanned.where(F.size("leaks.spans") > 0).dropDuplicates([digest]))
+def _hits(documents: DataFrame, leaks: Column, digest: str) -> DataFrame:
+    scanned = documents.select(text_digest("text").alias(digest), leaks.alias("leaks"))
+    return materialize(scanned.where(F.size(F.flatten("leaks.spans")) > 0).dropDuplicates([digest]))
 
 
 def _scanners(items: DataFrame, limits: LeakLimits, shard_bytes: int) -> list[Callable]:

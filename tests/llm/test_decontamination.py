@@ -51,7 +51,7 @@ def test_automaton_tracks_longest_matches_and_their_items(items, text):
 
 
 @pytest.mark.parametrize(
-    ("limits", "automaton_bytes"), [(LeakLimits(), 1 << 20), (LeakLimits(6, 0.5), 200)]
+    ("limits", "automaton_bytes"), [(LeakLimits(), 1 << 20), (LeakLimits(6, 0.5), 90)]
 )
 def test_leaks_match_brute_force(spark, limits, automaton_bytes):
     chance = random.Random(0)
@@ -64,7 +64,8 @@ def test_leaks_match_brute_force(spark, limits, automaton_bytes):
     texts = [babble(30) + chance.choice(items[:14])[1][chance.randint(0, 4) :] for _ in range(60)]
     texts += [None, "", "no ID here", "lone", "alone", "a " * 5000, babble(40_000), texts[0]]
     documents = spark.createDataFrame(enumerate(texts), DOCUMENTS)
-    found = find_leaks(documents, spark.createDataFrame(items, ITEMS), limits, automaton_bytes)
+    benchmark = spark.createDataFrame(items, ITEMS)
+    found = find_leaks(documents, benchmark, limits, automaton_bytes, automata_per_scan=2)
     assert_same_rows(
         rows_of(found.select("doc_id", "n_words", "n_hit", "item_ids")),
         [(number, *brute_force(text, items, limits)) for number, text in enumerate(texts)],
