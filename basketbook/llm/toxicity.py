@@ -33,6 +33,9 @@ _STEM_BYTES = range(3, 9)
 _BATCH_BYTES = 1 << 17
 # A cue is this many times as frequent in toxic texts as in clean ones.
 _CUE_RATIO = 12
+_FAINTEST_DOUBT = 0.001
+# Later digits would depend on where a text lies in its batch.
+_DIGITS = 8
 _VERDICT = "score double, toxic_words double, spans array<struct<start: long, end: long>>"
 
 
@@ -46,14 +49,15 @@ class ToxicityModel:
     def judge(self, texts: pa.Array) -> pa.Array:
         """The score, expected number of toxic words and offending spans of each text."""
         words = Words(texts, LETTERS_AND_DIGITS)
-        inside, _ = self.chain.marginals(_tokens(words))
+        tokens = _tokens(words)
+        inside, _ = self.chain.marginals(tokens)
         tagged = np.flatnonzero(inside >= 0.5)
         apart = np.diff(tagged + words.text_of(tagged), prepend=-2, append=-2) != 1
         first, last = tagged[apart[:-1]], tagged[apart[1:]]
         start, end = words.offsets(first, last)
         return as_struct(
-            score=_logistic(_summary(inside, words.bounds) @ self.curve),
-            toxic_words=run_sums(inside, words.bounds),
+            score=_logistic(_summary(inside, tokens) @ self.curve).round(_DIGITS),
+            toxic_words=run_sums(inside, words.bounds).round(_DIGITS),
             spans=as_lists(as_struct(start=start, end=end), np.searchsorted(first, words.bounds)),
         )
 
@@ -123,7 +127,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> ToxicityModel
         batches.append((_tokens(words), tags[: len(words)]))
         tags = tags[len(words) :]
     chain = fit_chain(batches)
-    summaries = [_summary(chain.marginals(tokens)[0], tokens.bounds) for tokens, _ in batches]
+    summaries = [_summary(chain.marginals(tokens)[0], tokens) for tokens, _ in batches]
     class_sizes = np.maximum(np.bincount(toxic, minlength=2), 1)
     weights = (np.array([1 - toxic_share, toxic_share]) * len(toxic) / class_sizes)[toxic * 1]
     return ToxicityModel(chain, _fit_curve(np.concatenate(summaries), toxic, weights))
@@ -152,7 +156,8 @@ def _word_labels(words: Words, toxic: np.ndarray) -> np.ndarray:
     """Labels for words, from labels for texts: the cues in toxic texts are inside a span.
 
     A cue is a spelling that several toxic texts have, and whose excess in them is too large to
-    be chance, given how many spellings are tried. A repeated phrase counts once.
+    be chance, given how many spellings are tried. A repeated phrase counts once. A beginning is
+    a cue only if several words share its uses, or it would drag in their harmless relatives.
     """
     text = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(words.bounds))
     hashes = words.hashes()
@@ -161,7 +166,8 @@ def _word_labels(words: Words, toxic: np.ndarray) -> np.ndarray:
     in_toxic, in_clean = counted[toxic[text[counted]]], counted[~toxic[text[counted]]]
     expected = (len(in_toxic) + 1) / (len(counted) + 2)
     labels = np.zeros(len(words), np.bool_)
-    for spelling in _spellings(words):
+    _, word, word_hits = np.unique(hashes[in_toxic], return_inverse=True, return_counts=True)
+    for template, spelling in enumerate(_spellings(words)):
         found, first, which, hits = np.unique(spelling[in_toxic], True, True, True)
         clean = np.sort(spelling[in_clean])
         misses = np.searchsorted(clean, found, "right") - np.searchsorted(clean, found) + 0.5
@@ -169,15 +175,26 @@ def _word_labels(words: Words, toxic: np.ndarray) -> np.ndarray:
         surprise = hits * np.log(share / expected) + misses * np.log((1 - share) / (1 - expected))
         elsewhere = np.bincount(which, text[in_toxic] != text[in_toxic][first][which], len(found))
         frequent = hits / expected >= _CUE_RATIO * misses / (1 - expected)
-        cues = found[frequent & (elsewhere > 0) & (surprise >= np.log(len(found) + 1))]
+        varied = (template == 0) | (np.bincount(which, word_hits[word], len(found)) < hits**2 / 2)
+        cues = found[frequent & varied & (elsewhere > 0) & (surprise >= np.log(len(found) + 1))]
         labels |= np.isin(spelling, cues)
     return labels & toxic[text]
 
 
-def _summary(inside: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The terms of the curve. Squaring keeps the faint doubts of a long text from adding up."""
-    mass = run_sums(inside**2, bounds)
-    per_hundred = 100 * mass / (np.diff(bounds) + 20)
+def _summary(inside: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """The terms of the curve, from the marginals.
+
+    Faint doubts must not add up in a long or repetitive text. So marginals are squared, and a
+    phrase that a text repeats counts only by the square root of its uses.
+    """
+    doubtful = np.flatnonzero(inside >= _FAINTEST_DOUBT)
+    text = np.searchsorted(tokens.bounds, doubtful, "right") - 1
+    phrases = text.astype(np.uint64)
+    for word in tokens.features[:3, doubtful]:
+        phrases = scramble(phrases, word)
+    _, phrase, uses = np.unique(phrases, return_inverse=True, return_counts=True)
+    mass = np.bincount(text, inside[doubtful] ** 2 / np.sqrt(uses[phrase]), len(tokens.bounds) - 1)
+    per_hundred = 100 * mass / (np.diff(tokens.bounds) + 20)
     return np.column_stack([np.ones(len(mass)), np.log1p(mass), np.log1p(per_hundred)])
 
 

@@ -5,6 +5,7 @@ import random
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketbook.llm import toxicity
@@ -60,6 +61,14 @@ def test_spans_point_at_the_offending_words_anywhere_in_a_text(spark, model):
     assert found == [["GRUMPH, zörgiest", "zörga"], ["zörgen"], ["grumph"]]
 
 
+def test_harmless_word_that_begins_like_an_insult_is_not_learnt():
+    _, texts, toxic = zip(*labelled_texts(2000))
+    texts = [f"{text} gruel" if number % 700 == 0 else text for number, text in enumerate(texts)]
+    model = toxicity.fit(pa.array(texts), np.array(toxic), toxic_share=1 / 7)
+    (verdict,) = model.judge(pa.array(["gruel " * 200])).to_pylist()
+    assert verdict["score"] < 0.5 and verdict["spans"] == []
+
+
 def test_clean_and_odd_rows_stay_unchanged(spark, model):
     clean = [(1, None), (2, ""), (None, "?!"), *[(3, prose(3, 50))] * 2, (4, prose(4, 10**5))]
     documents = spark.createDataFrame([*clean, (5, "ba grumph de zörgus")], DOCUMENTS)
