@@ -7,7 +7,7 @@ the estimates at all depths, each counting by how well it has coded that corpus.
 
 A gram is a byte with its context, held in one number whose lowest byte is the oldest. The trees
 are cut below the two latest bytes. The subtrees are worked out in tasks, and only their sums,
-65,536 nodes at most, meet on the driver.
+65,536 nodes at most, are collected.
 """
 
 from __future__ import annotations

@@ -62,11 +62,13 @@ class _Answer(NamedTuple):
 def similar_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), pack_shingles: int = PACK_SHINGLES
 ) -> DataFrame:
-    """For each row: `doc_id`, `n_shingles`, `component_id` and `component_size`.
+    """For each row: `doc_id`, `n_shingles`, `component_id`, `component_size` and `text_id`.
 
     The component holds the rows that links lead to, and is named by the lowest id among them.
+    `text_id` is the lowest id with the very same text, under which `similar_pairs` lists it.
     """
-    texts = _grouped_texts(documents, similarity, pack_shingles).drop("doc_id")
+    texts = _grouped_texts(documents, similarity, pack_shingles)
+    texts = texts.withColumnRenamed("doc_id", "text_id")
     rows = documents.select("doc_id", text_digest("text").alias("digest"))
     wordless = F.col("size") == 0
     return lookup_group(rows, texts, ["digest"]).select(
@@ -74,6 +76,7 @@ def similar_groups(
         F.col("size").alias("n_shingles"),
         F.when(wordless, F.col("doc_id")).otherwise(F.col("lowest_id")).alias("component_id"),
         F.when(wordless, 1).otherwise(F.col("rows")).alias("component_size"),
+        "text_id",
     )
 
 

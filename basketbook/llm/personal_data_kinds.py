@@ -147,6 +147,16 @@ KINDS = (
         _NUMBERED_THINGS,
         certain=True,
     ),
+    Kind(
+        "spelled_email",
+        r"(?i)(?<![\w.+-])[\w.+-]++(?: ?[\[(]at[\])] ?| at )"
+        r"[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++",
+        r"[\[(](?i:at|dot)[\])]| dot ",
+        _matches(r"(?i)[\[(]at[\])]|\bdot\b"),
+        _matches(r"(?i)\W(com|org|net|edu|gov|io|uk|de|fr|es)$"),
+        "e-?mail|contact|write|courriel|correo",
+        "visit|website|hosted",
+    ),
     Kind(
         "local_phone",
         r"(?=[(0-9])(?<![0-9] )" + _ON_ITS_OWN

@@ -100,7 +100,9 @@ def _samples(pages: DataFrame) -> DataFrame:
             "nodes",
             F.array_distinct(F.transform("page.blocks", feature)).alias("features"),
         )
-        .dropDuplicates(["layout", "content"])
+        .groupBy("layout", "content")
+        .agg(F.min(F.struct("nodes", "features")).alias("page"))
+        .select("layout", "page.*")
     )
 
 

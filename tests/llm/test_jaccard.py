@@ -65,7 +65,9 @@ def test_components_match_brute_force(spark, similarity, pack_shingles):
     with settings(spark, AS_IF_HUGE):
         documents = spark.createDataFrame(rows, DOCUMENTS)
         found = rows_of(jaccard.similar_groups(documents, similarity, pack_shingles))
-    assert_same_rows(found, [(n, len(sets[n]), min(c), len(c)) for n, c in component.items()])
+    text_ids = {text or "": number for number, text in reversed(rows)}
+    groups = [(n, len(sets[n]), min(group), len(group)) for n, group in component.items()]
+    assert_same_rows(found, [(*own, text_ids[text or ""]) for own, (_, text) in zip(groups, rows)])
 
 
 @pytest.mark.parametrize("similarity", [Similarity(4, 0.85), Similarity(3, 0.5), Similarity(1, 1)])

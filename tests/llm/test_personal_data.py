@@ -32,6 +32,7 @@ PLAIN_PATTERNS = {
 
 MASKED = {
     "😀 write to ann@example.org or +1 (555) 010-2030.": "😀 write to [EMAIL] or [PHONE].",
+    "try ann.lee [at] example [dot] org instead": "try [SPELLED_EMAIL] instead",
     "Call (030) 555-0199 today": "Call [LOCAL_PHONE] today",
     "SSN: 219-09-9999": "SSN: [NATIONAL_ID]",
     "pay to DE89 3704 0044 0532 0130 00 now": "pay to [IBAN] now",
@@ -43,6 +44,7 @@ MASKED = {
 HARMLESS = [
     None,
     "",
+    "the red dot is sold at example.org",
     "commit 0123456789abcdef0123456789abcdef01234567",
     "order 1234 5678 9012 3456 and part 000-12-3456",
     "Licensed under the Apache License, Version 2.0. See the General Public License in New York.",
