@@ -10,11 +10,13 @@ texts pass through unchanged, as do columns that the stages do not know.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketbook.llm import decontamination, jaccard, mixing, personal_data, toxicity
+from basketbook.llm.expressions import spare_name
 from basketbook.llm.queries import read_table
 from basketbook.llm.shingles import Similarity
 from basketbook.session import start_session
@@ -34,12 +36,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of benchmark items, and drop documents that are mostly made of them."""
-    return _recounted(decontamination.remove_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    items = read_table(spark, sf_dir, "benchmark")
+    return _edited(docs, lambda rows: decontamination.remove_leaks(rows, items))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark of its kind in place of each piece of personal data."""
-    return _recounted(personal_data.mask(docs, personal_data.train(docs)))
+    model = personal_data.train(docs)
+    return _edited(docs, lambda rows: personal_data.mask(rows, model))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +78,11 @@ def main() -> None:
     publish(mixed, arguments.target, "training_mix")
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an edit of the texts, and renew `n_chars` in the rows whose length it changes."""
+    before, length = spare_name(docs, "length_before"), F.length("text").cast("long")
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return edit(docs.withColumn(before, length)).withColumn("n_chars", n_chars).drop(before)
 
 
 if __name__ == "__main__":
