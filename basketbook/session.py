@@ -16,6 +16,10 @@ SESSION_SETTINGS = {
     # Joins rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose partitions turn out to be this small on one side needs no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Narrow rows compress so well that a small shuffle still has work for every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streaming state is kept on disk, since it can outgrow an executor's memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
