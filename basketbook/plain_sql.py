@@ -21,7 +21,8 @@ _EXACT_RATIO = (
 
 def statement_of(job: Callable) -> str | None:
     """The statement for a job's default parameters; None if SQL cannot say what it returns."""
-    return statement_in(job.__module__.rpartition(".")[0], job.__name__)
+    package = job.__module__.rpartition(".")[0]
+    return statement_in(package, job.__name__) if package else None
 
 
 def statement_in(package: str, name: str) -> str | None:
