@@ -117,7 +117,8 @@ def similar_pairs(
     `similar_groups` avoids.
     """
     join = _Join(documents, similarity, pack_shingles)
-    earlier_packs = _visits(join.members, lambda pack: pack < F.col("pack"))
+    hopeful = prefix_index.within_reach(join.members.where(F.col("packs") > 1))
+    earlier_packs = _visits(hopeful, lambda pack: pack < F.col("pack"))
     pairs = join.run([join.family_visits, earlier_packs], _all_links, ["shared", "united"])
     for end in ("node", "other"):
         ids = join.sets.select(F.col("node").alias(end), F.col("doc_id").alias(f"{end}_id"))
@@ -145,16 +146,17 @@ def _connecting_links(join: _Join) -> DataFrame:
     """Links that connect all that the full join connects, about one per set and pack visited.
 
     A family's hub visits all its packs. Two members that reached the hub are connected already,
-    so only the remaining members need to visit their family's other packs.
+    so only the remaining members visit their family's other packs, if their positions allow a link.
     """
     divided = join.members.where(F.col("packs") > 1)
     hubs = _visits(divided.where(F.col("node") == F.col("hub")), role=_Role.HUB)
     links = materialize(join.run([join.family_visits, hubs], _spanning_links))
-    strays = materialize(divided.join(links.toDF("node", "hub"), ["node", "hub"], "left_anti"))
+    hopeful = prefix_index.within_reach(divided)
+    strays = materialize(hopeful.join(links.toDF("node", "hub"), ["node", "hub"], "left_anti"))
     if strays.isEmpty():
         return links
     other_packs = _visits(strays, lambda pack: pack != F.col("pack"))
-    hosts = lookup(divided, strays.select("family").distinct(), "family", "inner")
+    hosts = lookup(hopeful, strays.select("family").distinct(), "family", "inner")
     return links.union(join.run([other_packs], _spanning_links, hosts=hosts))
 
 
@@ -176,7 +178,7 @@ class _Join:
         placed = prefix_index.placed_sets(sets, similarity)
         families = prefix_index.families_of(placed, pack_shingles)
         self.sets = sets.drop("prefix")
-        self.members = materialize(prefix_index.family_members(placed, families))
+        self.members = materialize(prefix_index.family_members(placed, families, similarity))
         self.family_visits = _visits(prefix_index.family_visits(placed, families, similarity))
 
     def run(

@@ -34,6 +34,8 @@ _LEAST_REPEATS = 3
 _SHINGLES_PER_WITNESS = 20
 # Tiny sets count as this large, which bounds the number of sets in a pack.
 _LEAST_VOLUME = 256
+# Members whose sizes differ by this share fall into different blocks of their family.
+_SIZE_STEP = 0.01
 
 
 def distinct_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -102,25 +104,32 @@ def families_of(placed: DataFrame, pack_shingles: int) -> DataFrame:
     )
 
 
-def family_members(placed: DataFrame, families: DataFrame) -> DataFrame:
-    """Each `node` with its `pack` and the columns of its family."""
-    members = lookup(placed.select("node", "family"), families, "family", "inner")
+def family_members(placed: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` with its `size`, `reach` and `pack`, and the columns of its family."""
+    reach = _reach(F.array_min("entries.position"), similarity).alias("reach")
+    members = lookup(placed.select("node", "family", "size", reach), families, "family", "inner")
     return members.withColumn("pack", F.pmod(F.xxhash64("node"), "packs"))
 
 
+def within_reach(members: DataFrame) -> DataFrame:
+    """The members whose positions allow a link inside their own family.
+
+    Texts that add too many words of their own to a common passage form one large family without
+    links. They are left out here, after a look at one block for each step in size.
+    """
+    step = F.floor(F.log("size") / _SIZE_STEP)
+    blocks = members.groupBy(F.col("family").alias("home"), step).agg(*_block_bounds())
+    return members.join(blocks, (F.col("family") == F.col("home")) & _in_reach(), "left_semi")
+
+
 def family_visits(placed: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `node` with every larger `family`, of so many `packs`, in which it may have a link.
 
     Blocks meet blocks first, so an entry is shuffled only if its list has a block to probe.
     """
-    part, whole = similarity.ratio
-    size = F.col("size")
-    # The largest set with which an entry can be the first common shingle of a link.
-    reach = F.floor((size - F.col("position")) * (part + whole) / part) - size
+    reach = _reach(F.col("position"), similarity)
     entries = placed.select("*", F.inline("entries")).withColumn("reach", reach)
-    blocks = entries.groupBy("family", "token").agg(
-        F.min("size").alias("least_size"), F.max("reach").alias("best_reach")
-    )
+    blocks = entries.groupBy("family", "token").agg(*_block_bounds())
     blocks = materialize(lookup(blocks, families.drop("hub"), "family", "inner"))
     standing, block = F.struct("volume", "family"), F.struct("family", "token").alias("block")
     meetings = materialize(
@@ -129,16 +138,29 @@ def family_visits(placed: DataFrame, families: DataFrame, similarity: Similarity
         .select("block", "family", "packs", "least_size", "best_reach")
     )
     probes = possibly_among(entries.select(block, "node", "size", "reach"), meetings, "block")
-    in_reach = (F.col("least_size") <= F.col("reach")) & (size <= F.col("best_reach"))
     return (
         probes.join(meetings, "block")
         .groupBy("node", "size", "family", "packs")
-        .agg(F.count("*").alias("shared"), F.bool_or(in_reach).alias("in_reach"))
-        .where(F.col("in_reach") & (F.col("shared") >= _witnesses(size, similarity)))
+        .agg(F.count("*").alias("shared"), F.bool_or(_in_reach()).alias("in_reach"))
+        .where(F.col("in_reach") & (F.col("shared") >= _witnesses(F.col("size"), similarity)))
         .select("node", "family", "packs")
     )
 
 
+def _reach(position: Column, similarity: Similarity) -> Column:
+    """The largest set to which a set can link if their first common shingle is at `position`."""
+    part, whole = similarity.ratio
+    return F.floor((F.col("size") - position) * (part + whole) / part) - F.col("size")
+
+
+def _block_bounds() -> tuple[Column, Column]:
+    return F.min("size").alias("least_size"), F.max("reach").alias("best_reach")
+
+
+def _in_reach() -> Column:
+    return (F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("best_reach"))
+
+
 def _witnesses(size: Column, similarity: Similarity) -> Column:
     """How many prefix shingles a set shares with even the smallest set that it can link to."""
     part, whole = similarity.ratio

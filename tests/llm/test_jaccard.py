@@ -98,5 +98,21 @@ def test_large_group_of_near_copies_needs_about_one_link_per_text(spark):
     assert roots.call_args.args[0].count() < 1_600
 
 
+def test_texts_that_share_a_passage_without_linking_stay_in_their_packs(spark):
+    passage = " ".join(f"w{number}" for number in range(204))
+    # 200 shingles are common, so two texts link if they add at most 50 words together.
+    additions = [20, 30] + [31 + number % 4 for number in range(400)]
+    rows = [
+        (number, " ".join([passage, *(f"own{number}x{word}" for word in range(added))]))
+        for number, added in enumerate(additions)
+    ]
+    documents, run = spark.createDataFrame(rows, DOCUMENTS), jaccard._Join.run
+    with mock.patch.object(jaccard._Join, "run", autospec=True, side_effect=run) as comparisons:
+        groups = jaccard.similar_groups(documents, pack_shingles=5_000)
+    assert sorted(rows_of(groups.where("component_size > 1").select("doc_id"))) == [(0,), (1,)]
+    assert comparisons.call_args.args[0].members.where("packs > 1").count() == len(rows)
+    assert comparisons.call_count == 1
+
+
 def test_empty_table_has_no_groups(spark):
     assert jaccard.drop_near_duplicates(spark.createDataFrame([], DOCUMENTS)).isEmpty()
