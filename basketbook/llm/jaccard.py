@@ -5,8 +5,9 @@ lists are skipped in blocks by position (`prefix_index`), and a set's answers ar
 those of a highly similar set (`shingles.RelatedSets`).
 
 Equal texts are one set from the start. A task holds one pack of related sets, while the sets
-that visit it stream past, so memory is bounded for groups of any size. All functions read
-`doc_id` and `text`; a null text has no words, and ids may be null or repeated.
+that visit it stream past, so memory is bounded for groups of any size. A pack with many visitors
+receives them in several tasks. All functions read `doc_id` and `text`; a null text has no words,
+and ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from basketbook.operators.joins import lookup, lookup_group
 from basketbook.sources.workspace import materialize
 
 PACK_SHINGLES = 1 << 20
+# The visitors of one task have about the volume of so many packs.
+_PACKS_PER_SHIFT = 8
+_SHIFT = ("family", "pack", "shift")
 _OUTPUT_ROWS = 1 << 16
 
 
@@ -45,6 +49,7 @@ class _Role(IntEnum):
 class _Seat(NamedTuple):
     family: int
     pack: int
+    shift: int
     role: int
     node: int
     shingles: np.ndarray
@@ -174,6 +179,7 @@ class _Join:
 
     def __init__(self, documents: DataFrame, similarity: Similarity, pack_shingles: int) -> None:
         self._documents, self._similarity = documents.select("doc_id", "text"), similarity
+        self._shift_volume = _PACKS_PER_SHIFT * pack_shingles
         sets = prefix_index.distinct_sets(self._documents, similarity)
         placed = prefix_index.placed_sets(sets, similarity)
         families = prefix_index.families_of(placed, pack_shingles)
@@ -194,26 +200,45 @@ class _Join:
         )
         for more in visits:
             seats = seats.union(more)
-        seats = materialize(lookup(seats, self.sets.select("node", "doc_id", "digest"), "node"))
+        seats = lookup(seats, self.sets.select("node", "doc_id", "digest", "size"), "node")
+        seats = materialize(_in_shifts(materialize(seats), self._shift_volume))
         texts = possibly_among(self._documents, seats, "doc_id")
         texts = texts.withColumn("digest", text_digest("text"))
         names, similarity = ["node", "other", *measures], self._similarity
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            packs = groupby(_seats(batches, similarity), attrgetter("family", "pack"))
+            packs = groupby(_seats(batches, similarity), attrgetter(*_SHIFT))
             rows = chain.from_iterable(report(*_answers(own, similarity)) for _, own in packs)
             while found := list(islice(rows, _OUTPUT_ROWS)):
                 yield pa.record_batch(list(np.array(found, np.int64).T), names)
 
         return (
             lookup_group(texts, seats, ["doc_id", "digest"], "inner")
-            .select("family", "pack", "role", "node", "text")
-            .repartition("family", "pack")
-            .sortWithinPartitions("family", "pack", "role", "node")
+            .select(*_SHIFT, "role", "node", "text")
+            .repartition(*_SHIFT)
+            .sortWithinPartitions(*_SHIFT, "role", "node")
             .mapInArrow(compare, ", ".join(f"{name} long" for name in names))
         )
 
 
+def _in_shifts(seats: DataFrame, volume: int) -> DataFrame:
+    """Deal each pack's visitors into a `shift`. Residents attend all shifts, a hub the first."""
+    pack, role = ["family", "pack"], F.col("role")
+    crowded = (
+        seats.where(role == _Role.VISITOR.value)
+        .groupBy(*pack)
+        .agg(F.ceil(prefix_index.total_volume() / volume).alias("shifts"))
+        .where(F.col("shifts") > 1)
+    )
+    shifts = F.coalesce("shifts", F.lit(1))
+    attended = (
+        F.when(role == _Role.RESIDENT.value, F.sequence(F.lit(0), shifts - 1))
+        .when(role == _Role.HUB.value, F.array(F.lit(0)))
+        .otherwise(F.array(F.pmod(F.xxhash64("node", *pack), shifts)))
+    )
+    return lookup_group(seats, crowded, pack).withColumn("shift", F.explode(attended))
+
+
 def _seats(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[_Seat]:
     previous = None
     for batch in batches:
@@ -229,7 +254,10 @@ def _seats(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterato
 def _answers(
     seats: Iterator[_Seat], similarity: Similarity
 ) -> tuple[np.ndarray, Iterator[_Answer]]:
-    """The nodes of a pack's residents, and the answer for each resident and then each visitor."""
+    """The nodes of a pack's residents, and the answer for each resident and then each visitor.
+
+    The residents are compared with each other in the first shift only.
+    """
     residents, visitors = [], iter(())
     for seat in seats:
         if seat.role != _Role.RESIDENT:
@@ -246,7 +274,8 @@ def _answers(
         linked = np.flatnonzero(shared * whole >= united * part)
         return _Answer(seat, linked, shared[linked], united[linked])
 
-    return np.array([seat.node for seat in residents]), map(answer, chain(residents, visitors))
+    asking = visitors if residents[0].shift else chain(residents, visitors)
+    return np.array([seat.node for seat in residents]), map(answer, asking)
 
 
 def _all_links(nodes: np.ndarray, answers: Iterable[_Answer]) -> Iterator[tuple]:

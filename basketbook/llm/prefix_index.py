@@ -92,12 +92,17 @@ def placed_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(lookup(hopeful, list_heads, "token", "inner").drop("token"))
 
 
+def total_volume() -> Column:
+    """An aggregate for how much of a task the sets of a group take up, by their `size`."""
+    return F.sum(F.greatest("size", F.lit(_LEAST_VOLUME)))
+
+
 def families_of(placed: DataFrame, pack_shingles: int) -> DataFrame:
     """Each `family` with its `volume`, number of `packs` and most typical set, the `hub`."""
     return materialize(
         placed.groupBy("family")
         .agg(
-            F.sum(F.greatest("size", F.lit(_LEAST_VOLUME))).alias("volume"),
+            total_volume().alias("volume"),
             F.max_by("node", F.size("entries") / (F.col("size") + _LEAST_VOLUME)).alias("hub"),
         )
         .withColumn("packs", F.ceil(F.col("volume") / pack_shingles))

@@ -78,6 +78,22 @@ def test_pairs_match_brute_force(spark, similarity):
     assert_same_rows(rows_of(found), links)
 
 
+def test_visitors_of_a_crowded_pack_are_split_and_no_link_is_lost_or_doubled(spark):
+    text, similarity, seatings = prose(0, 300), Similarity(), []
+    rows = [(number, f"{text} {number}") for number in range(120)]
+    deal = jaccard._in_shifts
+
+    def noting(seats, volume):
+        seatings.append(deal(seats, volume))
+        return seatings[-1]
+
+    with mock.patch.object(jaccard, "_in_shifts", noting):
+        found = jaccard.similar_pairs(spark.createDataFrame(rows, DOCUMENTS), similarity, 1_000)
+    assert_same_rows(rows_of(found), brute_force(rows, similarity)[1])
+    tasks = seatings[0].groupBy("family", "pack", "shift").count()
+    assert max(task["count"] for task in tasks.collect()) < len(rows) / 2
+
+
 def test_threshold_is_inclusive_and_one_row_of_each_group_stays(spark):
     words = [f"w{number}" for number in range(24)]
     whole, four_fifths, less = (" ".join(part) for part in (words, words[:20], words[5:]))
