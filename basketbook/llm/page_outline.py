@@ -23,20 +23,23 @@ _DEEPEST = 32
 _OUTSIDE_PRIOR = 0.15
 # Lacking such an element, the article is the smallest around the title with this share of the text.
 _ARTICLE_SHARE = 0.3
+# An article element within the story is its body, not a comment, if it has this share of its text.
+_BODY_SHARE = 0.8
 
 # HTML's elements by how they are laid out.
 _CONTAINERS = set(
     """address article aside center details dialog div dl fieldset figure footer form header main
     menu nav ol section table td ul""".split()
 )
-_BLOCKS = _CONTAINERS | set(
-    "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary th tr".split()
-)
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PARAGRAPHS = set("blockquote caption dd dt figcaption legend li p pre summary th tr".split())
+_BLOCKS = _CONTAINERS | _HEADINGS | _PARAGRAPHS
 _IGNORED = set("area base body col embed head html img input link meta source track wbr".split())
 _UNSEEN = set("audio button canvas label object select svg template video".split())
 _CLOSED_BY = dict(li="li", dd="dd dt", dt="dd dt", td="td th tr", th="td th tr", tr="tr")
 
-# The elements, roles and words in class names by which pages mark what surrounds an article.
+# The attributes, elements and words in names by which pages mark what surrounds an article.
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
@@ -53,6 +56,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Class names that tell what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_][\w-]*+")
 # Words keep their digits, so that no generated name seems to hold one.
 _NAME_PART = re.compile(r"[A-Z]?[a-z][a-z0-9]*+|[A-Z][A-Z0-9]*+|[0-9][a-z0-9]*+")
 
@@ -117,7 +122,7 @@ class _Page:
         self._parts, self._linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
-        names, hidden = _names_and_hiding(attributes) if attributes else ([], False)
+        names, hidden = _names_and_hiding(tag, attributes) if attributes else ([], False)
         marked = not _FURNITURE_WORDS.isdisjoint([tag, *(name.rstrip(digits) for name in names)])
         if tag in _BLOCKS:
             self.end_block()
@@ -177,7 +182,10 @@ def _node_priors(nodes: list[_Node], blocks: list[tuple], titles: list[int]) ->
     lines = [[*node.above, number] for number, node in enumerate(nodes)]
     tags = [{nodes[i].tag for i in line} for line in lines]
     plausible = [number for number in titles if tags[number].isdisjoint(_FURNITURE_TAGS)]
-    title = max(plausible, key=lambda number: "article" in tags[number], default=0)
+    marked = {number for number, node in enumerate(nodes) if node.furniture}
+    title = max(
+        plausible, key=lambda i: ("article" in tags[i], marked.isdisjoint(lines[i])), default=0
+    )
     own_sizes = Counter()
     for number, text, plain in blocks:
         own_sizes[number] += len(text) * plain
@@ -193,23 +201,58 @@ def _node_priors(nodes: list[_Node], blocks: list[tuple], titles: list[int]) ->
     sizes = branch_sizes(set())
     wrappers = {i for i in lines[title] if "article" in tags[title] or 2 * sizes[i] > sizes[0]}
     wrappers.update(*(line for line, node in zip(lines, nodes) if node.tag == "main"))
-    furniture = {number for number, node in enumerate(nodes) if node.furniture} - wrappers
+    furniture = marked - wrappers
 
     sizes = branch_sizes(furniture)
     around_title = max(i for i in lines[title] if sizes[i] >= _ARTICLE_SHARE * sizes[0])
-    ranks = [
-        3 if "article" in own else ("main" in own) + (around_title in line)
-        for line, own in zip(lines, tags)
-    ]
-    ranks = [rank if furniture.isdisjoint(line) else -1 for rank, line in zip(ranks, lines)]
-    best = max(ranks)
-    return [0.0 if rank < 0 else 1.0 if rank == best else _OUTSIDE_PRIOR for rank in ranks]
+    standing = [number for number, line in enumerate(lines) if furniture.isdisjoint(line)]
+    articles = [number for number in standing if nodes[number].tag == "article"]
+    story = _story_articles(articles, lines, sizes, title, around_title)
+    others = set(articles) - story
+
+    def rank(number: int) -> int:
+        line = lines[number]
+        if not others.isdisjoint(line):
+            return -1
+        return ("main" in tags[number]) + (around_title in line) if story.isdisjoint(line) else 3
+
+    ranks = {number: rank(number) for number in standing}
+    best = max(ranks.values())
+    priors = {number: 1.0 if own == best else _OUTSIDE_PRIOR for number, own in ranks.items()}
+    return [priors.get(number, 0.0) for number in range(len(nodes))]
+
+
+def _story_articles(
+    articles: list[int], lines: list[list[int]], sizes: Counter, title: int, around_title: int
+) -> set[int]:
+    """The article elements that hold the page's own story, rather than a comment or a teaser.
+
+    That is the one with the title, or else the longest unless more text lies around the title.
+    Articles around it belong to it, and so does one inside it that has nearly all of its text.
+    """
+    if not articles:
+        return set()
+    story = max(articles, key=lambda number: (number in lines[title], sizes[number]))
+    apart = story not in lines[title] and around_title not in lines[story]
+    if apart and sizes[around_title] > sizes[story]:
+        return set()
+    bodies = (i for i in articles if story in lines[i] and sizes[i] >= _BODY_SHARE * sizes[story])
+    return {*lines[story], *lines[title], *bodies}.intersection(articles)
 
 
-def _names_and_hiding(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role but for long numbers, and if it is hidden."""
+def _names_and_hiding(tag: str, attributes: str) -> tuple[list[str], bool]:
+    """The words that name an element but for long numbers, and whether it is hidden.
+
+    A heading's id and a label of several words tend to repeat the text, and so name nothing.
+    """
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    if tag in _HEADINGS:
+        values.pop("id", None)
+    if " " in values.get("aria-label", ""):
+        del values["aria-label"]
+    naming = _MODIFIER.sub("", " ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     names = {part.lower() for part in _NAME_PART.findall(naming)}
+    if tag in _HEADINGS:
+        names.discard("header")
     return sorted(name for name in names if len(name) < 3 or not name.isdigit()), hidden

@@ -59,6 +59,27 @@ def test_articles_are_all_that_is_left(spark):
     assert_same_rows(found, expected)
 
 
+def test_markup_alone_tells_the_story_of_a_single_page(spark):
+    layouts = [
+        "<article><h1>{title}</h1><p>{body}<section><article>{other}</article></section></article>",
+        "<main><article>{other}</article><article><h1>{title}</h1><p>{body}</article></main>",
+        "<article><h2>{title}</h2><p>{body}</article><article>{other}</article>",
+        "<div><h1>{title}</h1><p>{body}</div><section><article>{other}</article></section>",
+        "<article><h1>{title}</h1><article><p>{body}</article></article><div>{other}</div>",
+        "<div class='page has-sidebar'><article class='tag-social'><h2>{title}</h2><p>{body}",
+        "<header><h1>{other}</h1></header><div class=with-sidebar><h2>{title}</h2><p>{body}",
+        "<header><h1>{other}</h1></header><div><h1>{title}</h1><p>{body}</div><div>{other}</div>",
+        "<article><h2 id=social-history class=section-header>{title}</h2><p>{body}</article>",
+        "<article><h1>{title}</h1><p>{body}<div aria-label='Advertisement'>{other}</div></article>",
+        "<article aria-label='Share prices'><h2>{title}</h2>{body}<p itemprop=comment>{other}",
+    ]
+    title, body = prose("title", 4), prose("body", 80)
+    htmls = [layout.format(title=title, body=body, other=prose("other", 20)) for layout in layouts]
+    rows = [(number, f"site{number}.example", html) for number, html in enumerate(htmls)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES))
+    assert_same_rows(rows_of(found), [(*row[:2], f"{title}\n{body}") for row in rows])
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).isEmpty()
 
