@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+# What is said of a work that is under no licence.
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
+
+# The conditions that Creative Commons licences combine.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
 # Each licence's names, in full and as usually shortened.
 _NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPLv3"),
     "Apache-2.0": ("Apache License, Version 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
-    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0"),
-    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 License", "CC BY-NC 4.0"),
-    "CC-BY-NC-SA-4.0": (
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License",
-        "CC BY-NC-SA 4.0",
-    ),
-    "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 License", "CC BY-ND 4.0"),
-    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 License", "CC BY-SA 4.0"),
+    **{
+        f"CC-{short}-4.0": (f"Creative Commons {full} 4.0 International License", f"CC {short} 4.0")
+        for short, full in _COMMONS_TERMS.items()
+    },
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "EPL-2.0": ("Eclipse Public License 2.0",),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU GPLv2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU GPLv3"),
     "ISC": ("ISC License",),
@@ -25,6 +35,20 @@ _NAMES = {
     "MIT": ("MIT License",),
     "MPL-2.0": ("Mozilla Public License, version 2.0",),
     "Unlicense": ("Unlicense",),
+    "Zlib": ("zlib License",),
+}
+
+# The headings of the long licences, whose full texts also name other licences.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
 }
 
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
@@ -67,7 +91,7 @@ _NOTICES = {
         merchantability and fitness.""",
     "LGPL-2.1": _GNU_NOTICE.format("Lesser ", "2.1"),
     "LGPL-3.0": _GNU_NOTICE.format("Lesser ", "3"),
-    "LicenseRef-Proprietary": "All rights reserved.",
+    RIGHTS_RESERVED: "All rights reserved.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
@@ -88,6 +112,7 @@ _NOTICES = {
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *_NOTICES.items(),
+    *_TITLES.items(),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *(
         (spdx, f"{opening} under the {name}.")

@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from basketbook.functions.columns import or_false, or_zero
 from basketbook.llm.expressions import bind, constant, or_empty
-from basketbook.llm.licence_templates import TEMPLATES
+from basketbook.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES
 from basketbook.operators.joins import lookup, lookup_group
 from basketbook.sources.workspace import materialize
 
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([._-](?!(py|js|ts|go|rs|c|h|java)$)[^/]*)?$"
 # A run of comment lines, or else one line.
 _PASSAGE = r"(?md)^(?:(?:[ \t]*+(?:#|//|/\*|\*|--|;|<!--).*+\n?)++|.++)"
+_SENTENCE_GAP = r"(?<=[.!?]) ++(?=\p{Lu})"
+_PARAGRAPH_GAP = r"\n[ \t\r]*+\n"
 _CUES = ("licen", "copyright", "rights reserved", "public domain", "redistribut", "permission")
+# Licences that are often named without any such word.
+_SHORT_NAMES = ("cc by", "cc-by", "cc0", "gpl")
 
 
 def scan_licences(
@@ -31,6 +35,7 @@ def scan_licences(
 
     `templates` pairs licences with their wordings. Notices are sought in the whole text. The
     best `cosine` that reaches `min_cosine` wins, and of equal ones the first licence by name.
+    "All rights reserved" often precedes a grant, and so counts only where nothing else matches.
     `basis` is `own`, `inherited` or null, and `licence_path` names the file that was matched.
     Paths are relative with `/` between their parts. A null path neither inherits nor passes
     anything on, a null text has no notice, and repeated rows each get their answer.
@@ -73,15 +78,24 @@ def scan_licences(
 
 
 def _notices(text: Column, is_licence_file: Column) -> Column:
-    """The passages that speak of licensing, and for a licence file also its whole text."""
+    """The passages and sentences that speak of licensing.
+
+    A licence file also gives its paragraphs that do, and its whole text.
+    """
 
     def has_cue(passage: Column) -> Column:
-        cues = F.lit(list(_CUES))
+        cues = F.lit([*_CUES, *_SHORT_NAMES])
         return bind(F.lower(passage), lambda own: F.exists(cues, lambda cue: own.contains(cue)))
 
+    def with_sentences(passage: Column) -> Column:
+        return F.array_append(F.filter(F.split(passage, _SENTENCE_GAP), has_cue), passage)
+
     passages = F.filter(F.regexp_extract_all(text, F.lit(_PASSAGE), 0), has_cue)
-    whole = F.when(is_licence_file, text)
-    return F.array_distinct(F.array_compact(F.array_append(passages, whole)))
+    paragraphs = F.array_append(F.filter(F.split(text, _PARAGRAPH_GAP), has_cue), text)
+    return F.array_union(
+        F.flatten(F.transform(passages, with_sentences)),
+        F.when(is_licence_file, paragraphs).otherwise(F.array()),
+    )
 
 
 def _terms(wording: str) -> Column:
@@ -90,7 +104,8 @@ def _terms(wording: str) -> Column:
     They are counted within the row, by sorting. Copyright lines differ by owner, so they go.
     """
     plain = F.regexp_replace(F.lower(wording), r"(copyright|©)[ (c)©]*+[0-9]{4}[^\n.]*+", " ")
-    plain = F.replace(plain, F.lit("licenc"), F.lit("licens"))
+    for variant, usual in (("licenc", "licens"), ("gpl v", "gplv")):
+        plain = F.replace(plain, F.lit(variant), F.lit(usual))
     words = F.regexp_extract_all(plain, F.lit(r"[0-9]++(\.[0-9]++)?|\p{L}++"), 0)
 
     def with_pairs(own: Column) -> Column:
@@ -133,6 +148,7 @@ def _rarity(holders: Column, templates: int) -> Column:
 def _best_templates(wordings: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Each `notice` with its best `match`: the negated cosine as `rank`, and the `licence`.
 
+    Matches sort from best to worst, with those last that only say that rights are `reserved`.
     A term's rarity is taken among the templates, so no file's licence depends on other files.
     What is broadcast is no larger than the templates.
     """
@@ -144,7 +160,11 @@ def _best_templates(wordings: DataFrame, templates: Sequence[tuple[str, str]]) -
     postings = F.array_append(F.coalesce("postings", F.array()), itself)
     best = F.min(F.when(is_template, F.struct(-F.round("product", 9), "licence", "product")))
     length = F.sqrt(F.max(F.when(~is_template, F.col("product"))))
-    rank = -F.round(best["product"] / length, 9)
+    match = F.struct(
+        (best["licence"] == RIGHTS_RESERVED).alias("reserved"),
+        (-F.round(best["product"] / length, 9)).alias("rank"),
+        best["licence"].alias("licence"),
+    )
     return (
         wordings.select("notice", F.inline(_terms("wording")))
         .join(F.broadcast(_template_index(wordings.sparkSession, templates)), "term", "left")
@@ -153,7 +173,7 @@ def _best_templates(wordings: DataFrame, templates: Sequence[tuple[str, str]]) -
         .groupBy("notice", "template", "licence")
         .agg(F.sum(weight * F.col("factor")).alias("product"))
         .groupBy("notice")
-        .agg(F.struct(rank.alias("rank"), best["licence"].alias("licence")).alias("match"))
+        .agg(match.alias("match"))
     )
 
 

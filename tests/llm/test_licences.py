@@ -49,6 +49,29 @@ def test_own_notices_win_and_the_nearest_licence_file_is_inherited(spark):
     )
 
 
+def test_notices_are_known_as_people_write_them(spark):
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    reserved = "Copyright (c) 2020 Some Firm\nAll rights reserved.\n\n"
+    # A made-up stand-in for a long licence text, which names another licence further down.
+    long = f"""GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n{prose(1, 3_000)}
+        13. Use with the GNU Affero General Public License."""
+    cases = [
+        ("a", commons.format("Attribution"), "CC-BY-4.0"),
+        ("b", commons.format("Attribution-NonCommercial"), "CC-BY-NC-4.0"),
+        ("c", commons.format("Attribution-NonCommercial-NoDerivatives"), "CC-BY-NC-ND-4.0"),
+        ("d", "Text is available under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("e", "Released under the GPL v3.", "GPL-3.0"),
+        ("f", f"{prose(2, 200)}. Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("g", "He lost his driving licence. Licensed under the Acme License.", None),
+        ("h", reserved, "LicenseRef-Proprietary"),
+        ("i/LICENSE", reserved + NOTICES["BSD-3-Clause"].replace("holder", "firm"), "BSD-3-Clause"),
+        ("j/COPYING", long, "GPL-3.0"),
+    ]
+    files = spark.createDataFrame([(None, path, text) for path, text, _ in cases], FILES)
+    found = rows_of(scan_licences(files).select("path", "licence"))
+    assert_same_rows(found, [(path, licence) for path, _, licence in cases])
+
+
 def test_cosines_match_dense_vectors_and_the_root_passes_its_licence_on(spark):
     templates = [(name, prose(name, 40)) for name in "ABC"]
     text = templates[1][1][:200] + " " + prose("more", 10)
