@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -13,6 +13,14 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of `rows` has."""
+    taken = {own.lower() for own in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """A number, with 0 in place of null."""
     return F.coalesce(value, F.lit(0))

@@ -15,10 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketbook.functions.columns import spare_name
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join `rows` to `table` on an integer id. A null id matches nothing."""
-    other = f"_{key}_looked_up"
+    other = spare_name(rows, f"_{key}_looked_up")
     same_id = F.bitwise_not(key) == F.bitwise_not(other)
     return rows.join(table.withColumnRenamed(key, other), same_id, how).drop(other)
 
@@ -27,6 +29,6 @@ def lookup_group(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join `rows` to `table` on grouping columns. As in a grouping, null matches null."""
-    others = {key: f"_{key}_looked_up" for key in keys}
+    others = {key: spare_name(rows, f"_{key}_looked_up") for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
     return rows.join(table.withColumnsRenamed(others), same_group, how).drop(*others.values())

@@ -126,3 +126,10 @@ def test_gaps_in_a_series_are_filled(spark):
         (on("08-15"), None),
         (on("08-22"), 2),
     ]
+
+
+def test_lookups_keep_a_column_named_like_their_working_column(spark):
+    rows = spark.createDataFrame([(1, "mine")], "key long, _KEY_looked_up string")
+    table = spark.createDataFrame([(1, "found")], "key long, value string")
+    assert rows_of(joins.lookup(rows, table, "key")) == [(1, "mine", "found")]
+    assert rows_of(joins.lookup_group(rows, table, ["key"])) == [(1, "mine", "found")]
