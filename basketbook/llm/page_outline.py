@@ -56,6 +56,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits are past the last code point already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 # Class names that tell what an element has or is about, not what it is.
 _MODIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_][\w-]*+")
 # Words keep their digits, so that no generated name seems to hold one.
@@ -112,7 +114,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if not self._open[-1].unseen:
-            self._parts.append(unescape(text))
+            self._parts.append(_decoded(text))
             if self._depths["a"] and not self._depths["h1"]:
                 self._linked += len(self._parts[-1].strip())
 
@@ -177,6 +179,11 @@ class _Page:
         return len(self._nodes) - 1
 
 
+def _decoded(text: str) -> str:
+    """Text with its character references read; a number that is no character gives U+FFFD."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _node_priors(nodes: list[_Node], blocks: list[tuple], titles: list[int]) -> list[float]:
     """1 for the nodes of the article, 0 for furniture, and little for the rest."""
     lines = [[*node.above, number] for number, node in enumerate(nodes)]

@@ -98,6 +98,13 @@ def test_broken_markup_is_forgiven(html, blocks):
     assert [text for _, text, _ in outline(html)["blocks"]] == blocks
 
 
+def test_character_references_may_have_any_number_of_digits():
+    # The references are overlong on purpose.
+    zeros, nines = "0" * 9_000, "9" * 9_000
+    ((_, text, _),) = outline(f"&#{zeros}65;&#{nines};&#x{nines};&#{zeros}b")["blocks"]
+    assert text == "A\ufffd\ufffd\ufffdb"
+
+
 @pytest.mark.parametrize(
     "piece", ["<a ", "<!--", "<script ", '<p a="', "</b>", "<b>", "<nav><div>", "<"]
 )
