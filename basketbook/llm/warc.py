@@ -14,6 +14,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -183,26 +184,41 @@ def _write_shards(
     batches: Iterable[pa.RecordBatch], uri: str, layout: ArchiveLayout
 ) -> Iterator[pa.RecordBatch]:
     for shard, rows in groupby(_rows(batches), itemgetter("shard")):
-        finished = []
-        current = _ArchiveFile(uri, f"pages-{shard:05d}-{0:05d}", layout.date)
-        for member in _members(rows, layout):
-            if current.records and current.size + len(member) > layout.file_bytes:
-                finished.append(current.finish())
-                current = _ArchiveFile(uri, f"pages-{shard:05d}-{len(finished):05d}", layout.date)
-            current.add(member)
-        yield pa.RecordBatch.from_pylist([*finished, current.finish()], _MANIFEST)
+        finished, members = [], _members(rows, layout)
+        member = next(members)
+        while member:
+            with _ArchiveFile(uri, f"pages-{shard:05d}-{len(finished):05d}", layout) as file:
+                while member and file.has_room(member):
+                    file.add(member)
+                    member = next(members, None)
+                finished.append(file.finish())
+        yield pa.RecordBatch.from_pylist(finished, _MANIFEST)
 
 
 class _ArchiveFile:
-    """A file that is hidden under a name of its own until it is finished."""
+    """A file that is hidden under a name of its own until it is finished, or removed on failure."""
 
-    def __init__(self, uri: str, stem: str, date: str) -> None:
+    def __init__(self, uri: str, stem: str, layout: ArchiveLayout) -> None:
         self._files, self._folder = _open_folder(uri)
         self._files.create_dir(self._folder)
         self._stem, self._draft = stem, f"{self._folder}/_{stem}-{uuid.uuid4().hex}.open"
         self._stream = self._files.open_output_stream(self._draft, None, buffer_size=1 << 20)
         self._digest, self.size, self.records = hashlib.sha256(), 0, 0
-        self._write(file_header(stem, date))
+        self._limit = layout.file_bytes
+        self._write(file_header(stem, layout.date))
+
+    def __enter__(self) -> _ArchiveFile:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+        if failure:
+            with suppress(OSError):
+                self._stream.close()
+            with suppress(OSError):
+                self._files.delete_file(self._draft)
+
+    def has_room(self, member: bytes) -> bool:
+        return not self.records or self.size + len(member) <= self._limit
 
     def add(self, member: bytes) -> None:
         self._write(member)

@@ -9,6 +9,7 @@ from urllib.parse import unquote_to_bytes
 import pytest
 from pyspark.errors import PythonException
 
+from basketbook.llm import warc
 from basketbook.llm.warc import ArchiveLayout, archive_index, read_archive, write_archive
 from basketbook.sources.files import Folder
 from tests.llm.support import prose, with_columns
@@ -81,6 +82,13 @@ def test_stopped_write_is_invisible_and_a_rerun_gives_the_same_bytes(spark, arch
         write_archive(pages, target)
 
 
+def test_failed_task_removes_its_draft(tmp_path):
+    with pytest.raises(Interruption), warc._ArchiveFile(tmp_path.as_uri(), "pages", SMALL_FILES):
+        assert len(list(tmp_path.iterdir())) == 1
+        raise Interruption
+    assert not list(tmp_path.iterdir())
+
+
 def test_damage_is_noticed(spark, target):
     write_archive(spark.createDataFrame([(1, "u", "price: 10")], PAGES), target)
     (path,) = Path(target).glob("*.warc.gz")
