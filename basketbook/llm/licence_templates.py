@@ -19,21 +19,29 @@ _COMMONS_TERMS = {
 _NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPLv3"),
     "Apache-2.0": ("Apache License, Version 2.0",),
+    "Artistic-2.0": ("Artistic License 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
     **{
         f"CC-{short}-4.0": (f"Creative Commons {full} 4.0 International License", f"CC {short} 4.0")
         for short, full in _COMMONS_TERMS.items()
     },
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "CDDL-1.0": ("Common Development and Distribution License, Version 1.0",),
+    "EPL-1.0": ("Eclipse Public License 1.0",),
     "EPL-2.0": ("Eclipse Public License 2.0",),
+    "GFDL-1.2": ("GNU Free Documentation License, version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, version 1.3",),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU GPLv2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU GPLv3"),
     "ISC": ("ISC License",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPLv3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, version 1.1",),
     "MPL-2.0": ("Mozilla Public License, version 2.0",),
+    "PSF-2.0": ("Python Software Foundation License, version 2",),
     "Unlicense": ("Unlicense",),
     "Zlib": ("zlib License",),
 }
@@ -42,13 +50,24 @@ _NAMES = {
 _TITLES = {
     "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
     "Apache-2.0": "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
+    "Artistic-1.0": "The Artistic License",
+    "Artistic-2.0": "The Artistic License 2.0",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
     "CC0-1.0": "CC0 1.0 Universal",
+    "CDDL-1.0": "Common Development and Distribution License (CDDL) Version 1.0",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
     "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
     "GPL-2.0": "GNU General Public License, Version 2, June 1991",
     "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
     "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
     "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
     "MPL-2.0": "Mozilla Public License Version 2.0",
+    "PSF-2.0": "Python Software Foundation License Version 2",
 }
 
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the

@@ -66,6 +66,10 @@ def test_notices_are_known_as_people_write_them(spark):
         ("h", reserved, "LicenseRef-Proprietary"),
         ("i/LICENSE", reserved + NOTICES["BSD-3-Clause"].replace("holder", "firm"), "BSD-3-Clause"),
         ("j/COPYING", long, "GPL-3.0"),
+        ("k/COPYING", "GNU Free Documentation License\n Version 1.3, 3 November 2008", "GFDL-1.3"),
+        ("l/COPYING", "GNU LIBRARY GENERAL PUBLIC LICENSE\n Version 2, June 1991", "LGPL-2.0"),
+        ("m", "// Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+        ("n", "Licensed under the Mozilla Public License Version 1.1", "MPL-1.1"),
     ]
     files = spark.createDataFrame([(None, path, text) for path, text, _ in cases], FILES)
     found = rows_of(scan_licences(files).select("path", "licence"))
