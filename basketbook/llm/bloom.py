@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketbook.functions.columns import or_false
-from basketbook.llm.expressions import spare_name
+from basketbook.functions.columns import or_false, spare_name
 
 # The filter is a table of at most so many 64-bit words, whatever the number of keys.
 _WORDS = 1 << 19

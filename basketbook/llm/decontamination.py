@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketbook.functions.chance import hash_group
-from basketbook.llm.expressions import merged_spans, replace_spans, spare_name, text_digest
+from basketbook.functions.columns import spare_name
+from basketbook.llm.expressions import merged_spans, replace_spans, text_digest
 from basketbook.llm.suffix_automaton import SuffixAutomaton
 from basketbook.llm.words import LETTERS_AND_DIGITS, Words, as_lists, as_struct, over_texts
 from basketbook.operators.joins import lookup_group

@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketbook.functions.columns import or_false
+from basketbook.functions.columns import or_false, spare_name
 from basketbook.llm import prefix_index
 from basketbook.llm.bloom import flag_possible, possibly_among
-from basketbook.llm.expressions import spare_name, text_digest
+from basketbook.llm.expressions import text_digest
 from basketbook.llm.shingles import RelatedSets, Similarity
 from basketbook.llm.words import pieces
 from basketbook.operators.graph import component_roots

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketbook.functions.chance import uniform
-from basketbook.functions.columns import or_zero
-from basketbook.llm.expressions import spare_name
+from basketbook.functions.columns import or_zero, spare_name
 from basketbook.operators.joins import lookup_group
 from basketbook.operators.ordered import along_order, numbered
 from basketbook.sources.workspace import materialize

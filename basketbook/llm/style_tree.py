@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from basketbook.functions.columns import or_zero
-from basketbook.llm.expressions import bind, or_empty, spare_name
+from basketbook.functions.columns import or_zero, spare_name
+from basketbook.llm.expressions import bind, or_empty
 from basketbook.llm.page_outline import OUTLINE, outline
 from basketbook.llm.words import over_texts
 from basketbook.operators.joins import lookup
