@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from enum import IntEnum
+from functools import reduce
 from itertools import chain, groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
@@ -38,6 +39,18 @@ PACK_SHINGLES = 1 << 20
 _PACKS_PER_SHIFT = 8
 _SHIFT = ("family", "pack", "shift")
 _OUTPUT_ROWS = 1 << 16
+# The rest of a family is worth a hub of its own, and so perhaps another pass, only if the last
+# hub reached this share of it and more than a few packs are left.
+_LEAST_HUB_SHARE = 1 / 16
+_FEW_PACKS = 6
+
+
+class _State(IntEnum):
+    """What a family's members need in order to meet: a hub, nothing more, or all its packs."""
+
+    UNTRIED = 0
+    CONNECTED = 1
+    LOOSE = 2
 
 
 class _Role(IntEnum):
@@ -122,9 +135,8 @@ def similar_pairs(
     `similar_groups` avoids.
     """
     join = _Join(documents, similarity, pack_shingles)
-    hopeful = prefix_index.within_reach(join.members.where(F.col("packs") > 1))
-    earlier_packs = _visits(hopeful, lambda pack: pack < F.col("pack"))
-    pairs = join.run([join.family_visits, earlier_packs], _all_links, ["shared", "united"])
+    visits = [_visits(join.callers, _below("packs")), _inner_visits(join.members)]
+    pairs = join.run(join.members, visits, _all_links, ["shared", "united"])
     for end in ("node", "other"):
         ids = join.sets.select(F.col("node").alias(end), F.col("doc_id").alias(f"{end}_id"))
         pairs = lookup(pairs, ids, end)
@@ -150,54 +162,127 @@ def _grouped_texts(documents: DataFrame, similarity: Similarity, pack_shingles:
 def _connecting_links(join: _Join) -> DataFrame:
     """Links that connect all that the full join connects, about one per set and pack visited.
 
-    A family's hub visits all its packs. Two members that reached the hub are connected already,
-    so only the remaining members visit their family's other packs, if their positions allow a link.
+    Sets that reach the same hub are connected without meeting. Each pass makes a family of them,
+    and the next one joins only the sets that may still have a link that was not looked for.
     """
-    divided = join.members.where(F.col("packs") > 1)
-    hubs = _visits(divided.where(F.col("node") == F.col("hub")), role=_Role.HUB)
-    links = materialize(join.run([join.family_visits, hubs], _spanning_links))
-    hopeful = prefix_index.within_reach(divided)
-    strays = materialize(hopeful.join(links.toDF("node", "hub"), ["node", "hub"], "left_anti"))
-    if strays.isEmpty():
-        return links
-    other_packs = _visits(strays, lambda pack: pack != F.col("pack"))
-    hosts = lookup(hopeful, strays.select("family").distinct(), "family", "inner")
-    return links.union(join.run([other_packs], _spanning_links, hosts=hosts))
-
-
-def _visits(
-    nodes: DataFrame,
-    wanted: Callable[[Column], Column] = lambda pack: F.lit(True),
-    role: _Role = _Role.VISITOR,
-) -> DataFrame:
-    pack = F.explode(F.filter(F.sequence(F.lit(0), F.col("packs") - 1), wanted))
+    found = []
+    while True:
+        links, unsettled = _pass_with_hubs(join)
+        found.append(links)
+        if unsettled.isEmpty():
+            return reduce(DataFrame.union, found)
+        join.regroup(_next_families(join, unsettled, links))
+
+
+def _pass_with_hubs(join: _Join) -> tuple[DataFrame, DataFrame]:
+    """The links found while hubs visit all packs of their families, and each unsettled `node`.
+
+    A family is thronged if its callers, sent to all its packs, would outweigh it. They try one
+    pack each instead, where most reach the hub.
+    """
+    state, callers = F.col("state"), materialize(join.callers)
+    thronged = materialize(
+        callers.groupBy("family")
+        .agg(prefix_index.total_volume().alias("calling"))
+        .join(join.families.where(_needs_hub()), "family")
+        .where(F.col("calling") * (F.col("packs") - 1) > F.col("volume"))
+        .select("family")
+    )
+    trying, untried = lookup(callers, thronged, "family", "semi"), join.members.where(_needs_hub())
+    visits = [
+        _visits(untried.where(F.col("node") == F.col("hub")), _below("packs"), _Role.HUB),
+        _visits(trying, prefix_index.own_pack()),
+        _visits(lookup(callers, thronged, "family", "anti"), _below("packs")),
+        _inner_visits(join.members.where(state == _State.LOOSE.value)),
+    ]
+    called = callers.select("family", F.lit(True).alias("called")).distinct()
+    hosts = lookup(join.members, called, "family").where(
+        (state != _State.CONNECTED.value) | F.col("called")
+    )
+    links = materialize(join.run(hosts, visits, _spanning_links))
+
+    hopeful = prefix_index.within_reach(untried)
+    strays = hopeful.join(links.toDF("node", "hub"), ["node", "hub"], "anti")
+    unsettled = (
+        lookup(hopeful, strays.select("family").distinct(), "family", "semi"),
+        lookup(untried, thronged, "family", "semi"),
+        trying,
+    )
+    return links, materialize(reduce(DataFrame.union, (own.select("node") for own in unsettled)))
+
+
+def _next_families(join: _Join, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `node` with a `family` and its `state`: its largest hub's, or the rest of its own."""
+    hubs = join.families.where(_needs_hub()).select(F.col("hub").alias("other"), "volume")
+    largest = F.max(F.struct("volume", "other"))["other"].alias("hub")
+    reached = lookup(links, hubs, "other", "inner").groupBy("node").agg(largest)
+    members = join.members.select("node", "family", "state", "packs").join(nodes, "node", "semi")
+    members = materialize(members.join(reached, "node", "left"))
+    shares = members.groupBy("family").agg((F.count("hub") / F.count("*")).alias("share"))
+    share = F.col("share")
+    worthwhile = (share >= _LEAST_HUB_SHARE) & (F.col("packs") * (1 - share) > _FEW_PACKS)
+    state = (
+        F.when(F.isnotnull("hub"), _State.CONNECTED.value)
+        .when(_needs_hub() & ~worthwhile, _State.LOOSE.value)
+        .otherwise(F.col("state"))
+    )
+    # Nodes, which name the first families, are never negative.
+    family = F.coalesce(F.bitwise_not("hub"), "family")
+    return lookup(members, shares, "family").select(
+        "node", family.alias("family"), state.alias("state")
+    )
+
+
+def _needs_hub() -> Column:
+    return (F.col("packs") > 1) & (F.col("state") == _State.UNTRIED.value)
+
+
+def _below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _visits(nodes: DataFrame, pack: Column, role: _Role = _Role.VISITOR) -> DataFrame:
     return nodes.select("family", pack.alias("pack"), F.lit(role.value).alias("role"), "node")
 
 
+def _inner_visits(members: DataFrame) -> DataFrame:
+    """Members visit their family's earlier packs, if their positions allow a link there."""
+    hopeful = prefix_index.within_reach(members.where(F.col("packs") > 1))
+    return _visits(hopeful.where(F.col("pack") > 0), _below("pack"))
+
+
 class _Join:
-    """The index of a table of documents, and the comparison of sets in their packs."""
+    """The index of a table of documents, and the comparison of sets in their packs.
+
+    Sets are `members` of one of the `families`, and `callers` of others where they may have links.
+    """
 
     def __init__(self, documents: DataFrame, similarity: Similarity, pack_shingles: int) -> None:
         self._documents, self._similarity = documents.select("doc_id", "text"), similarity
-        self._shift_volume = _PACKS_PER_SHIFT * pack_shingles
+        self._pack_shingles, self._shift_volume = pack_shingles, _PACKS_PER_SHIFT * pack_shingles
         sets = prefix_index.distinct_sets(self._documents, similarity)
-        placed = prefix_index.placed_sets(sets, similarity)
-        families = prefix_index.families_of(placed, pack_shingles)
         self.sets = sets.drop("prefix")
-        self.members = materialize(prefix_index.family_members(placed, families, similarity))
-        self.family_visits = _visits(prefix_index.family_visits(placed, families, similarity))
+        self._placed = prefix_index.placed_sets(sets, similarity)
+        self._arrange(self._placed.withColumn("state", F.lit(_State.UNTRIED.value)))
+
+    def regroup(self, nodes: DataFrame) -> None:
+        """Go on with these sets alone, each `node` in the given `family` of the given `state`."""
+        self._arrange(materialize(self._placed.drop("family").join(nodes, "node")))
+
+    def _arrange(self, placed: DataFrame) -> None:
+        self.families = families = prefix_index.families_of(placed, self._pack_shingles)
+        self.members = materialize(prefix_index.family_members(placed, families, self._similarity))
+        self.callers = prefix_index.family_visits(placed, families, self._similarity)
 
     def run(
         self,
+        hosts: DataFrame,
         visits: list[DataFrame],
         report: Callable[[np.ndarray, Iterable[_Answer]], Iterator[tuple]],
         measures: Iterable[str] = (),
-        hosts: DataFrame | None = None,
     ) -> DataFrame:
-        """Bring the texts to the packs of `hosts`, or of all members, and `report` their links."""
-        seats = (self.members if hosts is None else hosts).select(
-            "family", "pack", F.lit(_Role.RESIDENT.value).alias("role"), "node"
-        )
+        """Bring the texts to the packs of `hosts`, and `report` their links."""
+        seats = _visits(hosts, F.col("pack"), _Role.RESIDENT)
         for more in visits:
             seats = seats.union(more)
         seats = lookup(seats, self.sets.select("node", "doc_id", "digest", "size"), "node")
@@ -222,20 +307,17 @@ class _Join:
 
 
 def _in_shifts(seats: DataFrame, volume: int) -> DataFrame:
-    """Deal each pack's visitors into a `shift`. Residents attend all shifts, a hub the first."""
-    pack, role = ["family", "pack"], F.col("role")
+    """Deal each pack's visitors into a `shift`. Residents and hubs attend all shifts."""
+    pack, visiting = ["family", "pack"], F.col("role") == _Role.VISITOR.value
     crowded = (
-        seats.where(role == _Role.VISITOR.value)
+        seats.where(visiting)
         .groupBy(*pack)
         .agg(F.ceil(prefix_index.total_volume() / volume).alias("shifts"))
         .where(F.col("shifts") > 1)
     )
     shifts = F.coalesce("shifts", F.lit(1))
-    attended = (
-        F.when(role == _Role.RESIDENT.value, F.sequence(F.lit(0), shifts - 1))
-        .when(role == _Role.HUB.value, F.array(F.lit(0)))
-        .otherwise(F.array(F.pmod(F.xxhash64("node", *pack), shifts)))
-    )
+    dealt = F.array(F.pmod(F.xxhash64("node", *pack), shifts))
+    attended = F.when(visiting, dealt).otherwise(F.sequence(F.lit(0), shifts - 1))
     return lookup_group(seats, crowded, pack).withColumn("shift", F.explode(attended))
 
 
@@ -297,7 +379,8 @@ def _spanning_links(nodes: np.ndarray, answers: Iterable[_Answer]) -> Iterator[t
         if seat.role == _Role.HUB:
             hub, beside_hub = seat.node, linked[0]
         elif seat.role == _Role.VISITOR:
-            yield seat.node, nodes[group[linked[0]]]
+            own = group[linked[0]]
+            yield seat.node, hub if hub is not None and own == group[beside_hub] else nodes[own]
     roots = nodes[group]
     if hub is not None:
         roots[group == group[beside_hub]] = hub

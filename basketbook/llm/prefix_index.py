@@ -98,9 +98,9 @@ def total_volume() -> Column:
 
 
 def families_of(placed: DataFrame, pack_shingles: int) -> DataFrame:
-    """Each `family` with its `volume`, number of `packs` and most typical set, the `hub`."""
+    """Each `family` with its `state`, `volume`, number of `packs` and typical set, the `hub`."""
     return materialize(
-        placed.groupBy("family")
+        placed.groupBy("family", "state")
         .agg(
             total_volume().alias("volume"),
             F.max_by("node", F.size("entries") / (F.col("size") + _LEAST_VOLUME)).alias("hub"),
@@ -113,7 +113,12 @@ def family_members(placed: DataFrame, families: DataFrame, similarity: Similarit
     """Each `node` with its `size`, `reach` and `pack`, and the columns of its family."""
     reach = _reach(F.array_min("entries.position"), similarity).alias("reach")
     members = lookup(placed.select("node", "family", "size", reach), families, "family", "inner")
-    return members.withColumn("pack", F.pmod(F.xxhash64("node"), "packs"))
+    return members.withColumn("pack", own_pack())
+
+
+def own_pack() -> Column:
+    """The one of a family's `packs` to which a `node` is dealt."""
+    return F.pmod(F.xxhash64("node"), "packs")
 
 
 def within_reach(members: DataFrame) -> DataFrame:
@@ -148,7 +153,7 @@ def family_visits(placed: DataFrame, families: DataFrame, similarity: Similarity
         .groupBy("node", "size", "family", "packs")
         .agg(F.count("*").alias("shared"), F.bool_or(_in_reach()).alias("in_reach"))
         .where(F.col("in_reach") & (F.col("shared") >= _witnesses(F.col("size"), similarity)))
-        .select("node", "family", "packs")
+        .select("node", "size", "family", "packs")
     )
 
 

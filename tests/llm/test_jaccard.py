@@ -78,17 +78,23 @@ def test_pairs_match_brute_force(spark, similarity):
     assert_same_rows(rows_of(found), links)
 
 
-def test_visitors_of_a_crowded_pack_are_split_and_no_link_is_lost_or_doubled(spark):
-    text, similarity, seatings = prose(0, 300), Similarity(), []
-    rows = [(number, f"{text} {number}") for number in range(120)]
-    deal = jaccard._in_shifts
+@pytest.fixture
+def seatings():
+    """For each pass of a join, a row for every time that a text is sent to a task."""
+    deal, noted = jaccard._in_shifts, []
 
     def noting(seats, volume):
-        seatings.append(deal(seats, volume))
-        return seatings[-1]
+        noted.append(deal(seats, volume))
+        return noted[-1]
 
     with mock.patch.object(jaccard, "_in_shifts", noting):
-        found = jaccard.similar_pairs(spark.createDataFrame(rows, DOCUMENTS), similarity, 1_000)
+        yield noted
+
+
+def test_visitors_of_a_crowded_pack_are_split_and_no_link_is_lost_or_doubled(spark, seatings):
+    text, similarity = prose(0, 300), Similarity()
+    rows = [(number, f"{text} {number}") for number in range(120)]
+    found = jaccard.similar_pairs(spark.createDataFrame(rows, DOCUMENTS), similarity, 1_000)
     assert_same_rows(rows_of(found), brute_force(rows, similarity)[1])
     tasks = seatings[0].groupBy("family", "pack", "shift").count()
     assert max(task["count"] for task in tasks.collect()) < len(rows) / 2
@@ -114,6 +120,26 @@ def test_large_group_of_near_copies_needs_about_one_link_per_text(spark):
     assert roots.call_args.args[0].count() < 1_600
 
 
+def with_own_words(places, mark):
+    return " ".join(f"{mark}x{place}" if place in places else f"w{place}" for place in range(200))
+
+
+def test_copies_without_an_original_are_sent_to_few_tasks_each(spark, seatings):
+    chance = random.Random(0)
+    rows = [(n, with_own_words(chance.sample(range(200), 2), n)) for n in range(3_000)]
+    groups = jaccard.similar_groups(spark.createDataFrame(rows, DOCUMENTS), pack_shingles=3_000)
+    assert rows_of(groups.groupBy("component_id").count()) == [(0, 3_000)]
+    assert sum(seats.count() for seats in seatings) < 3 * len(rows)
+
+
+def test_copies_of_unlinked_versions_are_sent_to_few_tasks_each(spark, seatings):
+    versions = [with_own_words(range(20, 200, 30), version) for version in range(3)]
+    rows = [(number, f"{versions[number % 3]} {number}") for number in range(900)]
+    groups = jaccard.similar_groups(spark.createDataFrame(rows, DOCUMENTS), pack_shingles=5_000)
+    assert sorted(rows_of(groups.groupBy("component_id").count())) == [(n, 300) for n in range(3)]
+    assert sum(seats.count() for seats in seatings) < 3 * len(rows)
+
+
 def test_texts_that_share_a_passage_without_linking_stay_in_their_packs(spark):
     passage = " ".join(f"w{number}" for number in range(204))
     # 200 shingles are common, so two texts link if they add at most 50 words together.
