@@ -1,6 +1,6 @@
 """Recommendations from a few tastes that explain who has bought what.
 
-Spark's alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008) gives each
+Alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008) gives each
 user and product a short vector of tastes. The unbought products whose tastes best fit a user's
 win; popularity breaks ties, which also orders the products that nobody has bought.
 """
@@ -9,24 +9,21 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketbook.business import Business
 from basketbook.functions.columns import known
+from basketbook.models.tastes import product_tastes, user_tastes
 from basketbook.operators.baskets import order_items
 from basketbook.operators.joins import lookup
 from basketbook.operators.ordered import numbered
 from basketbook.sources.workspace import materialize
 
-_TASTES = 10
-_CONFIDENCE = 2.0
-_RIDGE = 0.4
 # The last digits of a fit depend on the order in which tasks finish.
 _FIT_DIGITS = 4
 
@@ -59,76 +56,51 @@ def recommend(
 ) -> DataFrame:
     """Each `user_id` of the distinct `purchases` with a `product_id` for each `list_rank`.
 
-    Every product is considered for every user. A task scores `block` users against as many
-    products, and passes on only each user's best. The size of the blocks changes no list.
+    Every product is considered for every user. A task holds the fits of `block` users to as many
+    products at a time, or of fewer users to more products, and passes on only each user's best.
     """
     buyers = products.join(purchases.groupBy("product_id").count(), "product_id", "left")
     by_popularity = [F.desc_nulls_last("count"), F.asc("product_id")]
     items = materialize(numbered(buyers, "item", by_popularity).drop("count"))
-    users = purchases.select("user_id").distinct()
-    users = materialize(numbered(users, "user", [F.asc("user_id")]))
-    bought = lookup(lookup(purchases, items, "product_id"), users, "user_id").select("user", "item")
-    bought = materialize(bought)
-    user_blocks, item_blocks = (math.ceil(side.count() / block) for side in (users, items))
+    # A history is no longer than the catalogue, however many orders an account has.
+    histories = materialize(
+        lookup(purchases, items, "product_id")
+        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("item")).alias("owned"))
+    )
+    user_blocks = math.ceil(histories.count() / block)
     if not user_blocks:
         return purchases.withColumn("list_rank", F.lit(1))
 
-    model = ALS(
-        rank=_TASTES,
-        implicitPrefs=True,
-        alpha=_CONFIDENCE,
-        regParam=_RIDGE,
-        numUserBlocks=math.isqrt(user_blocks),
-        numItemBlocks=math.isqrt(user_blocks),
-        seed=0,
-    ).fit(bought.withColumn("rating", F.lit(1.0)))
-
-    def block_of(number: str) -> Column:
-        return F.floor((F.col(number) - 1) / block).cast("int")
-
-    def in_blocks(side: DataFrame, own: str, factors: DataFrame, other: str, n: int) -> DataFrame:
-        """One side's rows with their tastes, once for each of the `n` blocks of the other."""
-        return (
-            side.join(factors.toDF(own, "tastes"), own, "left")
-            .withColumn("tastes", F.coalesce("tastes", F.array_repeat(F.lit(0.0), _TASTES)))
-            .withColumn(f"{own}_block", block_of(own))
-            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-        )
-
-    owned = bought.groupBy("user", block_of("item").alias("item_block")).agg(
-        F.collect_list("item").alias("owned")
-    )
-    readers = in_blocks(users, "user", model.userFactors, "item", item_blocks)
-    offers = in_blocks(items, "item", model.itemFactors, "user", user_blocks)
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("fit"), "item")
-    return (
-        readers.join(owned, ["user", "item_block"], "left")
-        .groupBy("user_block", "item_block")
-        .cogroup(offers.groupBy("user_block", "item_block"))
-        .applyInArrow(_block_scorer(length), "product_id long, item long, user_id long, fit double")
-        .select("user_id", "product_id", F.row_number().over(best_first).alias("list_rank"))
-        .where(F.col("list_rank") <= length)
-    )
+    tastes = product_tastes(histories, items.count(), math.isqrt(user_blocks))
+    scorer = _block_scorer(tastes, length, block)
+    best = histories.mapInArrow(scorer, "user_id long, item long, list_rank int")
+    return lookup(best, items, "item").select("user_id", "product_id", "list_rank")
 
 
-def _block_scorer(length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """What picks, for a block of users, the `length` best unbought of a block of products."""
+def _block_scorer(
+    tastes: np.ndarray, length: int, block: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What picks, for each history, the `length` best unbought of products with these tastes."""
+    tastes_of = user_tastes(tastes)
+    at_once = max(min(block, block * block // max(len(tastes), 1)), 1)
 
     # Nested, so that it is shipped by value and workers need not import this package.
-    def best_in_block(readers: pa.Table, offers: pa.Table) -> pa.Table:
-        offers = offers.sort_by("item")
-        numbers, owned = offers["item"].to_numpy(), readers["owned"].combine_chunks()
-        theirs, its = (
-            side["tastes"].combine_chunks().flatten().to_numpy().reshape(-1, _TASTES)
-            for side in (readers, offers)
-        )
-        fits = (theirs @ its.T).round(_FIT_DIGITS)
-        fits[owned.value_parent_indices(), owned.flatten().to_numpy() - numbers[0]] = -np.inf
-        best = np.argsort(-fits, axis=1, kind="stable")[:, :length]
-        reader, place = np.nonzero(np.isfinite(np.take_along_axis(fits, best, axis=1)))
-        offer = best[reader, place]
-        chosen = offers.select(["product_id", "item"]).take(offer)
-        chosen = chosen.append_column("user_id", readers["user_id"].take(reader))
-        return chosen.append_column("fit", pa.array(fits[reader, offer]))
-
-    return best_in_block
+    def best_unbought(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, at_once):
+                readers = batch.slice(start, at_once)
+                owned, everyone = readers["owned"], np.arange(readers.num_rows)
+                fits = tastes_of(readers) @ tastes.T
+                fits.round(_FIT_DIGITS, out=fits)
+                fits[owned.value_parent_indices(), owned.flatten().to_numpy() - 1] = -np.inf
+                for rank in range(1, min(length, len(tastes)) + 1):
+                    # Of equal fits this takes the first, which is the most popular product.
+                    best = fits.argmax(axis=1)
+                    ranks = np.full(len(best), rank, np.int32)
+                    chosen = {"user_id": readers["user_id"], "item": best + 1, "list_rank": ranks}
+                    yield pa.record_batch(chosen).filter(np.isfinite(fits[everyone, best]))
+                    fits[everyone, best] = -np.inf
+
+    return best_unbought
