@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,10 @@ from basketbook.operators.baskets import order_items
 from basketbook.operators.joins import lookup_group
 from basketbook.sources.workspace import materialize
 
-# Arrow batches counted together. More merge more counts before the shuffle, but take more memory.
-_BATCHES_PER_BLOCK = 50
+# Items counted together. More merge more counts before the shuffle, but take more memory.
+_ITEMS_PER_BLOCK = 1 << 18
+# Pairs of a block that are formed and counted in one step.
+_PAIRS_PER_STEP = 1 << 16
 
 
 def product_sets(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -95,37 +96,61 @@ def _pair_counts(branches: DataFrame, min_orders: int) -> DataFrame:
     """How often two of the sorted `items` occur together under the same `stem`.
 
     These counts are the sparse matrix product XᵀX, where X marks the items of each row. A task
-    multiplies a block of rows, one product's stripe of the result at a time, and passes on only
-    the non-zero sums. No basket's pairs become rows, and a best seller makes no task larger.
+    multiplies a block of rows, one stripe of the result at a time, and passes on only the non-zero
+    sums. Blocks are measured in items and stripes in pairs, so neither long baskets nor a best
+    seller make a task need more memory.
     """
 
-    # Nested, so that it is shipped by value and workers need not import this package.
+    # Nested, so that they are shipped by value and workers need not import this package.
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        pieces, room = [], _ITEMS_PER_BLOCK
+        for batch in batches:
+            while batch.num_rows:
+                ends = np.cumsum(batch["items"].value_lengths().to_numpy())
+                last = min(np.searchsorted(ends, room), batch.num_rows - 1)
+                pieces.append(batch.slice(0, last + 1))
+                batch, room = batch.slice(last + 1), room - ends[last]
+                if room <= 0:
+                    yield pa.Table.from_batches(pieces)
+                    pieces, room = [], _ITEMS_PER_BLOCK
+        if pieces:
+            yield pa.Table.from_batches(pieces)
+
+    def stripes(block: pa.Table) -> Iterator[pa.RecordBatch]:
+        stems = block["stem"].combine_chunks().dictionary_encode()
+        rows = block["items"].combine_chunks()
+        items = rows.flatten().to_numpy()
+        sizes = rows.value_lengths().to_numpy()
+        stem_of = np.repeat(stems.indices.to_numpy(), sizes)
+        followers = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(items)) - 1
+        order = np.lexsort((items, stem_of))
+        # X has a column for each stem and item; `heads` has a place where each occurs.
+        is_head = np.ones(len(items), bool)
+        is_head[1:] = (np.diff(items[order]) != 0) | (np.diff(stem_of[order]) != 0)
+        heads, column = order[is_head], np.empty_like(order)
+        column[order] = np.cumsum(is_head) - 1
+        steps = np.cumsum(followers[order]) // _PAIRS_PER_STEP
+        for places in np.split(order, np.flatnonzero(np.diff(steps)) + 1):
+            spans = followers[places]
+            if not spans.any():
+                continue
+            shifts = np.repeat(places + 1 - (np.cumsum(spans) - spans), spans)
+            later = column[shifts + np.arange(len(shifts))]
+            cells = np.repeat(column[places], spans) * len(heads) + later
+            cells, counts = np.unique(cells, return_counts=True)
+            first, second = heads[cells // len(heads)], heads[cells % len(heads)]
+            yield pa.record_batch(
+                {
+                    "stem": stems.dictionary.take(stem_of[first]),
+                    "product_a": items[first],
+                    "product_b": items[second],
+                    "orders": counts,
+                }
+            )
+
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while block := list(islice(batches, _BATCHES_PER_BLOCK)):
-            table = pa.Table.from_batches(block)
-            stems = table["stem"].combine_chunks().dictionary_encode()
-            rows = table["items"].combine_chunks()
-            items = rows.flatten().to_numpy()
-            sizes = rows.value_lengths().to_numpy()
-            stem_of = np.repeat(stems.indices.to_numpy(), sizes)
-            followers = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(items)) - 1
-            order = np.lexsort((items, stem_of))
-            is_next_stripe = (np.diff(items[order]) != 0) | (np.diff(stem_of[order]) != 0)
-            for places in np.split(order, np.flatnonzero(is_next_stripe) + 1):
-                spans = followers[places]
-                if not spans.any():
-                    continue
-                shifts = np.repeat(places + 1 - (np.cumsum(spans) - spans), spans)
-                later_items = items[shifts + np.arange(len(shifts))]
-                partners, counts = np.unique(later_items, return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "stem": pa.repeat(stems.dictionary[stem_of[places[0]]], len(partners)),
-                        "product_a": np.full_like(partners, items[places[0]]),
-                        "product_b": partners,
-                        "orders": counts,
-                    }
-                )
+        for block in blocks(batches):
+            yield from stripes(block)
 
     schema = "stem string, product_a bigint, product_b bigint, orders bigint"
     return (
