@@ -10,6 +10,7 @@ from basketbook.functions.clock import day
 from basketbook.operators import audience
 from basketbook.operators.payments import flag_paid, with_activity
 from basketbook.policy import TaxPolicy
+from basketbook.session import small_tasks
 from basketbook.sources.stored import open_table, publish
 
 
@@ -39,7 +40,8 @@ def action_ledger(spark: SparkSession, source: str, target: str | None = None) -
     """Each user action with its order's value, its payment status and a new-user flag."""
     business = Business(spark, source)
     ledger = audience.action_ledger(business.book, business.user_actions)
-    return publish(ledger, target, "action_ledger", "date")
+    with small_tasks(spark, max(business.orders.count(), business.user_actions.count())):
+        return publish(ledger, target, "action_ledger", "date")
 
 
 def user_action_sequence(spark: SparkSession, source: str) -> DataFrame:

@@ -1,9 +1,14 @@
-"""Starting a session, and running independent Spark actions side by side."""
+"""Starting a session, sizing its tasks, and running independent Spark actions side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import math
+import re
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,12 +35,62 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROWS_PER_PARTITION = 500_000
+_BYTES_PER_TASK = 16 << 20
+_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
+# For each session, the `small_tasks` blocks that are open and its settings before the first.
+_open_blocks: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str | None]] = {}
+_settings_lock = threading.Lock()
+
 
 def start_session(name: str = "basketbook") -> SparkSession:
     """A session suited to the jobs. Master, memory and partitions come from `spark-submit`."""
     return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, work on about `rows` narrow rows takes more tasks instead of larger ones.
+
+    Spark sizes tasks by compressed bytes, and makes no more than the session has partitions. Ids
+    and dates take some 25 times those bytes in the hash tables and sorts of a task. Finer settings
+    of the session are kept, and all are restored when its last open block ends.
+    """
+    conf = spark.conf
+    with _settings_lock:
+        before = {name: conf.get(name, None) for name in (_PARTITIONS, *_TASK_SIZES)}
+        partitions = int(before[_PARTITIONS] or conf.get("spark.sql.shuffle.partitions"))
+        sizes = {name: min(_in_bytes(conf.get(name)), _BYTES_PER_TASK) for name in _TASK_SIZES}
+        sizes[_PARTITIONS] = max(partitions, math.ceil(rows / _ROWS_PER_PARTITION))
+        for name, size in sizes.items():
+            conf.set(name, size)
+        _own_settings.setdefault(spark, before)
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                for name, value in _own_settings.pop(spark).items():
+                    if value is None:
+                        conf.unset(name)
+                    else:
+                        conf.set(name, value)
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * ["", *"kmgtp"].index(unit)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
