@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from basketbook.session import small_tasks
 from basketbook.sources.load_names import numbered_load
 from basketbook.sources.tables import SourceTables
 from basketbook.sources.workspace import scratch_scope, target_folder
@@ -49,9 +50,11 @@ class StreamJob:
         self._pace = pace
         self._writers: dict[str, DataStreamWriter] = {}
         self._appended: dict[str, DataFrame] = {}
+        self._streamed: set[str] = set()
 
     def stream(self, table: str) -> DataFrame:
         """A source table as a stream."""
+        self._streamed.add(table)
         if self._pace.files_per_batch is None:
             return self._tables.stream(table, maxBytesPerTrigger=self._pace.bytes_per_batch)
         return self._tables.stream(table, maxFilesPerTrigger=self._pace.files_per_batch)
@@ -69,11 +72,18 @@ class StreamJob:
     def apply(self, rows: DataFrame, apply_load: Callable[[DataFrame, str], None]) -> None:
         """Hand each batch of new or updated rows to `apply_load`, with the name of that load.
 
-        After a stop the last load may be offered again, under the same name.
+        After a stop the last load may be offered again, under the same name. Tasks are sized for
+        all rows that have arrived so far, since one load may bring or reach back to all of them.
         """
+        arrived = sum(self._tables.read(table).count() for table in self._streamed)
 
         def handle(batch: DataFrame, number: int) -> None:
-            with scratch_scope():
+            # A batch comes in a session of its own, while stored tables are read in the job's.
+            with (
+                scratch_scope(),
+                small_tasks(batch.sparkSession, arrived),
+                small_tasks(self.spark, arrived),
+            ):
                 apply_load(batch, numbered_load(number))
 
         self._writers["loads"] = rows.writeStream.outputMode("update").foreachBatch(handle)

@@ -6,6 +6,7 @@ import pytest
 
 from basketbook import session
 from basketbook.plans import facts
+from basketbook.streaming import economics
 from tests.small_shop import event, small_shop
 from tests.support import settings, write_tables
 from tests.test_plans import written_plans
@@ -32,6 +33,10 @@ def test_ledger_takes_more_partitions_for_a_long_log(spark, long_log_source):
     assert partitions_by_order(spark, facts.action_ledger, long_log_source) == {"2"}
 
 
+def test_bonus_stream_takes_more_partitions_for_a_long_log(spark, long_log_source):
+    assert partitions_by_order(spark, economics.stream_courier_bonus, long_log_source) == {"2"}
+
+
 def test_finer_settings_are_kept_and_all_are_restored(spark):
     def current():
         return [spark.conf.get(name, None) for name in (PARTITIONS, SHUFFLE_BYTES, FILE_BYTES)]
