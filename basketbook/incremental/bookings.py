@@ -24,7 +24,8 @@ class Bookings:
         self, touched: TouchedOrders, orders: DataFrame, products: DataFrame, load: str
     ) -> DataFrame:
         """The `order_values` and `date` of what a load paid (`sign` 1) or took back (`sign` -1)."""
-        payments, change = touched.payments(), F.col("is_paid") - F.col("was_paid")
+        # Both sides of these joins grow with the load, so neither may be broadcast.
+        payments, change = touched.payments().hint("merge"), F.col("is_paid") - F.col("was_paid")
         paid = payments.where(change > 0).select("order_id", "date")
         values = order_values(orders.where(touched.near_order_ids), products)
         self._log.append(values.join(paid, "order_id"), load)

@@ -4,6 +4,9 @@ An order is paid while exactly one of its user actions has arrived, so a load ca
 take back one of any age. The journal is only appended to. For a load it returns the earlier
 events of just the orders named in it, which is enough to tell what each contributed before the
 load and contributes after it.
+
+Joins on a load's orders are sort-merge joins. Sorted ids take so little room in the journal's files
+that Spark would otherwise take millions of orders for a small table, and broadcast them.
 """
 
 from __future__ import annotations
@@ -73,7 +76,7 @@ class TouchedOrders:
         counted_before = F.when(F.col("is_new"), 0).otherwise(F.col("was_paid"))
         change = F.col("copies") * (F.col("is_paid") - counted_before)
         return (
-            lookup(deliveries, self.payments().drop("date"), "order_id", "inner")
+            lookup(deliveries, self.payments().drop("date").hint("merge"), "order_id", "inner")
             .select("courier_id", day("time").alias("date"), "time", change.alias("deliveries"))
             .where(F.col("deliveries") != 0)
             .withColumn("week", week_start("date"))
@@ -93,7 +96,7 @@ class OrderJournal:
         nearby = near_ids(arrived, "order_id")
         touched = arrived.withColumn("is_new", F.lit(True))
         if (earlier := self._log.before(load)) is not None:
-            named = arrived.select("order_id").distinct()
+            named = arrived.select("order_id").distinct().hint("merge")
             past = lookup(earlier.where(nearby), named, "order_id", "left_semi")
             touched = touched.unionByName(past.withColumn("is_new", F.lit(False)))
         return TouchedOrders(touched, nearby)

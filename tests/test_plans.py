@@ -18,6 +18,7 @@ from basketbook.plans import (
     products,
     quality,
     steps,
+    upkeep,
 )
 from basketbook.plans.audience import rolling_unit_economics
 from tests.support import assert_matches_sql, settings
@@ -70,6 +71,11 @@ def test_weekday_report_reads_only_the_orders_of_its_period(spark, sample_source
     assert scans and all(re.search(r"PushedFilters: .*LessThanOrEqual\(order_id", s) for s in scans)
 
 
+def test_loads_broadcast_the_catalogue_but_never_their_orders(spark, small_source):
+    plans = written_plans(spark, upkeep.incremental_revenue_refresh, small_source)
+    assert set(re.findall(r"BroadcastHashJoin \[~?(\w+)", plans)) == {"product_id"}
+
+
 def test_baskets_are_priced_and_taxed_before_any_shuffle(spark, sample_source):
     with settings(spark, SMALL_CATALOGUE):
         days = costs.daily_sales(Business(spark, sample_source).taxed_book)
