Stop rereading each load's rows in incremental_revenue_refresh

Symptom: Every monthly load scanned the whole user log four times and searched the journal twice, so the cost grew with months times rows.
Evidence: Six loads over 2.6M log rows made 24 full scans of the log, 63M of the 89M rows read, because a filter on loaded_at skips no Parquet data.
Fix: Copy the unapplied rows once into scratch folders by cut, and store each load's payment changes once for both bookings and reversals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 984 -> 772 s, shuffle 2.24 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 3.01 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 352 -> 268 MB; at 6 GB of input CPU 5290 -> 4735 s, shuffle 36.85 -> 32.95 GB, spill 0.99 -> 0.00 GB, read 53.72 -> 27.32 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 839 -> 906 MB; with hot keys, at 1 GB of input CPU 1063 -> 768 s, shuffle 2.24 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 3.00 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 352 -> 268 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketbook.incremental.journal import TouchedOrders
 from basketbook.operators.baskets import order_values
 from basketbook.sources.append_log import AppendLog
+from basketbook.sources.workspace import materialize_by
 
 
 class Bookings:
@@ -24,8 +25,15 @@ class Bookings:
         self, touched: TouchedOrders, orders: DataFrame, products: DataFrame, load: str
     ) -> DataFrame:
         """The `order_values` and `date` of what a load paid (`sign` 1) or took back (`sign` -1)."""
+        change = F.col("change")
+        payments = touched.payments().select(
+            "order_id", "date", (F.col("is_paid") - F.col("was_paid")).alias("change")
+        )
+        if self._log.before(load) is not None:
+            # Bookings and reversals each read their own part of one search of the journal.
+            payments = materialize_by(payments.where(change != 0), "change")
         # Both sides of these joins grow with the load, so neither may be broadcast.
-        payments, change = touched.payments().hint("merge"), F.col("is_paid") - F.col("was_paid")
+        payments = payments.hint("merge")
         paid = payments.where(change > 0).select("order_id", "date")
         values = order_values(orders.where(touched.near_order_ids), products)
         self._log.append(values.join(paid, "order_id"), load)

@@ -17,7 +17,7 @@ from basketbook.policy import REPORTING_WEEKS, DateRange
 from basketbook.sources.load_names import TimedLoads, load_end
 from basketbook.sources.stored import LOAD_COLUMN, open_table
 from basketbook.sources.tables import SourceTables
-from basketbook.sources.workspace import target_folder
+from basketbook.sources.workspace import scratch_scope, target_folder
 
 
 def incremental_revenue_refresh(
@@ -33,10 +33,13 @@ def incremental_revenue_refresh(
     revenue = DailyRevenue(tables, folder, log_changes=True)
     loads = TimedLoads(tables.user_actions, f"{folder}/cuts")
     month_ends = loads.uncut().groupBy(month_start(day("loaded_at"))).agg(F.max("loaded_at"))
-    for _, end in sorted(month_ends.collect()):
-        loads.cut(end)
-    for load in loads.after(revenue.last_load):
-        revenue.apply(loads.rows(load, after=revenue.last_load), load)
+    ends = [end for _, end in sorted(month_ends.collect())]
+    with loads.backlog(after=revenue.last_load, new_cuts=ends):
+        for end in ends:
+            loads.cut(end)
+        for load in loads.after(revenue.last_load):
+            with scratch_scope():
+                revenue.apply(loads.rows(load, after=revenue.last_load), load)
     return (
         revenue.changes()
         .groupBy(month_start(day(load_end(LOAD_COLUMN))).alias("load_month"), "date")

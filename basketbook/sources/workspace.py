@@ -53,6 +53,15 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(f"{scratch.location}/rows")
 
 
+def materialize_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Like `materialize`, in folders by `columns`, so that a filter on them reads no other rows."""
+    spark = rows.sparkSession
+    scratch = ScratchFolder(spark, shared_folder(spark))
+    _scoped_folders.get([]).append(scratch)
+    rows.write.parquet(f"{scratch.location}/rows", partitionBy=list(columns))
+    return spark.read.schema(rows.schema).parquet(f"{scratch.location}/rows")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made within the block at its end, instead of when Spark ends."""

@@ -10,6 +10,7 @@ from basketbook import TaxPolicy
 from basketbook.incremental.journal import OrderJournal
 from basketbook.incremental.user_dates import UserDates
 from basketbook.plans import dashboard, facts, finance, loads, prices, quality, upkeep
+from basketbook.sources.load_names import TimedLoads
 from basketbook.sources.stored import StoredTable
 from basketbook.sources.tables import SourceTables
 from tests.odd_shop import odd_shop
@@ -143,6 +144,28 @@ def test_month_that_had_arrived_in_part_is_completed(spark, small_source, tmp_pa
     assert_matches_sql(job(spark, small_source, target), job, small_source)
 
 
+def test_backlog_serves_each_load_the_rows_of_the_log_from_its_own_files(spark, tmp_path, target):
+    # Made-up rows: copies and nulls at and between the cuts, and some that land after their cut.
+    blank = event(None, None, None, None, "08-31 10:00")
+    august = [event(1, 1, "create_order", "08-01 10:00"), blank, blank]
+    september = [event(2, None, "", "09-01 00:00"), *[event(1, 1, None, None, "09-30 10:00")] * 2]
+    october = [event(3, 2, "create_order", "10-05 10:00")]
+    source = write_tables(tmp_path / "source", {"user_actions": august})
+    first = TimedLoads(SourceTables(spark, source).user_actions, target).cut(blank[-1])
+    write_part(source, "user_actions", [blank, *september, *october], 1)
+
+    timed = TimedLoads(SourceTables(spark, source).user_actions, target)
+    ends = [september[-1][-1], october[-1][-1]]
+    with timed.backlog(after=None, new_cuts=ends):
+        second, third = map(timed.cut, ends)
+        assert_same_rows(rows_of(timed.rows(first)), august)
+    with timed.backlog(after=first, new_cuts=[]):
+        assert_same_rows(rows_of(timed.rows(second, after=first)), [blank, *september])
+        assert_same_rows(rows_of(timed.rows(third, after=second)), october)
+        assert not any(source in path for path in timed.rows(third, after=second).inputFiles())
+    assert_same_rows(rows_of(timed.rows(third)), [*august, blank, *september, *october])
+
+
 def test_user_dates_follow_a_growing_log(spark, tmp_path, target):
     tables = odd_shop()
     for month in (8, 9, 10, 12):

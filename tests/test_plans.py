@@ -76,6 +76,13 @@ def test_loads_broadcast_the_catalogue_but_never_their_orders(spark, small_sourc
     assert set(re.findall(r"BroadcastHashJoin \[~?(\w+)", plans)) == {"product_id"}
 
 
+def test_loads_share_one_copy_of_the_log_and_search_the_journal_once_each(spark, small_source):
+    plans = written_plans(spark, upkeep.incremental_revenue_refresh, small_source)
+    assert len(scans_of("user_actions", plans)) == 1
+    # The shop has two monthly loads.
+    assert len(re.findall(r"keys=\[order_id#\d+L\], .*partial_sum\(copies", plans)) == 2
+
+
 def test_baskets_are_priced_and_taxed_before_any_shuffle(spark, sample_source):
     with settings(spark, SMALL_CATALOGUE):
         days = costs.daily_sales(Business(spark, sample_source).taxed_book)
