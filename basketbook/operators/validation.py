@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,8 @@ from basketbook.operators.joins import lookup, lookup_group
 from basketbook.operators.ordered import numbered
 from basketbook.operators.payments import with_activity
 
+_TALLY_KEYS = ("order_id", "event")
+
 
 def findings(rows: DataFrame, columns: Sequence[str], faults: Mapping[str, Column]) -> DataFrame:
     """One row per row and fault that it has: the `check_name`, and the `record` as JSON."""
@@ -53,23 +55,56 @@ def product_findings(products: DataFrame) -> DataFrame:
 
 def log_findings(log: DataFrame, kind: str, orders: DataFrame) -> DataFrame:
     """Rows of the `user` or `courier` log that lack their order or a value, or come too early."""
-    created = orders.select("order_id", "creation_time", F.lit(True).alias("is_stored"))
+    # Every log takes the same columns, so a query over several logs shuffles the orders once.
+    created = orders.select("order_id", F.struct("creation_time").alias("stored_order"))
     faults = {
-        f"{kind}_action_orphan": F.col("is_stored").isNull(),
+        f"{kind}_action_orphan": F.col("stored_order").isNull(),
         f"{kind}_action_incomplete": ~known(*log.columns),
     }
     if kind == "courier":
-        is_early = F.col("time") < F.col("creation_time")
+        is_early = F.col("time") < F.col("stored_order.creation_time")
         faults["delivery_before_creation"] = is_delivery() & is_early
     return findings(lookup(log, created, "order_id"), log.columns, faults)
 
 
+def repeat_tally(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """The logs' `<kind>_rows` and `<kind>_deliveries`, per `order_id` and `event` hash that repeat.
+
+    Rows that come once are counted under nulls. The hash keeps the shuffle narrow. A collision
+    only lists an event needlessly, since `repeat_findings` compares the events themselves.
+    """
+    parts = []
+    for kind, log in logs.items():
+        alike = log.groupBy("order_id", _event_hash(log).alias("event")).agg(
+            F.count("*").alias(f"{kind}_rows"),
+            F.count_if(is_delivery()).alias(f"{kind}_deliveries"),
+        )
+        repeats = F.col(f"{kind}_rows") > 1
+        parts.append(alike.withColumns({key: F.when(repeats, F.col(key)) for key in _TALLY_KEYS}))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    counts = stacked.drop(*_TALLY_KEYS).columns
+    return stacked.groupBy(*_TALLY_KEYS).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def possible_repeats(log: DataFrame, tally: DataFrame) -> DataFrame:
+    """The rows of a log whose event is listed in the `repeat_tally`.
+
+    They are sought by order first. That shuffles the log just as `log_findings` does, so a query
+    with both reads and shuffles it once. The tally grows with the log, so it is not broadcast.
+    """
+    orders = tally.select("order_id").distinct().withColumn("is_listed", F.lit(True))
+    marked = lookup(log, orders.hint("merge"), "order_id")
+    nearby = marked.where(F.col("is_listed") | F.col("order_id").isNull())
+    hashed = nearby.withColumn("event", _event_hash(log))
+    return lookup_group(hashed, tally.hint("merge"), _TALLY_KEYS, "inner").select(*log.columns)
+
+
 def repeat_findings(log: DataFrame, kind: str) -> DataFrame:
-    """Every copy of an event beyond the one that was loaded first."""
-    event = [name for name in log.columns if name != "loaded_at"]
-    repeated = log.groupBy(*event).count().where(F.col("count") > 1)
-    copies = lookup_group(log, repeated, event, "left_semi")
-    ranked = numbered(copies, "copy_number", [F.asc("loaded_at")], event)
+    """Every copy of an event beyond the one that was loaded first.
+
+    All given rows are sorted and stored, so narrow a large log to its `possible_repeats` first.
+    """
+    ranked = numbered(log, "copy_number", [F.asc("loaded_at")], _event_columns(log))
     return findings(ranked, log.columns, {f"{kind}_action_repeated": F.col("copy_number") > 1})
 
 
@@ -77,3 +112,11 @@ def examined(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     """How many things each `check_name` has `checked`, given an aggregate that counts them."""
     totals = rows.agg(*(count.alias(name) for name, count in counts.items()))
     return totals.unpivot([], list(counts), "check_name", "checked")
+
+
+def _event_columns(log: DataFrame) -> list[str]:
+    return [name for name in log.columns if name != "loaded_at"]
+
+
+def _event_hash(log: DataFrame) -> Column:
+    return F.xxhash64(*_event_columns(log))

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketbook.functions.actions import is_delivery
 from basketbook.functions.columns import or_zero
 from basketbook.operators import validation
 from basketbook.operators.fulfilment import repeated_submissions
@@ -16,6 +15,7 @@ from basketbook.operators.payments import payment_status
 from basketbook.session import side_by_side
 from basketbook.sources.stored import publish
 from basketbook.sources.tables import SourceTables
+from basketbook.sources.workspace import materialize, materialize_together
 
 _LOG_CHECKS = ("orphan", "incomplete", "repeated")
 
@@ -28,12 +28,20 @@ def source_validation(spark: SparkSession, source: str, target: str | None = Non
         validation.order_findings(tables.orders, tables.user_actions),
         validation.basket_findings(tables.orders, tables.products),
         validation.product_findings(tables.products),
-        *(validation.log_findings(log, kind, tables.orders) for kind, log in logs.items()),
-        *side_by_side(spark, lambda kind: validation.repeat_findings(logs[kind], kind), logs),
+    ]
+    tally = materialize(validation.repeat_tally(logs))
+    faults = (validation.log_findings(log, kind, tables.orders) for kind, log in logs.items())
+    log_faults, *suspects = materialize_together(
+        reduce(DataFrame.unionByName, faults),
+        *(validation.possible_repeats(log, tally) for log in logs.values()),
+    )
+    findings += [
+        log_faults,
+        *side_by_side(spark, lambda pair: validation.repeat_findings(*pair), zip(suspects, logs)),
     ]
     listed = publish(reduce(DataFrame.unionByName, findings), target, "source_findings")
     failed = listed.groupBy("check_name").agg(F.count("*").alias("failed"))
-    return _examined(tables).join(failed, "check_name", "left").fillna({"failed": 0})
+    return _examined(tables, tally).join(failed, "check_name", "left").fillna({"failed": 0})
 
 
 def order_payment_status(spark: SparkSession, source: str) -> DataFrame:
@@ -51,19 +59,21 @@ def double_submitted_orders(
     return repeated_submissions(tables.orders, tables.user_actions, within)
 
 
-def _examined(tables: SourceTables) -> DataFrame:
+def _examined(tables: SourceTables, tally: DataFrame) -> DataFrame:
     rows = F.count("*")
     order_checks = {
         "order_without_action": rows,
         "empty_basket": rows,
         "unknown_product": or_zero(F.sum(F.array_size("product_ids"))),
     }
-    user_checks = {f"user_action_{check}": rows for check in _LOG_CHECKS}
-    courier_checks = {f"courier_action_{check}": rows for check in _LOG_CHECKS}
-    courier_checks["delivery_before_creation"] = F.count_if(is_delivery())
+    log_checks = {
+        f"{kind}_action_{check}": or_zero(F.sum(f"{kind}_rows"))
+        for kind in ("user", "courier")
+        for check in _LOG_CHECKS
+    }
+    log_checks["delivery_before_creation"] = or_zero(F.sum("courier_deliveries"))
     return (
         validation.examined(tables.orders, order_checks)
         .union(validation.examined(tables.products, {"bad_price": rows}))
-        .union(validation.examined(tables.user_actions, user_checks))
-        .union(validation.examined(tables.courier_actions, courier_checks))
+        .union(validation.examined(tally, log_checks))
     )

Share the passes over each log in source_validation

Symptom: Every check read the logs for itself, and each log was shuffled in full three times.
Evidence: 14 scans of the logs and orders, 44.7M rows read for 9.8M stored; finding repeats took 60% of task CPU, as range sampling ran its whole-log join twice.
Fix: One hashed tally lists the repeated events and supplies the checked counts; the row checks and the search for repeats then share one shuffle of each log and one of the orders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1125 -> 765 s, shuffle 6.13 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.61 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3943 -> 2840 s, shuffle 36.76 -> 25.83 GB, spill 0.00 -> 0.00 GB, read 20.27 -> 15.62 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 1047 -> 797 s, shuffle 6.10 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.57 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -8,8 +8,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketbook.sources.files import ScratchFolder
 
@@ -62,6 +64,19 @@ def materialize_by(rows: DataFrame, *columns: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{scratch.location}/rows")
 
 
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several tables in one query, so that a shuffle they have in common runs once.
+
+    Columns of the same name must have the same type.
+    """
+    parts = (rows.withColumn("_part", F.lit(part)) for part, rows in enumerate(tables))
+    stored = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
+    return [
+        stored.where(F.col("_part") == part).select(*rows.columns)
+        for part, rows in enumerate(tables)
+    ]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made within the block at its end, instead of when Spark ends."""

@@ -2,9 +2,11 @@
 
 import json
 from collections import Counter
-from contextlib import suppress
+from contextlib import nullcontext, suppress
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketbook import TaxPolicy
 from basketbook.incremental.journal import OrderJournal
@@ -128,6 +130,48 @@ def test_findings_list_each_fault(spark, odd_source, target):
     )
 
 
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_log_faults_among_nulls_and_repeated_ids(spark, tmp_path, target, hashes_collide):
+    # Made-up rows: order 1 is stored twice, order 2 has no time, and order 3 is not stored.
+    orders = [(1, at("08-01 10:00"), [1]), (1, at("08-01 12:00"), [1]), (2, None, [1])]
+    firsts = [
+        event(7, 1, "deliver_order", "08-01 11:00"),
+        event(7, 3, "", "08-01 11:00"),
+        event(None, None, None, None, "08-01 11:00"),
+    ]
+    lookalikes = [
+        event(7, 1, "Deliver_order", "08-01 11:00"),
+        event(None, 2, "deliver_order", "08-01 11:00"),
+        event(2, None, "deliver_order", "08-01 11:00"),
+    ]
+    copies = [firsts[-1], *((*row[:-1], at("08-02 09:00")) for row in firsts)]
+    tables = {
+        "grocery_orders": orders,
+        "user_actions": firsts,
+        "courier_actions": copies + firsts + lookalikes,
+    }
+    one_hash = mock.patch.object(F, "xxhash64", lambda *_: F.lit(0).cast("long"))
+    with one_hash if hashes_collide else nullcontext():
+        summary = quality.source_validation(spark, write_tables(tmp_path, tables), target)
+    assert {name: (checked, failed) for name, checked, failed in rows_of(summary)} == {
+        "order_without_action": (3, 1),
+        "empty_basket": (3, 0),
+        "unknown_product": (3, 3),
+        "bad_price": (0, 0),
+        "user_action_orphan": (3, 2),
+        "user_action_incomplete": (3, 1),
+        "user_action_repeated": (3, 0),
+        "courier_action_orphan": (10, 6),
+        "courier_action_incomplete": (10, 5),
+        "courier_action_repeated": (10, 4),
+        "delivery_before_creation": (4, 2),
+    }
+    findings = stored(spark, target, "source_findings").read()
+    repeats = findings.where("check_name = 'courier_action_repeated'").collect()
+    days = Counter(json.loads(row.record)["loaded_at"][:10] for row in repeats)
+    assert days == {"2022-08-01": 1, "2022-08-02": 3}
+
+
 def test_late_cancellation_removes_a_stored_day(spark, tmp_path):
     tables = small_shop()
     tables["user_actions"].append(event(9, 104, "cancel_order", "08-27 10:00", "10-02 10:00"))

@@ -30,6 +30,8 @@ AS_IF_HUGE = {
 }
 # Only the catalogue is small enough to broadcast.
 SMALL_CATALOGUE = {"spark.sql.autoBroadcastJoinThreshold": "50k"}
+# Adaptive execution shows only afterwards which shuffles were shared.
+PLANNED_AHEAD = {"spark.sql.adaptive.enabled": "false"}
 
 
 def plan_of(frame):
@@ -65,6 +67,18 @@ def test_log_is_read_twice_and_grouped_by_order_once(spark, sample_source, job):
     assert len(re.findall(r"keys=\[order_id#\d+L\], .*partial_count\(1\)", plans)) == 1
 
 
+def test_log_checks_share_one_shuffle_of_each_log_and_of_the_orders(spark, sample_source):
+    with settings(spark, PLANNED_AHEAD):
+        plans = written_plans(spark, quality.source_validation, sample_source)
+    tables = ("user_actions", "courier_actions", "grocery_orders")
+    assert [len(scans_of(table, plans)) for table in tables] == [3, 2, 3]
+
+
+def test_validation_summary_does_not_read_the_logs_again(spark, small_source):
+    files = quality.source_validation(spark, small_source).inputFiles()
+    assert files and not [path for path in files if "_actions.parquet" in path]
+
+
 def test_weekday_report_reads_only_the_orders_of_its_period(spark, sample_source):
     plans = written_plans(spark, dashboard.weekday_unit_economics, sample_source)
     scans = scans_of("grocery_orders", plans) + scans_of("user_actions", plans)
