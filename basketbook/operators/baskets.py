@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketbook.functions.clock import day
+from basketbook.functions.clock import day, midnight
 from basketbook.functions.columns import known
 from basketbook.functions.money import from_cents, included_vat, money, to_cents, total
 from basketbook.operators.payments import paid_orders, with_activity
@@ -89,6 +89,27 @@ def full_order_book(orders: DataFrame, products: DataFrame, user_actions: DataFr
     return with_activity(order_values(orders, products), user_actions, "full")
 
 
+def day_book(book: DataFrame) -> DataFrame:
+    """An order book summed by day, for figures that need no user or order.
+
+    Each row adds up `order_count` orders. They share their dates of creation and payment, and
+    whether they are paid and have any units, known units and actions.
+    """
+    counts = ("units", "known_units", "action_rows")
+    amounts = [name for name in _ORDER_AMOUNTS.values() if name in book.columns]
+    has_any = {f"has_{name}": F.col(name) > 0 for name in counts}
+    return (
+        book.withColumns(has_any | {"creation_time": midnight(day("creation_time"))})
+        .groupBy("creation_time", "date", "is_paid", *has_any)
+        .agg(
+            F.count("*").alias("order_count"),
+            *(F.sum(name).alias(name) for name in counts),
+            *(total(name).alias(name) for name in amounts),
+        )
+        .drop(*has_any)
+    )
+
+
 def assembled_orders(book: DataFrame) -> DataFrame:
     """The paid orders of an order book that hold a catalogue product, priced or not."""
     return book.where(F.col("is_paid") & (F.col("known_units") > 0))

@@ -16,10 +16,14 @@ from basketbook.policy import CostPolicy
 
 
 def daily_sales(book: DataFrame) -> DataFrame:
-    """`revenue`, `tax` if the book has it, and assembled `paid_orders` by the `date` of payment."""
+    """`revenue`, `tax` if the book has it, and assembled `paid_orders` by the `date` of payment.
+
+    The book may have one row per order, or be a `day_book`.
+    """
     amounts = [total(name).alias(name) for name in ("revenue", "tax") if name in book.columns]
+    orders = F.sum("order_count") if "order_count" in book.columns else F.count("*")
     dated = assembled_orders(book).where(known("date"))
-    return dated.groupBy("date").agg(*amounts, F.count("*").alias("paid_orders"))
+    return dated.groupBy("date").agg(*amounts, orders.alias("paid_orders"))
 
 
 def first_deliveries(courier_actions: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketbook.functions.clock import weekday_name, weekday_number
+from basketbook.functions.columns import known
 from basketbook.functions.money import percent, ratio, total
 from basketbook.operators import costs as costing
 from basketbook.operators.audience import audience_measures, daily_growth, flag_new, unit_ratios
@@ -51,13 +52,23 @@ def running_unit_economics_all_days(user_days: DataFrame) -> DataFrame:
     return _running_ratios(daily_growth(user_days).fillna(0))
 
 
-def new_user_revenue_share(book: DataFrame, first_seen: DataFrame) -> DataFrame:
+def new_user_revenue_share(
+    book: DataFrame, first_seen: DataFrame, user_days: DataFrame | None = None
+) -> DataFrame:
     """Each day's revenue split between first-day users and the rest.
 
-    On a day without revenue from new users, that amount and both shares are null.
+    On a day without revenue from new users, that amount and both shares are null. Stored
+    `user_days` save summing the book by user again, and the book may then be a `day_book`.
     """
     revenue, new_revenue = F.col("revenue"), F.col("new_users_revenue")
-    spend = assembled_orders(book).groupBy("user_id", "date").agg(total(revenue).alias("revenue"))
+    assembled = assembled_orders(book)
+    if user_days is None:
+        spend = assembled.groupBy("user_id", "date").agg(total(revenue).alias("revenue"))
+    else:
+        # The book adds the dates on which nothing that was sold has a price.
+        spend = user_days.where(known("revenue")).unionByName(
+            assembled.select("date"), allowMissingColumns=True
+        )
     days = (
         flag_new(spend, first_seen)
         .groupBy("date")

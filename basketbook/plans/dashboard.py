@@ -13,13 +13,14 @@ from pyspark.sql.types import DecimalType
 
 from basketbook.business import Business
 from basketbook.operators import audience, reports
-from basketbook.operators.baskets import full_order_book, product_revenue
+from basketbook.operators.baskets import day_book, full_order_book, product_revenue
 from basketbook.operators.costs import courier_days, daily_deliveries, daily_sales
+from basketbook.operators.joins import lookup
 from basketbook.operators.series import by_date
 from basketbook.policy import REPORTING_WEEKS, CostPolicy, DateRange, TailPolicy, TaxPolicy
 from basketbook.session import side_by_side
 from basketbook.sources.stored import publish
-from basketbook.sources.workspace import materialize, target_folder
+from basketbook.sources.workspace import materialize, materialize_together, target_folder
 
 _ROW_KEYS = {"weekday_unit_economics": "weekday_number", "product_revenue_mix": "product_name"}
 
@@ -156,27 +157,31 @@ def _all_reports(
     """The seven reports, over stored copies of the steps that several of them need.
 
     The log is grouped by order once, for the book, from which every step learns what is paid.
+    The reports themselves read only its sums by day and by user and day.
     """
     orders, actions = business.orders, business.user_actions
     book = materialize(full_order_book(orders, business.taxed_products, actions).drop("time"))
     paid = book.where("is_paid").select("order_id")
-    steps = [
-        audience.user_days(book, actions),
+    # Deliveries and baskets look up the paid orders alike, so together they shuffle them once.
+    summaries = [
         daily_deliveries(courier_days(business.courier_actions, paid), costs),
-        product_revenue(orders.join(paid, "order_id"), business.products),
+        product_revenue(lookup(orders, paid, "order_id", "left_semi"), business.products),
+        day_book(book),
     ]
-    user_days, delivery_days, name_revenue = side_by_side(business.spark, materialize, steps)
-    ledger = audience.ledger_audience(user_days, book)
+    steps = [[audience.user_days(book, actions)], summaries]
+    stored = side_by_side(business.spark, lambda tables: materialize_together(*tables), steps)
+    [user_days], [delivery_days, name_revenue, book_days] = stored
+    ledger = audience.ledger_audience(user_days, book_days)
     first_seen = user_days.groupBy("user_id").agg(F.min("date").alias("first_date"))
     return {
-        "revenue_dynamics": reports.revenue_dynamics(book),
+        "revenue_dynamics": reports.revenue_dynamics(book_days),
         "daily_unit_economics": reports.daily_unit_economics(ledger),
         "running_unit_economics": reports.running_unit_economics(user_days),
         "weekday_unit_economics": reports.weekday_unit_economics(ledger, period),
-        "new_user_revenue_share": reports.new_user_revenue_share(book, first_seen),
+        "new_user_revenue_share": reports.new_user_revenue_share(book_days, first_seen, user_days),
         "product_revenue_mix": reports.product_revenue_mix(name_revenue, tail),
         "gross_profit_statement": reports.gross_profit_statement(
-            daily_sales(book), delivery_days, costs
+            daily_sales(book_days), delivery_days, costs
         ),
     }
 

@@ -11,6 +11,7 @@ from basketbook import CostPolicy, DateRange, TailPolicy, Tariff, TaxPolicy
 from basketbook.plans import dashboard, steps
 from basketbook.sources.stored import StoredTable
 from basketbook.sources.tables import SchemaError
+from tests.odd_shop import odd_shop
 from tests.small_shop import event, small_shop
 from tests.support import (
     Interruption,
@@ -248,6 +249,26 @@ def test_refresh_lists_the_figures_of_all_reports(spark, sample_source):
     assert_same_rows(rows_of(refreshed), expected_figures(sample_source))
 
 
+def test_refresh_equals_the_single_reports_despite_nulls_and_repeated_ids(spark, tmp_path, target):
+    # Made-up faults on top of the odd shop's: rows that come twice, an order without an id, and
+    # two days whose only sale is of an unpriced product and of an unknown one.
+    tables = {name: [*rows, *rows[::3]] for name, rows in odd_shop().items()}
+    tables["grocery_orders"].append((None, None, [1, None]))
+    tables["products"].append((90_001, "sample", None))
+    for number, time in ((90_001, "03-01 10:00"), (90_002, "03-02 10:00")):
+        tables["grocery_orders"].append((number, at(time), [number]))
+        tables["user_actions"].append(event(number, number, "create_order", time))
+    source = write_tables(tmp_path / "source", tables)
+    dashboard.dashboard_refresh(spark, source, target)
+    for report in REPORTS:
+        published = StoredTable(spark, f"{target}/{report.__name__}").read()
+        assert_same_rows(rows_of(published), rows_of(report(spark, source)))
+
+
+def test_refresh_of_empty_sources_lists_nothing(spark, empty_source):
+    assert dashboard.dashboard_refresh(spark, empty_source).isEmpty()
+
+
 def test_stopped_refresh_leaves_whole_tables_and_a_rerun_completes_them(
     spark, small_source, odd_source, target
 ):

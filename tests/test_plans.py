@@ -67,6 +67,13 @@ def test_log_is_read_twice_and_grouped_by_order_once(spark, sample_source, job):
     assert len(re.findall(r"keys=\[order_id#\d+L\], .*partial_count\(1\)", plans)) == 1
 
 
+def test_refresh_reads_its_book_only_for_days_user_days_and_paid_ids(spark, sample_source):
+    with settings(spark, PLANNED_AHEAD):
+        plans = written_plans(spark, dashboard.dashboard_refresh, sample_source)
+    (book,) = set(re.findall(r"FileScan parquet \[order_id#.*/(scratch-\w+)/", plans))
+    assert len(re.findall(rf"FileScan .*/{book}/", plans)) == 3
+
+
 def test_log_checks_share_one_shuffle_of_each_log_and_of_the_orders(spark, sample_source):
     with settings(spark, PLANNED_AHEAD):
         plans = written_plans(spark, quality.source_validation, sample_source)
